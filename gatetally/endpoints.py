@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from gatetally.sinks.search import SearchIndex
 from gatetally.sinks.tables import KeyedTable, Table
-from gatetally.sources.registry import Registry
+from gatetally.sources.registry import DEFAULT_TOPIC, Registry
 from gatetally.sources.tables import SCHEMAS
 from gatetally.sources.topics import KafkaTopic, ParquetTopic, Topic
 
@@ -37,15 +37,17 @@ def open_topic(spark: SparkSession, location: str, environment: Mapping[str, str
     return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
 
 
-def open_registry(spark: SparkSession, location: str, environment: Mapping[str, str] = os.environ) -> Registry:
-    """The schemas of the service at an HTTP or HTTPS URL, or else of the table at a Parquet path."""
-    if urlsplit(location).scheme not in _WEB_SCHEMES:
-        return Registry.from_table(spark.read.schema(SCHEMAS["schema_versions"]).parquet(location))
-    headers = {}
-    if REGISTRY_LOGIN_VARIABLE in environment:
-        token = base64.b64encode(environment[REGISTRY_LOGIN_VARIABLE].encode()).decode()
-        headers["Authorization"] = f"Basic {token}"
-    return Registry.from_url(location, headers, environment.get(REGISTRY_CA_VARIABLE))
+def open_registry(
+    spark: SparkSession, location: str, topic: str = DEFAULT_TOPIC, environment: Mapping[str, str] = os.environ
+) -> Registry:
+    """The schemas for a topic from the service at an HTTP or HTTPS URL, or else a Parquet table."""
+    if urlsplit(location).scheme in _WEB_SCHEMES:
+        login = environment.get(REGISTRY_LOGIN_VARIABLE)
+        headers = {"Authorization": f"Basic {base64.b64encode(login.encode()).decode()}"} if login else {}
+        registry = Registry.from_url(location, headers, environment.get(REGISTRY_CA_VARIABLE))
+    else:
+        registry = Registry.from_table(spark.read.schema(SCHEMAS["schema_versions"]).parquet(location))
+    return Registry(registry.schemas, topic)
 
 
 def open_store(spark: SparkSession, location: str, schema: str | None = None, key: Sequence[str] = ()) -> Store:

@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def matched_group(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """What a group of the pattern captures in the text; NULL rather than empty if it does not."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def with_evaluated(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however it is used later.
 

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatetally.functions.columns import ColumnOrName, as_column
+from gatetally.functions.columns import ColumnOrName, as_column, matched_group
 
 # What producers write for an unknown country: four letters, not a NULL.
 UNKNOWN_COUNTRY = "null"
@@ -23,7 +23,7 @@ def user_label(user_id: ColumnOrName) -> Column:
 
 def user_number(label: ColumnOrName) -> Column:
     """The 32-bit id in a label such as ``user7``; NULL for any other text."""
-    return F.nullif(F.regexp_extract(label, r"^user(\d+)\z", 1), F.lit("")).try_cast("int")
+    return matched_group(label, r"^user(\d+)\z").try_cast("int")
 
 
 def event_text(
@@ -43,17 +43,24 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def browser_name(browser: ColumnOrName) -> Column:
+    """A browser's name without its version and padding."""
+    return F.trim(F.substring_index(browser, "/", 1))
+
+
 def browser_family(browser: ColumnOrName) -> Column:
-    """A browser's name without version, padding or ASCII case; NULL if nothing is left."""
-    return F.nullif(ascii_lower(F.trim(F.substring_index(browser, "/", 1))), F.lit(""))
+    """A browser's name without version, padding or ASCII case."""
+    return ascii_lower(browser_name(browser))
+
+
+def names_a_place(country: ColumnOrName) -> Column:
+    """Whether a country is neither blank nor the text for an unknown one."""
+    return ~F.lower(F.trim(country)).isin("", UNKNOWN_COUNTRY)
 
 
 def place(country: ColumnOrName) -> Column:
-    """A country without padding, in Unicode NFC form and lower case; NULL if it names none."""
+    """A country without padding, in Unicode NFC form and in lower case."""
     name = F.trim(country)
     # Spark has no normalisation function, but it ships ICU. ASCII text is already in NFC form.
-    composed = F.when(
-        F.octet_length(name) > F.length(name),
-        F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False)),
-    ).otherwise(name)
-    return F.when(~ascii_lower(name).isin("", UNKNOWN_COUNTRY), F.lower(composed))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.lower(F.when(F.octet_length(country) > F.length(country), composed).otherwise(name))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatetally.functions.columns import ColumnOrName, as_column
+from gatetally.functions.columns import ColumnOrName, as_column, matched_group
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -19,11 +19,10 @@ DAY = 24 * HOUR
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-_ASCII_SPACE = " \t\n\x0b\f\r"
 _WRITTEN_DATE = r"^\s*+(?!0000)(\d{4}-\d\d?-\d\d?(?=[T ])|\d{4}(?:-\d\d?){0,2}(?=\s*\z))"
 _WRITTEN_INSTANT = (
-    r"^(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+    r"^\s*+(?!0000)(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d+)?"
+    r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\s*\z"
 )
 
 
@@ -107,7 +106,7 @@ def text_to_date(text: ColumnOrName) -> Column:
 
     Accepts ``yyyy``, ``yyyy-m`` and ``yyyy-m-d``; other text and impossible dates give NULL.
     """
-    return F.nullif(F.regexp_extract(text, _WRITTEN_DATE, 1), F.lit("")).try_cast("date")
+    return matched_group(text, _WRITTEN_DATE).try_cast("date")
 
 
 def text_to_epoch_seconds(text: ColumnOrName) -> Column:
@@ -115,14 +114,6 @@ def text_to_epoch_seconds(text: ColumnOrName) -> Column:
 
     Fractions of a second are dropped, a missing offset means UTC, and other text gives NULL.
     """
-    trimmed = F.btrim(text, F.lit(_ASCII_SPACE))
-
-    def two_digits(position: int) -> Column:
-        return F.substring(trimmed, position, 2).cast("int")
-
-    midnight = date_to_epoch_seconds(F.substring(trimmed, 1, 10).try_cast("date"))
-    clock = two_digits(12) * HOUR + two_digits(15) * MINUTE + two_digits(18)
-    sign = F.substring(trimmed, -6, 1)
-    offset = two_digits(-5) * HOUR + two_digits(-2) * MINUTE
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return F.when(trimmed.rlike(_WRITTEN_INSTANT), midnight + clock - ahead_of_utc)
+    as_if_utc = F.concat(matched_group(text, _WRITTEN_INSTANT), F.lit("Z")).try_cast("timestamp_ltz")
+    offset = matched_group(text, _WRITTEN_INSTANT, 2).cast("interval hour to minute")
+    return F.unix_seconds(as_if_utc) - F.coalesce(offset.cast("bigint") * MINUTE, F.lit(0))

@@ -30,7 +30,7 @@ def second_word(payload: str, position: str, first: str) -> str:
 
 def width(first: str, second: str) -> str:
     """How many bytes the varint in two words takes; 11 if it does not end within them."""
-    return f"IF({_width(first)} <= {WORD_BYTES}, {_width(first)}, {WORD_BYTES} + {_width(second)})"
+    return f"(1 + {_continued_bytes(first)} + {_continued_bytes(second)})"
 
 
 def value(first: str, second: str) -> str:
@@ -55,13 +55,14 @@ def encode(number: str, words: int) -> str:
 
 
 def _word(payload: str, position: str) -> str:
-    padded = f"rpad(substring({payload}, {position}, {WORD_BYTES}), {WORD_BYTES}, X'00')"
-    return f"CAST(conv(hex({padded}), 16, 10) AS BIGINT)"
+    digits = f"hex(rpad(substring({payload}, {position}, {WORD_BYTES}), {WORD_BYTES}, X'00'))"
+    return f"CAST(conv({digits}, 16, 10) AS BIGINT)"
 
 
-def _width(word: str) -> str:
-    # The highest clear top bit marks the last byte; the count of hex digits tells where it is.
-    return f"({WORD_BYTES + 1} - (length(hex(~{word} & {_TOP_BITS})) >> 1))"
+def _continued_bytes(word: str) -> str:
+    """How many bytes at the start of a word have their top bit set."""
+    ended = " | ".join(f"((~{word} & {_TOP_BITS}) >> {8 * i})" for i in range(WORD_BYTES))
+    return f"bit_count(({ended}) ^ {_TOP_BITS})"
 
 
 def _gather(word: str) -> str:

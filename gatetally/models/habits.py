@@ -42,14 +42,14 @@ def score_logins(logins: DataFrame) -> DataFrame:
         scored = scored.join(shares, f"{trait}_value")
 
     surprises = {trait: F.col(f"{trait}_surprise") for trait in TRAITS}
-    strongest = F.greatest(*[F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in surprises.items()])
+    named = [F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in surprises.items()]
     return scored.withColumns({f"{trait}_surprise": _surprise(trait) for trait in TRAITS}).select(
         *LOGIN_FIELDS,
         "copies",
         "account_logins",
         *surprises.values(),
         reduce(operator.add, surprises.values()).alias("unusual_score"),
-        strongest["trait"].alias("main_reason"),
+        F.greatest(*named)["trait"].alias("main_reason"),
     )
 
 

@@ -34,11 +34,14 @@ def weekly_profiles(logins: DataFrame, min_logins: int) -> DataFrame:
 
 def segment(logins: DataFrame, segments: int = 4, min_logins: int = 10, seed: int = 42) -> DataFrame:
     """Each account's ``segment``, and its ``distance`` from the mean profile of that segment."""
-    profiles = materialize(weekly_profiles(logins, min_logins)).withColumn("features", array_to_vector(F.array(*SLOTS)))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+    shares = F.array(*SLOTS)
+    profiles = materialize(weekly_profiles(logins, min_logins)).withColumn("features", array_to_vector(shares))
+    # K-means fails unless there are at least two different points.
+    if profiles.agg(F.min(shares) != F.max(shares)).first()[0]:
+        model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(profiles)
+        assigned = model.transform(profiles)
     else:
-        assigned = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(profiles).transform(profiles)
+        assigned = profiles.withColumn("segment", F.lit(0))
 
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in SLOTS])
     squares = [(F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SLOTS]

@@ -21,6 +21,10 @@ _PAYLOAD = f"{_WORK}payload"
 _SIZE = f"{_WORK}size"
 _WRITER = f"{_WORK}writer"
 _VALID = f"{_WORK}valid"
+_NO_WRITER = -1
+
+# A position beyond the end of any message that a broker would take.
+_BEYOND = 2**30
 
 
 def unframe(messages: DataFrame, column: str = "msg_value") -> DataFrame:
@@ -55,7 +59,7 @@ def decode_by_id(
     writer_id = frames.schema_id_among(column, [writer.schema_id for writer in writers])
     reason = F.coalesce(
         frames.frame_fault(column),
-        F.when(F.col(_WRITER).isNotNull(), "bad_body")
+        F.when(F.col(_WRITER) != _NO_WRITER, "bad_body")
         .when(frames.schema_id_among(column, registry.schema_ids).isNotNull(), "foreign_schema")
         .otherwise("unknown_schema"),
     )
@@ -143,17 +147,16 @@ class _Slot:
         first = varints.first_word(_PAYLOAD, self.start)
         words = (self.first_word, self.second_word)
         width = f"({self.number_end} - {self.start})"
-        beyond = f"{_SIZE} + 2"
         next_start = f"""CASE
             WHEN NOT {self._holds("int", "long", "string")} THEN {self.start}
             WHEN {self._holds("int")} THEN IF(
-                {width} <= {varints.WORD_BYTES} AND {self.number} >> 31 IN (0, -1),
-                {self.number_end}, {beyond})
-            WHEN {varints.exceeds_64_bits(width, self.second_word)} THEN {beyond}
+                {width} <= {varints.WORD_BYTES} AND {self.number} >> 31 = {self.number} >> 63,
+                {self.number_end}, {_BEYOND})
+            WHEN {varints.exceeds_64_bits(width, self.second_word)} THEN {_BEYOND}
             WHEN {self._holds("long")} THEN {self.number_end}
-            WHEN {self.number} < 0 OR {self.number} > {_SIZE} THEN {beyond}
+            WHEN {self.number} < 0 OR {self.number} > {_SIZE} THEN {_BEYOND}
             WHEN is_valid_utf8({self.text}) THEN {self.number_end} + CAST({self.number} AS INT)
-            ELSE {beyond} END"""
+            ELSE {_BEYOND} END"""
         return (
             rows.selectExpr(
                 "*",
@@ -170,13 +173,13 @@ class _Slot:
 
     def _holds(self, *kinds: str) -> str:
         matching = [
-            str(writer.schema_id)
+            f"{_WRITER} = {writer.schema_id}"
             for writer in self.writers
             if self.index < len(writer.fields) and writer.fields[self.index].kind in kinds
         ]
         if len(matching) in (0, len(self.writers)):
             return str(bool(matching))
-        return f"({_WRITER} IN ({', '.join(matching)}))"
+        return f"({' OR '.join(matching)})"
 
 
 def _walk(
@@ -186,7 +189,7 @@ def _walk(
         {
             _PAYLOAD: F.coalesce(column, F.lit(b"")),
             _SIZE: F.coalesce(F.length(column), F.lit(0)),
-            _WRITER: writer_id,
+            _WRITER: F.coalesce(writer_id, F.lit(_NO_WRITER)),
             _Slot(0, writers).start: F.lit(frames.HEADER_BYTES + 1),
         }
     )
@@ -211,13 +214,15 @@ def _decode(
     prefix: str,
     strict: bool,
 ) -> DataFrame:
-    def per_writer(values: Sequence[Column]) -> Column:
-        chosen = F.when(~F.col(_VALID), None)
-        for writer, value in zip(writers, values, strict=True):
-            chosen = chosen.when(F.col(_WRITER) == writer.schema_id, value)
-        return chosen
+    def per_writer(values: Sequence[str]) -> Column:
+        branches = [
+            f"WHEN {_WRITER} = {writer.schema_id} THEN {value}"
+            for writer, value in zip(writers, values, strict=True)
+            if value != values[0]
+        ]
+        return F.expr(f"CASE WHEN NOT {_VALID} THEN NULL {' '.join(branches)} ELSE {values[0]} END")
 
-    added = {"schema_version": per_writer([F.lit(writer.version) for writer in writers])}
+    added = {"schema_version": per_writer([str(writer.version) for writer in writers])}
     for field in reader.fields:
         added[field.name] = per_writer([_conform(field, writer) for writer in writers])
     added["reason"] = F.when(~F.col(_VALID), reason)
@@ -225,18 +230,19 @@ def _decode(
     return _tidy(walked.withColumns({prefix + name: value for name, value in added.items()}))
 
 
-def _conform(wanted: Field, writer: RecordSchema) -> Column:
-    """A reader's field out of a record of ``writer``, by Avro's rules of schema resolution."""
+def _conform(wanted: Field, writer: RecordSchema) -> str:
+    """SQL for a reader's field out of a record of ``writer``, by Avro's rules of schema resolution."""
     for index, written in enumerate(writer.fields):
         if written.name != wanted.name:
             continue
         if written.kind != wanted.kind and (written.kind, wanted.kind) != ("int", "long"):
             raise ValueError(f"{wanted.name!r} of schema {writer.schema_id} is no {wanted.kind}")
         slot = _Slot(index, [writer])
-        return F.expr(slot.text if wanted.kind == "string" else f"CAST({slot.number} AS {wanted.spark_type})")
+        return slot.text if wanted.kind == "string" else f"CAST({slot.number} AS {wanted.spark_type})"
     if wanted.default is None:
         raise ValueError(f"schema {writer.schema_id} lacks {wanted.name!r}, which has no default")
-    return F.lit(wanted.default).cast(wanted.spark_type)
+    literal = f"X'{wanted.default.encode().hex()}'" if wanted.kind == "string" else int(wanted.default)
+    return f"CAST({literal} AS {wanted.spark_type})"
 
 
 def _tidy(rows: DataFrame) -> DataFrame:

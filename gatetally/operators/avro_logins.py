@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.times import epoch_to_date, in_calendar
 from gatetally.operators import avro
-from gatetally.sources.registry import KEY_SUBJECT, VALUE_SUBJECT, Registry
+from gatetally.sources.registry import Registry
 
 
 def decode_values(
@@ -22,16 +22,16 @@ def decode_values(
     header is skipped and every value is read as the latest version.
     """
     if latest_only:
-        decoded = avro.decode_as(messages, registry.latest(VALUE_SUBJECT), strict=strict)
+        decoded = avro.decode_as(messages, registry.latest(registry.value_subject), strict=strict)
     else:
-        decoded = avro.decode_by_id(messages, registry, VALUE_SUBJECT, strict=strict)
+        decoded = avro.decode_by_id(messages, registry, registry.value_subject, strict=strict)
     return decoded.withColumnRenamed("timestamp", "epoch_seconds")
 
 
 def decode_messages(messages: DataFrame, registry: Registry) -> DataFrame:
     """Decode both halves of each message. The key's columns start with ``key_``."""
     values = decode_values(messages, registry)
-    return avro.decode_by_id(values, registry, KEY_SUBJECT, column="msg_key", prefix="key_")
+    return avro.decode_by_id(values, registry, registry.key_subject, column="msg_key", prefix="key_")
 
 
 def drop_incomplete(decoded: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def with_login_date(decoded: DataFrame) -> DataFrame:
 def validate(logins: DataFrame, registry: Registry) -> DataFrame:
     """Add a ``reason`` to the login records that do not fit the latest value schema."""
     fields = logins.withColumnRenamed("epoch_seconds", "timestamp")
-    reason = avro.schema_violation(registry.latest(VALUE_SUBJECT), fields)
+    reason = avro.schema_violation(registry.latest(registry.value_subject), fields)
     return fields.withColumn("reason", reason).withColumnRenamed("timestamp", "epoch_seconds")
 
 
@@ -62,6 +62,6 @@ def encode_messages(logins: DataFrame, registry: Registry) -> DataFrame:
     Each schema picks its own fields, so the country goes into both the key and the value.
     """
     fields = logins.withColumnRenamed("epoch_seconds", "timestamp")
-    keyed = avro.encode(fields, registry.latest(KEY_SUBJECT), "msg_key")
-    encoded = avro.encode(keyed, registry.latest(VALUE_SUBJECT), "msg_value")
+    keyed = avro.encode(fields, registry.latest(registry.key_subject), "msg_key")
+    encoded = avro.encode(keyed, registry.latest(registry.value_subject), "msg_value")
     return encoded.withColumnRenamed("timestamp", "epoch_seconds")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.text import place
+from gatetally.functions.text import names_a_place, place
 from gatetally.functions.times import DAY, period_number
 from gatetally.operators.logins import LOGIN_FIELDS
 
@@ -62,8 +62,8 @@ def bursts(logins: DataFrame, window: int, threshold: int) -> DataFrame:
 
 def placed(logins: DataFrame) -> DataFrame:
     """The user, time and normalised ``place`` of the logins that name a country."""
-    located = logins.select("user_id", "epoch_seconds", place("country").alias("place"))
-    return located.where(F.col("place").isNotNull())
+    located = logins.where(names_a_place("country"))
+    return located.select("user_id", "epoch_seconds", place("country").alias("place"))
 
 
 def country_hops(placed_logins: DataFrame, within: int) -> DataFrame:

@@ -61,13 +61,13 @@ def regressions(writes: DataFrame) -> DataFrame:
     totals = with_members(writes).select(*_DOCUMENT, "seq_no", "written_at", "total_logins")
     return (
         with_previous(totals, _DOCUMENT, ["seq_no"])
-        .where(F.col("total_logins") < F.col("previous.total_logins"))
+        .where(F.col("total_logins") < F.col("previous_total_logins"))
         .select(
             "seq_no",
             *_DOCUMENT,
             "written_at",
             "total_logins",
-            F.col("previous.seq_no").alias("previous_seq_no"),
-            F.col("previous.total_logins").alias("previous_total"),
+            "previous_seq_no",
+            F.col("previous_total_logins").alias("previous_total"),
         )
     )

@@ -53,7 +53,8 @@ def linked_groups(logins: DataFrame, min_seconds: int = 3) -> DataFrame:
         )
         groups = nodes.groupBy("component").agg(F.min("node").alias("group_id"), F.sum("members").alias("group_size"))
         grouped = join_spreading_hot_keys(nodes, groups, ["component"], weight="group_size")
-        return materialize(accounts.join(grouped, "fingerprint").select("user_id", "group_id", "group_size", "direct_links"))
+        linked = accounts.join(grouped, "fingerprint")
+        return materialize(linked.select("user_id", "group_id", "group_size", "direct_links"))
 
 
 def _shared_sightings(logins: DataFrame, folder: str) -> DataFrame:

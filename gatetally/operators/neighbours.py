@@ -15,7 +15,7 @@ def with_previous(
     order: Sequence[str],
     block_bits: Sequence[int] = (16, 32, 48),
 ) -> DataFrame:
-    """Every row that has a predecessor within its key, with that row in the struct ``previous``.
+    """Every row that has a predecessor within its key, with that row as ``previous_<column>``.
 
     ``order`` must be unique within a key and start with an integer column. Rows are first paired
     inside blocks of ``2 ** block_bits[0]`` values of that column. Only the two ends of each block
@@ -23,19 +23,18 @@ def with_previous(
     widths no window spans more than 2 ** 17 distinct values, however hot the key.
     """
     carried = [name for name in rows.columns if name not in keys]
-    ordering = [F.col("_row")[name] for name in order]
-    level = rows.select(*keys, F.struct(*carried).alias("_row"), F.lit(True).alias("_unpaired"))
-    blocks = [[F.shiftright(ordering[0].cast("bigint"), bits)] for bits in block_bits]
+    blocks = [F.shiftright(F.col(order[0]).cast("bigint"), bits) for bits in block_bits]
+    opens_block = F.col(f"previous_{order[0]}").isNull()
 
-    pairs = []
-    for block in [*blocks, []]:
-        window = Window.partitionBy(*keys, *block).orderBy(*ordering)
+    level, pairs = rows.withColumn("_unpaired", F.lit(True)), []
+    for grouping in [*([*keys, block] for block in blocks), keys]:
+        window = Window.partitionBy(*grouping).orderBy(*order)
         linked = level.select(
             "*",
-            F.lag("_row").over(window).alias("previous"),
-            F.lead("_unpaired").over(window).isNull().alias("_last"),
+            *(F.lag(name).over(window).alias(f"previous_{name}") for name in carried),
+            F.lead(order[0]).over(window).isNull().alias("_closes_block"),
         )
-        first = F.col("previous").isNull()
-        pairs.append(linked.where(F.col("_unpaired") & ~first).select(*keys, "_row.*", "previous"))
-        level = linked.where(first | F.col("_last")).select(*keys, "_row", first.alias("_unpaired"))
+        pairs.append(linked.where(F.col("_unpaired") & ~opens_block).drop("_unpaired", "_closes_block"))
+        ends = linked.where(opens_block | F.col("_closes_block"))
+        level = ends.select(*rows.columns, opens_block.alias("_unpaired"))
     return reduce(DataFrame.union, pairs)

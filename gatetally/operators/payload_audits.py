@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.frames import frame_schema_id, is_framed
 from gatetally.functions.json_objects import json_members
-from gatetally.functions.times import month_start, timestamp_to_date
+from gatetally.functions.times import epoch_to_date, in_calendar, month_start, timestamp_to_date
 from gatetally.operators import avro, avro_logins, json_logins
-from gatetally.operators.counts import label_months
+from gatetally.operators.counts import label_months, login_month
+from gatetally.operators.logins import accepted
 from gatetally.operators.skew import broadcast_if_small
-from gatetally.sources.registry import VALUE_SUBJECT, Registry
+from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION
 
 
@@ -37,13 +38,17 @@ def decode_outcomes(messages: DataFrame, registry: Registry) -> DataFrame:
     return (
         avro_logins.decode_messages(messages, registry)
         .groupBy(key_status, value_status)
-        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first_sent"), F.max("msg_time").alias("last_sent"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_sent"),
+            F.max("msg_time").alias("last_sent"),
+        )
     )
 
 
 def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
     """Per month and schema id, the framed messages that their own and the latest schema can read."""
-    latest = F.lit(registry.latest(VALUE_SUBJECT).schema_id).cast("bigint")
+    latest = F.lit(registry.latest(registry.value_subject).schema_id).cast("bigint")
     # A message gets one attempt per distinct schema, so most are read only once.
     attempts = (
         messages.where(is_framed("msg_value"))
@@ -107,5 +112,30 @@ def strict_stops(messages: DataFrame, registry: Registry) -> DataFrame:
         messages.select(*POSITION)
         .join(broadcast_if_small(stops), "partition_id")
         .groupBy("partition_id", "first_bad_offset")
-        .agg((F.count("*") - blocked).alias("passed"), blocked.alias("blocked"), F.max("unreadable").alias("unreadable"))
+        .agg(
+            (F.count("*") - blocked).alias("passed"),
+            blocked.alias("blocked"),
+            F.max("unreadable").alias("unreadable"),
+        )
+    )
+
+
+def topic_overlap(avro_messages: DataFrame, json_messages: DataFrame, registry: Registry) -> DataFrame:
+    """Per month, the distinct logins that both topics hold, and those that only one does."""
+    login = ["user_id", "epoch_seconds", "browser_info"]
+    from_avro = accepted(avro_logins.decode_values(avro_messages, registry)).select(*login)
+    from_json = accepted(json_logins.to_records(json_messages)).select(*login)
+    in_avro, in_json = F.col("in_avro"), F.col("in_json")
+    return label_months(
+        from_avro.withColumn("is_avro", F.lit(True))
+        .union(from_json.withColumn("is_avro", F.lit(False)))
+        .where(in_calendar("epoch_seconds"))
+        .groupBy(*login)
+        .agg(F.bool_or("is_avro").alias("in_avro"), F.bool_or(~F.col("is_avro")).alias("in_json"))
+        .groupBy(login_month(epoch_to_date("epoch_seconds")))
+        .agg(
+            F.count_if(in_avro & in_json).alias("in_both"),
+            F.count_if(~in_json).alias("avro_only"),
+            F.count_if(~in_avro).alias("json_only"),
+        )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.text import utf8_text
+from gatetally.functions.times import DAY, to_epoch_seconds
 from gatetally.operators.neighbours import with_previous
 from gatetally.operators.skew import broadcast_if_small, collect_bounded
 from gatetally.sources.tables import POSITION
@@ -21,13 +22,13 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of absent offsets between the messages of each ``source_table`` and partition."""
     keys = ["source_table", "partition_id"]
     pairs = with_previous(messages.select(*keys, "msg_offset", "msg_time"), keys, ["msg_offset"])
-    first_missing, after = F.col("previous.msg_offset") + 1, F.col("msg_offset")
+    first_missing, after = F.col("previous_msg_offset") + 1, F.col("msg_offset")
     return pairs.where(first_missing < after).select(
         *keys,
         first_missing.alias("first_missing"),
         (after - 1).alias("last_missing"),
         (after - first_missing).alias("missing_offsets"),
-        F.col("previous.msg_time").alias("time_before"),
+        F.col("previous_msg_time").alias("time_before"),
         F.col("msg_time").alias("time_after"),
     )
 
@@ -59,7 +60,10 @@ def newest_messages(messages: DataFrame, count: int) -> DataFrame:
         messages.withColumn("age", age)
         .where(F.col("age") <= count)
         .select(
-            *POSITION, "msg_time", utf8_text("msg_value").alias("value_text"), F.length("msg_value").alias("value_bytes")
+            *POSITION,
+            "msg_time",
+            utf8_text("msg_value").alias("value_text"),
+            F.length("msg_value").alias("value_bytes"),
         )
     )
 
@@ -70,6 +74,29 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("consumer_group", "partition_id").agg(latest)
 
 
+def consumer_incidents(commits: DataFrame, stall: int = 7 * DAY) -> DataFrame:
+    """The commits that moved a group backwards, or came over ``stall`` seconds after the one before.
+
+    After a rewind, a consumer that only ever adds to its totals counts the same messages again.
+    """
+    pair = ["consumer_group", "partition_id"]
+    rewound = F.col("next_offset") < F.col("previous_next_offset")
+    idle = to_epoch_seconds("committed_at") - to_epoch_seconds("previous_committed_at")
+    return (
+        with_previous(commits.where(F.col("next_offset").isNotNull()), pair, ["commit_id"])
+        .where(rewound | (idle > stall))
+        .select(
+            "commit_id",
+            *pair,
+            F.when(rewound, "rewind").otherwise("stall").alias("incident"),
+            F.col("previous_next_offset").alias("previous_offset"),
+            "next_offset",
+            idle.alias("idle_seconds"),
+            "committed_at",
+        )
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition, how many messages are unread and since when.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.text import browser_family
+from gatetally.functions.text import browser_family, browser_name
 from gatetally.functions.times import month_number
 from gatetally.operators.counts import count_logins, label_months, login_month
 from gatetally.operators.logins import attributed
@@ -71,7 +71,9 @@ def profiles(logins: DataFrame) -> DataFrame:
     ]
     login_time = F.timestamp_seconds("epoch_seconds")
     days = usable.groupBy("user_id", "login_date").agg(
-        F.count("*").alias("total_logins"), F.min(login_time).alias("first_login"), F.max(login_time).alias("last_login")
+        F.count("*").alias("total_logins"),
+        F.min(login_time).alias("first_login"),
+        F.max(login_time).alias("last_login"),
     )
     # Consecutive dates lie a constant distance from their rank.
     streak = F.unix_date("login_date") - F.row_number().over(Window.partitionBy("user_id").orderBy("login_date"))
@@ -128,13 +130,13 @@ def browser_moves(logins: DataFrame) -> DataFrame:
     """How often, and for how many users, a login from one browser family follows one from another."""
     visits = (
         attributed(logins)
+        .where(browser_name("browser_info") != "")
         .select("user_id", "epoch_seconds", browser_family("browser_info").alias("family"))
-        .where(F.col("family").isNotNull())
         .distinct()
     )
     moves = (
         with_previous(visits, ["user_id"], ["epoch_seconds", "family"], _TIME_BLOCK_BITS)
-        .groupBy(F.col("previous.family").alias("from_family"), F.col("family").alias("to_family"))
+        .groupBy(F.col("previous_family").alias("from_family"), F.col("family").alias("to_family"))
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
     return moves.withColumn("move_share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_family")))

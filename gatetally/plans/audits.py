@@ -10,6 +10,7 @@ from gatetally.plans.workspace import Workspace
 from gatetally.sinks.console import preview
 from gatetally.sources.registry import read_registry
 from gatetally.sources.tables import read_table, stream_table
+from gatetally.sources.topics import stream_topic
 from gatetally.storage import cached, materialize
 from gatetally.streaming import dashboards
 
@@ -43,6 +44,12 @@ def key_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_audits.key_mismatches(read_table(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
 
 
+def dual_write_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """During the move from JSON to Avro, show how many logins reached both topics or only one."""
+    keyed, unkeyed = read_table(spark, data_dir, "avro_topic"), read_table(spark, data_dir, "json_topic")
+    return payload_audits.topic_overlap(keyed, unkeyed, read_registry(spark, data_dir))
+
+
 def preview_json_topic(spark: SparkSession, data_dir: str, per_partition: int = 20) -> DataFrame:
     """Print the JSON topic's schema and the newest messages of each partition, and return those."""
     messages = read_table(spark, data_dir, "json_topic")
@@ -68,6 +75,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.consumer_lag(messages, commits)
 
 
+def consumer_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times that a consumer group rewound a partition, or left it alone for over a week."""
+    return topic_health.consumer_incidents(read_table(spark, data_dir, "offset_commits"))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count sends by outcome and cause, and store the failed and undecodable ones with their bytes."""
     work = Workspace(spark, work_dir)
@@ -88,13 +100,14 @@ def stream_delivery_latency(spark: SparkSession, data_dir: str, work_dir: str |
     """Match the streams of reports and messages, and keep each day's acknowledgement latency."""
     work = Workspace(spark, work_dir)
     daily = work.keyed_table("latency", dashboards.DAILY_LATENCY, "msg_date")
-    reports, messages = stream_table(spark, data_dir, "delivery_reports"), stream_table(spark, data_dir, "avro_topic")
+    reports, messages = stream_table(spark, data_dir, "delivery_reports"), stream_topic(spark, data_dir, "avro_topic")
     dashboards.monitor_delivery_latency(reports, messages, daily, work.run)
     return daily.read().select("msg_date", "matched", "slow", *dashboards.latency_in_milliseconds())
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, unkeyed = (
-        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name)) for name in ("avro_topic", "json_topic")
+        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
+        for name in ("avro_topic", "json_topic")
     )
     return keyed.unionByName(unkeyed)

@@ -4,7 +4,10 @@ from gatetally.plans.shared_sql import (
     AVRO_KEYS,
     AVRO_LOGINS,
     AVRO_LOGINS_AS_LATEST,
+    CONVERTED_JSON_LOGINS,
     CURRENT_COMMITS,
+    IN_CALENDAR,
+    LOGIN_TIME,
     avro_records,
     frame_fault,
     framed_records,
@@ -72,6 +75,15 @@ FROM {AVRO_LOGINS} LEFT JOIN {AVRO_KEYS} USING (msg_key)
 WHERE key_country IS DISTINCT FROM country
 """
 
+DUAL_WRITE_RECONCILIATION = f"""
+SELECT strftime({LOGIN_TIME}, '%Y-%m') AS month, count(*) FILTER (in_avro AND in_json) AS in_both,
+       count(*) FILTER (in_json IS NULL) AS avro_only, count(*) FILTER (in_avro IS NULL) AS json_only
+FROM (SELECT DISTINCT user_id, epoch_seconds, browser_info, true AS in_avro FROM {AVRO_LOGINS})
+FULL JOIN (SELECT DISTINCT user_id, epoch_seconds, browser_info, true AS in_json FROM {CONVERTED_JSON_LOGINS})
+    USING (user_id, epoch_seconds, browser_info)
+WHERE {IN_CALENDAR} GROUP BY ALL
+"""
+
 PREVIEW_JSON_TOPIC = """
 SELECT partition_id, msg_offset, msg_time, try(decode(msg_value)) AS value_text,
        octet_length(msg_value)::INTEGER AS value_bytes
@@ -107,6 +119,17 @@ LEFT JOIN {CURRENT_COMMITS} USING (consumer_group, partition_id)
 GROUP BY ALL
 """
 
+CONSUMER_INCIDENTS = """
+SELECT commit_id, consumer_group, partition_id, IF(next_offset < previous_offset, 'rewind', 'stall') AS incident,
+       previous_offset, next_offset, idle_seconds, committed_at
+FROM (
+    SELECT *, lag(next_offset) OVER in_order AS previous_offset,
+           (floor(epoch(committed_at)) - floor(epoch(lag(committed_at) OVER in_order)))::BIGINT AS idle_seconds
+    FROM offset_commits WHERE next_offset IS NOT NULL
+    WINDOW in_order AS (PARTITION BY consumer_group, partition_id ORDER BY commit_id)
+) WHERE next_offset < previous_offset OR idle_seconds > 7 * 86400
+"""
+
 DELIVERY_AUDIT = f"""
 SELECT CASE WHEN error_code IS NOT NULL THEN 'failed' WHEN fields IS NOT NULL THEN 'delivered'
             ELSE 'undecodable' END AS outcome,

@@ -11,6 +11,7 @@ from gatetally.operators.topic_health import committed_positions
 from gatetally.plans.workspace import Workspace
 from gatetally.sources.registry import read_registry
 from gatetally.sources.tables import read_table, stream_table, table_path
+from gatetally.sources.topics import stream_topic
 from gatetally.streaming import monthly
 
 
@@ -23,7 +24,7 @@ def avro_monthly_logins(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, work_dir)
     index = work.keyed_table("index", monthly.MONTHLY_TOTALS, "month")
     quarantine = work.table("quarantine", monthly.QUARANTINE)
-    messages, registry = stream_table(spark, data_dir, "avro_topic"), read_registry(spark, data_dir)
+    messages, registry = stream_topic(spark, data_dir, "avro_topic"), read_registry(spark, data_dir)
     monthly.count_avro(messages, registry, index, quarantine, work.run, latest_only=True)
     return index.read()
 
@@ -33,7 +34,7 @@ def json_monthly_logins(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, work_dir)
     index = work.keyed_table("index", monthly.MONTHLY_TOTALS, "month")
     rejects = work.table("rejects", monthly.MONTHLY_TOTALS)
-    monthly.count_json(stream_table(spark, data_dir, "json_topic"), index, rejects, work.run)
+    monthly.count_json(stream_topic(spark, data_dir, "json_topic"), index, rejects, work.run)
     return index.read()
 
 
@@ -42,8 +43,8 @@ def unified_monthly_logins(spark: SparkSession, data_dir: str, work_dir: str | N
     work = Workspace(spark, work_dir)
     index = work.keyed_table("index", monthly.TOTALS_BY_TOPIC, "month")
     monthly.count_both_topics(
-        stream_table(spark, data_dir, "avro_topic"),
-        stream_table(spark, data_dir, "json_topic"),
+        stream_topic(spark, data_dir, "avro_topic"),
+        stream_topic(spark, data_dir, "json_topic"),
         read_registry(spark, data_dir),
         index,
         work.table("quarantine", monthly.QUARANTINE),
@@ -68,7 +69,7 @@ def live_broker_to_search_index(
     """
     work = Workspace(spark, work_dir)
     source = endpoints.open_topic(spark, topic or table_path(data_dir, "avro_topic"))
-    schemas = endpoints.open_registry(spark, registry or table_path(data_dir, "schema_versions"))
+    schemas = endpoints.open_registry(spark, registry or table_path(data_dir, "schema_versions"), source.name)
     target = endpoints.open_store(spark, index or work.path("index"), monthly.MONTHLY_TOTALS, ["month"])
     monthly.count_avro(source.stream(), schemas, target, work.table("quarantine", monthly.QUARANTINE), work.run)
     return target.read().select("month", "total_logins")
@@ -92,7 +93,7 @@ def resume_from_commits(
     totals = work.keyed_table("backlog", monthly.BACKLOG_TOTALS, "month")
     commits = read_table(spark, data_dir, "offset_commits").where(F.col("consumer_group") == group)
     monthly.count_backlog(
-        stream_table(spark, data_dir, "avro_topic"),
+        stream_topic(spark, data_dir, "avro_topic"),
         read_registry(spark, data_dir),
         committed_positions(commits),
         totals,

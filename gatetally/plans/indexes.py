@@ -49,8 +49,9 @@ def adhoc_result_sql(
     They are offered under the names ``results`` and ``logins``, the latter with its time columns.
     Without a statement, each month's indexed total is set beside its recorded logins and users.
     """
+    monthly = _index(spark, data_dir, documents.MONTHLY_INDEX)
     tables = {
-        results: _index(spark, data_dir, documents.MONTHLY_INDEX).select("doc_id", "month", "total_logins", "written_at"),
+        results: monthly.select("doc_id", "month", "total_logins", "written_at"),
         logins: with_time_columns(read_table(spark, data_dir, "login_events")),
     }
     return counts.query(tables, statement or INDEX_AGAINST_RECORDS.format(results=results, logins=logins))

@@ -12,7 +12,8 @@ from gatetally.operators import avro, avro_logins, json_logins
 from gatetally.operators.logins import LOGIN_FIELDS, drop_decoded_bytes, rejected
 from gatetally.plans.workspace import Workspace
 from gatetally.sources.registry import read_registry
-from gatetally.sources.tables import MESSAGES, POSITION, read_table, stream_table
+from gatetally.sources.tables import MESSAGES, POSITION, read_table
+from gatetally.sources.topics import stream_topic
 from gatetally.streaming import relays
 from gatetally.streaming.monthly import QUARANTINE
 
@@ -46,7 +47,7 @@ def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None
     """Stream the Avro topic into a JSON topic for older consumers, and return its payloads."""
     work = Workspace(spark, work_dir)
     target, quarantine = work.topic("logins_json"), work.table("quarantine", QUARANTINE)
-    messages = stream_table(spark, data_dir, "avro_topic")
+    messages = stream_topic(spark, data_dir, "avro_topic")
     relays.bridge_to_json(messages, read_registry(spark, data_dir), target, quarantine, work.run)
     return _json_payloads(target.published())
 
@@ -54,7 +55,7 @@ def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None
 def consume_keyed_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the keyed topic, decoding key and value by their schema ids, into readable logins."""
     work = Workspace(spark, work_dir)
-    messages = stream_table(spark, data_dir, "avro_topic")
+    messages = stream_topic(spark, data_dir, "avro_topic")
     relays.render_logins(messages, read_registry(spark, data_dir), work.path("logins"), work.run)
     return spark.read.schema(relays.RENDERED_LOGINS).parquet(work.path("logins"))
 
@@ -63,14 +64,14 @@ def stream_distinct_logins(spark: SparkSession, data_dir: str, work_dir: str | N
     """Stream the Avro topic into a table that holds each login once, without its resends."""
     work = Workspace(spark, work_dir)
     logins = work.table("logins", relays.DISTINCT_LOGINS)
-    relays.drop_resends(stream_table(spark, data_dir, "avro_topic"), read_registry(spark, data_dir), logins, work.run)
+    relays.drop_resends(stream_topic(spark, data_dir, "avro_topic"), read_registry(spark, data_dir), logins, work.run)
     return logins.read()
 
 
 def archive_avro_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the Avro topic into a raw archive by month, and return a manifest of the archive."""
     work = Workspace(spark, work_dir)
-    relays.archive(stream_table(spark, data_dir, "avro_topic"), work.path("archive"), work.run)
+    relays.archive(stream_topic(spark, data_dir, "avro_topic"), work.path("archive"), work.run)
     archive = spark.read.schema(f"{MESSAGES}, msg_month string").parquet(work.path("archive"))
     sizes = [F.sum(F.coalesce(F.length(f"msg_{half}"), F.lit(0))).alias(f"{half}_bytes") for half in ("key", "value")]
     return archive.groupBy("msg_month", "partition_id").agg(
@@ -118,7 +119,7 @@ def decode_json_events(spark: SparkSession, data_dir: str, work_dir: str | None
 def avro_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream every unusable Avro message to a dead-letter table, with its reason and bytes."""
     work = Workspace(spark, work_dir)
-    messages = stream_table(spark, data_dir, "avro_topic")
+    messages = stream_topic(spark, data_dir, "avro_topic")
     relays.divert_dead_letters(messages, read_registry(spark, data_dir), work.path("dead_letters"), work.run)
     stored = spark.read.schema(f"{MESSAGES}, reason string").parquet(work.path("dead_letters"))
     return stored.select(*POSITION, "reason", _hex("value"))

@@ -35,7 +35,9 @@ def login_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every login its timestamp, date, month, ISO text and user label."""
     logins = with_json_shape(with_time_columns(read_table(spark, data_dir, "login_events")))
     received = to_epoch_seconds("received_at").alias("received_seconds")
-    return logins.select("user_id", "user_label", "epoch_seconds", "login_time", "login_date", "month", "time_text", received)
+    return logins.select(
+        "user_id", "user_label", "epoch_seconds", "login_time", "login_date", "month", "time_text", received
+    )
 
 
 def logins_by_country_and_browser(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM interprets longer methods, which the decoder of a much wider record could reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -140,9 +140,9 @@ class KeyedTable:
     Readers keep the newest row of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]):
         self.key = list(key)
-        self.log = Table(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        self.log = Table(spark, path, schema and f"{schema}, _version bigint, _deleted boolean")
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, deleted: Column | bool = False

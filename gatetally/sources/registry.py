@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally.operators.skew import collect_bounded
 from gatetally.sources.tables import read_table
 
-KEY_SUBJECT = "logins-key"
-VALUE_SUBJECT = "logins-value"
+DEFAULT_TOPIC = "logins"
 
 # The Avro types that login records use, and the Spark type of each.
 SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string"}
@@ -78,9 +77,10 @@ class RecordSchema:
 
 @dataclass(frozen=True)
 class Registry:
-    """The schemas known to one run of a job."""
+    """The schemas known to one run of a job, and the topic whose subjects that job uses."""
 
     schemas: tuple[RecordSchema, ...]
+    topic: str = DEFAULT_TOPIC
 
     @classmethod
     def from_table(cls, schema_versions: DataFrame) -> Registry:
@@ -106,6 +106,14 @@ class Registry:
             )
         )
 
+    @property
+    def key_subject(self) -> str:
+        return f"{self.topic}-key"
+
+    @property
+    def value_subject(self) -> str:
+        return f"{self.topic}-value"
+
     @property
     def schema_ids(self) -> list[int]:
         return [schema.schema_id for schema in self.schemas]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,4 +62,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **o
 
 def from_rows(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
     """A small literal table whose types are inferred from its values."""
-    return spark.createDataFrame(list(rows), list(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows]))

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from gatetally import storage
 from gatetally.operators import offsets
 from gatetally.sinks.tables import Table
-from gatetally.sources.tables import MESSAGES, stream_parquet
+from gatetally.sources.registry import DEFAULT_TOPIC
+from gatetally.sources.tables import MESSAGES, stream_parquet, table_path
 
 # The ``time_type`` of a message whose time was set by its sender.
 SENDER_TIME = 0
 
+# A long backlog is read in batches that fill a large cluster yet bound what a failure loses.
+_DEFAULT_PACE = {"maxBytesPerTrigger": str(2**40)}
+_MESSAGE_COLUMNS = [column.split()[0] for column in MESSAGES.split(",")]
+
 
 @dataclass(frozen=True)
 class ParquetTopic:
@@ -26,17 +31,18 @@ class ParquetTopic:
 
     spark: SparkSession
     path: str
-    name: str = "logins"
+    name: str = DEFAULT_TOPIC
     partitions: int = 12
 
     def read(self) -> DataFrame:
         """All messages as a batch."""
-        return self.spark.read.schema(MESSAGES).options(**self._lookup()).parquet(self.path).to(self._log.schema)
+        return self.spark.read.schema(MESSAGES).options(**self._lookup()).parquet(self.path).select(_MESSAGE_COLUMNS)
 
     def stream(self, **options: str) -> DataFrame:
-        """All messages as a stream. Options such as ``maxBytesPerTrigger`` pace it."""
-        messages = stream_parquet(self.spark, self.path, MESSAGES, **self._lookup(), **options)
-        return messages.to(self._log.schema)
+        """All messages as a stream. ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` set its pace."""
+        pace = {} if "maxFilesPerTrigger" in options else _DEFAULT_PACE
+        messages = stream_parquet(self.spark, self.path, MESSAGES, **{**self._lookup(), **pace, **options})
+        return messages.select(_MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> DataFrame:
         """Append ``msg_key`` and ``msg_value`` at new positions, and return the stored messages.
@@ -111,6 +117,11 @@ class KafkaTopic:
 Topic = ParquetTopic | KafkaTopic
 
 
+def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A topic stored in a data folder, as a stream from its earliest message."""
+    return ParquetTopic(spark, table_path(data_dir, name)).stream()
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("offset").alias("msg_offset"),

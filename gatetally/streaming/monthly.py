@@ -208,17 +208,21 @@ def _count_and_quarantine(
     totals = KeyedTable(decoded.sparkSession, run.folder("totals"), schema, ["month"])
 
     def write(rows: DataFrame, batch: str) -> None:
-        with storage.cached(rows):
-            counted, set_aside = accepted(rows), quarantine.written_by(batch)
-            if set_aside is None:
-                quarantine.append(rejected(rows), batch)
-            else:
-                # An interrupted try of this batch, which may have known fewer schemas, decides.
-                counted = counted.join(set_aside, _SOURCE, "anti")
-            increments = counted.groupBy("month").agg(*[F.count_if(name).alias(name) for name in conditions])
-            changed = add_to_totals(totals, counts.label_months(increments), batch)
+        set_aside = quarantine.written_by(batch)
+        if set_aside is not None:
+            # An interrupted try of this batch, which may have known fewer schemas, has decided.
+            rows = rows.join(set_aside, _SOURCE, "anti")
+        # Counted messages fold into a row per month, while each rejected one keeps its own.
+        reject = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in _SOURCE]
+        outcomes = rows.groupBy("month", *reject, "reason", "msg_value").agg(
+            *[F.count_if(name).alias(name) for name in conditions]
+        )
+        with storage.cached(outcomes):
+            quarantine.append(rejected(outcomes), batch)
+            increments = counts.label_months(accepted(outcomes).select("month", *conditions))
+            changed = add_to_totals(totals, increments, batch)
         index.upsert(changed, batch)
 
     flags = [condition.alias(name) for name, condition in conditions.items()]
-    outcomes = drop_decoded_bytes(decoded).select(*_SOURCE, "reason", "msg_value", counts.login_month(), *flags)
-    run.each_batch(outcomes, write)
+    columns = [*_SOURCE, "reason", "msg_value", counts.login_month(), *flags]
+    run.each_batch(drop_decoded_bytes(decoded).select(*columns), write)
