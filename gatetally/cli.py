@@ -17,11 +17,12 @@ from gatetally.session import build_session
 from gatetally.sinks.console import preview
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.synthetic import generate_logins
+from gatetally.sources.tables import MESSAGE_COLUMNS
 from gatetally.streaming import monthly
 from gatetally.streaming.runs import StreamRun
 
 _TOPIC_HELP = "kafka://host:port/name, or a Parquet path"
-_REGISTRY_HELP = "schema registry URL or Parquet table; without it the topic is taken to hold JSON"
+_REGISTRY_HELP = "schema registry URL, Parquet table or 'builtin'; without it the topic is taken to hold JSON"
 _INDEX_HELP = "https://host:port/index, or a Parquet path"
 
 
@@ -90,7 +91,15 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     table = Table(spark, options.table)
-    (KeyedTable(spark, options.table, None, options.key) if options.key else table).compact()
+    columns = table.read().columns
+    if "_version" in columns and not options.key:
+        raise SystemExit("this table is keyed; name its key with --key")
+    if columns == MESSAGE_COLUMNS:
+        raise SystemExit("a topic cannot be compacted, since its readers would get every message again")
+    if options.key:
+        KeyedTable(spark, options.table, None, options.key).compact()
+    else:
+        table.compact(lambda rows: rows.orderBy(options.order) if options.order else rows)
     for folder in table.superseded():
         print(folder)
 
@@ -163,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "fold a table's writes into one and list the folders no longer needed")
     compact.add_argument("--table", required=True)
     compact.add_argument("--key", nargs="*", default=[], help="the key columns of a keyed table")
+    compact.add_argument("--order", help="the time or offset column by which a history table is searched")
 
     run = command("run", _run, "run one of the listed plans over a data folder")
     run.add_argument("plan", choices=plans(), metavar="PLAN")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from gatetally.sinks.search import SearchIndex
 from gatetally.sinks.tables import KeyedTable, Table
-from gatetally.sources.registry import DEFAULT_TOPIC, Registry
+from gatetally.sources.registry import DEFAULT_TOPIC, Registry, builtin_registry
 from gatetally.sources.tables import SCHEMAS
 from gatetally.sources.topics import KafkaTopic, ParquetTopic, Topic
 
@@ -40,7 +40,9 @@ def open_topic(spark: SparkSession, location: str, environment: Mapping[str, str
 def open_registry(
     spark: SparkSession, location: str, topic: str = DEFAULT_TOPIC, environment: Mapping[str, str] = os.environ
 ) -> Registry:
-    """The schemas for a topic from the service at an HTTP or HTTPS URL, or else a Parquet table."""
+    """The schemas for a topic from an HTTP or HTTPS service, a Parquet table, or ``builtin``."""
+    if location == "builtin":
+        return builtin_registry(topic)
     if urlsplit(location).scheme in _WEB_SCHEMES:
         login = environment.get(REGISTRY_LOGIN_VARIABLE)
         headers = {"Authorization": f"Basic {base64.b64encode(login.encode()).decode()}"} if login else {}

@@ -1,18 +1,19 @@
 """Groups of accounts that keep logging in together, as scripted accounts do.
 
 A *moment* is a second, browser and country. Two accounts are linked if they share moments in
-several different seconds. Pairing everybody in a moment would be quadratic in its crowd, so two
-exact reductions come first:
-
-* Accounts with the very same shared moments are twins. One of them stands for all, so a farm of
-  identical bots is a single node that knows its number of members.
-* Each account's most crowded seconds, one fewer than a link needs, propose no partners. Linked
-  accounts still meet in the quietest second they share, and are then checked in the crowded ones.
+several different seconds. Pairing everybody in a moment would be quadratic in its crowd, so only
+some sightings propose partners, and the proposed pairs are then checked against the rest. Both
+reductions are exact:
+
+* An account proposes nobody in its busiest seconds, one fewer than a link needs. Linked accounts
+  still meet in the quietest second that they share.
+* Accounts seen in the very same crowds are twins, and in those crowds only their leader proposes.
+  A farm of bots is thus counted by its number of members, whatever else each bot does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.operators.components import both_directions, connected_components
@@ -21,97 +22,131 @@ from gatetally.operators.skew import join_spreading_hot_keys
 from gatetally.storage import materialize, temporary_folder
 
 _MOMENT = ["epoch_seconds", "browser_info", "country"]
-_CROWD_PER_SLICE = 500
+_LOGINS_PER_SLICE = 500
 _MAX_SLICES = 256
 
 
-def linked_groups(logins: DataFrame, min_seconds: int = 3) -> DataFrame:
-    """Every linked account with its ``group_id``, ``group_size`` and number of ``direct_links``."""
+def linked_groups(logins: DataFrame, min_seconds: int = 3, crowd: int = 8) -> DataFrame:
+    """Every linked account with its ``group_id``, ``group_size`` and number of ``direct_links``.
+
+    A moment with more than ``crowd`` logins is a crowd; this affects the cost but not the result.
+    """
     with temporary_folder(logins.sparkSession, "linked-accounts") as folder:
-        sightings = materialize(_shared_sightings(logins, folder), folder)
-        accounts = materialize(_fingerprints(sightings, min_seconds), folder)
-        twins = materialize(
-            accounts.groupBy("fingerprint").agg(F.min("user_id").alias("node"), F.count("*").alias("members")),
-            folder,
-        )
-        standing_in = sightings.withColumnRenamed("user_id", "node").join(twins.select("node"), "node", "semi")
-        links = materialize(_links(standing_in, min_seconds), folder)
-
-        partners = (
-            both_directions(links)
-            .join(twins.select(F.col("node").alias("other"), "members"), "other")
-            .groupBy("node")
-            .agg(F.sum("members").alias("partners"))
-        )
-        direct_links = F.coalesce("partners", F.lit(0)) + F.col("members") - 1
-        nodes = materialize(
-            twins.join(partners, "node", "left")
-            .join(connected_components(links, folder), "node", "left")
-            .withColumns({"direct_links": direct_links, "component": F.coalesce("component", "node")})
-            .where(F.col("direct_links") > 0),
-            folder,
-        )
-        groups = nodes.groupBy("component").agg(F.min("node").alias("group_id"), F.sum("members").alias("group_size"))
-        grouped = join_spreading_hot_keys(nodes, groups, ["component"], weight="group_size")
-        linked = accounts.join(grouped, "fingerprint")
-        return materialize(linked.select("user_id", "group_id", "group_size", "direct_links"))
-
-
-def _shared_sightings(logins: DataFrame, folder: str) -> DataFrame:
-    """Each account once per ``moment`` that it shares, with the ``crowd`` of that moment's second."""
-    complete = logins.select(*LOGIN_FIELDS).dropna()
-    moments = materialize(
-        complete.groupBy(*_MOMENT)
+        complete = logins.select(*LOGIN_FIELDS).dropna()
+        moments = materialize(_shared_moments(complete, crowd), folder)
+        seen = join_spreading_hot_keys(complete, moments, _MOMENT, weight="logins")
+        sightings = materialize(seen.select("user_id", "moment", "epoch_seconds", "peak", "crowded").distinct(), folder)
+
+        accounts = materialize(_with_leaders(materialize(_summarize(sightings, min_seconds), folder)), folder)
+        links = materialize(_links(materialize(_with_roles(sightings, accounts), folder), min_seconds), folder)
+
+        edges = links.select("left", "right").union(accounts.select("user_id", "leader"))
+        components = connected_components(edges, folder).withColumnRenamed("node", "user_id")
+        linked = materialize(_count_links(accounts, links).join(components, "user_id"), folder)
+        groups = linked.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
+        grouped = join_spreading_hot_keys(linked, groups, ["component"], weight="group_size")
+        return materialize(grouped.select("user_id", "group_id", "group_size", "direct_links"))
+
+
+def _shared_moments(logins: DataFrame, crowd: int) -> DataFrame:
+    """A number for each moment of several accounts, and the ``peak`` logins of any in its second."""
+    return (
+        logins.groupBy(*_MOMENT)
         .agg(F.count("*").alias("logins"), (F.min("user_id") < F.max("user_id")).alias("shared"))
         .where("shared")
-        .select(
-            *_MOMENT,
-            F.monotonically_increasing_id().alias("moment"),
-            F.max("logins").over(Window.partitionBy("epoch_seconds")).alias("crowd"),
-        ),
-        folder,
+        .withColumn("peak", F.max("logins").over(Window.partitionBy("epoch_seconds")))
+        .withColumns({"crowded": F.col("peak") > crowd, "moment": F.monotonically_increasing_id()})
     )
-    return complete.join(moments, _MOMENT).select("user_id", "moment", "epoch_seconds", "crowd").distinct()
 
 
-def _fingerprints(sightings: DataFrame, min_seconds: int) -> DataFrame:
-    """The accounts with enough shared seconds for a link, each with a 192-bit hash of its moments."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "moment", F.lit(salt))) for salt in range(3)]
-    return (
-        sightings.groupBy("user_id")
-        .agg(F.count_distinct("epoch_seconds").alias("seconds"), F.struct(*hashes).alias("fingerprint"))
-        .where(F.col("seconds") >= min_seconds)
-        .drop("seconds")
-    )
+def _busyness() -> Column:
+    """An order of seconds on which all accounts agree."""
+    return F.struct("peak", "epoch_seconds")
 
 
-def _links(sightings: DataFrame, min_seconds: int) -> DataFrame:
-    """The pairs ``left < right`` of nodes that share moments in at least ``min_seconds`` seconds."""
+def _summarize(sightings: DataFrame, min_seconds: int) -> DataFrame:
+    """The accounts with enough shared seconds for a link.
+
+    ``proposes_up_to`` is the busiest second in which an account proposes partners. Twins have the
+    same ``fingerprint``, a 192-bit hash of their crowds, and enough crowds to be linked by them.
+    """
     # The rank filter is applied in every task before the shuffle, so a hot account stays spread.
-    crowdedness = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("crowd"), "epoch_seconds"))
-    crowded = sightings.withColumn("rank", crowdedness).where(F.col("rank") < min_seconds)
-    quiet = sightings.join(crowded, ["node", "moment"], "anti")
+    rank = F.dense_rank().over(Window.partitionBy("user_id").orderBy(_busyness().desc()))
+    limits = (
+        sightings.withColumn("rank", rank)
+        .where(F.col("rank") == min_seconds)
+        .select("user_id", _busyness().alias("proposes_up_to"), "crowded")
+        .distinct()
+    )
+    hashes = [F.bit_xor(F.when(F.col("crowded"), F.xxhash64(F.lit(salt), "moment"))) for salt in range(3)]
+    totals = sightings.groupBy("user_id").agg(F.count("*").alias("sightings"), F.array(*hashes).alias("crowds"))
+    fingerprint = F.when(F.col("crowded"), F.col("crowds")).otherwise(F.array("user_id")).alias("fingerprint")
+    return limits.join(totals, "user_id").select("user_id", "sightings", "proposes_up_to", fingerprint)
 
-    slices = F.least(F.ceil(F.col("crowd") / _CROWD_PER_SLICE), F.lit(_MAX_SLICES))
-    lefts = quiet.select(
-        "moment", "epoch_seconds", F.col("node").alias("left"), F.pmod(F.xxhash64("node"), slices).alias("slice")
+
+def _with_leaders(accounts: DataFrame) -> DataFrame:
+    """Add the ``leader`` of each account's twins and the number of ``members``, itself included."""
+    twins = accounts.groupBy("fingerprint").agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
+    return join_spreading_hot_keys(accounts, twins, ["fingerprint"], weight="members").drop("fingerprint")
+
+
+def _with_roles(sightings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add whether a sighting's account ``leads`` its twins, and whether it ``proposes`` partners."""
+    leads = F.col("user_id") == F.col("leader")
+    proposes = (_busyness() <= F.col("proposes_up_to")) & (leads | ~F.col("crowded"))
+    return join_spreading_hot_keys(sightings, accounts, ["user_id"], weight="sightings").select(
+        *sightings.columns, leads.alias("leads"), proposes.alias("proposes")
+    )
+
+
+def _links(sightings: DataFrame, min_seconds: int) -> DataFrame:
+    """Linked pairs ``left < right``. One that is ``by_crowds`` stands for all twins of both ends."""
+    proposing = sightings.where("proposes")
+    slices = F.least(F.ceil(F.col("peak") / _LOGINS_PER_SLICE), F.lit(_MAX_SLICES))
+    lefts = proposing.withColumn("slice", F.pmod(F.xxhash64("user_id"), slices)).withColumnRenamed("user_id", "left")
+    rights = proposing.select(
+        "moment",
+        F.col("user_id").alias("right"),
+        F.col("leads").alias("right_leads"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+    )
+    pair, second = ["left", "right", "leaders"], ["epoch_seconds", "crowded"]
+    met = (
+        lefts.join(rights, ["moment", "slice"])
+        .where(F.col("left") < F.col("right"))
+        .withColumn("leaders", F.col("leads") & F.col("right_leads"))
+        .select(*pair, *second)
+    )
+    also_met = (
+        both_directions(met.select(*pair).distinct())
+        .join(sightings.where(~F.col("proposes")).withColumnRenamed("user_id", "node"), "node")
+        .join(sightings.select(F.col("user_id").alias("other"), "moment"), ["other", "moment"], "semi")
+        .select(*pair, *second)
     )
-    rights = quiet.select(
-        "moment", F.col("node").alias("right"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    return (
+        met.union(also_met)
+        .distinct()
+        .groupBy(*pair)
+        .agg(F.count("*").alias("seconds"), (F.count_if("crowded") >= min_seconds).alias("by_crowds"))
+        .where((F.col("seconds") >= min_seconds) & (F.col("leaders") | ~F.col("by_crowds")))
+        .select("left", "right", "by_crowds")
     )
-    shared = ["left", "right", "epoch_seconds"]
-    met = lefts.join(rights, ["moment", "slice"]).where(F.col("left") < F.col("right")).select(*shared)
-
-    met_in_crowds = (
-        both_directions(met.select("left", "right").distinct())
-        .join(crowded, "node")
-        .join(sightings.select(F.col("node").alias("other"), "moment"), ["other", "moment"], "semi")
-        .select(*shared)
+
+
+def _count_links(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each account's ``direct_links``: its twins, the twins that its leader meets, and its own."""
+    ends = both_directions(links)
+    own = ends.where(~F.col("by_crowds")).groupBy(F.col("node").alias("user_id")).agg(F.count("*").alias("own"))
+    shared = (
+        ends.where("by_crowds")
+        .join(accounts.select(F.col("user_id").alias("other"), "members"), "other")
+        .groupBy(F.col("node").alias("leader"))
+        .agg(F.sum("members").alias("shared"))
+        .join(accounts.select(F.col("user_id").alias("leader"), F.col("members").alias("followers")), "leader")
     )
     return (
-        met.union(met_in_crowds)
-        .groupBy("left", "right")
-        .agg(F.count_distinct("epoch_seconds").alias("seconds"))
-        .where(F.col("seconds") >= min_seconds)
-        .drop("seconds")
+        join_spreading_hot_keys(accounts, shared, ["leader"], weight="followers", how="left")
+        .join(own, "user_id", "left")
+        .fillna(0, ["own", "shared"])
+        .select("user_id", (F.col("members") - 1 + F.col("shared") + F.col("own")).alias("direct_links"))
     )

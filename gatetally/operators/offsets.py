@@ -1,13 +1,18 @@
-"""Give messages the positions that a broker would: a partition and a gapless offset in it."""
+"""Positions in a topic: giving them to new messages as a broker would, and reading on from them."""
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally import storage
 from gatetally.operators.skew import broadcast_if_small
 
+_MAX_FILTER_TERMS = 64
+
 
 def partition_of(partitions: int) -> Column:
     """Equal keys share a partition; messages without a key are spread by their value."""
@@ -19,6 +24,21 @@ def next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at or after their partition's ``next_offset``; all of them where it has none.
+
+    A few positions become a filter, which lets the scan skip what was read. Many are joined.
+    """
+    known = positions.select("partition_id", "next_offset").dropna()
+    few = known.take(_MAX_FILTER_TERMS + 1)
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    if len(few) > _MAX_FILTER_TERMS:
+        marked = messages.join(broadcast_if_small(known), "partition_id", "left")
+        return marked.where(offset >= F.coalesce("next_offset", offset)).select(messages.columns)
+    unread = [(partition != row.partition_id) | (offset >= row.next_offset) for row in few]
+    return messages.where(reduce(operator.and_, unread, F.lit(True)))
+
+
 def assign_offsets(messages: DataFrame, starts: DataFrame, staging: str) -> DataFrame:
     """Add a ``msg_offset`` that continues each ``partition_id`` from ``starts``, or from 0.
 

@@ -60,7 +60,7 @@ def completeness(logins: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(logins: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def delay_quantiles(logins: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per country, quantiles of the seconds from login to arrival, ranked to within 1/``accuracy``.
 
     Each task sends one bounded summary per country, so a hot country costs no more than another.

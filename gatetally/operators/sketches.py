@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gatetally.operators.counts import label_months, login_month
 from gatetally.operators.logins import attributed
 
+_BUCKETS_PER_HEAVY_USER = 16
+
 
 def user_sketches(logins: DataFrame, precision: int = 14) -> DataFrame:
     """Per month and country, the logins and a HyperLogLog sketch of their users.
@@ -35,16 +37,24 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def heavy_users(logins: DataFrame, share: float = 0.001) -> DataFrame:
     """The accounts with at least ``share`` of all logins that name an account.
 
-    A frequent-items summary names at most ``1 / share`` candidates and misses no heavy account. A
-    second pass counts just those, and lumps all other accounts together to get the total.
+    A first pass counts logins in a fixed number of hash buckets. A heavy account makes its bucket
+    heavy, and at most ``1 / share`` buckets can be. The second pass counts only their accounts, so
+    the counts are exact although all but a few percent of the accounts are never shuffled.
     """
-    users = logins.select("user_id").where(F.col("user_id").isNotNull())
-    candidates = users.freqItems(["user_id"], share).select(F.explode("user_id_freqItems").alias("candidate"))
-    counted = (
-        users.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("user_id"))
-        .agg(F.count("*").alias("approx_logins"))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(round(_BUCKETS_PER_HEAVY_USER / share)))
+    users = logins.where(F.col("user_id").isNotNull()).select("user_id", bucket.alias("bucket"))
+    is_heavy = F.col("count") / F.col("all_logins") >= share
+    heavy_buckets = (
+        users.groupBy("bucket")
+        .count()
+        .withColumn("all_logins", F.sum("count").over(Window.partitionBy()))
+        .where(is_heavy)
+        .drop("count")
     )
-    return counted.withColumn("all_logins", F.sum("approx_logins").over(Window.partitionBy())).where(
-        F.col("user_id").isNotNull() & (F.col("approx_logins") / F.col("all_logins") >= share)
+    return (
+        users.join(F.broadcast(heavy_buckets), "bucket")
+        .groupBy("user_id", "all_logins")
+        .count()
+        .where(is_heavy)
+        .select("user_id", F.col("count").alias("approx_logins"), "all_logins")
     )

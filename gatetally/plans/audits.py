@@ -12,16 +12,23 @@ from gatetally.sources.registry import read_registry
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.sources.topics import stream_topic
 from gatetally.storage import cached, materialize
-from gatetally.streaming import dashboards
+from gatetally.streaming import dashboards, monthly
 
 
-def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_decode_gate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
     """Report where in each partition a count that stops on its first unreadable value would stop.
 
-    That count is ``streaming.monthly.count_avro_strictly``, or ``count --strict`` on the command
-    line. It shares this report's decoder, and writes nothing of a batch that fails.
+    With ``enforce`` that strict count is run first, into an index in the work folder. It ends with
+    an error on an unreadable value, and the batch that holds the value writes nothing.
     """
-    return payload_audits.strict_stops(read_table(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    registry = read_registry(spark, data_dir)
+    if enforce:
+        work = Workspace(spark, work_dir)
+        index = work.keyed_table("index", monthly.MONTHLY_TOTALS, "month")
+        monthly.count_avro_strictly(stream_topic(spark, data_dir, "avro_topic"), registry, index, work.run)
+    return payload_audits.strict_stops(read_table(spark, data_dir, "avro_topic"), registry)
 
 
 def payload_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:

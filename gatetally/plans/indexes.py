@@ -95,7 +95,7 @@ def backfill_months(
 ) -> DataFrame:
     """Repair a range of months in the monthly index from the login records, leaving the others."""
     index = Workspace(spark, work_dir).keyed_table("index", indexing.MONTHLY_DOCUMENTS, "doc_id")
-    index.replace(_index(spark, data_dir, documents.MONTHLY_INDEX), batch="existing")
+    index.load(_index(spark, data_dir, documents.MONTHLY_INDEX))
     indexing.backfill(read_table(spark, data_dir, "login_events"), index, first_month, last_month)
     recounted = F.col("doc_id").between(first_month, last_month).alias("recounted")
     return index.read().select("doc_id", "total_logins", recounted)
@@ -106,7 +106,7 @@ def user_monthly_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
     work = Workspace(spark, work_dir)
     index = work.keyed_table("index", accounts.USER_MONTHS, "doc_id")
     existing = _index(spark, data_dir, documents.USER_MONTHLY_INDEX).withColumn("counted", F.lit(False))
-    at_start = index.replace(existing, batch="existing").select("doc_id", F.lit(True).alias("existed"))
+    at_start = index.load(existing).select("doc_id", F.lit(True).alias("existed"))
     accounts.count_per_user_and_month(stream_table(spark, data_dir, "login_events"), index, work.run)
 
     state = F.when(~F.col("counted"), "kept").when(F.col("existed"), "replaced").otherwise("inserted")

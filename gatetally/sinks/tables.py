@@ -79,7 +79,10 @@ class Table:
         return self.scan(commits) if commits else None
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite all writes so far as one, passed through ``fold``. May run beside the writer."""
+        """Rewrite all writes so far as one, passed through ``fold``.
+
+        This may run beside the writer, but a stream that reads the table would get its rows again.
+        """
         live = self.live_commits()
         if len(live) > 1:
             rows = fold(self.scan(live)) if fold else self.scan(live)
@@ -119,6 +122,8 @@ class Table:
     ) -> DataFrame:
         stored = self.written_by(batch) if batch else None
         if stored is not None:
+            # A streaming query saves the state of a micro-batch only if its rows are read.
+            rows.write.format("noop").mode("append").save()
             return stored
         commit = Commit(self.next_version(), kind, batch or uuid.uuid4().hex)
         self._write(rows, commit, partition_by)
@@ -137,11 +142,12 @@ class KeyedTable:
     """One current row per key, kept as a log of changes in a ``Table``.
 
     An upsert writes only the changed rows, so its cost does not depend on the size of the table.
-    Readers keep the newest row of each key.
+    Readers keep the newest row of each key, and the log is compacted every ``compact_after`` writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str], compact_after: int = 30):
         self.key = list(key)
+        self.compact_after = compact_after
         self.log = Table(spark, path, schema and f"{schema}, _version bigint, _deleted boolean")
 
     def upsert(
@@ -151,7 +157,14 @@ class KeyedTable:
 
         No key may come twice. Returns the rows that were set, as stored.
         """
-        return _present(self.log.append(self._stamped(rows, deleted), batch))
+        stored = self.log.append(self._stamped(rows, deleted), batch)
+        if len(self.log.live_commits()) > self.compact_after:
+            self.compact()
+        return _present(stored)
+
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Fill a table that has never been written with ``rows``, and return them either way."""
+        return rows if self.exists() else self.replace(rows)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""

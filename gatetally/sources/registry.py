@@ -47,7 +47,7 @@ class RecordSchema:
     text: str
 
     @classmethod
-    def from_file(cls, path: str, schema_id: int, subject: str, version: int = 1) -> RecordSchema:
+    def from_file(cls, path: str | Path, schema_id: int, subject: str, version: int = 1) -> RecordSchema:
         """The schema in an ``.avsc`` file."""
         return cls(schema_id, subject, version, Path(path).read_text(encoding="utf-8"))
 
@@ -131,6 +131,14 @@ class Registry:
         return versions[0]
 
 
+def builtin_registry(topic: str = DEFAULT_TOPIC) -> Registry:
+    """The standard login layouts under the ids 1 and 2, for a topic that has no registry yet."""
+    folder = Path(__file__).parent / "schemas"
+    key = RecordSchema.from_file(folder / "key.avsc", 1, f"{topic}-key")
+    value = RecordSchema.from_file(folder / "value.avsc", 2, f"{topic}-value")
+    return Registry((key, value), topic)
+
+
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     """The registry stored in a data folder."""
     return Registry.from_table(read_table(spark, data_dir, "schema_versions"))

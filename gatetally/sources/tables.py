@@ -15,6 +15,7 @@ MESSAGES = (
     "msg_offset bigint, partition_id bigint, topic string, msg_key binary, msg_value binary, "
     "msg_time timestamp, time_type int"
 )
+MESSAGE_COLUMNS = [column.split()[0] for column in MESSAGES.split(",")]
 
 # The columns that identify a message within its topic.
 POSITION = ["partition_id", "msg_offset"]

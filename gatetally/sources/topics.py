@@ -15,14 +15,13 @@ from gatetally import storage
 from gatetally.operators import offsets
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import DEFAULT_TOPIC
-from gatetally.sources.tables import MESSAGES, stream_parquet, table_path
+from gatetally.sources.tables import MESSAGE_COLUMNS, MESSAGES, stream_parquet, table_path
 
 # The ``time_type`` of a message whose time was set by its sender.
 SENDER_TIME = 0
 
 # A long backlog is read in batches that fill a large cluster yet bound what a failure loses.
 _DEFAULT_PACE = {"maxBytesPerTrigger": str(2**40)}
-_MESSAGE_COLUMNS = [column.split()[0] for column in MESSAGES.split(",")]
 
 
 @dataclass(frozen=True)
@@ -36,13 +35,13 @@ class ParquetTopic:
 
     def read(self) -> DataFrame:
         """All messages as a batch."""
-        return self.spark.read.schema(MESSAGES).options(**self._lookup()).parquet(self.path).select(_MESSAGE_COLUMNS)
+        return self.spark.read.schema(MESSAGES).options(**self._lookup()).parquet(self.path).select(MESSAGE_COLUMNS)
 
     def stream(self, **options: str) -> DataFrame:
         """All messages as a stream. ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` set its pace."""
         pace = {} if "maxFilesPerTrigger" in options else _DEFAULT_PACE
         messages = stream_parquet(self.spark, self.path, MESSAGES, **{**self._lookup(), **pace, **options})
-        return messages.select(_MESSAGE_COLUMNS)
+        return messages.select(MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> DataFrame:
         """Append ``msg_key`` and ``msg_value`` at new positions, and return the stored messages.

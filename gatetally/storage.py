@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -75,7 +75,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
-    names = (status.getPath().getName() for status in files.listStatus(path))
+    # Joined in the JVM, since fetching each name would be a call of its own.
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(children).mkString("\n")
+    names = (child.rpartition("/")[2] for child in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -93,8 +96,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -17,8 +17,7 @@ from gatetally.functions.frames import schema_id_among
 from gatetally.functions.times import timestamp_to_date
 from gatetally.operators import avro_logins, counts, json_logins
 from gatetally.operators.logins import accepted, dated, drop_decoded_bytes, rejected
-from gatetally.operators.offsets import next_offsets
-from gatetally.operators.skew import broadcast_if_small
+from gatetally.operators.offsets import from_positions, next_offsets
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION, stream_parquet
@@ -137,9 +136,6 @@ def count_backlog(
     current = committed.select(*saved.columns).join(saved, "partition_id", "anti").unionByName(saved)
     # Fixed at the first start, since a folder's files need not arrive in offset order.
     start = Table(messages.sparkSession, run.folder("start"), POSITIONS).replace(current, "start")
-    unread = messages.join(broadcast_if_small(start), "partition_id", "left").where(
-        F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    )
 
     def write(rows: DataFrame, batch: str) -> None:
         summary = rows.groupBy("partition_id", "month").agg(
@@ -150,7 +146,7 @@ def count_backlog(
             add_to_totals(totals, counts.label_months(monthly), batch)
             add_to_totals(positions, next_offsets(summary), batch, greatest=["next_offset"])
 
-    decoded = avro_logins.with_login_date(avro_logins.decode_values(unread, registry))
+    decoded = avro_logins.with_login_date(avro_logins.decode_values(from_positions(messages, start), registry))
     run.each_batch(decoded.select(*POSITION, counts.login_month()), write)
 
 

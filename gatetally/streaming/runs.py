@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,14 +17,19 @@ from gatetally.session import session_settings
 # Takes the rows of a micro-batch, and a name that is the same whenever that batch is tried again.
 BatchHandler = Callable[[DataFrame, str], object]
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ON_DISK_STATE = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _CORES_PER_SMALL_STORE = 64
 
+# A query copies the session's settings as it starts, so jobs on several threads start in turn.
+_STARTING = threading.Lock()
+
 
 class State(Enum):
     """How much a query keeps in Spark's state store. The checkpoint fixes this at the first start."""
@@ -33,13 +39,16 @@ class State(Enum):
     LARGE = "rows that grow with the data"
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
-        """Small state gets few partitions; large state goes to disk unless a store was chosen."""
+        """Small state gets few stores. Large state gets one on disk per core, unless set otherwise."""
+        cores = spark.sparkContext.defaultParallelism
+        if self is State.NONE:
+            return {}
         if self is State.SMALL:
-            stores = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STORE)
-            return {"spark.sql.shuffle.partitions": str(stores)}
-        if self is State.LARGE and spark.conf.get(_PROVIDER, None) is None:
-            return _ON_DISK_STATE
-        return {}
+            return {_PARTITIONS: str(max(2, cores // _CORES_PER_SMALL_STORE))}
+        # An elastic cluster may have hardly any cores yet, so it keeps Spark's own default.
+        elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        wanted = _ON_DISK_STATE if elastic else {**_ON_DISK_STATE, _PARTITIONS: str(cores)}
+        return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
 
 
 @dataclass(frozen=True)
@@ -81,15 +90,8 @@ class StreamRun:
         self, stream: DataFrame, handle: BatchHandler, mode: str, state: State
     ) -> Iterator[StreamingQuery]:
         """Pass micro-batches to ``handle`` in the background until the block ends."""
-        first_since_start = True
 
         def handle_named(rows: DataFrame, batch_id: int) -> None:
-            nonlocal first_since_start
-            if first_since_start and batch_id > 0 and state is not State.NONE:
-                # A sink skips a batch that it stored before the restart, but Spark saves the state
-                # of a batch only if its rows are read.
-                rows.write.format("noop").mode("append").save()
-            first_since_start = False
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, f"{query_id}-{batch_id}")
 
@@ -100,7 +102,7 @@ class StreamRun:
     @contextmanager
     def _started(self, spark: SparkSession, writer: DataStreamWriter, state: State) -> Iterator[StreamingQuery]:
         trigger = {"availableNow": True} if self.until_caught_up else {"processingTime": self.every}
-        with session_settings(spark, state.settings(spark)):
+        with _STARTING, session_settings(spark, state.settings(spark)):
             query = writer.trigger(**trigger).option("checkpointLocation", self.folder("progress")).start()
         try:
             yield query

@@ -15,9 +15,9 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC and with daylight saving, since no result may depend on its zone."""
+    """A session that retries tasks, in a zone far from UTC, on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -6,7 +6,7 @@ from gatetally.cli import main
 from gatetally.operators.volume import monthly_totals
 from gatetally.sinks.console import preview
 from gatetally.sinks.tables import KeyedTable
-from gatetally.sources.tables import stream_table, table_path
+from gatetally.sources.tables import stream_table
 from tests.comparison import rows_of
 
 
@@ -15,14 +15,18 @@ def command(name, *flags, **options):
 
 
 @pytest.mark.parametrize("encoding", ["avro", "json"])
-def test_generate_publish_count_and_chart(spark, awkward_dir, tmp_path, capsys, encoding):
+def test_generate_publish_count_and_chart(spark, tmp_path, capsys, encoding):
     logins, topic, index = (tmp_path / name for name in ("logins", "topic", "index"))
-    schemas = {"registry": table_path(awkward_dir, "schema_versions")} if encoding == "avro" else {}
+    schemas = {"registry": "builtin"} if encoding == "avro" else {}
     command("generate", count=500, output=logins)
     for _ in range(2):
         command("publish", logins=logins, topic=topic, quarantine=tmp_path / "quarantine", **schemas)
         command("count", "--until-caught-up", topic=topic, index=index, checkpoint=tmp_path / "checkpoint", **schemas)
+    for table, complaint in ((topic, "topic cannot be compacted"), (index, "name its key")):
+        with pytest.raises(SystemExit, match=complaint):
+            command("compact", table=table)
     command("compact", table=index, key="month")
+    command("compact", table=tmp_path / "quarantine", order="epoch_seconds")
     command("series", index=index, months=3)
     command("preview", topic=topic)
 

@@ -54,7 +54,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(tasks.values()) < 1000
 
 
-def test_only_small_tables_reach_the_driver(spark):
+def test_only_small_tables_are_collected(spark):
     table = spark.range(5)
     assert rows_of(broadcast_if_small(table, limit=5)) == rows_of(table)
     assert broadcast_if_small(table, limit=4) is table
@@ -70,8 +70,8 @@ def test_a_long_chain_and_a_star_are_found_in_few_steps(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) < 50
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_linked_groups_match_a_comparison_of_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "crowd"), [(0, 0), (1, 3), (2, 8), (3, 1000)])
+def test_linked_groups_match_a_comparison_of_all_pairs(spark, seed, crowd):
     chance = random.Random(seed)
     logins = [
         login(user, int(chance.paretovariate(0.4)) % 10**6, chance.choice(["edge", "safari"]), received=0)
@@ -82,13 +82,14 @@ def test_linked_groups_match_a_comparison_of_all_pairs(spark, seed):
     logins += [*twins, *logins[:30], login(None, 1), login(1, 1, browser=None), login(2, 1, browser=None)]
     expected = groups_by_hand(logins)
     assert len({group for _, group, _, _ in expected}) > 1
-    assert rows_of(linked_groups(frame(spark, logins, "login_events"))) == expected
+    assert rows_of(linked_groups(frame(spark, logins, "login_events"), crowd=crowd)) == expected
 
 
 def test_huge_crowds_and_bot_farms_are_not_paired_off(spark):
-    # Pairing either crowd would take billions of rows.
+    # Pairing either crowd would take billions of rows. Each bot also meets just its two neighbours.
     farm, everyone = 50_000, 100_000
-    seconds = F.when(F.col("id") < farm, F.lit([1, 2, 3, 4, 5])).otherwise(F.lit([1, 2]))
+    scripted = F.concat(F.lit([1, 2, 3, 4, 5]), F.array(F.col("id") + 10, F.col("id") + 11))
+    seconds = F.when(F.col("id") < farm, scripted).otherwise(F.lit([1, 2]))
     logins = spark.range(everyone).select(
         F.col("id").alias("user_id"),
         F.explode(seconds.cast("array<bigint>")).alias("epoch_seconds"),

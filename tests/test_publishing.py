@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gatetally import publishing
@@ -52,6 +53,20 @@ def test_a_later_publish_continues_the_offsets_and_a_repeated_one_adds_nothing(s
     assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
 
 
+def test_tasks_that_die_midway_leave_no_gap_and_no_copy(spark, topic, quarantine):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    logins = frame(spark, [login(user, 5, country=f"country {user % 7}") for user in range(200)], "login_events")
+    unreliable = logins.repartition(2).mapInArrow(die_on_first_attempt, logins.schema)
+    publishing.publish_avro(unreliable, REGISTRY, topic, quarantine)
+    assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
+    users = avro_logins.decode_values(topic.read(), REGISTRY).select("user_id")
+    assert rows_of(users) == [(user,) for user in range(200)]
+
+
 def test_values_damaged_on_their_way_are_noticed(spark, topic, quarantine, monkeypatch):
     encode = avro_logins.encode_messages
 

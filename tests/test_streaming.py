@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatetally import storage
-from gatetally.plans import accounts, counting
+from gatetally.operators.offsets import from_positions
+from gatetally.plans import accounts, audits, counting
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import stream_table
@@ -152,11 +153,12 @@ def test_the_monthless_json_total_goes_to_the_rejects(spark, tmp_path, index, ru
     assert rows_of(rejects.read()) == [(None, 2)]
 
 
-def test_a_failed_strict_batch_writes_nothing(spark, tmp_path, index, run):
+def test_a_failed_strict_batch_writes_nothing(spark, tmp_path, index):
     def count(arrivals):
         add_file(tmp_path, "avro_topic", arrivals)
-        monthly.count_avro_strictly(stream_topic(spark, str(tmp_path), "avro_topic"), REGISTRY, index, run)
+        audits.strict_decode_gate(spark, str(tmp_path), str(tmp_path), enforce=True)
 
+    add_file(tmp_path, "schema_versions", SCHEMA_VERSIONS)
     count([avro_login(0, JANUARY), avro_login(1, 2**62)])
     with pytest.raises(StreamingQueryException, match="undecodable Avro"):
         count([avro_login(2, JANUARY), message(3, framed(OLDEST_ID, 1, JANUARY, "edge"))])
@@ -188,6 +190,17 @@ def test_parked_messages_are_counted_once_when_their_schema_arrives(
     assert rows_of(quarantine.read().select("msg_offset", "reason")) == reasons
 
 
+@pytest.mark.parametrize("partitions", [0, 3, 100])
+def test_reading_on_from_few_or_many_positions(spark, partitions):
+    positions = {partition: partition % 3 for partition in range(partitions)} | {-1: None}
+    messages = [(partition, offset) for partition in range(-2, 101) for offset in range(3)]
+    unread = from_positions(
+        frame(spark, messages, "partition_id bigint, msg_offset bigint"),
+        frame(spark, positions.items(), monthly.POSITIONS),
+    )
+    assert rows_of(unread) == [(partition, at) for partition, at in messages if at >= (positions.get(partition) or 0)]
+
+
 def test_saved_positions_outlive_the_checkpoint(spark, tmp_path):
     totals = KeyedTable(spark, str(tmp_path / "totals"), monthly.BACKLOG_TOTALS, ["month"])
     positions = KeyedTable(spark, str(tmp_path / "positions"), monthly.POSITIONS, ["partition_id"])

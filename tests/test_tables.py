@@ -91,6 +91,16 @@ def test_compaction_keeps_the_content_and_the_memory_of_the_last_batch(keyed, pa
     assert rows_of(keyed.read()) == [("a", 3)]
 
 
+def test_a_long_log_compacts_itself_and_is_not_loaded_again(keyed, pairs):
+    keyed.compact_after = 2
+    keyed.load(pairs(("a", 0), ("b", 0)))
+    for total in range(1, 5):
+        keyed.upsert(pairs(("a", total)))
+        assert len(keyed.log.live_commits()) <= 2
+    keyed.load(pairs(("a", 0), ("b", 0)))
+    assert rows_of(keyed.read()) == [("a", 4), ("b", 0)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}):
