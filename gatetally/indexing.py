@@ -49,6 +49,6 @@ def backfill(logins: DataFrame, index: KeyedTable, first_month: str, last_month:
     last_day = calendar.monthrange(last.year, last.month)[1]
     seconds = calendar.timegm(first.timetuple()), calendar.timegm((last.year, last.month, last_day, 23, 59, 59))
     recounted = counts.count_per_month(dated(logins.where(F.col("epoch_seconds").between(*seconds))))
-    stored = index.read(where=F.col("doc_id").between(first_month, last_month)).select("doc_id")
+    stored = index.read(lambda rows: rows.where(F.col("doc_id").between(first_month, last_month))).select("doc_id")
     changes = recounted.withColumn("doc_id", F.col("month")).join(stored, "doc_id", "full")
     index.upsert(changes, deleted=F.col("month").isNull())

@@ -2,7 +2,7 @@
 
 An account's habits are how often it used each hour, place and browser family. A login's chance is
 that frequency with the login itself left out, blended with what all accounts do, so that new
-accounts are judged by the crowd and established ones by their own history.
+accounts are measured against the crowd and established ones against their own history.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.text import names_a_place, place
-from gatetally.functions.times import DAY, period_number
+from gatetally.functions.times import DAY, LAST_SECOND, period_number
 from gatetally.operators.logins import LOGIN_FIELDS
 
 
@@ -43,6 +43,32 @@ def with_session_start(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def daily_concurrency(logins: DataFrame, timeout: int) -> DataFrame:
+    """Per date, the most accounts that had logged in within ``timeout`` seconds, and when first.
+
+    Each session adds one at its start and takes it away at its end. Sessions are cut at midnight, so
+    a running sum spans the seconds of one day and never the sessions themselves.
+    """
+    sessions = (
+        with_session_start(session_pieces(logins, timeout), timeout)
+        .groupBy("user_id", F.col("session_second").alias("start"))
+        .agg(F.least(F.max("last_second") + timeout, F.lit(LAST_SECOND + 1)).alias("end"))
+        .withColumn("day", F.explode(F.sequence(period_number("start", DAY), period_number(F.col("end") - 1, DAY))))
+    )
+    midnight = F.col("day") * DAY
+    arrival = F.struct(F.greatest("start", midnight).alias("second"), F.lit(1).alias("change"))
+    departure = F.struct(F.least("end", midnight + DAY).alias("second"), F.lit(-1).alias("change"))
+    peak = F.max(F.struct("users", (-F.col("second")).alias("earliness")))
+    return (
+        sessions.select("day", F.inline(F.array(arrival, departure)))
+        .groupBy("day", "second")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("users", F.sum("change").over(Window.partitionBy("day").orderBy("second")))
+        .groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("login_date"))
+        .agg(peak["users"].alias("peak_users"), F.timestamp_seconds(-peak["earliness"]).alias("peak_time"))
+    )
+
+
 def bursts(logins: DataFrame, window: int, threshold: int) -> DataFrame:
     """The accounts and windows of ``window`` seconds with at least ``threshold`` distinct logins."""
     login_time = F.timestamp_seconds("epoch_seconds")

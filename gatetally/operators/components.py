@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     edges = edges.select("left", "right").where(F.col("left") != F.col("right"))
     while not edges.isEmpty():
         merges.append(materialize(_choose_representatives(edges, salt=len(merges)), folder))
-        edges = materialize(_contract(edges, merges[-1]), folder)
+        edges = materialize(_merge_edges(edges, merges[-1]), folder)
 
     labels = edges.toDF("node", "component").limit(0)
     for merge in reversed(merges):
@@ -50,7 +50,7 @@ def _choose_representatives(edges: DataFrame, salt: int) -> DataFrame:
     return both_directions(edges).groupBy("node").agg(F.min_by(lower, F.least(own, other)).alias("into"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     ends = ["left_into", "right_into"]
     return (
         edges.join(merge.toDF("left", "left_into"), "left")

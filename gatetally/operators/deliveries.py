@@ -13,22 +13,29 @@ from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION
 
 
-def with_outcome(reports: DataFrame, registry: Registry) -> DataFrame:
-    """Each distinct report with its ``outcome``: ``failed``, ``delivered`` or ``undecodable``."""
-    outcome = (
-        F.when(F.col("error_code").isNotNull(), "failed")
-        .when(F.col("reason").isNull(), "delivered")
-        .otherwise("undecodable")
+def problem_reports(reports: DataFrame, registry: Registry) -> DataFrame:
+    """The reports whose ``outcome`` is ``failed``, or ``undecodable`` although they were delivered."""
+    outcome = F.when(F.col("error_code").isNotNull(), "failed").when(F.col("reason").isNotNull(), "undecodable")
+    checked = avro_logins.decode_values(reports, registry).select(*reports.columns, outcome.alias("outcome"))
+    return checked.where(F.col("outcome").isNotNull()).distinct()
+
+
+def summarize_outcomes(reports: DataFrame, problems: DataFrame) -> DataFrame:
+    """The number and time span of the reports per outcome and error, without reading any payload."""
+    delivered = (
+        reports.groupBy("report_id")
+        .agg(F.min("reported_at").alias("reported_at"))
+        .join(problems, "report_id", "anti")
+        .withColumn("outcome", F.lit("delivered"))
     )
-    return avro_logins.decode_values(reports.distinct(), registry).select(*reports.columns, outcome.alias("outcome"))
-
-
-def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
-    """The number and time span of the reports with each outcome and error."""
-    return outcomes.groupBy("outcome", "error_code").agg(
-        F.count("*").alias("reports"),
-        F.min("reported_at").alias("first_reported"),
-        F.max("reported_at").alias("last_reported"),
+    return (
+        delivered.unionByName(problems, allowMissingColumns=True)
+        .groupBy("outcome", "error_code")
+        .agg(
+            F.count("*").alias("reports"),
+            F.min("reported_at").alias("first_reported"),
+            F.max("reported_at").alias("last_reported"),
+        )
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,26 @@ def completeness(logins: DataFrame) -> DataFrame:
     )
 
 
+def grace_period_losses(logins: DataFrame, graces: Sequence[int]) -> DataFrame:
+    """For each wait in seconds between a date's end and its close, the logins that would miss it."""
+    overdue = times.to_epoch_seconds("received_at") - times.date_to_epoch_seconds("login_date") - times.DAY
+    missed = [
+        F.struct(F.lit(grace).cast("bigint").alias("grace_seconds"), F.count_if(overdue >= grace).alias("late"))
+        for grace in graces
+    ]
+    daily = dated(logins).groupBy("login_date").agg(F.count("*").alias("logins"), F.array(*missed).alias("missed"))
+    return (
+        daily.select("logins", F.inline("missed"))
+        .groupBy("grace_seconds")
+        .agg(
+            F.sum("late").alias("late_logins"),
+            (F.sum("late") / F.sum("logins")).alias("late_share"),
+            F.count_if(F.col("late") > 0).alias("incomplete_days"),
+            F.max("late").alias("worst_day_logins"),
+        )
+    )
+
+
 def delay_quantiles(logins: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per country, quantiles of the seconds from login to arrival, ranked to within 1/``accuracy``.
 

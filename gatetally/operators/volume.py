@@ -108,10 +108,10 @@ def weekly_heatmap(logins: DataFrame) -> DataFrame:
 
 
 def daily_anomalies(logins: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
-    """Judge every day of the traffic against the same weekday of the ``weeks`` before it."""
+    """Compare every day of the traffic with the same weekday of the ``weeks`` before it."""
     first, last = (times.timestamp_to_date(bound("received_at")) for bound in (F.min, F.max))
-    first_judged = F.date_add(first, 7 * weeks)
-    calendar = logins.agg(F.when(first_judged <= last, F.sequence(first_judged, last)).alias("dates")).select(
+    first_compared = F.date_add(first, 7 * weeks)
+    calendar = logins.agg(F.when(first_compared <= last, F.sequence(first_compared, last)).alias("dates")).select(
         F.explode("dates").alias("login_date")
     )
 

@@ -11,7 +11,7 @@ from gatetally.sinks.console import preview
 from gatetally.sources.registry import read_registry
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.sources.topics import stream_topic
-from gatetally.storage import cached, materialize
+from gatetally.storage import materialize
 from gatetally.streaming import dashboards, monthly
 
 
@@ -89,11 +89,9 @@ def consumer_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count sends by outcome and cause, and store the failed and undecodable ones with their bytes."""
-    work = Workspace(spark, work_dir)
     reports = read_table(spark, data_dir, "delivery_reports")
-    with cached(deliveries.with_outcome(reports, read_registry(spark, data_dir))) as outcomes:
-        work.table("problems").replace(outcomes.where(F.col("outcome") != "delivered"))
-        return work.table("summary").replace(deliveries.summarize_outcomes(outcomes))
+    problems = deliveries.problem_reports(reports, read_registry(spark, data_dir))
+    return deliveries.summarize_outcomes(reports, Workspace(spark, work_dir).table("problems").replace(problems))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatetally import publishing
 from gatetally.functions.text import utf8_text
 from gatetally.functions.times import epoch_to_date, month_label
-from gatetally.operators import avro, avro_logins, json_logins
+from gatetally.operators import avro, avro_logins, deliveries, json_logins
 from gatetally.operators.logins import LOGIN_FIELDS, drop_decoded_bytes, rejected
 from gatetally.plans.workspace import Workspace
 from gatetally.sources.registry import read_registry
@@ -34,6 +34,15 @@ def publish_json_logins(spark: SparkSession, data_dir: str, work_dir: str | None
     return _json_payloads(topic.read()).drop(*POSITION)
 
 
+def resend_undelivered_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the logins that never reached the Avro topic to a retry topic, and return its bytes."""
+    work = Workspace(spark, work_dir)
+    reports, messages = read_table(spark, data_dir, "delivery_reports"), read_table(spark, data_dir, "avro_topic")
+    sends, topic = work.table("sends").replace(deliveries.sends_to_repeat(reports, messages)), work.topic("retries")
+    publishing.resend(sends, read_registry(spark, data_dir), topic, work.table("quarantine"), batch="undelivered")
+    return topic.read().select(_hex("key"), _hex("value"))
+
+
 def migrate_json_to_avro(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Convert the history of the JSON topic into a keyed Avro topic, and return its messages."""
     work = Workspace(spark, work_dir)

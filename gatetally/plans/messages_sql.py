@@ -1,5 +1,6 @@
 """The results of the plans in ``messages``, in DuckDB SQL."""
 
+from gatetally.plans.audits_sql import DELIVERY_RECONCILIATION
 from gatetally.plans.shared_sql import (
     AVRO_KEYS,
     AVRO_LOGINS,
@@ -9,6 +10,7 @@ from gatetally.plans.shared_sql import (
     USER_LOGINS,
     VALUE_HEX,
     frame_fault,
+    framed_records,
 )
 
 _JSON_MEMBERS = """
@@ -28,6 +30,15 @@ WHERE user_id BETWEEN -2147483648 AND 2147483647 AND epoch_seconds IS NOT NULL A
 
 PUBLISH_JSON_LOGINS = f"SELECT {_JSON_PAYLOAD} FROM (SELECT {_JSON_MEMBERS} FROM {USER_LOGINS})"
 
+RESEND_UNDELIVERED_LOGINS = f"""
+SELECT {KEY_HEX} AS key_hex, value_hex
+FROM ({DELIVERY_RECONCILIATION})
+JOIN (
+    SELECT hex(payload) AS value_hex, coalesce(fields['country'], 'null') AS country
+    FROM {framed_records("delivery_reports", "msg_value", "logins-value")}
+) USING (value_hex)
+"""
+
 MIGRATE_JSON_TO_AVRO = f"""
 SELECT partition_id, msg_offset, {KEY_HEX} AS key_hex, {VALUE_HEX} AS value_hex FROM {CONVERTED_JSON_LOGINS}
 """

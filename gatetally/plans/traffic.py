@@ -7,18 +7,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.functions.times import to_epoch_seconds
+from gatetally.functions.times import DAY, HOUR, MINUTE, to_epoch_seconds
 from gatetally.models.forecast import forecast_by_country
-from gatetally.operators import quality, volume
+from gatetally.operators import behaviour, quality, volume
 from gatetally.operators.counts import count_logins
 from gatetally.operators.json_logins import with_json_shape
-from gatetally.operators.logins import with_time_columns
+from gatetally.operators.logins import attributed, with_time_columns
 from gatetally.plans.workspace import Workspace
 from gatetally.sources import synthetic
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.streaming import dashboards
 
 REPORTING_ZONES = ("UTC", "America/New_York", "Asia/Kolkata")
+GRACE_PERIODS = (0, HOUR, 6 * HOUR, DAY, 7 * DAY, 30 * DAY)
 
 
 def monthly_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,11 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.weekly_heatmap(read_table(spark, data_dir, "login_events"))
 
 
+def peak_concurrent_users(spark: SparkSession, data_dir: str, timeout: int = 30 * MINUTE) -> DataFrame:
+    """Find each day's most accounts signed in at once, if a login lasts ``timeout`` seconds."""
+    return behaviour.daily_concurrency(attributed(read_table(spark, data_dir, "login_events")), timeout)
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which logins surged or collapsed against the same weekday of recent weeks."""
     return volume.daily_anomalies(read_table(spark, data_dir, "login_events"))
@@ -83,6 +89,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.completeness(read_table(spark, data_dir, "login_events"))
 
 
+def grace_period_losses(spark: SparkSession, data_dir: str, graces: Sequence[int] = GRACE_PERIODS) -> DataFrame:
+    """Show how many logins each wait before closing a day would miss, to choose one by."""
+    return quality.grace_period_losses(read_table(spark, data_dir, "login_events"), graces)
+
+
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual and the worst delays between a login and its arrival, per country."""
     return quality.delay_quantiles(read_table(spark, data_dir, "login_events"))

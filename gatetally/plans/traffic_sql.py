@@ -1,6 +1,6 @@
 """The results of the plans in ``traffic``, in DuckDB SQL."""
 
-from gatetally.plans.shared_sql import DATED_LOGINS, LOGIN_TIME
+from gatetally.plans.shared_sql import DATED_LOGINS, LOGIN_TIME, USER_LOGINS
 
 MONTHLY_LOGINS = f"""
 SELECT strftime({LOGIN_TIME}, '%Y-%m') AS month, count(*) AS total_logins FROM login_events GROUP BY ALL
@@ -54,6 +54,21 @@ LEFT JOIN (
 GROUP BY ALL
 """
 
+PEAK_CONCURRENT_USERS = f"""
+WITH spells AS (
+    SELECT login_time AS since,
+           least(login_time + INTERVAL 30 MINUTES,
+                 lead(login_time) OVER (PARTITION BY user_id ORDER BY login_time)) AS until
+    FROM (SELECT DISTINCT user_id, login_time FROM {USER_LOGINS})
+), levels AS (
+    SELECT moment, sum(sum(change)) OVER (ORDER BY moment)::BIGINT AS users
+    FROM (SELECT unnest([since, until, until::DATE]) AS moment, unnest([1, -1, 0]) AS change FROM spells)
+    GROUP BY moment
+)
+SELECT moment::DATE AS login_date, max(users) AS peak_users, first(moment ORDER BY users DESC, moment) AS peak_time
+FROM levels WHERE users > 0 AND year(moment) <= 9999 GROUP BY ALL
+"""
+
 DAILY_VOLUME_ANOMALIES = f"""
 WITH days AS (
     SELECT unnest(generate_series(min(day) + 28, max(day), INTERVAL 1 DAY))::DATE AS login_date
@@ -99,6 +114,17 @@ SELECT month, count(*) AS total_logins,
 FROM {DATED_LOGINS} GROUP BY month
 """
 
+GRACE_PERIOD_LOSSES = f"""
+SELECT grace_seconds, sum(late)::BIGINT AS late_logins, sum(late) / sum(n) AS late_share,
+       count(*) FILTER (late > 0) AS incomplete_days, max(late) AS worst_day_logins
+FROM (
+    SELECT grace_seconds, login_date, count(*) AS n,
+           count(*) FILTER (received >= login_date + 1 + to_seconds(grace_seconds)) AS late
+    FROM (SELECT *, 3600 * unnest([0, 1, 6, 24, 168, 720])::BIGINT AS grace_seconds FROM {DATED_LOGINS})
+    GROUP BY ALL
+) GROUP BY grace_seconds
+"""
+
 STREAM_SLIDING_COUNTRY_COUNTS = f"""
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, country, count(*) AS total_logins
 FROM (

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gatetally.operators import avro_logins, json_logins
+from gatetally.operators import avro, avro_logins, json_logins
 from gatetally.operators.logins import accepted, drop_decoded_bytes, rejected
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import Registry
@@ -52,3 +51,14 @@ def migrate_to_avro(messages: DataFrame, registry: Registry, target: ParquetTopi
         quarantine.append(rejected(records).join(quarantine.read(), POSITION, "anti"))
         pending = accepted(records).join(target.published(), POSITION, "anti")
         target.mirror(avro_logins.encode_messages(pending, registry))
+
+
+def resend(sends: DataFrame, registry: Registry, topic: Topic, quarantine: Table, batch: str | None = None) -> None:
+    """Publish the ``msg_value`` of failed or lost sends again, byte for byte.
+
+    Delivery reports hold no key, so it is rebuilt from the value's country. A value that does not
+    decode would only end up as a dead letter, and is quarantined here instead.
+    """
+    decoded = avro_logins.decode_values(sends, registry)
+    quarantine.append(rejected(decoded).select(*sends.columns, "reason"), batch)
+    topic.publish(avro.encode(accepted(decoded), registry.latest(registry.key_subject), "msg_key"), batch)

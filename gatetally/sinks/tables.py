@@ -170,16 +170,14 @@ class KeyedTable:
         """Make ``rows`` the whole content, and return them as stored."""
         return _present(self.log.replace(self._stamped(rows, False), batch))
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those of them that ``narrow`` keeps.
 
-        ``where`` is applied at the scan, before older rows are set aside. It must therefore hold for
-        a key's newer rows whenever it holds for an older one, as any condition on the key does.
+        ``narrow`` is applied at the scan, before older rows are set aside. Whenever it keeps a row
+        it must therefore keep that key's newer rows too, as any condition on the key does.
         """
         commits = self.log.live_commits()
-        changes = self.log.scan(commits)
-        if where is not None:
-            changes = changes.where(where)
+        changes = narrow(self.log.scan(commits)) if narrow else self.log.scan(commits)
         return _present(self._newest(changes) if len(commits) > 1 else changes)
 
     def exists(self) -> bool:

@@ -15,7 +15,7 @@ from gatetally import storage
 from gatetally.operators import offsets
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import DEFAULT_TOPIC
-from gatetally.sources.tables import MESSAGE_COLUMNS, MESSAGES, stream_parquet, table_path
+from gatetally.sources.tables import MESSAGE_COLUMNS, MESSAGES, POSITION, stream_parquet, table_path
 
 # The ``time_type`` of a message whose time was set by its sender.
 SENDER_TIME = 0
@@ -48,15 +48,13 @@ class ParquetTopic:
 
         Either all messages are stored or none, and a ``batch`` that was stored is not sent again.
         """
-        log = self._log
-        stored = log.written_by(batch) if batch else None
+        stored = self._log.written_by(batch) if batch else None
         if stored is not None:
             return stored
         partition = offsets.partition_of(self.partitions).alias("partition_id")
         routed = messages.select("msg_key", "msg_value", partition)
-        earlier = self.read() if storage.child_names(self.spark, self.path) else log.read()
         with storage.temporary_folder(self.spark, "publish") as staging:
-            placed = offsets.assign_offsets(routed, offsets.next_offsets(earlier), staging)
+            placed = offsets.assign_offsets(routed, self._next_offsets(), staging)
             sent = placed.withColumns({"msg_time": F.current_timestamp(), "time_type": F.lit(SENDER_TIME)})
             return self.mirror(sent, batch)
 
@@ -75,6 +73,20 @@ class ParquetTopic:
     def _log(self) -> Table:
         return Table(self.spark, self.path, MESSAGES)
 
+    def _next_offsets(self) -> DataFrame:
+        """Where each partition ends. The answer is kept, so each publish scans only the one before."""
+        if not storage.child_names(self.spark, self.path):
+            return offsets.next_offsets(self.published())
+        ends = Table(self.spark, f"{self.path}/_ends", "partition_id bigint, msg_offset bigint")
+        if ends.exists():
+            since = int(ends.commits()[-1].batch)
+            newer = self._log.scan([commit for commit in self._log.commits() if commit.version >= since])
+            positions = newer.select(POSITION).union(ends.read())
+        else:
+            positions = self.read()
+        last = positions.groupBy("partition_id").agg(F.max("msg_offset").alias("msg_offset"))
+        return offsets.next_offsets(ends.replace(last, batch=str(self._log.next_version())))
+
     def _lookup(self) -> dict[str, str]:
         """Spark finds ``column=value`` folders by itself, but must be told to enter any others."""
         partitioned = any("=" in name for name in storage.child_names(self.spark, self.path))

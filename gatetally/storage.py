@@ -12,6 +12,8 @@ from pathlib import Path
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from gatetally.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -50,7 +52,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Their lineage stays intact, so whatever a lost executor held is computed again.
     """
-    rows.persist()
+    # Otherwise a cached aggregate keeps every shuffle partition, and is written as that many files.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -105,9 +105,10 @@ def _sessions_near(sessions: KeyedTable, pieces: DataFrame, gap: int) -> DataFra
     """The stored sessions that reach into the time an account's new pieces span."""
     first, last = F.col("first_second"), F.col("last_second")
     # A piece is shorter than the gap, so whatever it can join lies within two gaps of its start.
-    stored = sessions.read(where=overlaps_any(pieces, "first_second", first, last, 2 * gap))
+    in_range = overlaps_any(pieces, "first_second", first, last, 2 * gap)
     spans = pieces.groupBy(F.col("user_id").alias("account")).agg(
         (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
     )
     touches = (F.col("user_id") == F.col("account")) & (last >= F.col("since")) & (first <= F.col("until"))
-    return stored.join(spans, touches, "semi")
+    # A key's session only ever grows, so its newer rows pass whenever an older one does.
+    return sessions.read(lambda stored: stored.where(in_range).join(spans, touches, "semi"))

@@ -104,7 +104,7 @@ def test_any_login_round_trips(spark, records):
     assert decode(spark, encode(spark, records)) == records
 
 
-def test_damaged_payloads_are_judged_as_a_byte_by_byte_reader_would(spark):
+def test_damaged_payloads_are_read_as_a_byte_by_byte_reader_would(spark):
     chance = random.Random(1)
     older = [framed(OLDEST_ID, 9, 5, "é"), framed(MIDDLE_ID, 2**30, 5, "é", -7, "😀")]
     intact = [*KNOWN_PAYLOADS, *PADDED_AVRO, *older]

@@ -15,7 +15,7 @@ from gatetally.plans import accounts, traffic
 from gatetally.plans.shared_sql import DATED_LOGINS, USER_LOGINS
 from gatetally.sources import synthetic
 from gatetally.sources.tables import read_table
-from tests.builders import instant
+from tests.builders import frame, instant, login
 from tests.comparison import ask_duckdb, assert_matches_sql, rows_of
 
 both_data_folders = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -71,6 +71,13 @@ def test_a_sample_holds_whole_histories_of_about_a_tenth_of_the_users(spark, sam
     assert_matches_sql(sample, sample_dir, f"SELECT * FROM login_events WHERE user_id IN {chosen}")
 
 
+def test_sampling_keeps_repeated_and_odd_rows_but_none_without_a_user(spark):
+    rows = [login(user, None, None, "", received=0) for user in (None, -(2**63), 0, 2**63 - 1)] * 2
+    logins = frame(spark, rows, "login_events")
+    assert rows_of(sample_users(logins, 1.0, 42)) == rows_of(logins)[2:]
+    assert rows_of(sample_users(logins, 0.0, 42)) == []
+
+
 def test_generated_logins_are_uniform_and_independent(spark, sample_dir):
     rows = traffic.generate_logins(spark, sample_dir).collect()
     assert [row.row_no for row in rows] == list(range(read_table(spark, sample_dir, "login_events").count()))

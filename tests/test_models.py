@@ -1,4 +1,4 @@
-"""Learned models, judged on outcomes that they have not seen."""
+"""Learned models, checked on outcomes that they have not seen."""
 
 from datetime import date, timedelta
 
@@ -16,6 +16,9 @@ from tests.comparison import ask_duckdb, assert_matches_sql, rows_of
 DAY = 86_400
 MONDAY = seconds("2023-01-02")
 
+# Rows that no model may trip over or learn from.
+ODD_LOGINS = [login(None, MONDAY, country=None), *(login(999, time, received=0) for time in (None, 2**63 - 1))] * 10
+
 
 @pytest.fixture
 def before_june(spark, sample_dir):
@@ -51,7 +54,8 @@ def test_the_forecast_follows_trend_and_rhythm_but_not_a_surge(spark):
         return (200 + day) // (2 if day % 7 > 4 else 1)
 
     logins = [login(1, MONDAY + day * DAY) for day in range(140) for _ in range(usual(day) * (5 if day == 136 else 1))]
-    predicted = forecast.forecast_by_country(frame(spark, logins, "login_events"), date(2023, 1, 2), date(2023, 5, 21))
+    history = frame(spark, logins + ODD_LOGINS, "login_events")
+    predicted = forecast.forecast_by_country(history, date(2023, 1, 2), date(2023, 5, 21))
     assert [row[3] for row in rows_of(predicted)] == pytest.approx([usual(day) for day in range(140, 168)], rel=0.05)
 
 
@@ -83,6 +87,17 @@ def test_lapse_scores_rank_and_calibrate_without_seeing_ahead(spark, sample_dir,
     assert list(blind.lapse_score) == pytest.approx(list(scored.lapse_score), abs=1e-8)
 
 
+def test_accounts_that_have_gone_quiet_are_predicted_to_lapse(spark):
+    # Every account logs in each third day; half of them stop for good on some day before the cutoff.
+    first = seconds("2023-11-01")
+    last_days = {user: 250 if user % 2 else 60 + user for user in range(140)}
+    logins = [login(user, first + day * DAY) for user, last in last_days.items() for day in range(user % 3, last, 3)]
+    logins += logins[:50] + ODD_LOGINS
+    scored = lapsing.predict_lapses(frame(spark, logins, "login_events"), date(2024, 6, 1)).toPandas()
+    assert list(scored.lapsed) == [user % 2 == 0 for user in scored.user_id]
+    assert area_under_curve(scored.lapse_score, scored.lapsed) == 1
+
+
 def test_without_known_outcomes_lapsing_is_an_even_chance(spark):
     logins = frame(spark, [login(1, seconds("2024-05-30"))], "login_events")
     assert rows_of(lapsing.predict_lapses(logins, date(2024, 6, 1))) == [(1, 1, True, 0.5)]
@@ -107,6 +122,19 @@ def test_segments_are_tight_and_users_are_nearest_their_own(spark, sample_dir):
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_four_planted_habits_become_the_four_segments(spark):
+    usual_times = [3 * 3600, 9 * 3600, 20 * 3600, 5 * DAY + 14 * 3600]
+    logins = [
+        login(user, MONDAY + week * 7 * DAY + usual_times[(user + (week == 0)) % 4])
+        for user in range(40)
+        for week in range(10 + user // 4)
+    ]
+    found = rows_of(segments.segment(frame(spark, logins + ODD_LOGINS, "login_events")))
+    assert [user for user, *_ in found] == list(range(40))
+    assert len({segment for _, _, segment, _ in found}) == 4
+    assert len({(user % 4, segment) for user, _, segment, _ in found}) == 4
+
+
 @pytest.mark.parametrize("users", [0, 1, 3])
 def test_too_few_profiles_for_four_segments(spark, users):
     logins = frame(spark, [login(user, MONDAY) for user in range(users) for _ in range(10)], "login_events")

@@ -47,9 +47,10 @@ def test_every_record_is_published_or_quarantined(spark, request, tmp_path, quar
 def test_a_later_publish_continues_the_offsets_and_a_repeated_one_adds_nothing(spark, topic, quarantine):
     rows = [login(1, 5)] * 300 + [login(user, 5, country=f"country {user % 7}") for user in range(100)]
     logins = frame(spark, rows, "login_events").repartition(5)
-    for batch in ("monday", "tuesday", "tuesday"):
-        publishing.publish_avro(logins, REGISTRY, topic, quarantine, batch)
-    assert topic.read().count() == 800
+    one_country = logins.where(F.col("country") == "Spain")
+    for batch, sent in (("mon", logins), ("tue", one_country), ("tue", logins), ("wed", logins), ("thu", logins)):
+        publishing.publish_avro(sent, REGISTRY, topic, quarantine, batch)
+    assert topic.read().count() == 1500
     assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
 
 

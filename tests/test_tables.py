@@ -67,7 +67,7 @@ def test_the_newest_row_of_a_key_wins(keyed, pairs):
     keyed.upsert(pairs(("a", 2), ("c", None), (None, 2)), "second")
     keyed.upsert(pairs(("a", 1)), "first")
     assert rows_of(keyed.read()) == [(None, 2), ("a", 2), ("b", 1), ("c", None)]
-    assert rows_of(keyed.read(where=F.col("name") == "a")) == [("a", 2)]
+    assert rows_of(keyed.read(lambda rows: rows.where(F.col("name") == "a"))) == [("a", 2)]
 
 
 def test_a_deleted_key_can_come_back(keyed, pairs):
