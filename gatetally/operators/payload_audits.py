@@ -65,9 +65,10 @@ def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
             F.count_if(as_latest & F.col("valid")).alias("readable_as_latest"),
         )
     )
-    ids = F.lit(registry.schema_ids).cast("array<bigint>")
-    subjects = F.map_from_arrays(ids, F.lit([schema.subject for schema in registry.schemas]))
-    versions = F.map_from_arrays(ids, F.lit([schema.version for schema in registry.schemas]))
+    by_id = {schema.schema_id: schema for schema in registry.schemas}
+    ids = F.lit(list(by_id)).cast("array<bigint>")
+    subjects = F.map_from_arrays(ids, F.lit([schema.subject for schema in by_id.values()]))
+    versions = F.map_from_arrays(ids, F.lit([schema.version for schema in by_id.values()]))
     return label_months(usage, "msg_month").select(
         "msg_month",
         "schema_id",

@@ -20,13 +20,17 @@ class Workspace:
         self.run = StreamRun(self.path("checkpoint"), until_caught_up=True)
 
     def path(self, name: str) -> str:
+        """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        """An output that is appended to or replaced."""
         return Table(self.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
+        """An output with one current row per ``key``."""
         return KeyedTable(self.spark, self.path(name), schema, key)
 
     def topic(self, name: str) -> ParquetTopic:
+        """A topic that the job publishes to."""
         return ParquetTopic(self.spark, self.path(name), name)

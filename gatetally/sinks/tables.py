@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from gatetally import storage
 from gatetally.sources.tables import stream_parquet
 
+WRITES_PER_COMPACTION_CHECK = 30
+
 _CHANGE, _SNAPSHOT = "change", "snapshot"
 _COMMIT_NAME = re.compile(rf"(\d+)-({_CHANGE}|{_SNAPSHOT})-(.+)")
 
@@ -88,6 +90,16 @@ class Table:
             rows = fold(self.scan(live)) if fold else self.scan(live)
             self._write(rows, Commit(live[-1].version, _SNAPSHOT, uuid.uuid4().hex))
 
+    def compaction_due(self) -> bool:
+        """Whether there are many changes that together are not small beside what they change.
+
+        Compacting only then keeps all rewriting within a small multiple of the rows ever written.
+        """
+        live = self.live_commits()
+        if not live or len(live) % WRITES_PER_COMPACTION_CHECK:
+            return False
+        return 2 * self.scan(live[1:]).count() >= self.scan(live[:1]).count()
+
     def superseded(self) -> list[str]:
         """The folders that neither new readers nor a restarted writer need."""
         oldest_live = min((commit.version for commit in self.live_commits()), default=0)
@@ -110,12 +122,13 @@ class Table:
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given writes."""
-        if self.schema is None and not commits:
+        if commits:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            return reader.parquet(*[self._folder(commit) for commit in commits])
+        if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        rows = reader.parquet(*[self._folder(commit) for commit in commits])
         # A limit of zero lets the optimizer drop every join and union with an empty table.
-        return rows if commits else rows.limit(0)
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _write_once(
         self, rows: DataFrame, kind: str, batch: str | None, partition_by: Sequence[str] = ()
@@ -142,12 +155,11 @@ class KeyedTable:
     """One current row per key, kept as a log of changes in a ``Table``.
 
     An upsert writes only the changed rows, so its cost does not depend on the size of the table.
-    Readers keep the newest row of each key, and the log is compacted every ``compact_after`` writes.
+    Readers keep the newest row of each key, and upserts compact the log when that is due.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str], compact_after: int = 30):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]):
         self.key = list(key)
-        self.compact_after = compact_after
         self.log = Table(spark, path, schema and f"{schema}, _version bigint, _deleted boolean")
 
     def upsert(
@@ -158,7 +170,7 @@ class KeyedTable:
         No key may come twice. Returns the rows that were set, as stored.
         """
         stored = self.log.append(self._stamped(rows, deleted), batch)
-        if len(self.log.live_commits()) > self.compact_after:
+        if self.log.compaction_due():
             self.compact()
         return _present(stored)
 

@@ -58,6 +58,8 @@ def with_history(
     new = history.append(rows.sortWithinPartitions(order), batch)
     if len(history.commits()) == 1:
         return new
+    if history.compaction_due():
+        history.compact(lambda stored: stored.orderBy(order, key))
 
     start = F.col(order) - F.pmod(order, F.lit(period))
     nearby = F.explode(F.sequence(start - reach * period, start + reach * period, F.lit(period).cast("bigint")))

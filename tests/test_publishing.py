@@ -10,7 +10,7 @@ from gatetally import publishing
 from gatetally.operators import avro_logins, json_logins
 from gatetally.plans import messages, messages_sql
 from gatetally.sinks.tables import Table
-from gatetally.sources.tables import read_table
+from gatetally.sources.tables import read_table, stream_table
 from gatetally.sources.topics import ParquetTopic
 from tests.builders import REGISTRY, frame, login
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of
@@ -54,6 +54,15 @@ def test_a_later_publish_continues_the_offsets_and_a_repeated_one_adds_nothing(s
     assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
 
 
+def test_a_stream_is_published_batch_by_batch(spark, awkward_dir, topic, quarantine, run):
+    logins = stream_table(spark, awkward_dir, "login_events", maxFilesPerTrigger="1")
+    run.each_batch(logins, lambda rows, batch: publishing.publish_avro(rows, REGISTRY, topic, quarantine, batch))
+    sent = topic.read().select(F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))
+    assert len(quarantine.commits()) == 2
+    assert_matches_sql(sent, awkward_dir, messages_sql.PUBLISHED_AVRO_BYTES)
+    assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
+
+
 def test_tasks_that_die_midway_leave_no_gap_and_no_copy(spark, topic, quarantine):
     def die_on_first_attempt(batches):
         yield from batches

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from gatetally import storage
 from gatetally.operators.offsets import from_positions
-from gatetally.plans import accounts, audits, counting
+from gatetally.plans import accounts, audits, counting, traffic
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import stream_table
@@ -98,7 +98,8 @@ def forget_last_commit(checkpoint):
 
 
 @pytest.mark.parametrize("name", ORDER_FREE_PLANS)
-def test_batches_restarts_and_a_repeated_batch_do_not_change_the_result(spark, tmp_path, name):
+def test_batches_restarts_retries_and_compaction_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("gatetally.sinks.tables.WRITES_PER_COMPACTION_CHECK", 2)
     data_dir, work_dir = tmp_path / "data", tmp_path / "work"
     tables = awkward.tables()
     for fixed in ("schema_versions", "offset_commits", "index_docs"):
@@ -229,6 +230,20 @@ def test_a_late_login_merges_two_sessions(spark, tmp_path):
     assert sessions(-1800, 5400) == [(7201, 6)]
 
 
+def test_days_close_alike_however_logins_in_arrival_order_are_batched(spark, tmp_path, run):
+    closed = Table(spark, str(tmp_path / "closed"), dashboards.CLOSED_DAYS)
+    late = Table(spark, str(tmp_path / "late"), dashboards.LATE_LOGINS)
+    arrivals = sorted(awkward.tables()["login_events"], key=lambda row: row[-1])
+    for part in (arrivals[:300], arrivals[300:600]):
+        add_file(tmp_path, "login_events", part)
+        dashboards.close_days(stream_table(spark, str(tmp_path), "login_events"), closed, late, run)
+    forget_last_commit(tmp_path / "checkpoint")
+
+    add_file(tmp_path, "login_events", arrivals[600:])
+    days = traffic.stream_daily_close(spark, str(tmp_path), str(tmp_path))
+    assert_matches_sql(days, str(tmp_path), STATEMENTS["stream_daily_close"])
+
+
 def test_a_closed_day_never_changes(spark, tmp_path, run):
     closed = Table(spark, str(tmp_path / "closed"), dashboards.CLOSED_DAYS)
     late = Table(spark, str(tmp_path / "late"), dashboards.LATE_LOGINS)

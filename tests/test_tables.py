@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatetally import storage
 from gatetally.session import session_settings
+from gatetally.sinks import tables
 from gatetally.sinks.tables import KeyedTable, Table
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -91,14 +92,21 @@ def test_compaction_keeps_the_content_and_the_memory_of_the_last_batch(keyed, pa
     assert rows_of(keyed.read()) == [("a", 3)]
 
 
-def test_a_long_log_compacts_itself_and_is_not_loaded_again(keyed, pairs):
-    keyed.compact_after = 2
-    keyed.load(pairs(("a", 0), ("b", 0)))
+@pytest.mark.parametrize(("untouched_keys", "live_commits"), [(1, 1), (100, 5)])
+def test_a_log_compacts_itself_unless_its_changes_are_small(keyed, pairs, monkeypatch, untouched_keys, live_commits):
+    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION_CHECK", 3)
+    untouched = [(f"b{number:03d}", 0) for number in range(untouched_keys)]
+    keyed.upsert(pairs(("a", 0), *untouched))
     for total in range(1, 5):
         keyed.upsert(pairs(("a", total)))
-        assert len(keyed.log.live_commits()) <= 2
-    keyed.load(pairs(("a", 0), ("b", 0)))
-    assert rows_of(keyed.read()) == [("a", 4), ("b", 0)]
+    assert len(keyed.log.live_commits()) == live_commits
+    assert rows_of(keyed.read()) == [("a", 4), *untouched]
+
+
+def test_only_a_new_table_is_loaded(keyed, pairs):
+    keyed.load(pairs(("a", 1)))
+    keyed.load(pairs(("a", 2)))
+    assert rows_of(keyed.read()) == [("a", 1)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
