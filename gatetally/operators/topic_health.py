@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from gatetally.functions.text import utf8_text
 from gatetally.functions.times import DAY, to_epoch_seconds
 from gatetally.operators.neighbours import with_previous
-from gatetally.operators.skew import broadcast_if_small, collect_bounded
+from gatetally.operators.skew import broadcast_if_small
 from gatetally.sources.tables import POSITION
+from gatetally.storage import materialize
 
-_MAX_CONSUMER_GROUPS = 10_000
 _OFFSET_BLOCK_BITS = 20
 
 
@@ -101,26 +101,37 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and partition, how many messages are unread and since when.
 
     Offsets have gaps, so the messages must be counted. One pass folds them into segments that no
-    committed position cuts through; only the segments are then repeated for each group.
+    committed position cuts through. Each position then reads its figures off a running total of the
+    segments above it, so the work does not multiply with the number of groups.
     """
     positions = broadcast_if_small(committed_positions(commits))
-    names = collect_bounded(positions.select("consumer_group").distinct(), _MAX_CONSUMER_GROUPS, "consumer groups")
-    groups = F.lit([row.consumer_group for row in names]).cast("array<string>")
+    segments = materialize(_segments(messages, positions))
+    readers = _groups_by_partition(positions, segments).join(positions, ["consumer_group", "partition_id"], "left")
 
-    unread = F.col("next_offset").isNull() | (F.col("first_offset") >= F.col("next_offset"))
+    start = F.coalesce("first_offset", "next_offset")
+    downwards = Window.partitionBy("partition_id").orderBy(start.desc_nulls_last())
     return (
-        _segments(messages, positions)
-        .withColumn("consumer_group", F.explode(groups))
-        .join(positions, ["consumer_group", "partition_id"], "left")
-        .groupBy("consumer_group", "partition_id", "next_offset")
-        .agg(
-            F.max("last_offset").alias("last_offset"),
-            F.sum(F.when(unread, F.col("messages")).otherwise(0)).alias("unread_messages"),
-            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
+        readers.unionByName(segments, allowMissingColumns=True)
+        .select(
+            "consumer_group",
+            "partition_id",
+            "next_offset",
+            "last_offset",
+            F.coalesce(F.sum("messages").over(downwards), F.lit(0)).alias("unread_messages"),
+            F.min("oldest").over(downwards).alias("oldest_unread"),
         )
+        .where(F.col("consumer_group").isNotNull())
     )
 
 
+def _groups_by_partition(positions: DataFrame, segments: DataFrame) -> DataFrame:
+    """The rows of the lag report: each group once per partition, with its ``last_offset``."""
+    partitions = segments.groupBy("partition_id").agg(F.max("last_offset").alias("last_offset"))
+    numbered = partitions.withColumn("number", F.row_number().over(Window.orderBy("partition_id")))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(partitions.count())))
+    return positions.select("consumer_group").distinct().withColumn("number", numbers).join(numbered, "number")
+
+
 def _segments(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Summaries of runs of messages that lie in one block of offsets and between two positions."""
     cuts = positions.groupBy("partition_id", F.shiftright("next_offset", _OFFSET_BLOCK_BITS).alias("block")).agg(

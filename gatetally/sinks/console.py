@@ -13,6 +13,6 @@ def preview(rows: DataFrame, count: int = 20, width: int = 160) -> None:
     if not rows.isStreaming:
         rows.show(count, truncate=width)
         return
-    checkpoint = storage.scratch_folder(rows.sparkSession, "preview")
     writer = rows.writeStream.format("console").outputMode("update").trigger(availableNow=True)
-    writer.options(numRows=count, truncate=False, checkpointLocation=checkpoint).start().awaitTermination()
+    with storage.temporary_folder(rows.sparkSession, "preview") as checkpoint:
+        writer.options(numRows=count, truncate=False, checkpointLocation=checkpoint).start().awaitTermination()

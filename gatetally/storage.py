@@ -38,11 +38,15 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write rows to a new shared folder and read them back.
 
     This cuts the lineage in a way that outlives any executor, and tells the optimizer the true size
-    of the rows. The folder is made in ``parent``, or else in the scratch space.
+    of the rows. The folder is made in ``parent``, or else in the scratch space, from which it is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(spark, "rows")
     rows.write.parquet(folder)
+    if not parent:
+        files, path = _locate(spark, folder)
+        files.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
