@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatetally.functions.columns import ColumnOrName
+from gatetally.functions.columns import ColumnOrName, as_column
 from gatetally.functions.text import utf8_text
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 
 
@@ -24,12 +24,12 @@ def json_members(payload: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named members as text: strings unescaped, other values as their JSON text.
 
     Payloads holding just these members, in this order, as strings without escapes are cut at their
-    quotes. That is nearly all real traffic and several times cheaper than the general parser.
+    quotes. That is nearly all real traffic, and about a third cheaper than the general parser.
     """
-    text = utf8_text(payload)
+    text, unchecked = utf8_text(payload), as_column(payload).cast("string")
     layout = ", ?".join(f'"{re.escape(name)}": ?{_UNESCAPED_STRING}' for name in names)
     between_quotes = [
-        F.substring_index(F.substring_index(text, '"', 4 * number), '"', -1).alias(name)
+        F.substring_index(F.substring_index(unchecked, '"', 4 * number), '"', -1).alias(name)
         for number, name in enumerate(names, start=1)
     ]
     return F.when(text.rlike(rf"^\{{{layout}\}}\z"), F.struct(*between_quotes)).otherwise(
@@ -58,9 +58,14 @@ def _single_object(text: Column, names: Sequence[str], member_type: str) -> Colu
     def parse(before: str, after: str, schema: str) -> Column:
         return F.from_json(F.concat(F.lit(before), text, F.lit(after)), schema, _STANDARD_JSON)
 
-    # Inside an array, whatever follows the object is a syntax error or a second element. Only a
-    # stray "]" would pass unnoticed, and that is a syntax error inside an object.
-    elements = parse("[", "]", f"array<{record}>")
-    single = F.get(F.flatten(F.filter(F.array(elements), lambda found: F.size(found) == 1)), 0)
-    ends_cleanly = ~text.rlike(r"\}\s*\]") | parse('{"v":', "}", f"map<string, {record}>").isNotNull()
-    return F.when(ends_cleanly, single)
+    # The parser stops at a closing bracket and reads on after a fault in a wanted member. Only one
+    # well-formed object passes both inside an array and inside an object, with no member wanted.
+    alone_in_array = F.size(parse("[", "]", "array<struct<>>")) == 1
+    well_formed = alone_in_array & parse('{"v":', "}", "fault string")["fault"].isNull()
+
+    # Those two further parses are needed only if the first met a fault or may have stopped early.
+    def only_element(parsed: Column) -> Column:
+        beyond_doubt = parsed["fault"].isNull() & ~text.contains("]")
+        return F.when((F.size(parsed["v"]) == 1) & (beyond_doubt | well_formed), F.get(parsed["v"], 0))
+
+    return F.transform(F.array(parse('{"v":[', "]}", f"v array<{record}>, fault string")), only_element)[0]

@@ -1,5 +1,7 @@
 """Column functions against values worked out by hand. The malformed inputs are made up."""
 
+import json
+import random
 from datetime import date
 
 import pytest
@@ -106,7 +108,7 @@ def test_json_must_be_exactly_one_object(check):
         b'{"A": "x"}': (None,),
     }
     junk = [None, b"", b"null", b'[{"a": 1}]', b"{'a': 1}", b'{"a": "\xff"}']
-    junk += [b'{"a": 1}' + tail for tail in (b"x", b"]", b" ] x", b"}", b",{}", b',"b":{}', b"{}")]
+    junk += [b'{"a": 1}' + tail for tail in (b"x", b"]", b" ] x", b"}", b",{}", b',"b":{}', b"{}", b'}],"v":[{}')]
     check(lambda name: json_objects.json_members(name, ["a"]), "binary", objects | dict.fromkeys(junk))
 
 
@@ -119,6 +121,36 @@ def test_json_types_are_told_apart(check):
     check(typed, "string", {'{"a": "7"}': ("7", None), '{"a": -7}': (None, -7)} | others)
 
 
+def test_damaged_json_is_read_as_the_standard_library_would(spark):
+    chance = random.Random(1)
+    intact = [
+        '{"a": "x", "b": "y"}',
+        '{"b": -12, "a": "\\u00e9\\n", "c": [1.5e3, {"a": null}]}',
+        '{"a": {"k": [true, "}]"], "l": 2}, "b": 0}',
+        '{"c": "\\"", "b": [{"k": 1, "k": 2}], "a": "", "b": 7}',
+    ]
+    payloads = []
+    for payload in chance.choices(intact, k=20_000):
+        for _ in range(chance.choice([1, 1, 2])):
+            at, inserted = chance.randrange(len(payload) + 1), chance.choice([*'{}[]",:\\ \t0-.ek', "", ""])
+            payload = payload[:at] + inserted + payload[at + chance.choice([0, 1]) :]
+        payloads.append(payload)
+
+    def by_hand(payload):
+        try:
+            members = json.loads(payload)
+            text, number = members.get("a"), members.get("b")
+        except (ValueError, AttributeError):
+            return (False, None, None)
+        return (True, text if isinstance(text, str) else None, number if type(number) is int else None)
+
+    members, values = (read("text", ["a", "b"]) for read in (json_objects.json_members, json_objects.json_values))
+    read = frame(spark, [(payload,) for payload in payloads], "text string").select(
+        "text", members.isNotNull(), json_objects.json_string(values["a"]), json_objects.json_integer(values["b"])
+    )
+    assert [tuple(row) for row in read.collect() if row[1:] != by_hand(row.text)] == []
+
+
 def test_draws_cover_both_ends_and_ignore_partitioning(spark):
     def drawn(partitions, label):
         ids = spark.range(200, numPartitions=partitions)
