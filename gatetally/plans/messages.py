@@ -47,9 +47,9 @@ def migrate_json_to_avro(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Convert the history of the JSON topic into a keyed Avro topic, and return its messages."""
     work = Workspace(spark, work_dir)
     target, quarantine = work.topic("logins"), work.table("quarantine", QUARANTINE)
-    messages = read_table(spark, data_dir, "json_topic")
-    publishing.migrate_to_avro(messages, read_registry(spark, data_dir), target, quarantine)
-    return target.read().select(*POSITION, _hex("key"), _hex("value"))
+    messages = stream_topic(spark, data_dir, "json_topic")
+    relays.migrate_to_avro(messages, read_registry(spark, data_dir), target, quarantine, work.run)
+    return target.published().select(*POSITION, _hex("key"), _hex("value"))
 
 
 def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

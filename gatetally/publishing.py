@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gatetally.operators import avro, avro_logins, json_logins
-from gatetally.operators.logins import accepted, drop_decoded_bytes, rejected
+from gatetally.operators.logins import accepted, rejected
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import Registry
-from gatetally.sources.tables import POSITION
-from gatetally.sources.topics import ParquetTopic, Topic
-from gatetally.storage import cached
+from gatetally.sources.topics import Topic
 
 
 class DeliveryError(RuntimeError):
@@ -41,18 +39,6 @@ def publish_json(logins: DataFrame, topic: Topic, quarantine: Table, batch: str
     topic.publish(json_logins.encode_messages(accepted(checked)), batch)
 
 
-def migrate_to_avro(messages: DataFrame, registry: Registry, target: ParquetTopic, quarantine: Table) -> None:
-    """Convert a JSON topic into a keyed Avro topic; running it again converts only what is new.
-
-    JSON logins have no country, so all get the same key. Routing by it would put the whole history
-    into one partition; each message keeps its position instead, which also tells what is done.
-    """
-    with cached(drop_decoded_bytes(json_logins.to_records(messages))) as records:
-        quarantine.append(rejected(records).join(quarantine.read(), POSITION, "anti"))
-        pending = accepted(records).join(target.published(), POSITION, "anti")
-        target.mirror(avro_logins.encode_messages(pending, registry))
-
-
 def resend(sends: DataFrame, registry: Registry, topic: Topic, quarantine: Table, batch: str | None = None) -> None:
     """Publish the ``msg_value`` of failed or lost sends again, byte for byte.
 

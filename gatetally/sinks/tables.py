@@ -25,7 +25,8 @@ from gatetally.sources.tables import stream_parquet
 WRITES_PER_COMPACTION_CHECK = 30
 
 _CHANGE, _SNAPSHOT = "change", "snapshot"
-_COMMIT_NAME = re.compile(rf"(\d+)-({_CHANGE}|{_SNAPSHOT})-(.+)")
+_BATCH_NAME = re.compile(r"[\w.-]+")
+_COMMIT_NAME = re.compile(rf"(\d+)-({_CHANGE}|{_SNAPSHOT})-({_BATCH_NAME.pattern})")
 
 
 class Commit(NamedTuple):
@@ -133,6 +134,8 @@ class Table:
     def _write_once(
         self, rows: DataFrame, kind: str, batch: str | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
+        if batch and not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-', not {batch!r}")
         stored = self.written_by(batch) if batch else None
         if stored is not None:
             # A streaming query saves the state of a micro-batch only if its rows are read.

@@ -58,7 +58,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **o
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # By default a file would be ignored if it is dated a week before the newest one, as copies can be.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options).parquet(path)
 
 
 def from_rows(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:

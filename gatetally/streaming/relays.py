@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +49,20 @@ def bridge_to_json(
     messages: DataFrame, registry: Registry, target: ParquetTopic, quarantine: Table, run: StreamRun
 ) -> None:
     """Rewrite Avro logins as JSON logins, each at the position it had in its source."""
+    decoded = avro_logins.with_login_date(avro_logins.decode_values(messages, registry))
+    _rewrite(decoded.drop("country"), json_logins.encode_messages, target, quarantine, run)
 
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            quarantine.append(rejected(rows), batch)
-            target.mirror(json_logins.encode_messages(accepted(rows)), batch)
 
-    decoded = avro_logins.with_login_date(avro_logins.decode_values(messages, registry))
-    run.each_batch(drop_decoded_bytes(decoded).drop("msg_key", "country"), write)
+def migrate_to_avro(
+    messages: DataFrame, registry: Registry, target: ParquetTopic, quarantine: Table, run: StreamRun
+) -> None:
+    """Rewrite JSON logins as keyed Avro. Running it again converts only what is new.
+
+    JSON logins have no country, so all get the same key. Routing by it would put the whole history
+    into one partition, so each message keeps the position it had in its source.
+    """
+    encode = partial(avro_logins.encode_messages, registry=registry)
+    _rewrite(json_logins.to_records(messages), encode, target, quarantine, run)
 
 
 def drop_resends(messages: DataFrame, registry: Registry, target: Table, run: StreamRun) -> None:
@@ -74,3 +83,18 @@ def drop_resends(messages: DataFrame, registry: Registry, target: Table, run: St
         .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch"))
     )
     run.each_batch(sightings, write, "update", State.LARGE)
+
+
+def _rewrite(
+    checked: DataFrame,
+    encode: Callable[[DataFrame], DataFrame],
+    target: ParquetTopic,
+    quarantine: Table,
+    run: StreamRun,
+) -> None:
+    def write(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            quarantine.append(rejected(rows), batch)
+            target.mirror(encode(accepted(rows)), batch)
+
+    run.each_batch(drop_decoded_bytes(checked).drop("msg_key"), write)

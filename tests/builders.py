@@ -99,10 +99,10 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(schema, schema)))
 
 
-def add_file(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
+def add_file(data_dir: Path, name: str, rows: Iterable[tuple]) -> Path:
     """Add one Parquet file to a table in a data folder, so that a running stream sees it whole."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / "_incoming"
     pq.write_table(arrow_table(rows, SCHEMAS[name]), hidden)
-    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")

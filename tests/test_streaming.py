@@ -1,5 +1,7 @@
 """Streaming jobs across batch boundaries, late arrivals, restarts and crashes."""
 
+import os
+import random
 import threading
 import time
 from datetime import date
@@ -43,6 +45,7 @@ ORDER_FREE_PLANS = [
     "resume_from_commits",
     "busiest_months",
     "bridge_avro_to_json",
+    "migrate_json_to_avro",
     "consume_keyed_logins",
     "archive_avro_topic",
     "avro_dead_letters",
@@ -145,6 +148,13 @@ def test_a_crash_between_writes_loses_and_repeats_nothing(spark, tmp_path, quara
     assert quarantine.read().count() == 1
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
+    add_file(tmp_path, "login_events", [login(1, JANUARY)])
+    counting.busiest_months(spark, str(tmp_path), str(tmp_path))
+    os.utime(add_file(tmp_path, "login_events", [login(1, JANUARY)]), (JANUARY, JANUARY))
+    assert rows_of(counting.busiest_months(spark, str(tmp_path), str(tmp_path))) == [("2023-01", 2, 1, 1.0)]
+
+
 def test_the_monthless_json_total_goes_to_the_rejects(spark, tmp_path, index, run):
     rejects = Table(spark, str(tmp_path / "rejects"), monthly.MONTHLY_TOTALS)
     for arrivals in ([message(0, b'{"timestamp": "2023-01"}'), message(1, b"{}")], [message(2, None)]):
@@ -219,6 +229,23 @@ def test_saved_positions_outlive_the_checkpoint(spark, tmp_path):
     assert rows_of(positions.read()) == [(0, 10), (1, 7)]
 
 
+@pytest.mark.parametrize("name", ["stream_login_sessions", "stream_login_bursts", "stream_country_hops"])
+def test_small_batches_find_their_history_across_scan_ranges(spark, tmp_path, name):
+    # Logins crowd around multiples of 2 ** 16 seconds, where the ranges of a history scan end.
+    chance = random.Random(3)
+    edges = [block * 2**16 for block in range(-100, 100, 5)]
+    for offsets in (range(-1900, 0), range(0, 20), range(1700, 3700), range(-20, 0)):
+        arrivals = [
+            login(chance.choice([1, 1, 1, 2]), edge + chance.choice(offsets), country=chance.choice("AAAAAB"))
+            for edge in edges
+            for _ in range(chance.choice([0, 1, 9]))
+        ]
+        add_file(tmp_path, "login_events", arrivals)
+        result = PLANS[name](spark, str(tmp_path), str(tmp_path / "work"))
+    assert not result.isEmpty()
+    assert_matches_sql(result, str(tmp_path), STATEMENTS[name])
+
+
 def test_a_late_login_merges_two_sessions(spark, tmp_path):
     def sessions(*offsets):
         add_file(tmp_path, "login_events", [login(1, JANUARY + offset) for offset in offsets])

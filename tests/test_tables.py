@@ -44,6 +44,11 @@ def test_a_named_batch_is_appended_once(table, pairs):
     assert rows_of(table.read()) == [("a", 1), ("a", 1)]
 
 
+def test_a_batch_name_must_fit_in_a_folder_name(table, pairs):
+    with pytest.raises(ValueError, match="batch name"):
+        table.append(pairs(("a", 1)), "2024/01")
+
+
 def test_replacing_leaves_no_earlier_row_or_column(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
