@@ -61,8 +61,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
-    if not options.registry and (options.strict or options.latest_only):
-        raise SystemExit("--strict and --latest-only read Avro, which needs --registry")
+    if not options.registry and (options.strict or options.latest_only or options.replay):
+        raise SystemExit("--strict, --latest-only and --replay read Avro, which needs --registry")
     topic = endpoints.open_topic(spark, options.topic)
     stream = topic.stream(**dict(options.option))
     index = endpoints.open_store(spark, options.index, monthly.MONTHLY_TOTALS, ["month"])
@@ -72,10 +72,12 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> None:
         monthly.count_json(stream, index, Table(spark, rejects, monthly.MONTHLY_TOTALS), run)
         return
     registry = endpoints.open_registry(spark, options.registry, topic.name)
+    quarantine = Table(spark, rejects, monthly.QUARANTINE)
     if options.strict:
         monthly.count_avro_strictly(stream, registry, index, run)
+    elif options.replay:
+        monthly.count_with_replay(stream, registry, index, quarantine, run)
     else:
-        quarantine = Table(spark, rejects, monthly.QUARANTINE)
         monthly.count_avro(stream, registry, index, quarantine, run, options.latest_only)
 
 
@@ -154,8 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--index", required=True, help=_INDEX_HELP)
     count.add_argument("--checkpoint", required=True, help="folder for this job's progress alone")
     count.add_argument("--quarantine", help="table for rejects; by default inside the checkpoint folder")
-    count.add_argument("--latest-only", action="store_true", help="read every value as the latest schema")
-    count.add_argument("--strict", action="store_true", help="fail on a value that the latest schema cannot read")
+    mode = count.add_mutually_exclusive_group()
+    mode.add_argument("--latest-only", action="store_true", help="read every value as the latest schema")
+    mode.add_argument("--strict", action="store_true", help="fail on a value that the latest schema cannot read")
+    mode.add_argument("--replay", action="store_true", help="count parked messages once their schema is known")
     count.add_argument("--until-caught-up", action="store_true", help="stop at the current end of the topic")
     count.add_argument("--every", default=StreamRun.every, help='time between batches, such as "1 minute"')
     count.add_argument("--option", help="source option, such as maxOffsetsPerTrigger", **assignments)

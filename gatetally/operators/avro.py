@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gatetally.functions import frames, varints
 from gatetally.functions.columns import with_evaluated
 from gatetally.sources.registry import Field, RecordSchema, Registry
+from gatetally.sources.tables import POSITION
 
 _WORK = "_avro_"
 _PAYLOAD = f"{_WORK}payload"
@@ -199,11 +200,17 @@ def _walk(
 
     known = F.col(_WRITER).isin([writer.schema_id for writer in writers])
     consumed = F.col(_Slot(field_count, writers).start) == F.col(_SIZE) + 1
-    failure = F.raise_error(F.concat(F.lit(f"undecodable Avro in {column}: 0x"), F.hex(_PAYLOAD)))
-    valid = F.when(known & consumed, True).otherwise(failure if strict else False)
+    valid = F.when(known & consumed, True).otherwise(_failure(messages, column) if strict else False)
     return with_evaluated(rows, _VALID, valid)
 
 
+def _failure(messages: DataFrame, column: str) -> Column:
+    """An error that tells where the message lies, but keeps its personal data out of the logs."""
+    position = [name for name in POSITION if name in messages.columns]
+    where = F.to_json(F.struct(F.lit(column).alias("column"), *position))
+    return F.raise_error(F.concat(F.lit("undecodable Avro at "), where))
+
+
 def _decode(
     messages: DataFrame,
     column: str,

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gatetally.operators.counts import label_months, login_month
 from gatetally.operators.logins import attributed
 
+# Spark sorts a task's rows once it holds 128 sketches, but 4,096 of them need at most 64 MiB.
+SKETCHING_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 _BUCKETS_PER_HEAVY_USER = 16
 
 

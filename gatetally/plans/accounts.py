@@ -12,6 +12,7 @@ from gatetally.operators import sketches, users
 from gatetally.operators.linked_accounts import linked_groups
 from gatetally.operators.logins import sample_users
 from gatetally.plans.workspace import Workspace
+from gatetally.session import session_settings
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.streaming import accounts
 
@@ -49,7 +50,9 @@ def browser_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch of the users per month and country, and estimate wider totals from those."""
     summaries = sketches.user_sketches(read_table(spark, data_dir, "login_events"))
-    return sketches.roll_up_sketches(Workspace(spark, work_dir).table("sketches").replace(summaries))
+    with session_settings(spark, sketches.SKETCHING_SETTINGS):
+        stored = Workspace(spark, work_dir).table("sketches").replace(summaries)
+    return sketches.roll_up_sketches(stored)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -34,6 +34,7 @@ class Field:
 
     @property
     def spark_type(self) -> str:
+        """The type of the column that the field becomes."""
         return SPARK_TYPES[self.kind]
 
 
@@ -94,10 +95,18 @@ class Registry:
         cls, url: str, headers: Mapping[str, str] | None = None, ca_file: str | None = None
     ) -> Registry:
         """The Avro schemas of a schema registry service."""
-        request = urllib.request.Request(f"{url.rstrip('/')}/schemas", headers=dict(headers or {}))
         tls = ssl.create_default_context(cafile=ca_file)
-        with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS, context=tls) as response:
-            listed = json.load(response)
+
+        def page(offset: int) -> list[dict]:
+            request = urllib.request.Request(f"{url.rstrip('/')}/schemas?offset={offset}", headers=dict(headers or {}))
+            with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS, context=tls) as response:
+                return json.load(response)
+
+        listed: list[dict] = []
+        while entries := page(len(listed)):
+            listed += entries
+            if len(listed) > _MAX_SCHEMAS:
+                raise ValueError(f"more than {_MAX_SCHEMAS} registered schemas")
         return cls(
             tuple(
                 RecordSchema(entry["id"], entry["subject"], entry["version"], entry["schema"])
@@ -108,14 +117,17 @@ class Registry:
 
     @property
     def key_subject(self) -> str:
+        """The subject of the topic's keys."""
         return f"{self.topic}-key"
 
     @property
     def value_subject(self) -> str:
+        """The subject of the topic's values."""
         return f"{self.topic}-value"
 
     @property
     def schema_ids(self) -> list[int]:
+        """The ids of all subjects' schemas."""
         return [schema.schema_id for schema in self.schemas]
 
     def versions(self, subject: str) -> list[RecordSchema]:

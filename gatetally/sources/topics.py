@@ -23,6 +23,9 @@ SENDER_TIME = 0
 # A long backlog is read in batches that fill a large cluster yet bound what a failure loses.
 _DEFAULT_PACE = {"maxBytesPerTrigger": str(2**40)}
 
+# Without a limit on the records of a task, one task would read all of a hot partition.
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "5000000"}
+
 
 @dataclass(frozen=True)
 class ParquetTopic:
@@ -98,7 +101,7 @@ class KafkaTopic:
     """A topic on a broker, through the ``spark-sql-kafka`` connector.
 
     ``options`` go to the connector unchanged: ``kafka.security.protocol`` and the like for TLS, or
-    ``minPartitions`` to split a hot partition over several tasks.
+    ``maxOffsetsPerTrigger`` to pace a long backlog.
     """
 
     spark: SparkSession
@@ -121,8 +124,8 @@ class KafkaTopic:
         records.write.format("kafka").options(**options).mode("append").save()
 
     def _subscription(self, options: Mapping[str, str]) -> dict[str, str]:
-        defaults = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return {**defaults, **self.options, **options}
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**subscription, **_KAFKA_DEFAULTS, **self.options, **options}
 
 
 Topic = ParquetTopic | KafkaTopic

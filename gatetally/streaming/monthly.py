@@ -55,7 +55,8 @@ def count_avro(
 def count_avro_strictly(messages: DataFrame, registry: Registry, index: Index, run: StreamRun) -> None:
     """Keep ``index`` at the monthly totals, but fail on a value that the latest schema cannot read.
 
-    The batch that holds such a value writes nothing and is tried again at the next start.
+    The batch that holds such a value writes nothing and is tried again at the next start. A readable
+    login whose time has no month is skipped.
     """
     logins = avro_logins.decode_values(messages, registry, latest_only=True, strict=True)
     run.upsert(counts.count_per_month(dated(logins)), index, State.SMALL)
@@ -102,7 +103,7 @@ def count_with_replay(
 
     Messages with an unknown schema id are parked in the quarantine. Each start releases those whose
     id has become known, once, into a second input of the count. If they still do not decode they
-    are quarantined again under their new reason.
+    are quarantined again under their new reason. The quarantine must hold only this job's messages.
     """
     columns = [*_SOURCE, "msg_value"]
     released = Table(messages.sparkSession, run.folder("released"), messages.select(*columns).schema)

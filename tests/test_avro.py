@@ -163,7 +163,7 @@ def test_reading_as_latest_skips_the_header(spark):
 
 def test_strict_decoding_fails_even_if_no_field_is_used(spark):
     assert decode(spark, KNOWN_PAYLOADS, strict=True) == list(KNOWN_BODIES)
-    with pytest.raises(SparkRuntimeException, match="undecodable Avro in msg_value: 0x0102"):
+    with pytest.raises(SparkRuntimeException, match="undecodable Avro at .*msg_value"):
         decode(spark, [b"\x01\x02"], ["msg_value"], strict=True)
 
 

@@ -4,10 +4,11 @@ import pytest
 
 from gatetally.cli import main
 from gatetally.operators.volume import monthly_totals
+from gatetally.plans import counting_sql
 from gatetally.sinks.console import preview
 from gatetally.sinks.tables import KeyedTable
-from gatetally.sources.tables import stream_table
-from tests.comparison import rows_of
+from gatetally.sources.tables import stream_table, table_path
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def command(name, *flags, **options):
@@ -38,6 +39,20 @@ def test_generate_publish_count_and_chart(spark, tmp_path, capsys, encoding):
     assert "value_bytes" in printed
 
 
+@pytest.mark.parametrize(
+    ("mode", "statement"),
+    [
+        ("--latest-only", counting_sql.AVRO_MONTHLY_LOGINS),
+        ("--replay", counting_sql.AVRO_MONTHLY_LOGINS_OF_ALL_VERSIONS),
+    ],
+    ids=["latest-only", "replay"],
+)
+def test_count_modes(spark, awkward_dir, tmp_path, mode, statement):
+    sources = {"topic": table_path(awkward_dir, "avro_topic"), "registry": table_path(awkward_dir, "schema_versions")}
+    command("count", mode, "--until-caught-up", index=tmp_path / "index", checkpoint=tmp_path / "progress", **sources)
+    assert_matches_sql(KeyedTable(spark, str(tmp_path / "index"), None, ["month"]).read(), awkward_dir, statement)
+
+
 def test_any_plan_runs_by_name_with_settings(spark, awkward_dir, tmp_path, capsys):
     command("run", "monthly_chart_series", data=awkward_dir, set="months=2", output=tmp_path / "series")
     assert spark.read.parquet(str(tmp_path / "series")).count() == 2

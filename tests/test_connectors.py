@@ -69,7 +69,8 @@ def registry_requests(monkeypatch):
 
     def respond(request, **_):
         requests.append(request)
-        return io.StringIO(json.dumps(listed))
+        offset = int(request.full_url.rpartition("=")[2])
+        return io.StringIO(json.dumps(listed[offset : offset + 3]))
 
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     return requests
@@ -97,12 +98,14 @@ def test_the_count_passes_on_endpoints_tls_secrets_and_key(spark, tmp_path, monk
         "kafka.bootstrap.servers": "a.example:9093,b.example:9093",
         "subscribe": "signins",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "5000000",
         "minPartitions": "64",
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.jaas.config": "made-up-login",
     }
     assert [(request.full_url, request.headers) for request in registry_requests] == [
-        ("https://registry.example/schemas", {"Authorization": "Basic bWFkZTp1cA=="})
+        (f"https://registry.example/schemas?offset={offset}", {"Authorization": "Basic bWFkZTp1cA=="})
+        for offset in (0, 3, 6)
     ]
     assert calls[search.FORMAT, "save"] == {
         "es.nodes": "search.example",

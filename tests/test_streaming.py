@@ -171,7 +171,7 @@ def test_a_failed_strict_batch_writes_nothing(spark, tmp_path, index):
 
     add_file(tmp_path, "schema_versions", SCHEMA_VERSIONS)
     count([avro_login(0, JANUARY), avro_login(1, 2**62)])
-    with pytest.raises(StreamingQueryException, match="undecodable Avro"):
+    with pytest.raises(StreamingQueryException, match='undecodable Avro at .*"msg_offset":3'):
         count([avro_login(2, JANUARY), message(3, framed(OLDEST_ID, 1, JANUARY, "edge"))])
     assert rows_of(index.read()) == [("2023-01", 1)]
 
