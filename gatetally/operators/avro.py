@@ -117,7 +117,7 @@ def encode(records: DataFrame, schema: RecordSchema, column: str) -> DataFrame:
             raise ValueError(f"records lack {field.name!r}, which has no default")
         given = F.col(field.name) if field.name in records.columns else F.lit(None)
         value = f"{_WORK}field{index}"
-        values[value] = F.coalesce(given, F.lit(field.default))
+        values[value] = F.coalesce(given.cast(field.spark_type), F.lit(field.default))
         if field.kind == "string":
             parts += [varints.encode(f"octet_length({value})", 1), f"CAST({value} AS BINARY)"]
         else:
@@ -173,6 +173,7 @@ class _Slot:
         )
 
     def _holds(self, *kinds: str) -> str:
+        """SQL for whether a row's writer has a field of one of these kinds in this slot."""
         matching = [
             f"{_WRITER} = {writer.schema_id}"
             for writer in self.writers
@@ -186,6 +187,7 @@ class _Slot:
 def _walk(
     messages: DataFrame, column: str, writer_id: Column, writers: Sequence[RecordSchema], strict: bool
 ) -> DataFrame:
+    """Step through each body slot by slot. It is valid if that ends exactly at its end."""
     rows = messages.withColumns(
         {
             _PAYLOAD: F.coalesce(column, F.lit(b"")),

@@ -13,6 +13,7 @@ from gatetally.sources.registry import read_registry
 from gatetally.sources.tables import read_table, stream_table, table_path
 from gatetally.sources.topics import stream_topic
 from gatetally.streaming import monthly
+from gatetally.streaming.runs import StreamRun
 
 
 def avro_monthly_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -79,8 +80,12 @@ def logins_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Publish the login records as Avro, count that topic as a stream and read the chart series."""
     work, registry = Workspace(spark, work_dir), read_registry(spark, data_dir)
     topic, index = work.topic("logins"), work.keyed_table("index", monthly.MONTHLY_TOTALS, "month")
-    logins = read_table(spark, data_dir, "login_events")
-    publishing.publish_avro(logins, registry, topic, work.table("unpublished"), batch="login_events")
+
+    def publish(logins: DataFrame, batch: str) -> None:
+        publishing.publish_avro(logins, registry, topic, work.table("unpublished"), batch)
+
+    publisher = StreamRun(work.path("publisher_checkpoint"), until_caught_up=True)
+    publisher.each_batch(stream_table(spark, data_dir, "login_events"), publish)
     monthly.count_avro(topic.stream(), registry, index, work.table("uncounted", monthly.QUARANTINE), work.run)
     return chart_series(index.read(), months=None).select("month", "total_logins", "bar_no")
 

@@ -35,11 +35,20 @@ def publish_json_logins(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def resend_undelivered_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the logins that never reached the Avro topic to a retry topic, and return its bytes."""
-    work = Workspace(spark, work_dir)
+    """Publish the logins that never reached the Avro topic to a retry topic, and return its bytes.
+
+    Each report is queued once, so running again sends only what has gone missing since.
+    """
+    work, registry = Workspace(spark, work_dir), read_registry(spark, data_dir)
     reports, messages = read_table(spark, data_dir, "delivery_reports"), read_table(spark, data_dir, "avro_topic")
-    sends, topic = work.table("sends").replace(deliveries.sends_to_repeat(reports, messages)), work.topic("retries")
-    publishing.resend(sends, read_registry(spark, data_dir), topic, work.table("quarantine"), batch="undelivered")
+    missing = deliveries.sends_to_repeat(reports, messages)
+    queue, topic = work.table("queue", missing.schema), work.topic("retries")
+    queue.append(missing.join(queue.read(), "report_id", "anti"))
+
+    def send(queued: DataFrame, batch: str) -> None:
+        publishing.resend(queued, registry, topic, work.table("quarantine"), batch)
+
+    work.run.each_batch(queue.stream(), send)
     return topic.read().select(_hex("key"), _hex("value"))
 
 
@@ -49,7 +58,7 @@ def migrate_json_to_avro(spark: SparkSession, data_dir: str, work_dir: str | Non
     target, quarantine = work.topic("logins"), work.table("quarantine", QUARANTINE)
     messages = stream_topic(spark, data_dir, "json_topic")
     relays.migrate_to_avro(messages, read_registry(spark, data_dir), target, quarantine, work.run)
-    return target.published().select(*POSITION, _hex("key"), _hex("value"))
+    return target.read().select(*POSITION, _hex("key"), _hex("value"))
 
 
 def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -58,7 +67,7 @@ def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None
     target, quarantine = work.topic("logins_json"), work.table("quarantine", QUARANTINE)
     messages = stream_topic(spark, data_dir, "avro_topic")
     relays.bridge_to_json(messages, read_registry(spark, data_dir), target, quarantine, work.run)
-    return _json_payloads(target.published())
+    return _json_payloads(target.read())
 
 
 def consume_keyed_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

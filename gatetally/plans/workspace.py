@@ -32,5 +32,6 @@ class Workspace:
         return KeyedTable(self.spark, self.path(name), schema, key)
 
     def topic(self, name: str) -> ParquetTopic:
-        """A topic that the job publishes to."""
+        """A topic that the job publishes to, which can be read even while it is empty."""
+        storage.make_folder(self.spark, self.path(name))
         return ParquetTopic(self.spark, self.path(name), name)

@@ -68,10 +68,6 @@ class ParquetTopic:
         """
         return self._log.append(messages.withColumn("topic", F.lit(self.name)), batch)
 
-    def published(self) -> DataFrame:
-        """The messages written through this class; empty before the first write."""
-        return self._log.read()
-
     @property
     def _log(self) -> Table:
         return Table(self.spark, self.path, MESSAGES)
@@ -79,7 +75,7 @@ class ParquetTopic:
     def _next_offsets(self) -> DataFrame:
         """Where each partition ends. The answer is kept, so each publish scans only the one before."""
         if not storage.child_names(self.spark, self.path):
-            return offsets.next_offsets(self.published())
+            return offsets.next_offsets(self._log.read())
         ends = Table(self.spark, f"{self.path}/_ends", "partition_id bigint, msg_offset bigint")
         if ends.exists():
             since = int(ends.commits()[-1].batch)

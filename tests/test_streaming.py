@@ -42,6 +42,7 @@ ORDER_FREE_PLANS = [
     "avro_monthly_logins",
     "json_monthly_logins",
     "unified_monthly_logins",
+    "logins_end_to_end",
     "resume_from_commits",
     "busiest_months",
     "bridge_avro_to_json",
@@ -118,7 +119,7 @@ def test_batches_restarts_retries_and_compaction_do_not_change_the_result(spark,
 
 
 @pytest.mark.parametrize(
-    "name", ["logins_end_to_end", "stream_monthly_updates", "stream_daily_close", "backfill_months"]
+    "name", ["avro_monthly_logins", "stream_monthly_updates", "stream_daily_close", "backfill_months"]
 )
 def test_running_again_without_new_input_changes_nothing(spark, awkward_dir, tmp_path, name):
     PLANS[name](spark, awkward_dir, str(tmp_path))
