@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     merges: list[DataFrame] = []
     edges = edges.select("left", "right").where(F.col("left") != F.col("right"))
     while not edges.isEmpty():
-        merges.append(materialize(_choose_representatives(edges, salt=len(merges)), folder))
+        # Two steps under one ranking finish any star: its hub becomes its lowest node, which the rest then join.
+        merges.append(materialize(_choose_representatives(edges, salt=len(merges) // 2), folder))
         edges = materialize(_merge_edges(edges, merges[-1]), folder)
 
     labels = edges.toDF("node", "component").limit(0)

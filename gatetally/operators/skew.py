@@ -46,16 +46,16 @@ def join_spreading_hot_keys(
     ``weight`` names the column of ``lookup`` that tells how many rows to expect for a key. Only the
     list of the heaviest keys is broadcast, and only their lookup rows are copied. A key that misses
     the list holds under a ten-thousandth of the rows and is joined the ordinary way. ``lookup`` is
-    read twice, so it should be cheap to compute. ``how`` is ``"inner"`` or ``"left"``.
+    read more than once, so it should be cheap to compute. ``how`` is ``"inner"`` or ``"left"``.
     """
     keys = list(keys)
     slices = F.least(F.ceil(F.col(weight) / rows_per_slice), F.lit(_MAX_SLICES))
-    heaviest = lookup.where(F.col(weight) > rows_per_slice).orderBy(F.desc(weight)).limit(_MAX_HOT_KEYS)
-    listed = heaviest.select(*keys, slices.alias("_slices")).toArrow()
-    if not listed.num_rows:
+    heavy = lookup.where(F.col(weight) > rows_per_slice).select(*keys, slices.alias("_slices"))
+    if not heavy.count():
         return rows.join(lookup, keys, how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    # The keys break ties, so that both sides of the join see the same list.
+    hot = F.broadcast(heavy.orderBy(F.desc("_slices"), *keys).limit(_MAX_HOT_KEYS))
     count = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), count))
     copies = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
