@@ -3,12 +3,15 @@
 Left to itself ``from_json`` accepts single quotes, ``NaN``, invalid UTF-8 and anything after the
 first value. These functions give NULL unless the payload is exactly one well-formed object.
 Member names are case-sensitive, and the last of a repeated name counts.
+
+The parser also rounds numbers, and refuses very long names and very deep nesting, even in members
+that nobody asked for. The text is rewritten beforehand to get round that.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +22,21 @@ from gatetally.functions.text import utf8_text
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 
+# The tokens of JSON, and a list or object that holds no other.
+_SPACE = r"[ \t\n\r]*+"
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING = f'"{_CHARACTER}*+"'
+_NUMBER = r"(?<!\d)-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SCALAR = f"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_INNERMOST = rf"(?:\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}})"
+_ENDS_VALUE = rf"(?={_SPACE}[,\]}}])"
+
+# Nothing shorter can exceed a limit of the parser.
+_SAFE_LENGTH = 990
+# Each level takes a pass over the text, so without a bound one hostile message could stall a stream.
+_DEEPEST_NESTING = 10_000
+
 
 def json_members(payload: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named members as text: strings unescaped, other values as their JSON text.
@@ -32,14 +50,13 @@ def json_members(payload: ColumnOrName, names: Sequence[str]) -> Column:
         F.substring_index(F.substring_index(unchecked, '"', 4 * number), '"', -1).alias(name)
         for number, name in enumerate(names, start=1)
     ]
-    return F.when(text.rlike(rf"^\{{{layout}\}}\z"), F.struct(*between_quotes)).otherwise(
-        _single_object(text, names, "string")
-    )
+    plain = text.rlike(rf"^\{{{layout}\}}\z")
+    return F.when(plain, F.struct(*between_quotes)).otherwise(_members_as_written(text, names))
 
 
 def json_values(payload: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named members as variants, for callers that need their JSON types."""
-    return _single_object(utf8_text(payload), names, "variant")
+    return _object_of_any_size(utf8_text(payload), names, "variant")
 
 
 def json_string(value: Column) -> Column:
@@ -52,6 +69,53 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _replace_tokens(text: Column, token: str, replacement: Column | str) -> Column:
+    """Replace what matches ``token`` outside strings. The replacement may name it as ``$2``."""
+    pattern = rf'\G((?:(?!{token})(?:{_STRING}|[^"]))*+)({token})'
+    return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("$1"), F.lit(replacement)))
+
+
+def _members_as_written(text: Column, names: Sequence[str]) -> Column:
+    """Numbers pass the parser as strings, marked by a digest of the text, which the text cannot contain."""
+    mark, quote = F.concat(F.lit("<"), F.md5(text), F.lit(">")), F.lit('"')
+    opening, closing = F.concat(quote, mark), F.concat(mark, quote)
+    quoted = _replace_tokens(text, _NUMBER + _ENDS_VALUE, F.concat(opening, F.lit("$2"), closing))
+
+    def unmarked(members: Column) -> Column:
+        texts = [F.replace(F.replace(F.replace(members[name], opening), closing), mark).alias(name) for name in names]
+        return F.when(members.isNotNull(), F.struct(*texts))
+
+    return _once(_object_of_any_size(quoted, names, "string"), unmarked)
+
+
+def _object_of_any_size(text: Column, names: Sequence[str], member_type: str) -> Column:
+    def parse(attempt: Column) -> Column:
+        return _single_object(attempt, names, member_type)
+
+    def parse_or_shrink(whole: Column) -> Column:
+        return F.coalesce(parse(whole), F.when(F.length(whole) > _SAFE_LENGTH, _once(_shrunk(whole), parse)))
+
+    return _once(text, parse_or_shrink)
+
+
+def _shrunk(text: Column) -> Column:
+    """The text with very long names and numbers cut and nested values null, yet no more or less well-formed."""
+    levels = F.sequence(F.lit(1), F.least(F.length(text), F.lit(_DEEPEST_NESTING)))
+    text = _replace_tokens(text, f'"{_CHARACTER}{{{_SAFE_LENGTH},}}+"(?={_SPACE}:)', '""')
+    text = _replace_tokens(text, rf"(?<![\d.eE+-])(?=[\d.eE+-]{{{_SAFE_LENGTH}}}){_NUMBER}{_ENDS_VALUE}", " 0.0")
+
+    def peel(state: Column, _: Column) -> Column:
+        peeled = _replace_tokens(state[0], _INNERMOST + _ENDS_VALUE, "null")
+        return F.when(state[0] == state[1], state).otherwise(F.array(peeled, state[0]))
+
+    return F.aggregate(levels, F.array(text, F.lit("")), peel)[0]
+
+
 def _single_object(text: Column, names: Sequence[str], member_type: str) -> Column:
     record = "struct<" + ", ".join(f"`{name}`: {member_type}" for name in names) + ">"
 
@@ -68,4 +132,4 @@ def _single_object(text: Column, names: Sequence[str], member_type: str) -> Colu
         beyond_doubt = parsed["fault"].isNull() & ~text.contains("]")
         return F.when((F.size(parsed["v"]) == 1) & (beyond_doubt | well_formed), F.get(parsed["v"], 0))
 
-    return F.transform(F.array(parse('{"v":[', "]}", f"v array<{record}>, fault string")), only_element)[0]
+    return _once(parse('{"v":[', "]}", f"v array<{record}>, fault string"), only_element)

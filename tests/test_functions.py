@@ -112,6 +112,23 @@ def test_json_must_be_exactly_one_object(check):
     check(lambda name: json_objects.json_members(name, ["a"]), "binary", objects | dict.fromkeys(junk))
 
 
+def test_json_numbers_keep_their_spelling(check):
+    values = ["1e3", "1.50", "1675209600.5", "12345678901234567890.123", "1e400", "-0", '[1.0,{"k":2E+1},"3,"]']
+    expected = {f'{{"b": "1.0,", "a": {value} }}': value for value in [*values, "9" * 1200]}
+    malformed = dict.fromkeys(f'{{"a": {value}}}' for value in ("01", "1.", "-", "1e", "--1", "{1: 2}", "1 2"))
+    check(lambda name: json_objects.json_members(name, ["a"])["a"], "string", expected | malformed)
+
+
+@pytest.mark.parametrize("read", [json_objects.json_members, json_objects.json_values])
+def test_an_oversized_member_costs_the_others_nothing(check, read):
+    sound = ['"x": ' + "[" * 1200 + "]" * 1200, '"x": ' + '{"k": [1, ' * 700 + '"]"' + "]}" * 700]
+    sound += ['"x": ' + "1" * 1200, '"' + "n" * 60_000 + '": 1']
+    unsound = ['"x": ' + "[" * 1200 + "1," + "]" * 1200, '"x": ' + "[" * 1200 + "]" * 1199 + "}"]
+    unsound += ['"x": 0' + "1" * 1200, '"' + "n" * 60_000 + '\\q": 1']
+    expected = {f'{{{member}, "a": "kept"}}': "kept" if member in sound else None for member in sound + unsound}
+    check(lambda name: read(name, ["a"])["a"].cast("string"), "string", expected)
+
+
 def test_json_types_are_told_apart(check):
     def typed(name):
         value = json_objects.json_values(name, ["a"])["a"]
