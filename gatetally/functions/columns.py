@@ -18,6 +18,11 @@ def matched_group(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
+def text_key(value: ColumnOrName) -> Column:
+    """A join key that tells all values apart, and gives NULL a value of its own."""
+    return F.coalesce(F.concat(F.lit(":"), as_column(value).cast("string")), F.lit(""))
+
+
 def with_evaluated(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however it is used later.
 

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatetally.functions.times import date_to_epoch_seconds
 from gatetally.operators.counts import count_logins
 from gatetally.operators.logins import dated
 from gatetally.storage import materialize
@@ -30,7 +31,8 @@ def forecast_by_country(logins: DataFrame, first_day: date, last_day: date, hori
 
     ``actual_logins`` shows what is known of those days, and plays no part in the prediction.
     """
-    relevant = F.col("country").isNotNull() & F.col("login_date").between(first_day, last_day + timedelta(horizon))
+    since, until = (date_to_epoch_seconds(F.lit(day)) for day in (first_day, last_day + timedelta(horizon + 1)))
+    relevant = F.col("country").isNotNull() & F.col("epoch_seconds").between(since, until - 1)
     daily = materialize(count_logins(dated(logins).where(relevant), ["country", "login_date"]))
     model = fit(daily.where(F.col("login_date") <= last_day), last_day)
 

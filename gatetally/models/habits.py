@@ -10,13 +10,14 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.functions.columns import text_key
 from gatetally.functions.text import browser_family, place
 from gatetally.functions.times import hour_of_day
 from gatetally.operators.logins import LOGIN_FIELDS, attributed
-from gatetally.operators.skew import broadcast_if_small, join_spreading_hot_keys
+from gatetally.operators.skew import join_spreading_hot_keys
 from gatetally.storage import materialize
 
 TRAITS = ("hour", "country", "browser")
@@ -24,8 +25,6 @@ TRAITS = ("hour", "country", "browser")
 # What all accounts do counts as much as this many of an account's own logins.
 PRIOR_LOGINS = 5
 
-# Clients can send any text, so it is hashed to this many values to bound the size of a profile.
-_TEXT_VALUES = 4096
 _HOURS_PER_VALUE = 3
 
 
@@ -35,15 +34,17 @@ def score_logins(logins: DataFrame) -> DataFrame:
     Resent copies are folded into ``copies`` first, so that they do not vouch for each other.
     """
     events = materialize(_with_traits(attributed(logins).groupBy(*LOGIN_FIELDS).agg(F.count("*").alias("copies"))))
-    scored = join_spreading_hot_keys(events, materialize(learn_habits(events)), ["user_id"], weight="account_logins")
-    population = broadcast_if_small(population_shares(events))
+    scored, habits = events, materialize(learn_habits(events))
     for trait in TRAITS:
-        shares = population.where(F.col("trait") == trait).drop("trait").toDF(f"{trait}_value", f"{trait}_share")
-        scored = scored.join(shares, f"{trait}_value")
+        value = f"{trait}_value"
+        of_trait = habits.where(F.col("trait") == trait).select(
+            "user_id", F.col("value").alias(value), "uses", "account_logins", F.col("bits").alias(f"{trait}_surprise")
+        )
+        scored = join_spreading_hot_keys(scored.drop("uses", "account_logins"), of_trait, ["user_id", value], "uses")
 
     surprises = {trait: F.col(f"{trait}_surprise") for trait in TRAITS}
     named = [F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in surprises.items()]
-    return scored.withColumns({f"{trait}_surprise": _surprise(trait) for trait in TRAITS}).select(
+    return scored.select(
         *LOGIN_FIELDS,
         "copies",
         "account_logins",
@@ -54,45 +55,27 @@ def score_logins(logins: DataFrame) -> DataFrame:
 
 
 def learn_habits(events: DataFrame) -> DataFrame:
-    """Per account, its number of logins and for each trait a map from value to count."""
-    counted = events.select("user_id", _trait_values()).groupBy("user_id", "trait", "value").count()
-
-    def of_trait(trait: str, value: Column) -> Column:
-        return F.when(F.col("trait") == trait, value)
-
-    maps = [
-        F.map_from_entries(F.collect_list(of_trait(trait, F.struct("value", "count")))).alias(f"{trait}_counts")
-        for trait in TRAITS
-    ]
-    return counted.groupBy("user_id").agg(F.sum(of_trait(TRAITS[0], F.col("count"))).alias("account_logins"), *maps)
-
-
-def population_shares(events: DataFrame) -> DataFrame:
-    """For each ``trait`` and ``value``, its ``share`` of the logins of all accounts."""
-    counted = events.select(_trait_values()).groupBy("trait", "value").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("trait"))
-    return counted.select("trait", "value", share.alias("share"))
+    """A row per account, ``trait`` and ``value``: its ``uses``, and the ``bits`` of surprise in each of them."""
+    pairs = [F.struct(F.lit(trait).alias("trait"), F.col(f"{trait}_value").alias("value")) for trait in TRAITS]
+    used = events.select("user_id", F.inline(F.array(*pairs)))
+    used = materialize(used.groupBy("user_id", "trait", "value").agg(F.count("*").alias("uses")))
+    accounts = used.groupBy("user_id").agg(
+        F.sum(F.when(F.col("trait") == TRAITS[0], F.col("uses"))).alias("account_logins"), F.count("*").alias("values")
+    )
+    population = used.groupBy("trait", "value").agg(
+        (F.sum("uses") / events.count()).alias("share"), F.count("*").alias("accounts")
+    )
+    habits = join_spreading_hot_keys(used, accounts, ["user_id"], weight="values")
+    habits = join_spreading_hot_keys(habits, population, ["trait", "value"], weight="accounts")
+    chance = (F.col("uses") - 1 + PRIOR_LOGINS * F.col("share")) / (F.col("account_logins") - 1 + PRIOR_LOGINS)
+    return habits.select(*used.columns, "account_logins", F.log2(1 / chance).alias("bits"))
 
 
 def _with_traits(events: DataFrame) -> DataFrame:
-    def hashed(text: Column) -> Column:
-        return F.pmod(F.hash(text), F.lit(_TEXT_VALUES))
-
     return events.withColumns(
         {
-            "hour_value": F.floor(hour_of_day("epoch_seconds") / _HOURS_PER_VALUE).cast("int"),
-            "country_value": hashed(place("country")),
-            "browser_value": hashed(browser_family("browser_info")),
+            "hour_value": text_key(F.floor(hour_of_day("epoch_seconds") / _HOURS_PER_VALUE)),
+            "country_value": text_key(place("country")),
+            "browser_value": text_key(browser_family("browser_info")),
         }
     )
-
-
-def _trait_values() -> Column:
-    pairs = [F.struct(F.lit(trait).alias("trait"), F.col(f"{trait}_value").alias("value")) for trait in TRAITS]
-    return F.inline(F.array(*pairs))
-
-
-def _surprise(trait: str) -> Column:
-    others = F.col(f"{trait}_counts")[F.col(f"{trait}_value")] - 1
-    chance = (others + PRIOR_LOGINS * F.col(f"{trait}_share")) / (F.col("account_logins") - 1 + PRIOR_LOGINS)
-    return F.log2(1 / chance)

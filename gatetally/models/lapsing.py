@@ -20,8 +20,10 @@ def predict_lapses(
     """Score the accounts active in the ``lookback`` days before ``cutoff``.
 
     ``lapse_score`` is the probability of no login in the ``horizon`` days from ``cutoff`` on. The
-    model learns from earlier cutoffs whose outcome was known before this one. ``lapsed`` shows what
-    the logins say of the real outcome, and plays no part in the score.
+    model learns from the ``training_periods`` earlier cutoffs, a ``horizon`` apart, whose outcome was
+    known before this one. That bounds its labelled rows to so many per account; their features still
+    cover the whole history. ``lapsed`` shows what the logins say of the real outcome, and plays no
+    part in the score.
     """
     cutoffs = [cutoff - timedelta(horizon * period) for period in range(training_periods + 1)]
     examples = materialize(activity_at(logins, cutoffs, lookback, horizon)).withColumn("features", _features())

@@ -164,6 +164,14 @@ def test_breaks_of_habit_score_highest_and_name_their_reason(spark):
     assert scored[2].unusual_score > 5 * scored[3].unusual_score
 
 
+def test_every_new_country_is_equally_surprising(spark):
+    # A profile that folded texts into a few thousand values would confuse some of these with home.
+    abroad = [login(1, MONDAY, country=country) for country in ["Laos", None, *map("land {}".format, range(20_000))]]
+    logins = [login(1, MONDAY + day * DAY, country="Japan") for day in range(50)] + abroad
+    scored = habits.score_logins(frame(spark, logins, "login_events"))
+    assert sorted(count for _, count in scored.groupBy("country_surprise").count().collect()) == [50, len(abroad)]
+
+
 def test_every_awkward_login_gets_a_finite_score(spark, awkward_dir):
     scored = accounts.unusual_login_scores(spark, awkward_dir)
     assert_matches_sql(
