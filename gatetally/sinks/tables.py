@@ -4,15 +4,17 @@ Each write goes to a hidden folder and is then renamed to ``<version>-<kind>-<ba
 see all of it or nothing, and a batch that is tried again is recognised and not written twice. Like
 streaming checkpoints, this needs atomic folder renames and one writer at a time.
 
-Written folders are never changed or removed. A DataFrame read from a table therefore keeps showing
-the table as it was, and ``superseded`` names the folders that retention may clear.
+Written folders are never changed or removed, so a DataFrame read from a table keeps showing the table
+as it was. Only once a write lies two snapshots and many writes back is it filed in a subfolder, which
+keeps the listing short. ``superseded`` names the folders that retention may clear.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +27,7 @@ from gatetally.sources.tables import stream_parquet
 WRITES_PER_COMPACTION_CHECK = 30
 
 _CHANGE, _SNAPSHOT = "change", "snapshot"
+_OLDER = "_older"
 _BATCH_NAME = re.compile(r"[\w.-]+")
 _COMMIT_NAME = re.compile(rf"(\d+)-({_CHANGE}|{_SNAPSHOT})-({_BATCH_NAME.pattern})")
 
@@ -36,6 +39,11 @@ class Commit(NamedTuple):
     kind: str
     batch: str
 
+    @property
+    def name(self) -> str:
+        """The name of the write's folder."""
+        return f"{self.version:010d}-{self.kind}-{self.batch}"
+
 
 class Table:
     """Rows without a key, which can be appended to or replaced as a whole.
@@ -48,10 +56,22 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known: list[Commit] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Remember the table's writes for the length of a block in which nobody else writes to it."""
+        outermost, self._known = self._known is None, self.commits()
+        try:
+            yield
+        finally:
+            if outermost:
+                self._known = None
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write_once(rows, _CHANGE, batch)
+        with self.listed_once():
+            return self._write_once(rows, _CHANGE, batch)
 
     def replace(
         self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()
@@ -61,7 +81,8 @@ class Table:
         The earlier content stays in force until the new one is complete. A table written with
         ``partition_by`` folders can be replaced again but not appended to.
         """
-        return self._write_once(rows, _SNAPSHOT, batch, partition_by)
+        with self.listed_once():
+            return self._write_once(rows, _SNAPSHOT, batch, partition_by)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -104,12 +125,12 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that neither new readers nor a restarted writer need."""
         oldest_live = min((commit.version for commit in self.live_commits()), default=0)
-        return [self._folder(commit) for commit in self.commits() if commit.version < oldest_live]
+        filed = [f"{self.path}/{_OLDER}/{name}" for name in storage.child_names(self.spark, f"{self.path}/{_OLDER}")]
+        return filed + [self._folder(commit) for commit in self.commits() if commit.version < oldest_live]
 
     def commits(self) -> list[Commit]:
-        """All completed writes, oldest first."""
-        names = map(_COMMIT_NAME.fullmatch, storage.child_names(self.spark, self.path))
-        return sorted(Commit(int(name[1]), name[2], name[3]) for name in names if name)
+        """The completed writes that have not been filed away, oldest first."""
+        return self._list() if self._known is None else self._known
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the current content."""
@@ -149,20 +170,42 @@ class Table:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
         storage.write_atomically(rows, self._folder(commit), partition_by)
+        commits = sorted({*self.commits(), commit})
+        if commit.kind == _SNAPSHOT:
+            commits = self._file_away(commits)
+        if self._known is not None:
+            self._known = commits
+
+    def _file_away(self, commits: list[Commit]) -> list[Commit]:
+        """Move the writes that no recent reader can be using to the subfolder, and return the others."""
+        snapshots = [0, *(index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT)]
+        count = max(0, min(snapshots[-2], len(commits) - WRITES_PER_COMPACTION_CHECK))
+        for commit in commits[:count]:
+            # A compaction beside the writer may have filed it already.
+            if storage.exists(self.spark, self._folder(commit)):
+                storage.rename(self.spark, self._folder(commit), f"{self.path}/{_OLDER}/{commit.name}")
+        return commits[count:]
+
+    def _list(self) -> list[Commit]:
+        names = map(_COMMIT_NAME.fullmatch, storage.child_names(self.spark, self.path))
+        return sorted(Commit(int(name[1]), name[2], name[3]) for name in names if name)
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.version:010d}-{commit.kind}-{commit.batch}"
+        return f"{self.path}/{commit.name}"
 
 
 class KeyedTable:
     """One current row per key, kept as a log of changes in a ``Table``.
 
     An upsert writes only the changed rows, so its cost does not depend on the size of the table.
-    Readers keep the newest row of each key, and upserts compact the log when that is due.
+    Readers keep the newest row of each key, and upserts compact the log when that is due. Compaction
+    sorts the rows by the column ``order``, if there is one by which readers narrow them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str]):
-        self.key = list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None, key: Sequence[str], order: str | None = None
+    ):
+        self.key, self.order = list(key), order
         self.log = Table(spark, path, schema and f"{schema}, _version bigint, _deleted boolean")
 
     def upsert(
@@ -172,9 +215,10 @@ class KeyedTable:
 
         No key may come twice. Returns the rows that were set, as stored.
         """
-        stored = self.log.append(self._stamped(rows, deleted), batch)
-        if self.log.compaction_due():
-            self.compact()
+        with self.log.listed_once():
+            stored = self.log.append(self._stamped(rows, deleted), batch)
+            if self.log.compaction_due():
+                self.compact()
         return _present(stored)
 
     def load(self, rows: DataFrame) -> DataFrame:
@@ -201,7 +245,12 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the log as its current rows, which can then be read without a shuffle."""
-        self.log.compact(lambda changes: self._newest(changes).where(~F.col("_deleted")))
+
+        def current(changes: DataFrame) -> DataFrame:
+            rows = self._newest(changes).where(~F.col("_deleted"))
+            return rows.orderBy(self.order, *self.key) if self.order else rows
+
+        self.log.compact(current)
 
     def _stamped(self, rows: DataFrame, deleted: Column | bool) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.log.next_version()), "_deleted": F.lit(deleted)})
@@ -211,5 +260,16 @@ class KeyedTable:
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+@contextmanager
+def sole_writer(*stores: object) -> Iterator[None]:
+    """List the tables among ``stores`` just once, for a job that is their only writer while it runs."""
+    with ExitStack() as stack:
+        for store in stores:
+            table = store.log if isinstance(store, KeyedTable) else store
+            if isinstance(table, Table):
+                stack.enter_context(table.listed_once())
+        yield
+
+
 def _present(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_deleted")).drop("_version", "_deleted")

@@ -72,6 +72,12 @@ def write_atomically(rows: DataFrame, folder: str, partition_by: Sequence[str] =
     rename(rows.sparkSession, pending, folder)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location is a single file rather than a folder."""
     files, path = _locate(spark, location)
@@ -97,9 +103,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not yet taken."""
+    """Give a folder a name that is not yet taken, making its new parent if need be."""
     files, source_path = _locate(spark, source)
     _, target_path = _locate(spark, target)
+    files.mkdirs(target_path.getParent())
     if files.exists(target_path) or not files.rename(source_path, target_path):
         raise OSError(f"could not rename {source} to {target}")
 

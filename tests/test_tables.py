@@ -108,6 +108,17 @@ def test_a_log_compacts_itself_unless_its_changes_are_small(keyed, pairs, monkey
     assert rows_of(keyed.read()) == [("a", 4), *untouched]
 
 
+def test_the_listing_stays_short_over_many_compactions_and_nothing_is_removed(keyed, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION_CHECK", 3)
+    listed = []
+    for total in range(9):
+        keyed.upsert(pairs(("a", total)))
+        listed.append(len(keyed.log.commits()))
+    assert listed[2::2] == [4, 4, 4, 4]
+    assert rows_of(keyed.read()) == [("a", 8)]
+    assert [Path(folder).is_dir() for folder in keyed.log.superseded()] == [True] * 11
+
+
 def test_only_a_new_table_is_loaded(keyed, pairs):
     keyed.load(pairs(("a", 1)))
     keyed.load(pairs(("a", 2)))
