@@ -2,13 +2,16 @@
 
 A *moment* is a second, browser and country. Two accounts are linked if they share moments in
 several different seconds. Pairing everybody in a moment would be quadratic in its crowd, so only
-some sightings propose partners, and the proposed pairs are then checked against the rest. Both
+some sightings propose partners, and the proposed pairs are then checked against the rest. All three
 reductions are exact:
 
 * An account proposes nobody in its busiest seconds, one fewer than a link needs. Linked accounts
   still meet in the quietest second that they share.
 * Accounts seen in the very same crowds are twins, and in those crowds only their leader proposes.
   A farm of bots is thus counted by its number of members, whatever else each bot does.
+* Where a moment has more logins than an account has sightings, that account is *light*. Light accounts
+  meet only on pairs of moments, which strangers hardly ever share. A sighting thus costs the lesser of
+  its crowd and its account's sightings, and more users in the same seconds add only linear work.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from gatetally.operators.skew import join_spreading_hot_keys
 from gatetally.storage import materialize, temporary_folder
 
 _MOMENT = ["epoch_seconds", "browser_info", "country"]
+_PAIR, _SECOND = ["left", "right", "leaders"], ["epoch_seconds", "crowded"]
 _LOGINS_PER_SLICE = 500
 _MAX_SLICES = 256
 
@@ -38,7 +42,9 @@ def linked_groups(logins: DataFrame, min_seconds: int = 3, crowd: int = 8) -> Da
         sightings = materialize(seen.select("user_id", "moment", "epoch_seconds", "peak", "crowded").distinct(), folder)
 
         accounts = materialize(_with_leaders(materialize(_summarize(sightings, min_seconds), folder)), folder)
-        links = materialize(_links(materialize(_with_roles(sightings, accounts), folder), min_seconds), folder)
+        sightings = materialize(_with_roles(sightings, accounts), folder)
+        met = materialize(_meetings(sightings, min_seconds, folder), folder)
+        links = materialize(_links(met, sightings, min_seconds), folder)
 
         edges = links.select("left", "right").union(accounts.select("user_id", "leader"))
         components = connected_components(edges, folder).withColumnRenamed("node", "user_id")
@@ -95,38 +101,60 @@ def _with_roles(sightings: DataFrame, accounts: DataFrame) -> DataFrame:
     leads = F.col("user_id") == F.col("leader")
     proposes = (_busyness() <= F.col("proposes_up_to")) & (leads | ~F.col("crowded"))
     return join_spreading_hot_keys(sightings, accounts, ["user_id"], weight="sightings").select(
-        *sightings.columns, leads.alias("leads"), proposes.alias("proposes")
+        *sightings.columns, "sightings", leads.alias("leads"), proposes.alias("proposes")
     )
 
 
-def _links(sightings: DataFrame, min_seconds: int) -> DataFrame:
-    """Linked pairs ``left < right``. One that is ``by_crowds`` stands for all twins of both ends."""
+def _meetings(sightings: DataFrame, min_seconds: int, folder: str) -> DataFrame:
+    """The candidate pairs ``left < right``, with each second in which both propose."""
     proposing = sightings.where("proposes")
-    slices = F.least(F.ceil(F.col("peak") / _LOGINS_PER_SLICE), F.lit(_MAX_SLICES))
-    lefts = proposing.withColumn("slice", F.pmod(F.xxhash64("user_id"), slices)).withColumnRenamed("user_id", "left")
-    rights = proposing.select(
-        "moment",
-        F.col("user_id").alias("right"),
-        F.col("leads").alias("right_leads"),
+    light = F.col("crowded") & (F.col("sightings") < F.col("peak")) & F.lit(min_seconds > 1)
+    # Only accounts that can be light enter the join, which keeps a shared account out of it.
+    elsewhere = sightings.where(F.col("sightings") < sightings.agg(F.max("peak")).scalar()).select(
+        "user_id", F.col("moment").alias("also"), F.col("epoch_seconds").alias("also_at")
+    )
+    twice = proposing.where(light).join(elsewhere, "user_id").where(F.col("epoch_seconds") != F.col("also_at"))
+    twice, both = materialize(twice, folder), ["moment", "also"]
+    shared = materialize(twice.groupBy(*both).count().where(F.col("count") > 1), folder)
+    twice = join_spreading_hot_keys(twice, shared, both, weight="count")
+    among_light = _pair_off(twice, twice, both, "count")
+    return among_light.union(_pair_off(proposing, proposing.where(~light), ["moment"], "peak")).distinct()
+
+
+def _pair_off(many: DataFrame, few: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Pair the accounts of both sides that have the same keys, splitting a key over tasks by its ``size``."""
+    slices = F.least(F.ceil(F.col(size) / _LOGINS_PER_SLICE), F.lit(_MAX_SLICES))
+    partners = few.select(
+        *keys,
+        F.col("user_id").alias("partner"),
+        F.col("leads").alias("partner_leads"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
     )
-    pair, second = ["left", "right", "leaders"], ["epoch_seconds", "crowded"]
-    met = (
-        lefts.join(rights, ["moment", "slice"])
-        .where(F.col("left") < F.col("right"))
-        .withColumn("leaders", F.col("leads") & F.col("right_leads"))
-        .select(*pair, *second)
+    return (
+        many.withColumn("slice", F.pmod(F.xxhash64("user_id"), slices))
+        .join(partners, [*keys, "slice"])
+        .where(F.col("user_id") != F.col("partner"))
+        .select(
+            F.least("user_id", "partner").alias("left"),
+            F.greatest("user_id", "partner").alias("right"),
+            (F.col("leads") & F.col("partner_leads")).alias("leaders"),
+            *_SECOND,
+        )
     )
+
+
+def _links(met: DataFrame, sightings: DataFrame, min_seconds: int) -> DataFrame:
+    """Linked pairs ``left < right``. One that is ``by_crowds`` stands for all twins of both ends."""
+    silent = sightings.where(~F.col("proposes")).withColumnRenamed("user_id", "node")
     also_met = (
-        both_directions(met.select(*pair).distinct())
-        .join(sightings.where(~F.col("proposes")).withColumnRenamed("user_id", "node"), "node")
+        join_spreading_hot_keys(both_directions(met.select(*_PAIR).distinct()), silent, ["node"], weight="sightings")
         .join(sightings.select(F.col("user_id").alias("other"), "moment"), ["other", "moment"], "semi")
-        .select(*pair, *second)
+        .select(*_PAIR, *_SECOND)
     )
     return (
         met.union(also_met)
         .distinct()
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("seconds"), (F.count_if("crowded") >= min_seconds).alias("by_crowds"))
         .where((F.col("seconds") >= min_seconds) & (F.col("leaders") | ~F.col("by_crowds")))
         .select("left", "right", "by_crowds")

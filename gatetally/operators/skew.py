@@ -41,7 +41,7 @@ def join_spreading_hot_keys(
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, splitting the heaviest keys over many tasks.
+    """Join ``rows`` to a table with few rows per key, splitting the heaviest keys over many tasks.
 
     ``weight`` names the column of ``lookup`` that tells how many rows to expect for a key. Only the
     list of the heaviest keys is broadcast, and only their lookup rows are copied. A key that misses
@@ -55,7 +55,7 @@ def join_spreading_hot_keys(
         return rows.join(lookup, keys, how)
 
     # The keys break ties, so that both sides of the join see the same list.
-    hot = F.broadcast(heavy.orderBy(F.desc("_slices"), *keys).limit(_MAX_HOT_KEYS))
+    hot = F.broadcast(heavy.distinct().orderBy(F.desc("_slices"), *keys).limit(_MAX_HOT_KEYS))
     count = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), count))
     copies = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gatetally.operators import linked_accounts
 from gatetally.operators.components import connected_components
 from gatetally.operators.linked_accounts import linked_groups
 from gatetally.operators.neighbours import with_previous
@@ -98,3 +99,22 @@ def test_huge_crowds_and_bot_farms_are_not_paired_off(spark):
     )
     groups = linked_groups(logins).groupBy("group_id", "group_size", "direct_links").count()
     assert rows_of(groups) == [(0, farm, farm - 1, farm)]
+
+
+def test_strangers_in_busy_seconds_are_not_paired_off(spark, monkeypatch):
+    candidates, links = [], linked_accounts._links
+
+    def count_and_link(met, *rest):
+        candidates.append(met.count())
+        return links(met, *rest)
+
+    monkeypatch.setattr(linked_accounts, "_links", count_and_link)
+    # Each of 2,000 seconds has a hundred logins, which could form ten million pairs.
+    logins = spark.range(200_000).select(
+        F.floor(F.col("id") / 5).alias("user_id"),
+        F.pmod(F.xxhash64("id"), F.lit(2000)).alias("epoch_seconds"),
+        F.lit("edge").alias("browser_info"),
+        F.lit("Spain").alias("country"),
+    )
+    linked_groups(logins)
+    assert 0 < candidates[0] < 100_000
