@@ -6,7 +6,7 @@ a shared account with a third of the traffic weighs no more than any account tha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.text import browser_family, browser_name
@@ -63,29 +63,37 @@ def top_users(logins: DataFrame, count: int = 10) -> DataFrame:
 
 def profiles(logins: DataFrame) -> DataFrame:
     """One row per account: its logins, active days, longest streak, usual browser and country."""
-    usable = attributed(logins)
     totals = [
         F.sum("total_logins").alias("total_logins"),
         F.min("first_login").alias("first_login"),
         F.max("last_login").alias("last_login"),
     ]
-    login_time = F.timestamp_seconds("epoch_seconds")
-    days = usable.groupBy("user_id", "login_date").agg(
-        F.count("*").alias("total_logins"),
-        F.min(login_time).alias("first_login"),
-        F.max(login_time).alias("last_login"),
+    login_time, texts = F.timestamp_seconds("epoch_seconds"), ["browser_info", "country"]
+    facets = ["login_date", *texts]
+    counted = (
+        attributed(logins)
+        .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
+        .agg(
+            F.count("*").alias("total_logins"),
+            F.min(login_time).alias("first_login"),
+            F.max(login_time).alias("last_login"),
+        )
     )
     # Consecutive dates lie a constant distance from their rank.
-    streak = F.unix_date("login_date") - F.row_number().over(Window.partitionBy("user_id").orderBy("login_date"))
-    activity = (
-        days.withColumn("streak", streak)
-        .groupBy("user_id", "streak")
-        .agg(*totals, F.count("*").alias("days"))
+    rank = F.row_number().over(Window.partitionBy("user_id", *texts).orderBy("login_date"))
+    return (
+        counted.withColumn("streak", F.unix_date("login_date") - rank)
+        .groupBy("user_id", *texts, "streak")
+        .agg(*totals, F.count("login_date").alias("days"))
         .groupBy("user_id")
-        .agg(*totals, F.sum("days").alias("active_days"), F.max("days").alias("longest_streak"))
-    )
-    return activity.join(_most_frequent(usable, "browser_info", "main_browser"), "user_id", "left").join(
-        _most_frequent(usable, "country", "main_country"), "user_id", "left"
+        .agg(
+            F.sum(F.when(F.col("days") > 0, F.col("total_logins"))).alias("total_logins"),
+            *totals[1:],
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak"),
+            _most_frequent("browser_info").alias("main_browser"),
+            _most_frequent("country").alias("main_country"),
+        )
     )
 
 
@@ -146,8 +154,7 @@ def _active_months(logins: DataFrame) -> DataFrame:
     return attributed(logins).select("user_id", login_month()).distinct()
 
 
-def _most_frequent(logins: DataFrame, column: str, name: str) -> DataFrame:
-    """Per user, the commonest value of a column that is not NULL; ties go to the smallest."""
-    counted = count_logins(logins.where(F.col(column).isNotNull()), ["user_id", column])
-    best = F.min(F.struct((-F.col("total_logins")).alias("rarity"), column))
-    return counted.groupBy("user_id").agg(best[column].alias(name))
+def _most_frequent(column: str) -> Column:
+    """The value of a column with the most ``total_logins`` that is not NULL; ties go to the smallest."""
+    ranked = F.struct((-F.col("total_logins")).alias("rarity"), column)
+    return F.min(F.when(F.col(column).isNotNull(), ranked))[column]

@@ -33,6 +33,10 @@ def test_filters_reach_the_scan(spark, awkward_dir, explain):
     assert "GreaterThanOrEqual(epoch_seconds" in explain(traffic.resend_inflation(spark, awkward_dir), "formatted")
 
 
+def test_profiles_take_one_scan(spark, awkward_dir, explain):
+    assert explain(accounts.user_login_profiles(spark, awkward_dir)).count("FileScan") == 1
+
+
 def test_top_users_are_trimmed_before_the_shuffle(spark, awkward_dir, explain):
     assert re.search(r"WindowGroupLimit .* Partial", explain(accounts.top_users_per_month(spark, awkward_dir)))
 
