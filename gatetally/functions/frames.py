@@ -53,6 +53,12 @@ def schema_id_among(payload: ColumnOrName, schema_ids: Iterable[int]) -> Column:
     return F.coalesce(*matches, F.lit(None).cast("bigint"))
 
 
+def names_any_schema(column: str, schema_ids: Iterable[int]) -> Column:
+    """Whether a column holds a frame with one of ``schema_ids``, by one lookup however many they are."""
+    headers = ", ".join(f"X'{header(known).hex()}'" for known in schema_ids)
+    return F.expr(f"substring(`{column}`, 1, {HEADER_BYTES}) IN ({headers})") if headers else F.lit(False)
+
+
 def frame_body(payload: ColumnOrName) -> Column:
     """The bytes after the header; NULL for payloads that are no frames."""
     body = F.substring(payload, HEADER_BYTES + 1, F.length(payload))

@@ -61,7 +61,7 @@ def decode_by_id(
     reason = F.coalesce(
         frames.frame_fault(column),
         F.when(F.col(_WRITER) != _NO_WRITER, "bad_body")
-        .when(frames.schema_id_among(column, registry.schema_ids).isNotNull(), "foreign_schema")
+        .when(frames.names_any_schema(column, registry.schema_ids), "foreign_schema")
         .otherwise("unknown_schema"),
     )
     return _decode(messages, column, writer_id, writers, reader, reason, prefix, strict)

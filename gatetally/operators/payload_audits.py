@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.frames import frame_schema_id, is_framed
+from gatetally.functions.frames import frame_schema_id, is_framed, names_any_schema
 from gatetally.functions.json_objects import json_members
 from gatetally.functions.times import epoch_to_date, in_calendar, month_start, timestamp_to_date
 from gatetally.operators import avro, avro_logins, json_logins
 from gatetally.operators.counts import label_months, login_month
 from gatetally.operators.logins import accepted
 from gatetally.operators.skew import broadcast_if_small
-from gatetally.sources.registry import Registry
+from gatetally.sources.registry import RecordSchema, Registry
 from gatetally.sources.tables import POSITION
 
+_FEW_SCHEMAS = 16
+
 
 def payload_formats(messages: DataFrame) -> DataFrame:
     """Per ``source_table``, the share of values that are empty, framed, JSON objects or neither."""
@@ -47,8 +49,14 @@ def decode_outcomes(messages: DataFrame, registry: Registry) -> DataFrame:
 
 
 def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Per month and schema id, the framed messages that their own and the latest schema can read."""
+    """Per month and schema id, the framed messages that their own and the latest schema can read.
+
+    ``readable_as_written`` is NULL for a schema that is no flat record, since it cannot be checked here.
+    """
     latest = F.lit(registry.latest(registry.value_subject).schema_id).cast("bigint")
+    by_id = _schemas_in_use(messages, registry)
+    flat = [schema for schema in by_id.values() if schema.is_flat]
+    unchecked = F.col("schema_id").isin([schema.schema_id for schema in by_id.values() if not schema.is_flat])
     # A message gets one attempt per distinct schema, so most are read only once.
     attempts = (
         messages.where(is_framed("msg_value"))
@@ -57,7 +65,7 @@ def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
     )
     as_written, as_latest = F.col("read_as") == F.col("schema_id"), F.col("read_as") == latest
     usage = (
-        avro.with_validity(attempts, F.col("read_as"), registry.schemas)
+        avro.with_validity(attempts, F.col("read_as"), flat)
         .groupBy(month_start(timestamp_to_date("msg_time")).alias("msg_month"), "schema_id")
         .agg(
             F.count_if(as_written).alias("messages"),
@@ -65,7 +73,6 @@ def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
             F.count_if(as_latest & F.col("valid")).alias("readable_as_latest"),
         )
     )
-    by_id = {schema.schema_id: schema for schema in registry.schemas}
     ids = F.lit(list(by_id)).cast("array<bigint>")
     subjects = F.map_from_arrays(ids, F.lit([schema.subject for schema in by_id.values()]))
     versions = F.map_from_arrays(ids, F.lit([schema.version for schema in by_id.values()]))
@@ -75,11 +82,21 @@ def version_usage(messages: DataFrame, registry: Registry) -> DataFrame:
         F.try_element_at(subjects, "schema_id").alias("subject"),
         F.try_element_at(versions, "schema_id").alias("schema_version"),
         "messages",
-        "readable_as_written",
+        F.when(~unchecked, F.col("readable_as_written")).alias("readable_as_written"),
         "readable_as_latest",
     )
 
 
+def _schemas_in_use(messages: DataFrame, registry: Registry) -> dict[int, RecordSchema]:
+    """The schemas by id. Each lengthens the decoder, so of many only the latest and those in use are kept."""
+    by_id = {schema.schema_id: schema for schema in registry.schemas}
+    if len(by_id) <= _FEW_SCHEMAS:
+        return by_id
+    used = messages.where(names_any_schema("msg_value", by_id)).select(frame_schema_id("msg_value")).distinct()
+    wanted = {registry.latest(registry.value_subject).schema_id, *(row[0] for row in used.collect())}
+    return {schema_id: by_id[schema_id] for schema_id in wanted}
+
+
 def key_mismatches(messages: DataFrame, registry: Registry) -> DataFrame:
     """The decodable logins whose key is missing, unreadable or names another country."""
     problem = (

@@ -1,4 +1,4 @@
-"""Versioned Avro schemas, read once when a job starts."""
+"""Versioned Avro schemas, read once when a job starts. They are settings, and do not grow with the data."""
 
 from __future__ import annotations
 
@@ -6,21 +6,20 @@ import json
 import ssl
 import urllib.request
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.operators.skew import collect_bounded
-from gatetally.sources.tables import read_table
+from gatetally.sources.tables import SCHEMAS, read_table
 
 DEFAULT_TOPIC = "logins"
 
 # The Avro types that login records use, and the Spark type of each.
 SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string"}
 
-_MAX_SCHEMAS = 100_000
 _TIMEOUT_SECONDS = 30
 
 
@@ -64,6 +63,14 @@ class RecordSchema:
             raise ValueError(f"schema {self.schema_id} is not a record")
         return tuple(self._field(declared) for declared in record["fields"])
 
+    @property
+    def is_flat(self) -> bool:
+        """Whether this is a record of the types in ``SPARK_TYPES``, the only kind that has ``fields``."""
+        try:
+            return self.fields is not None
+        except ValueError:
+            return False
+
     def _field(self, declared: dict) -> Field:
         kind = declared["type"]
         if isinstance(kind, dict):
@@ -87,8 +94,7 @@ class Registry:
     def from_table(cls, schema_versions: DataFrame) -> Registry:
         """The schemas in a table shaped like ``schema_versions``."""
         columns = schema_versions.select("schema_id", "subject", "schema_version", "schema_text")
-        rows = collect_bounded(columns, _MAX_SCHEMAS, "registered schemas")
-        return cls(tuple(RecordSchema(*row) for row in sorted(rows)))
+        return cls(tuple(RecordSchema(*row) for row in sorted(columns.collect())))
 
     @classmethod
     def from_url(
@@ -105,8 +111,6 @@ class Registry:
         listed: list[dict] = []
         while entries := page(len(listed)):
             listed += entries
-            if len(listed) > _MAX_SCHEMAS:
-                raise ValueError(f"more than {_MAX_SCHEMAS} registered schemas")
         return cls(
             tuple(
                 RecordSchema(entry["id"], entry["subject"], entry["version"], entry["schema"])
@@ -142,6 +146,25 @@ class Registry:
             raise LookupError(f"no schema is registered under {subject!r}")
         return versions[0]
 
+    def register(self, subject: str, text: str) -> tuple[Registry, RecordSchema]:
+        """This registry with a schema in it, and that schema.
+
+        One that the subject already has, however it is laid out, keeps its id. A new one becomes the
+        subject's next version, under an id that no subject uses.
+        """
+        versions = self.versions(subject)
+        for known in versions:
+            if json.loads(known.text) == json.loads(text):
+                return self, known
+        taken = {0, *self.schema_ids}
+        schema_id = max({(known + 1) % 2**32 for known in taken} - taken)
+        added = RecordSchema(schema_id, subject, versions[0].version + 1 if versions else 1, text)
+        return Registry((*self.schemas, added), self.topic), added
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The schemas as a table shaped like ``schema_versions``."""
+        return spark.createDataFrame(pd.DataFrame(map(astuple, self.schemas)), SCHEMAS["schema_versions"]).coalesce(1)
+
 
 def builtin_registry(topic: str = DEFAULT_TOPIC) -> Registry:
     """The standard login layouts under the ids 1 and 2, for a topic that has no registry yet."""
