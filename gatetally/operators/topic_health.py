@@ -75,26 +75,30 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 
 def consumer_incidents(commits: DataFrame, stall: int = 7 * DAY) -> DataFrame:
-    """The commits that moved a group backwards, or came over ``stall`` seconds after the one before.
+    """Each ``rewind`` of a group in a partition, and each silence of over ``stall`` seconds.
 
-    After a rewind, a consumer that only ever adds to its totals counts the same messages again.
+    A ``stall`` is listed under the commit that ends it, which may be a rewind as well. An ``open_stall``
+    is listed under the pair's last commit, and has lasted until the latest commit of any group. After a
+    rewind, a consumer that only ever adds to its totals counts the same messages again.
     """
-    pair = ["consumer_group", "partition_id"]
-    rewound = F.col("next_offset") < F.col("previous_next_offset")
-    idle = to_epoch_seconds("committed_at") - to_epoch_seconds("previous_committed_at")
-    return (
-        with_previous(commits.where(F.col("next_offset").isNotNull()), pair, ["commit_id"])
-        .where(rewound | (idle > stall))
-        .select(
-            "commit_id",
-            *pair,
-            F.when(rewound, "rewind").otherwise("stall").alias("incident"),
-            F.col("previous_next_offset").alias("previous_offset"),
-            "next_offset",
-            idle.alias("idle_seconds"),
-            "committed_at",
-        )
+    pair, now = ["consumer_group", "partition_id"], to_epoch_seconds("committed_at")
+    made = commits.where(F.col("next_offset").isNotNull())
+    rewound, stalled = F.col("next_offset") < F.col("previous_offset"), F.col("idle_seconds") > stall
+    ended = (
+        with_previous(made, pair, ["commit_id"])
+        .withColumnRenamed("previous_next_offset", "previous_offset")
+        .withColumn("idle_seconds", now - to_epoch_seconds("previous_committed_at"))
+        .withColumn("incident", F.explode(F.array(F.when(rewound, "rewind"), F.when(stalled, "stall"))))
+    )
+    last = [F.max_by(name, "commit_id").alias(name) for name in ("commit_id", "next_offset", "committed_at")]
+    still_open = (
+        made.groupBy(*pair)
+        .agg(*last)
+        .withColumn("idle_seconds", commits.agg(F.max(now)).scalar() - now)
+        .withColumns({"incident": F.when(stalled, "open_stall"), "previous_offset": F.col("next_offset")})
     )
+    columns = ["commit_id", *pair, "incident", "previous_offset", "next_offset", "idle_seconds", "committed_at"]
+    return ended.select(columns).union(still_open.select(columns)).where(F.col("incident").isNotNull())
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -134,14 +138,14 @@ def _groups_by_partition(positions: DataFrame, segments: DataFrame) -> DataFrame
 
 def _segments(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Summaries of runs of messages that lie in one block of offsets and between two positions."""
-    cuts = positions.groupBy("partition_id", F.shiftright("next_offset", _OFFSET_BLOCK_BITS).alias("block")).agg(
-        F.collect_set("next_offset").alias("cuts")
-    )
-    cuts_passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
-    return (
+    block = ["partition_id", "block"]
+    cuts = positions.select("partition_id", F.col("next_offset").alias("first_offset")).dropna().distinct()
+    cuts = cuts.withColumn("block", F.shiftright("first_offset", _OFFSET_BLOCK_BITS))
+    # A block without a position is summed up at once. In the others, a running count finds each message's segment.
+    pieces = (
         messages.withColumn("block", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS))
-        .join(broadcast_if_small(cuts), ["partition_id", "block"], "left")
-        .groupBy("partition_id", "block", cuts_passed.alias("segment"))
+        .join(broadcast_if_small(cuts.select(*block, F.lit(True).alias("is_cut")).distinct()), block, "left")
+        .groupBy(*block, F.when(F.col("is_cut"), F.col("msg_offset")).alias("single"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_offset").alias("first_offset"),
@@ -149,3 +153,16 @@ def _segments(messages: DataFrame, positions: DataFrame) -> DataFrame:
             F.min("msg_time").alias("oldest"),
         )
     )
+    is_cut = F.col("messages").isNull()
+    return (
+        pieces.unionByName(cuts, allowMissingColumns=True)
+        .withColumn("segment", F.count_if(is_cut).over(Window.partitionBy(*block).orderBy("first_offset")))
+        .where(~is_cut)
+        .groupBy(*block, "segment")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.min("oldest").alias("oldest"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.operators import deliveries, payload_audits, topic_health
+from gatetally.operators import deliveries, payload_audits, topic_health, waits
 from gatetally.plans.workspace import Workspace
 from gatetally.sinks.console import preview
 from gatetally.sources.registry import read_registry
@@ -83,10 +83,15 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the times that a consumer group rewound a partition, or left it alone for over a week."""
+    """List the rewinds of consumer groups, and their silences of over a week, whether ended or not."""
     return topic_health.consumer_incidents(read_table(spark, data_dir, "offset_commits"))
 
 
+def consumer_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day how long the Avro topic's messages waited until each consumer group had them."""
+    return waits.wait_times(read_table(spark, data_dir, "avro_topic"), read_table(spark, data_dir, "offset_commits"))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count sends by outcome and cause, and store the failed and undecodable ones with their bytes."""
     reports = read_table(spark, data_dir, "delivery_reports")

@@ -120,14 +120,40 @@ GROUP BY ALL
 """
 
 CONSUMER_INCIDENTS = """
-SELECT commit_id, consumer_group, partition_id, IF(next_offset < previous_offset, 'rewind', 'stall') AS incident,
-       previous_offset, next_offset, idle_seconds, committed_at
-FROM (
-    SELECT *, lag(next_offset) OVER in_order AS previous_offset,
-           (floor(epoch(committed_at)) - floor(epoch(lag(committed_at) OVER in_order)))::BIGINT AS idle_seconds
+WITH commits AS (
+    SELECT *, floor(epoch(committed_at))::BIGINT AS second, lag(next_offset) OVER in_order AS previous_offset,
+           second - lag(second) OVER in_order AS idle_seconds, lead(commit_id) OVER in_order IS NULL AS is_last,
+           (SELECT floor(epoch(max(committed_at)))::BIGINT FROM offset_commits) - second AS silent_seconds
     FROM offset_commits WHERE next_offset IS NOT NULL
     WINDOW in_order AS (PARTITION BY consumer_group, partition_id ORDER BY commit_id)
-) WHERE next_offset < previous_offset OR idle_seconds > 7 * 86400
+)
+SELECT commit_id, consumer_group, partition_id, incident, previous_offset, next_offset, idle_seconds, committed_at
+FROM (
+    SELECT *, 'rewind' AS incident FROM commits WHERE next_offset < previous_offset
+    UNION ALL
+    SELECT *, 'stall' FROM commits WHERE idle_seconds > 7 * 86400
+    UNION ALL
+    SELECT * REPLACE (next_offset AS previous_offset, silent_seconds AS idle_seconds), 'open_stall'
+    FROM commits WHERE is_last AND silent_seconds > 7 * 86400
+)
+"""
+
+CONSUMER_WAIT_TIMES = """
+WITH reads AS (
+    SELECT DISTINCT consumer_group, partition_id, next_offset,
+           min(committed_at) OVER (PARTITION BY consumer_group, partition_id ORDER BY next_offset DESC) AS read_at
+    FROM offset_commits WHERE next_offset IS NOT NULL
+), waits AS (
+    SELECT m.consumer_group, (msg_time AT TIME ZONE 'UTC')::DATE AS msg_date,
+           (epoch_us(read_at) - epoch_us(msg_time)) / 1e6 AS wait
+    FROM (SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM offset_commits)) AS consumer_group
+          FROM avro_topic) m
+    ASOF LEFT JOIN reads r
+        ON m.consumer_group = r.consumer_group AND m.partition_id = r.partition_id AND msg_offset < next_offset
+)
+SELECT consumer_group, msg_date, count(*) AS messages, count(*) - count(wait) AS never_read, avg(wait) AS mean_wait,
+       list(wait ORDER BY wait NULLS LAST)[(95 * count(wait) + 99) // 100] AS p95_wait, max(wait) AS max_wait
+FROM waits GROUP BY ALL
 """
 
 DELIVERY_AUDIT = f"""
