@@ -51,10 +51,15 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.schema_files and not options.registry:
+        raise SystemExit("--schema-files needs --registry, which gives the schemas their ids")
     logins, topic = spark.read.parquet(options.logins), endpoints.open_topic(spark, options.topic)
     quarantine = Table(spark, options.quarantine)
     if options.registry:
         registry = endpoints.open_registry(spark, options.registry, topic.name)
+        if options.schema_files:
+            copy = Table(spark, options.schema_table) if options.schema_table else None
+            registry = publishing.schemas_from_files(*options.schema_files, registry, copy)
         publishing.publish_avro(logins, registry, topic, quarantine, options.batch)
     else:
         publishing.publish_json(logins, topic, quarantine, options.batch)
@@ -147,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--logins", required=True, help="Parquet path of the records")
     publish.add_argument("--topic", required=True, help=_TOPIC_HELP)
     publish.add_argument("--registry", help=_REGISTRY_HELP)
+    publish.add_argument("--schema-files", nargs=2, metavar=("KEY", "VALUE"), help=".avsc files to publish under")
+    publish.add_argument("--schema-table", help="table that gets the registry's schemas and those new in the files")
     publish.add_argument("--quarantine", required=True, help="table for the records that cannot be sent")
     publish.add_argument("--batch", help="a name that makes it safe to repeat the command")
 

@@ -27,14 +27,18 @@ _WEB_SCHEMES = ("http", "https")
 
 
 def open_topic(spark: SparkSession, location: str, environment: Mapping[str, str] = os.environ) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name?option=value``, or else at a Parquet path."""
+    """The topic at ``kafka://host:port[,host:port]/name?option=value``, or else at a Parquet path.
+
+    The option ``partitions`` is the topic's number of partitions; all others go to the connector.
+    """
     address = urlsplit(location)
     if address.scheme != "kafka":
         return ParquetTopic(spark, location)
     options = dict(parse_qsl(address.query))
+    partitions = int(options.pop("partitions", 0))
     if BROKER_LOGIN_VARIABLE in environment:
         options["kafka.sasl.jaas.config"] = environment[BROKER_LOGIN_VARIABLE]
-    return KafkaTopic(spark, address.netloc, address.path.strip("/"), options)
+    return KafkaTopic(spark, address.netloc, address.path.strip("/"), options, partitions)
 
 
 def open_registry(
@@ -48,7 +52,9 @@ def open_registry(
         headers = {"Authorization": f"Basic {base64.b64encode(login.encode()).decode()}"} if login else {}
         registry = Registry.from_url(location, headers, environment.get(REGISTRY_CA_VARIABLE))
     else:
-        registry = Registry.from_table(spark.read.schema(SCHEMAS["schema_versions"]).parquet(location))
+        written = Table(spark, location, SCHEMAS["schema_versions"])
+        rows = written.read() if written.exists() else spark.read.schema(written.schema).parquet(location)
+        registry = Registry.from_table(rows)
     return Registry(registry.schemas, topic)
 
 

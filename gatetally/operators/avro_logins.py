@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.times import epoch_to_date, in_calendar
+from gatetally.functions.times import DAY, epoch_to_date, in_calendar
 from gatetally.operators import avro
 from gatetally.sources.registry import Registry
 
@@ -49,10 +49,30 @@ def with_login_date(decoded: DataFrame) -> DataFrame:
     )
 
 
+def with_times_in_seconds(decoded: DataFrame) -> DataFrame:
+    """Divide the times that are no epoch seconds by 1,000, and say so in ``time_repaired``.
+
+    Such a time was in milliseconds only if it then lies within a year of ``msg_time``; else it is a ``bad_time``.
+    """
+    repaired = ~in_calendar("epoch_seconds")
+    seconds = F.floor(F.col("epoch_seconds").cast("decimal(19, 0)") / 1000).cast("bigint")
+    sent = F.unix_micros("msg_time").cast("decimal(19, 0)") / 1_000_000
+    return decoded.withColumns(
+        {
+            "time_repaired": repaired,
+            "epoch_seconds": F.when(repaired, seconds).otherwise(F.col("epoch_seconds")),
+            "reason": F.coalesce("reason", F.when(repaired & (F.abs(seconds - sent) > 366 * DAY), "bad_time")),
+        }
+    )
+
+
 def validate(logins: DataFrame, registry: Registry) -> DataFrame:
-    """Add a ``reason`` to the login records that do not fit the latest value schema."""
+    """Add a ``reason`` to the login records that do not fit the latest schemas. Absent fields become NULL."""
+    schemas = [registry.latest(subject) for subject in (registry.value_subject, registry.key_subject)]
     fields = logins.withColumnRenamed("epoch_seconds", "timestamp")
-    reason = avro.schema_violation(registry.latest(registry.value_subject), fields)
+    absent = [field for schema in schemas for field in schema.fields if field.name not in fields.columns]
+    fields = fields.withColumns({field.name: F.lit(None).cast(field.spark_type) for field in absent})
+    reason = F.coalesce(*(avro.schema_violation(schema, fields) for schema in schemas))
     return fields.withColumn("reason", reason).withColumnRenamed("timestamp", "epoch_seconds")
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.text import names_a_place, place
-from gatetally.functions.times import DAY, LAST_SECOND, period_number
+from gatetally.functions.text import UNKNOWN_COUNTRY, names_a_place, place
+from gatetally.functions.times import DAY, LAST_SECOND, in_calendar, period_number
 from gatetally.operators.logins import LOGIN_FIELDS
+from gatetally.operators.skew import join_spreading_hot_keys
+from gatetally.storage import materialize
 
 
 def session_pieces(logins: DataFrame, gap: int) -> DataFrame:
@@ -114,3 +116,32 @@ def country_hops(placed_logins: DataFrame, within: int) -> DataFrame:
         .where((F.col("_stretch") == home) & (F.col("gap_seconds") <= within))
         .select("user_id", F.timestamp_seconds(second).alias("login_time"), "place", "gap_seconds")
     )
+
+
+def with_last_known_country(logins: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add the ``country`` and ``seen_seconds`` of the account's latest sighting up to each login.
+
+    Both sides fold into a row per account and second, where the smallest country wins. The latest sighting
+    is carried along the seconds of a day, and along an account's days, so no pairs are formed.
+    """
+    moment, day = ["user_id", "epoch_seconds"], ["user_id", "day"]
+    known = sightings.where(in_calendar("epoch_seconds") & ~F.col("country").isin("", UNKNOWN_COUNTRY))
+    sighting = F.struct(F.col("epoch_seconds").alias("seen_seconds"), F.min("country").alias("country"))
+    seconds = materialize(
+        known.select(*moment, "country")
+        .unionByName(logins.select(*moment), allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.when(F.count("country") > 0, sighting).alias("seen"), F.count_if(F.isnull("country")).alias("logins"))
+    ).withColumn("day", period_number("epoch_seconds", DAY))
+
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy(*day).orderBy("epoch_seconds")
+    days = seconds.groupBy(*day).agg(F.max("seen").alias("seen"))
+    latest = (
+        seconds.join(days.select(*day, F.max("seen").over(earlier_days).alias("earlier")), day)
+        .withColumn("seen", F.coalesce(F.max("seen").over(same_day), "earlier"))
+        .where(F.col("logins") > 0)
+        .select(*moment, "logins", "seen.*")
+    )
+    placed_logins = join_spreading_hot_keys(logins, materialize(latest), moment, weight="logins")
+    return placed_logins.select(*logins.columns, "country", "seen_seconds")

@@ -5,10 +5,11 @@ A report can be logged many times as identical rows; each counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators import avro_logins
+from gatetally.operators.logins import LOGIN_FIELDS
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION
 
@@ -57,3 +58,23 @@ def sends_to_repeat(reports: DataFrame, messages: DataFrame) -> DataFrame:
         .select("report_id", problem.alias("problem"), *POSITION, "msg_value")
         .where(F.col("problem").isNotNull())
     )
+
+
+def send_outcomes(sends: DataFrame, arrived: DataFrame, registry: Registry, cause: str) -> DataFrame:
+    """Per encoded login, how many ``sends`` are ``confirmed``, ``undecodable``, or ``failed`` for this ``cause``.
+
+    Messages have no id, so those with equal bytes are counted on both sides and the counts compared.
+    """
+
+    def outcome(name: Column, why: Column, count: Column) -> Column:
+        return F.struct(name.alias("outcome"), why.alias("cause"), count.alias("sends"))
+
+    payload = ["msg_key", "msg_value"]
+    sent = sends.groupBy(*payload).agg(F.count("*").alias("sent"), F.min(F.struct(*LOGIN_FIELDS)).alias("login"))
+    found = avro_logins.decode_values(arrived.groupBy(*payload).count(), registry).select(*payload, "count", "reason")
+    delivered, reason = F.least("sent", F.coalesce("count", F.lit(0))), F.col("reason")
+    outcomes = F.array(
+        outcome(F.when(reason.isNull(), "confirmed").otherwise("undecodable"), reason, delivered),
+        outcome(F.lit("failed"), F.lit(cause), F.col("sent") - delivered),
+    )
+    return sent.join(found, payload, "left").select("login.*", F.inline(outcomes)).where(F.col("sends") > 0)

@@ -39,6 +39,15 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return messages.where(reduce(operator.and_, unread, F.lit(True)))
 
 
+def number_by_task(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Put each task's messages in the partition of its number, at offsets that continue from ``starts``."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    numbered = messages.withColumns({"partition_id": F.spark_partition_id().cast("bigint"), "msg_offset": row_in_task})
+    return numbered.join(broadcast_if_small(starts), "partition_id", "left").withColumn(
+        "msg_offset", F.col("msg_offset") + F.coalesce("next_offset", F.lit(0))
+    )
+
+
 def assign_offsets(messages: DataFrame, starts: DataFrame, staging: str) -> DataFrame:
     """Add a ``msg_offset`` that continues each ``partition_id`` from ``starts``, or from 0.
 

@@ -7,13 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetally import retention
 from gatetally.models import habits, lapsing, segments
 from gatetally.operators import sketches, users
 from gatetally.operators.linked_accounts import linked_groups
 from gatetally.operators.logins import sample_users
 from gatetally.plans.workspace import Workspace
 from gatetally.session import session_settings
-from gatetally.sources.tables import read_table, stream_table
+from gatetally.sources.registry import read_registry
+from gatetally.sources.tables import read_table, stream_table, table_path
+from gatetally.storage import write_atomically
 from gatetally.streaming import accounts
 
 
@@ -85,6 +88,16 @@ def unusual_login_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.score_logins(read_table(spark, data_dir, "login_events"))
 
 
+def erase_dormant_accounts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, since: str = "2023-07-01"
+) -> DataFrame:
+    """Copy all personal data to a new data folder, ``work_dir``, without the accounts silent ``since`` a date."""
+    target, registry = Workspace(spark, work_dir).root, read_registry(spark, data_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in retention.PERSONAL_TABLES}
+    write_atomically(read_table(spark, data_dir, "schema_versions"), table_path(target, "schema_versions"))
+    return retention.erase_dormant(tables, registry, date.fromisoformat(since), target)
+
+
 def stream_last_login(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each account's most recent login current, whatever order logins arrive in."""
     work = Workspace(spark, work_dir)
@@ -96,7 +109,7 @@ def stream_last_login(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_login_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each account's logins into visits, merging the visits that late logins connect."""
     work = Workspace(spark, work_dir)
-    sessions = work.keyed_table("sessions", accounts.SESSIONS, "user_id", "first_second")
+    sessions = work.keyed_table("sessions", accounts.SESSIONS, "user_id", "first_second", order="cell")
     accounts.track_sessions(stream_table(spark, data_dir, "login_events"), sessions, work.run)
     return sessions.read().select(
         "user_id",

@@ -1,6 +1,6 @@
 """The results of the plans in ``accounts``, in DuckDB SQL."""
 
-from gatetally.plans.shared_sql import USER_LOGINS
+from gatetally.plans.shared_sql import JSON_LOGINS, USER_LOGINS, framed_records
 
 _ACTIVE_DAYS = f"(SELECT DISTINCT user_id, login_date FROM {USER_LOGINS})"
 _ACTIVE_MONTHS = f"(SELECT DISTINCT user_id, month, month_no FROM {USER_LOGINS})"
@@ -144,3 +144,26 @@ JOIN (SELECT * REPLACE (hour_no + unnest([0, 1]) AS hour_no) FROM placed) AS ear
 WHERE later.place <> earlier.place AND later.epoch_seconds - earlier.epoch_seconds BETWEEN 0 AND 3600
 GROUP BY ALL
 """
+
+ERASE_DORMANT_ACCOUNTS = rf"""
+WITH owned (source_table, user_id, heard) AS (
+    SELECT 'login_events', user_id, received_at FROM login_events
+    UNION ALL
+    SELECT 'avro_topic', fields['user_id']::BIGINT, msg_time
+    FROM avro_topic LEFT JOIN {framed_records("avro_topic", "msg_value", "logins-value")} ON msg_value = payload
+    UNION ALL
+    SELECT 'delivery_reports', fields['user_id']::BIGINT, NULL
+    FROM delivery_reports
+    LEFT JOIN {framed_records("delivery_reports", "msg_value", "logins-value")} ON msg_value = payload
+    UNION ALL
+    SELECT 'json_topic', try_cast(regexp_extract(user_label, '^user(\d+)$', 1) AS BIGINT), msg_time FROM {JSON_LOGINS}
+    UNION ALL
+    SELECT 'index_docs',
+           IF(index_name = 'user_monthly', try_cast(regexp_extract(doc_id, '^(-?\d+):', 1) AS BIGINT), NULL), NULL
+    FROM index_docs
+)
+SELECT source_table, user_id, count(*) AS rows_before,
+       IF(user_id IS NULL OR max(max(heard)) OVER (PARTITION BY user_id) >= TIMESTAMPTZ '2023-07-01 00:00:00+00',
+          count(*), 0) AS rows_after
+FROM owned GROUP BY source_table, user_id
+"""

@@ -82,7 +82,8 @@ def logins_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None =
     topic, index = work.topic("logins"), work.keyed_table("index", monthly.MONTHLY_TOTALS, "month")
 
     def publish(logins: DataFrame, batch: str) -> None:
-        publishing.publish_avro(logins, registry, topic, work.table("unpublished"), batch)
+        # The count decodes every value anyway, and quarantines any that fails.
+        publishing.publish_avro(logins, registry, topic, work.table("unpublished"), batch, confirm=False)
 
     publisher = StreamRun(work.path("publisher_checkpoint"), until_caught_up=True)
     publisher.each_batch(stream_table(spark, data_dir, "login_events"), publish)
@@ -91,14 +92,21 @@ def logins_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def resume_from_commits(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = "monthly_counter"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    group: str = "monthly_counter",
+    topic: str | None = None,
 ) -> DataFrame:
-    """Take over from a consumer group and count, per month, the logins it has not yet read."""
+    """Take over from a consumer group and count, per month, the logins it has not yet read.
+
+    ``topic`` names a topic on a broker to read instead of the data folder's.
+    """
     work = Workspace(spark, work_dir)
     totals = work.keyed_table("backlog", monthly.BACKLOG_TOTALS, "month")
     commits = read_table(spark, data_dir, "offset_commits").where(F.col("consumer_group") == group)
     monthly.count_backlog(
-        stream_topic(spark, data_dir, "avro_topic"),
+        endpoints.open_topic(spark, topic or table_path(data_dir, "avro_topic")),
         read_registry(spark, data_dir),
         committed_positions(commits),
         totals,
@@ -120,5 +128,5 @@ def stream_monthly_updates(spark: SparkSession, data_dir: str, work_dir: str | N
     """Log the totals that the running count emits, quarter by quarter, as late logins correct them."""
     work = Workspace(spark, work_dir)
     log = work.table("updates", monthly.UPDATE_LOG)
-    monthly.replay_by_quarter(read_table(spark, data_dir, "login_events"), log, work.run.checkpoint)
-    return log.read()
+    monthly.replay_by_quarter(stream_table(spark, data_dir, "login_events"), log, work.run.checkpoint)
+    return log.read().groupBy("batch_start", "month").agg(F.max("total_logins").alias("total_logins"))

@@ -5,35 +5,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally import publishing
+from gatetally import endpoints, publishing
 from gatetally.functions.text import utf8_text
 from gatetally.functions.times import epoch_to_date, month_label
 from gatetally.operators import avro, avro_logins, deliveries, json_logins
+from gatetally.operators.behaviour import with_last_known_country
 from gatetally.operators.logins import LOGIN_FIELDS, drop_decoded_bytes, rejected
+from gatetally.operators.skew import broadcast_if_small
+from gatetally.operators.topic_health import committed_positions
 from gatetally.plans.workspace import Workspace
 from gatetally.sources.registry import read_registry
-from gatetally.sources.tables import MESSAGES, POSITION, read_table
+from gatetally.sources.tables import MESSAGES, POSITION, read_table, table_path
 from gatetally.sources.topics import stream_topic
 from gatetally.streaming import relays
-from gatetally.streaming.monthly import QUARANTINE
+from gatetally.streaming.monthly import POSITIONS, QUARANTINE
 
 
-def publish_avro_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the login records as framed Avro keyed by country, and return the topic's messages."""
-    work = Workspace(spark, work_dir)
+def publish_avro_logins(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Publish the login records as framed Avro keyed by country, and return the topic's messages.
+
+    Running again completes a publish that failed. After one that succeeded it publishes anew, unless
+    both runs name the same ``batch``.
+    """
+    work, registry = Workspace(spark, work_dir), read_registry(spark, data_dir)
     topic, logins = work.topic("logins"), read_table(spark, data_dir, "login_events")
-    publishing.publish_avro(logins, read_registry(spark, data_dir), topic, work.table("quarantine"))
+    publishing.publish_avro(logins, registry, topic, work.table("quarantine"), batch or topic.next_batch())
     return topic.read().select(*POSITION, _hex("key"), _hex("value"))
 
 
-def publish_json_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the login records as unkeyed JSON, and return the topic's payloads and their members."""
+def publish_json_logins(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Publish the login records as unkeyed JSON, and return the topic's payloads and their members.
+
+    Running again works as for ``publish_avro_logins``.
+    """
     work = Workspace(spark, work_dir)
-    topic = work.topic("logins_json")
-    publishing.publish_json(read_table(spark, data_dir, "login_events"), topic, work.table("quarantine"))
+    topic, logins = work.topic("logins_json"), read_table(spark, data_dir, "login_events")
+    publishing.publish_json(logins, topic, work.table("quarantine"), batch or topic.next_batch())
     return _json_payloads(topic.read()).drop(*POSITION)
 
 
+def confirm_broker_deliveries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Publish the login records as Avro, read them back, and report each failed send with its cause.
+
+    ``topic`` names a topic on a broker; without it a Parquet topic in the work folder stands in.
+    """
+    work, logins = Workspace(spark, work_dir), read_table(spark, data_dir, "login_events")
+    target = endpoints.open_topic(spark, topic) if topic else work.topic("logins")
+    return work.table("outcomes").append(publishing.publish_and_report(logins, read_registry(spark, data_dir), target))
+
+
 def resend_undelivered_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the logins that never reached the Avro topic to a retry topic, and return its bytes.
 
@@ -52,24 +78,73 @@ def resend_undelivered_logins(spark: SparkSession, data_dir: str, work_dir: str
     return topic.read().select(_hex("key"), _hex("value"))
 
 
-def migrate_json_to_avro(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Convert the history of the JSON topic into a keyed Avro topic, and return its messages."""
+def migrate_json_to_avro(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Convert the history of the JSON topic into a keyed Avro topic, and return its messages.
+
+    ``topic`` names a target on a broker; by default it is a Parquet topic in the work folder.
+    """
     work = Workspace(spark, work_dir)
-    target, quarantine = work.topic("logins"), work.table("quarantine", QUARANTINE)
-    messages = stream_topic(spark, data_dir, "json_topic")
+    target = endpoints.open_topic(spark, topic) if topic else work.topic("logins")
+    messages, quarantine = stream_topic(spark, data_dir, "json_topic"), work.table("quarantine", QUARANTINE)
     relays.migrate_to_avro(messages, read_registry(spark, data_dir), target, quarantine, work.run)
     return target.read().select(*POSITION, _hex("key"), _hex("value"))
 
 
-def bridge_avro_to_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the Avro topic into a JSON topic for older consumers, and return its payloads."""
+def bridge_avro_to_json(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Stream the Avro topic into a JSON topic for older consumers, and return its payloads.
+
+    ``topic`` names a target on a broker; by default it is a Parquet topic in the work folder.
+    """
     work = Workspace(spark, work_dir)
-    target, quarantine = work.topic("logins_json"), work.table("quarantine", QUARANTINE)
-    messages = stream_topic(spark, data_dir, "avro_topic")
+    target = endpoints.open_topic(spark, topic) if topic else work.topic("logins_json")
+    messages, quarantine = stream_topic(spark, data_dir, "avro_topic"), work.table("quarantine", QUARANTINE)
     relays.bridge_to_json(messages, read_registry(spark, data_dir), target, quarantine, work.run)
     return _json_payloads(target.read())
 
 
+def repair_avro_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the mixed Avro topic into one in the latest layout, with matching keys and times in seconds."""
+    work = Workspace(spark, work_dir)
+    target, retimed = work.topic("logins"), work.table("retimed", relays.RETIMED)
+    messages, quarantine = stream_topic(spark, data_dir, "avro_topic"), work.table("quarantine", QUARANTINE)
+    relays.repair(messages, read_registry(spark, data_dir), target, quarantine, retimed, work.run)
+    repaired = target.read().select(*POSITION, _hex("key"), _hex("value"))
+    return repaired.join(broadcast_if_small(retimed.read()), POSITION, "left").fillna(False)
+
+
+def consume_from_broker_group(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    group: str = "monthly_counter",
+    topic: str | None = None,
+) -> DataFrame:
+    """Render the keyed logins from a consumer group's committed positions on, and save the new positions.
+
+    ``topic`` names a topic on a broker, from which no earlier message is fetched; without it the data
+    folder's topic stands in.
+    """
+    work, registry = Workspace(spark, work_dir), read_registry(spark, data_dir)
+    source = endpoints.open_topic(spark, topic or table_path(data_dir, "avro_topic"))
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("consumer_group") == group)
+    logins = work.table("logins", relays.RENDERED_LOGINS)
+    positions = work.keyed_table("positions", POSITIONS, "partition_id")
+    relays.render_backlog(source, registry, committed_positions(commits), logins, positions, work.run)
+    return logins.read()
+
+
+def infer_json_countries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the JSON topic's logins with the country that the Avro topic last showed for their account."""
+    unplaced = json_logins.to_records(read_table(spark, data_dir, "json_topic"))
+    placed = avro_logins.decode_values(read_table(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    logins = with_last_known_country(unplaced.select(*POSITION, "user_id", "epoch_seconds").dropna(), placed)
+    return Workspace(spark, work_dir).table("logins").replace(logins)
+
+
 def consume_keyed_logins(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the keyed topic, decoding key and value by their schema ids, into readable logins."""
     work = Workspace(spark, work_dir)

@@ -5,8 +5,10 @@ from gatetally.plans.shared_sql import (
     AVRO_KEYS,
     AVRO_LOGINS,
     CONVERTED_JSON_LOGINS,
+    CURRENT_COMMITS,
     JSON_LOGINS,
     KEY_HEX,
+    TIMED_JSON_LOGINS,
     USER_LOGINS,
     VALUE_HEX,
     frame_fault,
@@ -55,6 +57,45 @@ SELECT partition_id, msg_offset, key_country AS country, user_id, epoch_seconds,
 FROM {AVRO_LOGINS} JOIN {AVRO_KEYS} USING (msg_key)
 """
 
+CONSUME_FROM_BROKER_GROUP = f"""
+SELECT rendered.* FROM ({CONSUME_KEYED_LOGINS}) rendered
+LEFT JOIN (SELECT * FROM {CURRENT_COMMITS} WHERE consumer_group = 'monthly_counter') USING (partition_id)
+WHERE coalesce(msg_offset >= next_offset, true)
+"""
+
+CONFIRM_BROKER_DELIVERIES = """
+WITH checked AS (
+    SELECT CASE WHEN user_id IS NULL THEN 'missing_user_id'
+                WHEN user_id NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_user_id'
+                WHEN epoch_seconds IS NULL THEN 'missing_timestamp'
+                WHEN browser_info IS NULL THEN 'missing_browser_info' END AS cause,
+           user_id, epoch_seconds, browser_info, country
+    FROM login_events
+)
+SELECT 'rejected' AS outcome, *, count(*) AS sends FROM checked WHERE cause IS NOT NULL GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'confirmed' AS outcome, count(*) AS sends FROM checked WHERE cause IS NULL HAVING count(*) > 0
+"""
+
+REPAIR_AVRO_TOPIC = f"""
+SELECT partition_id, msg_offset, {KEY_HEX} AS key_hex, {VALUE_HEX} AS value_hex, month IS NULL AS time_repaired
+FROM (
+    SELECT * REPLACE (
+        IF(month IS NULL, epoch_seconds // 1000 - (epoch_seconds % 1000 < 0)::INTEGER, epoch_seconds) AS epoch_seconds
+    ) FROM {AVRO_LOGINS}
+)
+WHERE month IS NOT NULL OR abs(epoch_seconds::HUGEINT * 1000000 - epoch_us(msg_time)) <= 366 * 86400000000
+"""
+
+INFER_JSON_COUNTRIES = f"""
+SELECT partition_id, msg_offset, asked.user_id, epoch_seconds, seen.country, seen_seconds
+FROM {TIMED_JSON_LOGINS} asked
+ASOF LEFT JOIN (
+    SELECT user_id, epoch_seconds AS seen_seconds, min(country) AS country
+    FROM {AVRO_LOGINS} WHERE month IS NOT NULL AND country NOT IN ('', 'null') GROUP BY ALL
+) seen ON asked.user_id = seen.user_id AND epoch_seconds >= seen_seconds
+"""
+
 STREAM_DISTINCT_LOGINS = f"SELECT DISTINCT user_id, epoch_seconds, browser_info, country FROM {AVRO_LOGINS}"
 
 ARCHIVE_AVRO_TOPIC = """

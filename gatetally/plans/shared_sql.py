@@ -155,9 +155,10 @@ JSON_LOGINS = rf"""(
     FROM {with_json_members("json_topic", "try(decode(msg_value))")}
 )"""
 
-CONVERTED_JSON_LOGINS = rf"""(
+TIMED_JSON_LOGINS = rf"""(
     SELECT * FROM (
         SELECT partition_id, msg_offset, browser_info, 'null' AS country,
+               json_type(members['browser_info']) = 'VARCHAR' AS has_browser,
                try_cast(regexp_extract(user_label, '^user(\d+)$', 1) AS INTEGER) AS user_id,
                regexp_extract(
                    trimmed,
@@ -168,10 +169,12 @@ CONVERTED_JSON_LOGINS = rf"""(
                (epoch(login_date + try_cast(parts['clock'] AS TIME)) + coalesce(
                    IF(parts['sign'] = '-', 1, -1) * epoch(try_cast(parts['shift'] || ':00' AS TIME)), 0
                ))::BIGINT AS epoch_seconds
-        FROM {JSON_LOGINS} WHERE json_type(members['browser_info']) = 'VARCHAR'
+        FROM {JSON_LOGINS}
     ) WHERE user_id IS NOT NULL AND epoch_seconds IS NOT NULL
 )"""
 
+CONVERTED_JSON_LOGINS = f"(SELECT * FROM {TIMED_JSON_LOGINS} WHERE has_browser)"
+
 INDEX_WRITES = rf"""(
     SELECT *,
            CASE WHEN json_type(members['month']) = 'VARCHAR' THEN members['month'] ->> '$' END AS month,

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatetally.functions.times import DAY, HOUR, MINUTE, to_epoch_seconds
+from gatetally.functions.times import DAY, HOUR, MINUTE, timestamp_to_date, to_epoch_seconds
 from gatetally.models.forecast import forecast_by_country
 from gatetally.operators import behaviour, quality, volume
 from gatetally.operators.counts import count_logins
@@ -17,6 +18,7 @@ from gatetally.plans.workspace import Workspace
 from gatetally.sources import synthetic
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.streaming import dashboards
+from gatetally.streaming.feeds import OrderedFeed
 
 REPORTING_ZONES = ("UTC", "America/New_York", "Asia/Kolkata")
 GRACE_PERIODS = (0, HOUR, 6 * HOUR, DAY, 7 * DAY, 30 * DAY)
@@ -112,14 +114,20 @@ def stream_sliding_country_counts(spark: SparkSession, data_dir: str, work_dir:
     return windows.read()
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_close(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, input_ended: bool = True, period: str = "quarter"
+) -> DataFrame:
     """Publish daily totals that never change once closed, beside the logins that came too late.
 
-    The data folder is taken as the end of the input, so the dates still open are closed too.
+    Logins are read in order of arrival, a ``period`` (week, month, quarter or year) to a batch. If the
+    input has ended, the dates still open are closed too; otherwise they wait for the next run.
     """
     work = Workspace(spark, work_dir)
     closed, late = work.table("closed", dashboards.CLOSED_DAYS), work.table("late", dashboards.LATE_LOGINS)
-    dashboards.close_days(stream_table(spark, data_dir, "login_events"), closed, late, work.run)
-    dashboards.close_remaining_days(closed, work.run)
+    arrived_in = F.trunc(timestamp_to_date("received_at"), period)
+    feed = OrderedFeed(stream_table(spark, data_dir, "login_events"), arrived_in, work.run)
+    feed.deliver(lambda: dashboards.close_days(feed.stream, closed, late, work.run))
+    if input_ended:
+        dashboards.close_remaining_days(closed, work.run)
     late_totals = count_logins(late.read(), ["login_date"]).withColumnRenamed("total_logins", "late_logins")
     return closed.read().join(late_totals, "login_date", "left").fillna(0)

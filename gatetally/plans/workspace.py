@@ -27,9 +27,9 @@ class Workspace:
         """An output that is appended to or replaced."""
         return Table(self.spark, self.path(name), schema)
 
-    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, *key: str, order: str | None = None) -> KeyedTable:
         """An output with one current row per ``key``."""
-        return KeyedTable(self.spark, self.path(name), schema, key)
+        return KeyedTable(self.spark, self.path(name), schema, key, order)
 
     def topic(self, name: str) -> ParquetTopic:
         """A topic that the job publishes to, which can be read even while it is empty."""

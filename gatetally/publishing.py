@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import time
+from pathlib import Path
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gatetally.operators import avro, avro_logins, json_logins
-from gatetally.operators.logins import accepted, rejected
+from gatetally.operators import avro, avro_logins, deliveries, json_logins
+from gatetally.operators.logins import LOGIN_FIELDS, accepted, rejected
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import Registry
 from gatetally.sources.topics import Topic
@@ -16,27 +23,75 @@ class DeliveryError(RuntimeError):
 
 
 def publish_avro(
-    logins: DataFrame, registry: Registry, topic: Topic, quarantine: Table, batch: str | None = None
+    logins: DataFrame,
+    registry: Registry,
+    topic: Topic,
+    quarantine: Table,
+    batch: str | None = None,
+    confirm: bool = True,
 ) -> None:
     """Publish logins as framed Avro keyed by country, under the latest schemas.
 
-    Where the topic can tell which messages it stored, they are read back and decoded again. Naming
-    the ``batch`` makes it safe to repeat the call after a failure.
+    With ``confirm`` the delivered messages are read back and decoded again. Naming the ``batch`` makes
+    it safe to repeat the call after a failure.
     """
     checked = avro_logins.validate(logins, registry)
     quarantine.append(rejected(checked), batch)
     delivered = topic.publish(avro_logins.encode_messages(accepted(checked), registry), batch)
-    if delivered is not None:
-        damaged = rejected(avro_logins.decode_values(delivered, registry)).count()
-        if damaged:
-            raise DeliveryError(f"{damaged} values published to {topic.name} do not decode")
+    if confirm and (damaged := rejected(avro_logins.decode_values(delivered, registry)).count()):
+        raise DeliveryError(f"{damaged} values published to {topic.name} do not decode")
+
+
+def schemas_from_files(
+    key_file: str | Path, value_file: str | Path, registry: Registry, copy: Table | None = None
+) -> Registry:
+    """The schemas in two ``.avsc`` files, under the ids that mean them to readers, ready to publish with.
+
+    Schemas that ``registry`` lacks are added to ``copy``, a schema table for the topic's readers, which
+    keeps what earlier calls added. Without a ``copy`` both must be registered already.
+    """
+    known = registry
+    if copy and copy.exists():
+        known = Registry(tuple({*registry.schemas, *Registry.from_table(copy.read()).schemas}), registry.topic)
+        if len({(schema.schema_id, schema.text) for schema in known.schemas}) > len(set(known.schema_ids)):
+            raise ValueError(f"the registry has since given an id in {copy.path} to another schema")
+    known, key = known.register(known.key_subject, Path(key_file).read_text(encoding="utf-8"))
+    known, value = known.register(known.value_subject, Path(value_file).read_text(encoding="utf-8"))
+    if copy:
+        known = Registry.from_table(copy.replace(known.to_table(copy.spark)))
+    elif known != registry:
+        raise LookupError("a schema file is not registered; register it, or name a table for the new schemas")
+    return Registry(tuple(schema for schema in known.schemas if schema in (key, value)), registry.topic)
+
+
+def publish_and_report(logins: DataFrame, registry: Registry, topic: Topic) -> DataFrame:
+    """Publish logins as Avro, then tell from the topic itself what became of each.
+
+    A write that fails partway ends nothing here: its error becomes the ``cause`` of every send that the
+    topic lacks. Returns the ``sends`` per login that was ``rejected``, ``failed`` or is ``undecodable``, and
+    in a single row those that are ``confirmed``.
+    """
+    checked = avro_logins.validate(logins, registry)
+    sends, began, cause = avro_logins.encode_messages(accepted(checked), registry), time.time(), "lost"
+    try:
+        topic.publish(sends)
+    except AnalysisException:
+        raise
+    except (Py4JJavaError, PySparkException) as error:
+        cause = [type(error).__name__, *re.findall(r"(\w+(?:Exception|Error)): ", str(error))][-1]
+    unsent = rejected(checked).select(
+        *LOGIN_FIELDS, F.lit("rejected").alias("outcome"), F.col("reason").alias("cause"), F.lit(1).alias("sends")
+    )
+    outcomes = deliveries.send_outcomes(sends, topic.read_since(began), registry, cause).unionByName(unsent)
+    login = [F.when(F.col("outcome") != "confirmed", F.col(name)).alias(name) for name in LOGIN_FIELDS]
+    return outcomes.groupBy("outcome", "cause", *login).agg(F.sum("sends").alias("sends"))
 
 
 def publish_json(logins: DataFrame, topic: Topic, quarantine: Table, batch: str | None = None) -> None:
     """Publish logins as unkeyed JSON. Returns once every message is stored."""
     checked = json_logins.validate(logins)
     quarantine.append(rejected(checked), batch)
-    topic.publish(json_logins.encode_messages(accepted(checked)), batch)
+    topic.publish(json_logins.encode_messages(accepted(checked)), batch, keyed=False)
 
 
 def resend(sends: DataFrame, registry: Registry, topic: Topic, quarantine: Table, batch: str | None = None) -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from gatetally import storage
 
 
-def preview(rows: DataFrame, count: int = 20, width: int = 160) -> None:
-    """Print the schema and up to ``count`` rows; of a stream, the rows that it holds right now."""
+def preview(rows: DataFrame, count: int = 20) -> None:
+    """Print the schema and up to ``count`` whole rows; of a stream, the rows that it holds right now."""
     rows.printSchema()
     if not rows.isStreaming:
-        rows.show(count, truncate=width)
+        rows.show(count, truncate=False)
         return
     writer = rows.writeStream.format("console").outputMode("update").trigger(availableNow=True)
     with storage.temporary_folder(rows.sparkSession, "preview") as checkpoint:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ MESSAGE_COLUMNS = [column.split()[0] for column in MESSAGES.split(",")]
 # The columns that identify a message within its topic.
 POSITION = ["partition_id", "msg_offset"]
 
+# A long backlog is read in batches that fill a large cluster yet bound what a failure loses.
+DEFAULT_PACE = {"maxBytesPerTrigger": str(256 << 30)}
+
 SCHEMAS = {
     "login_events": LOGINS,
     "avro_topic": MESSAGES,
@@ -48,8 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS`` as a stream from its start."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **options)
+    """One of the tables in ``SCHEMAS`` as a paced stream from its start."""
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **paced(options))
+
+
+def paced(options: Mapping[str, str]) -> dict[str, str]:
+    """A file stream's options, with the default pace unless they set one."""
+    return {**({} if "maxFilesPerTrigger" in options else DEFAULT_PACE), **options}
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:

@@ -5,6 +5,8 @@ Both kinds are read into the columns of ``MESSAGES``, so every job runs on eithe
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,18 +15,21 @@ from pyspark.sql import functions as F
 
 from gatetally import storage
 from gatetally.operators import offsets
+from gatetally.operators.skew import collect_bounded
 from gatetally.sinks.tables import Table
 from gatetally.sources.registry import DEFAULT_TOPIC
-from gatetally.sources.tables import MESSAGE_COLUMNS, MESSAGES, POSITION, stream_parquet, table_path
+from gatetally.sources.tables import MESSAGE_COLUMNS, MESSAGES, POSITION, paced, stream_parquet, table_path
 
 # The ``time_type`` of a message whose time was set by its sender.
 SENDER_TIME = 0
 
-# A long backlog is read in batches that fill a large cluster yet bound what a failure loses.
-_DEFAULT_PACE = {"maxBytesPerTrigger": str(2**40)}
-
 # Without a limit on the records of a task, one task would read all of a hot partition.
 _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "5000000"}
+_EARLIEST_OFFSET = -2
+_MAX_PARTITIONS = 1_000_000
+
+# How far the clocks of the sending executors may lag.
+_CLOCK_SKEW_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -42,24 +47,37 @@ class ParquetTopic:
 
     def stream(self, **options: str) -> DataFrame:
         """All messages as a stream. ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` set its pace."""
-        pace = {} if "maxFilesPerTrigger" in options else _DEFAULT_PACE
-        messages = stream_parquet(self.spark, self.path, MESSAGES, **{**self._lookup(), **pace, **options})
+        messages = stream_parquet(self.spark, self.path, MESSAGES, **{**self._lookup(), **paced(options)})
         return messages.select(MESSAGE_COLUMNS)
 
-    def publish(self, messages: DataFrame, batch: str | None = None) -> DataFrame:
+    def read_since(self, epoch_seconds: float) -> DataFrame:
+        """The messages sent from that time on."""
+        return self.read().where(F.col("msg_time") >= F.timestamp_seconds(F.lit(int(epoch_seconds))))
+
+    def stream_from(self, positions: DataFrame) -> DataFrame:
+        """A stream that starts at each partition's ``next_offset``, or at its earliest message without one."""
+        return offsets.from_positions(self.stream(), positions)
+
+    def next_batch(self) -> str:
+        """A batch name that stays the same until a publish has succeeded."""
+        return f"publish-{self._log.next_version()}"
+
+    def publish(self, messages: DataFrame, batch: str | None = None, keyed: bool = True) -> DataFrame:
         """Append ``msg_key`` and ``msg_value`` at new positions, and return the stored messages.
 
-        Either all messages are stored or none, and a ``batch`` that was stored is not sent again.
+        Either all messages are stored or none, and a ``batch`` that was stored is not sent again. Unless
+        they are ``keyed`` they need no routing, so each task fills a partition of its own in one write.
         """
         stored = self._log.written_by(batch) if batch else None
         if stored is not None:
             return stored
-        partition = offsets.partition_of(self.partitions).alias("partition_id")
-        routed = messages.select("msg_key", "msg_value", partition)
+        messages, starts = messages.select("msg_key", "msg_value"), self._next_offsets()
+        sent_now = {"msg_time": F.current_timestamp(), "time_type": F.lit(SENDER_TIME)}
+        if not keyed:
+            return self.mirror(offsets.number_by_task(messages, starts).withColumns(sent_now), batch)
+        routed = messages.withColumn("partition_id", offsets.partition_of(self.partitions))
         with storage.temporary_folder(self.spark, "publish") as staging:
-            placed = offsets.assign_offsets(routed, self._next_offsets(), staging)
-            sent = placed.withColumns({"msg_time": F.current_timestamp(), "time_type": F.lit(SENDER_TIME)})
-            return self.mirror(sent, batch)
+            return self.mirror(offsets.assign_offsets(routed, starts, staging).withColumns(sent_now), batch)
 
     def mirror(self, messages: DataFrame, batch: str | None = None) -> DataFrame:
         """Append messages that keep the position and time they had in another topic.
@@ -97,24 +115,46 @@ class KafkaTopic:
     """A topic on a broker, through the ``spark-sql-kafka`` connector.
 
     ``options`` go to the connector unchanged: ``kafka.security.protocol`` and the like for TLS, or
-    ``maxOffsetsPerTrigger`` to pace a long backlog.
+    ``maxOffsetsPerTrigger`` to pace a long backlog. The connector wants a start for every partition or for
+    none, so ``partitions`` must give their number if the last ones may lack a committed position.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 0
 
-    def read(self) -> DataFrame:
+    def read(self, **options: str) -> DataFrame:
         """All retained messages as a batch."""
-        return _as_messages(self.spark.read.format("kafka").options(**self._subscription({})).load())
+        return _as_messages(self.spark.read.format("kafka").options(**self._subscription(options)).load())
+
+    def read_since(self, epoch_seconds: float) -> DataFrame:
+        """The messages sent from shortly before that time on. Earlier ones are not fetched."""
+        millis = int((epoch_seconds - _CLOCK_SKEW_SECONDS) * 1000)
+        return self.read(startingTimestamp=str(millis), startingOffsetsByTimestampStrategy="latest")
 
     def stream(self, **options: str) -> DataFrame:
         """The messages as a stream, from the earliest offset unless ``startingOffsets`` is given."""
         return _as_messages(self.spark.readStream.format("kafka").options(**self._subscription(options)).load())
 
-    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Send ``msg_key`` and ``msg_value`` at least once; the broker cannot recognise a ``batch``."""
+    def stream_from(self, positions: DataFrame) -> DataFrame:
+        """A stream that fetches from each partition's ``next_offset``, or from its earliest without one."""
+        known = dict(collect_bounded(positions.select("partition_id", "next_offset"), _MAX_PARTITIONS, "partitions"))
+        if not known:
+            return self.stream()
+        starts = dict.fromkeys(range(max(self.partitions, max(known) + 1)), _EARLIEST_OFFSET)
+        starts |= {partition: offset for partition, offset in known.items() if offset is not None}
+        return self.stream(startingOffsets=json.dumps({self.name: starts}))
+
+    def publish(self, messages: DataFrame, batch: str | None = None, keyed: bool = True) -> DataFrame:
+        """Send messages like ``mirror``, and return those on the broker that now hold their values."""
+        began = time.time()
+        self.mirror(messages, batch)
+        return self.read_since(began).join(messages.select("msg_value").distinct(), "msg_value", "semi")
+
+    def mirror(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Send ``msg_key`` and ``msg_value`` at least once. The broker places them, and knows no ``batch``."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()

@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.endpoints import Index
-from gatetally.functions.times import HOUR, MINUTE
+from gatetally.functions.times import DAY, FIRST_SECOND, HOUR, MINUTE, period_number
 from gatetally.operators import behaviour
 from gatetally.operators.counts import count_per_month
-from gatetally.operators.logins import LOGIN_FIELDS, attributed
-from gatetally.sinks.tables import KeyedTable, Table
+from gatetally.operators.logins import attributed
+from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.storage import cached
 from gatetally.streaming.runs import State, StreamRun
-from gatetally.streaming.stored_state import overlaps_any, with_history
+from gatetally.streaming.stored_state import cell, days_between, in_cells_of, with_history
 
 USER_MONTHS = "doc_id string, user_id bigint, month string, total_logins bigint, counted boolean"
 LAST_LOGINS = "user_id bigint, last_login timestamp, country string, browser_info string, total_logins bigint"
-SESSIONS = "user_id bigint, first_second bigint, last_second bigint, total_logins bigint"
+SESSIONS = "user_id bigint, first_second bigint, last_second bigint, total_logins bigint, cell bigint"
 BURSTS = (
     "user_id bigint, window_start timestamp, distinct_logins bigint, first_login timestamp, "
     "last_login timestamp"
 )
 HOPS = "user_id bigint, login_time timestamp, place string, gap_seconds bigint"
 
+_PLACED_LOGINS = "user_id bigint, epoch_seconds bigint, place string, cell bigint"
+
+# The few sessions that last over a day are filed under this impossible day, which every batch looks at.
+_DAY_OF_LONG_SESSIONS = FIRST_SECOND // DAY - 10
+
 
 def count_per_user_and_month(logins: DataFrame, index: Index, run: StreamRun) -> None:
     """Upsert running totals under the ``doc_id`` ``<user>:<month>``, replacing any stored total."""
@@ -42,7 +47,7 @@ def track_last_login(logins: DataFrame, index: Index, run: StreamRun) -> None:
 
 
 def track_sessions(logins: DataFrame, sessions: KeyedTable, run: StreamRun, gap: int = 30 * MINUTE) -> None:
-    """Keep one row per visit, keyed by ``user_id`` and ``first_second``.
+    """Keep one row per visit, keyed by ``user_id`` and ``first_second`` and best ordered by ``cell``.
 
     ``session_window`` needs a watermark or rewrites all sessions in every batch. Here a batch is
     merged only with the stored sessions it comes near, and those that it absorbs are deleted.
@@ -59,14 +64,17 @@ def track_sessions(logins: DataFrame, sessions: KeyedTable, run: StreamRun, gap:
             .groupBy("user_id", key.alias("first_second"), "obsolete")
             .agg(F.max("last_second").alias("last_second"), F.sum("total_logins").alias("total_logins"))
         )
-        sessions.upsert(changes.sortWithinPartitions("first_second"), batch, deleted=F.col("obsolete"))
+        is_long = F.col("last_second") - F.col("first_second") > DAY
+        day = F.when(is_long, _DAY_OF_LONG_SESSIONS).otherwise(period_number("first_second", DAY))
+        changes = changes.withColumn("cell", cell(day)).sortWithinPartitions("cell")
+        sessions.upsert(changes, batch, deleted=F.col("obsolete"))
 
     def write(rows: DataFrame, batch: str) -> None:
         new = behaviour.session_pieces(rows, gap).withColumn("stored", F.lit(False))
         if not sessions.exists():
             merge(new, batch)
             return
-        with cached(new):
+        with cached(new), sole_writer(sessions):
             merge(new.unionByName(_sessions_near(sessions, new, gap).withColumn("stored", F.lit(True))), batch)
 
     run.each_batch(attributed(logins).select("user_id", "epoch_seconds"), write)
@@ -76,14 +84,7 @@ def alert_on_bursts(
     logins: DataFrame, alerts: KeyedTable, run: StreamRun, window: int = 5 * MINUTE, threshold: int = 10
 ) -> None:
     """Upsert an alert per account and window with many distinct logins; resends raise none."""
-    stream = attributed(logins).select(*LOGIN_FIELDS)
-    history = Table(logins.sparkSession, run.folder("history"), stream.schema)
-
-    def write(rows: DataFrame, batch: str) -> None:
-        touched = with_history(history, rows, batch, "user_id", "epoch_seconds", period=window)
-        alerts.upsert(behaviour.bursts(touched, window, threshold), batch)
-
-    run.each_batch(stream, write)
+    run.upsert(behaviour.bursts(attributed(logins), window, threshold), alerts, State.LARGE)
 
 
 def alert_on_country_hops(logins: DataFrame, alerts: KeyedTable, run: StreamRun, within: int = HOUR) -> None:
@@ -92,10 +93,11 @@ def alert_on_country_hops(logins: DataFrame, alerts: KeyedTable, run: StreamRun,
     A late login can add alerts and shorten their gaps but never void one, so none is ever deleted.
     """
     stream = behaviour.placed(attributed(logins))
-    history = Table(logins.sparkSession, run.folder("history"), stream.schema)
+    history = Table(logins.sparkSession, run.folder("history"), _PLACED_LOGINS)
 
     def write(rows: DataFrame, batch: str) -> None:
-        touched = with_history(history, rows, batch, "user_id", "epoch_seconds", period=within, reach=1)
+        with sole_writer(history):
+            touched = with_history(history, rows, batch, reach=within)
         alerts.upsert(behaviour.country_hops(touched, within), batch)
 
     run.each_batch(stream, write)
@@ -104,11 +106,10 @@ def alert_on_country_hops(logins: DataFrame, alerts: KeyedTable, run: StreamRun,
 def _sessions_near(sessions: KeyedTable, pieces: DataFrame, gap: int) -> DataFrame:
     """The stored sessions that reach into the time an account's new pieces span."""
     first, last = F.col("first_second"), F.col("last_second")
-    # A piece is shorter than the gap, so whatever it can join lies within two gaps of its start.
-    in_range = overlaps_any(pieces, "first_second", first, last, 2 * gap)
+    in_range = in_cells_of(pieces, F.array_append(days_between(first - gap - DAY, last + gap), _DAY_OF_LONG_SESSIONS))
     spans = pieces.groupBy(F.col("user_id").alias("account")).agg(
         (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
     )
     touches = (F.col("user_id") == F.col("account")) & (last >= F.col("since")) & (first <= F.col("until"))
     # A key's session only ever grows, so its newer rows pass whenever an older one does.
-    return sessions.read(lambda stored: stored.where(in_range).join(spans, touches, "semi"))
+    return sessions.read(lambda stored: stored.where(in_range).join(spans, touches, "semi")).drop("cell")

@@ -12,7 +12,7 @@ from gatetally.operators.skew import broadcast_if_small
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.tables import LOGINS, POSITION
 from gatetally.streaming.runs import State, StreamRun
-from gatetally.streaming.stored_state import add_to_totals, near_any, with_history
+from gatetally.streaming.stored_state import add_to_totals
 
 COUNTRY_WINDOWS = "window_start timestamp, window_end timestamp, country string, total_logins bigint"
 CLOSED_DAYS = "login_date date, closed_logins bigint"
@@ -20,7 +20,6 @@ LATE_LOGINS = f"{LOGINS}, login_date date"
 DAILY_LATENCY = "msg_date date, matched bigint, slow bigint, total_micros bigint, max_micros bigint"
 
 _OPEN_DAYS = f"{CLOSED_DAYS}, last_received bigint"
-_MATCHES = "report_id bigint, msg_offset bigint, msg_date date, micros bigint"
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -42,6 +41,7 @@ def close_days(logins: DataFrame, closed: Table, late: Table, run: StreamRun, gr
 
     Time is told by ``received_at`` alone, so a login dated far ahead closes nothing early, as it
     would under a watermark on login time. Logins that come after their date's close go to ``late``.
+    Batches must come in order of ``received_at``, as an ``OrderedFeed`` gives them.
     """
     running = _open_days(closed, run)
     closes_at = date_to_epoch_seconds("login_date") + DAY + grace
@@ -79,35 +79,27 @@ def monitor_delivery_latency(
     """Match acknowledgements to their messages and keep each day's latency figures in ``daily``.
 
     A report matches if it came at most ``within`` seconds after the message was sent. Either side
-    may be read arbitrarily later than the other, so no watermark could ever clear a stream-stream
-    join. Both sides go to a history table instead, where each batch looks up its own positions.
+    may be read arbitrarily later than the other, so the join has no watermark and keeps both sides in
+    its state on disk, where each batch looks up only its own positions.
     """
-    spark = reports.sparkSession
-    acknowledged = reports.where(F.col("error_code").isNull()).dropna(subset=POSITION)
-    both = acknowledged.select(*POSITION, "report_id", F.col("reported_at").alias("seen_at")).unionByName(
-        messages.select(*POSITION, F.col("msg_time").alias("seen_at")), allowMissingColumns=True
-    )
-    history = Table(spark, run.folder("history"), both.schema)
-    matches = Table(spark, run.folder("matches"), _MATCHES)
+    acknowledged = reports.where(F.col("error_code").isNull()).select("report_id", *POSITION, "reported_at").dropna()
+    micros = F.unix_micros("reported_at") - F.unix_micros("msg_time")
+    matches = acknowledged.dropDuplicates(["report_id"]).join(messages.select(*POSITION, "msg_time"), POSITION)
 
     def write(rows: DataFrame, batch: str) -> None:
-        touched = with_history(history, rows, batch, "partition_id", "msg_offset")
-        found = _match_reports(touched, within)
-        if matches.exists():
-            found = found.join(matches.read().where(near_any(rows, "msg_offset")), "report_id", "anti")
         increments = (
-            matches.append(found.sortWithinPartitions("msg_offset"), batch)
-            .groupBy("msg_date")
+            rows.where(micros.between(0, within * _MICROS_PER_SECOND))
+            .groupBy(timestamp_to_date("msg_time").alias("msg_date"))
             .agg(
                 F.count("*").alias("matched"),
-                F.count_if(F.col("micros") > slow_after * _MICROS_PER_SECOND).alias("slow"),
-                F.sum("micros").alias("total_micros"),
-                F.max("micros").alias("max_micros"),
+                F.count_if(micros > slow_after * _MICROS_PER_SECOND).alias("slow"),
+                F.sum(micros).alias("total_micros"),
+                F.max(micros).alias("max_micros"),
             )
         )
         add_to_totals(daily, increments, batch, greatest=["max_micros"])
 
-    run.each_batch(both, write)
+    run.each_batch(matches, write, state=State.LARGE)
 
 
 def latency_in_milliseconds() -> list[Column]:
@@ -120,16 +112,3 @@ def latency_in_milliseconds() -> list[Column]:
 
 def _open_days(closed: Table, run: StreamRun) -> KeyedTable:
     return KeyedTable(closed.spark, run.folder("days"), _OPEN_DAYS, ["login_date"])
-
-
-def _match_reports(both: DataFrame, within: int) -> DataFrame:
-    is_report = F.col("report_id").isNotNull()
-    messages = both.where(~is_report).select(*POSITION, F.col("seen_at").alias("msg_time"))
-    micros = F.unix_micros("seen_at") - F.unix_micros("msg_time")
-    return (
-        both.where(is_report)
-        .distinct()
-        .join(messages, POSITION)
-        .where(micros.between(0, within * _MICROS_PER_SECOND))
-        .select("report_id", "msg_offset", timestamp_to_date("msg_time").alias("msg_date"), micros.alias("micros"))
-    )

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from gatetally import storage
 from gatetally.endpoints import Index, Store
-from gatetally.functions.frames import schema_id_among
+from gatetally.functions.frames import names_any_schema
 from gatetally.functions.times import timestamp_to_date
 from gatetally.operators import avro_logins, counts, json_logins
 from gatetally.operators.logins import accepted, dated, drop_decoded_bytes, rejected
-from gatetally.operators.offsets import from_positions, next_offsets
-from gatetally.sinks.tables import KeyedTable, Table
+from gatetally.operators.offsets import next_offsets
+from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.sources.registry import Registry
-from gatetally.sources.tables import POSITION, stream_parquet
+from gatetally.sources.tables import POSITION
+from gatetally.sources.topics import Topic
+from gatetally.streaming.feeds import OrderedFeed, unread_messages
 from gatetally.streaming.runs import State, StreamRun
 from gatetally.streaming.stored_state import add_to_totals
 
@@ -107,7 +109,7 @@ def count_with_replay(
     """
     columns = [*_SOURCE, "msg_value"]
     released = Table(messages.sparkSession, run.folder("released"), messages.select(*columns).schema)
-    now_known = schema_id_among("msg_value", registry.schema_ids).isNotNull()
+    now_known = names_any_schema("msg_value", registry.schema_ids)
     if quarantine.exists():
         parked = quarantine.read().where((F.col("reason") == "unknown_schema") & now_known)
         released.append(parked.join(released.read(), _SOURCE, "anti"))
@@ -121,7 +123,7 @@ def count_with_replay(
 
 
 def count_backlog(
-    messages: DataFrame,
+    topic: Topic,
     registry: Registry,
     committed: DataFrame,
     totals: KeyedTable,
@@ -133,10 +135,7 @@ def count_backlog(
     After each batch's totals are written, ``positions`` moves on. Saved positions win over the
     group's commits, so even a run with a new checkpoint counts nothing twice.
     """
-    saved = positions.read()
-    current = committed.select(*saved.columns).join(saved, "partition_id", "anti").unionByName(saved)
-    # Fixed at the first start, since a folder's files need not arrive in offset order.
-    start = Table(messages.sparkSession, run.folder("start"), POSITIONS).replace(current, "start")
+    messages = unread_messages(topic, committed, positions, run)
 
     def write(rows: DataFrame, batch: str) -> None:
         summary = rows.groupBy("partition_id", "month").agg(
@@ -147,7 +146,7 @@ def count_backlog(
             add_to_totals(totals, counts.label_months(monthly), batch)
             add_to_totals(positions, next_offsets(summary), batch, greatest=["next_offset"])
 
-    decoded = avro_logins.with_login_date(avro_logins.decode_values(from_positions(messages, start), registry))
+    decoded = avro_logins.with_login_date(avro_logins.decode_values(messages, registry))
     run.each_batch(decoded.select(*POSITION, counts.login_month()), write)
 
 
@@ -161,30 +160,20 @@ def rank_months(logins: DataFrame, ranking: Store, run: StreamRun) -> None:
 
 
 def replay_by_quarter(logins: DataFrame, log: Table, checkpoint: str) -> None:
-    """Feed stored logins to the running count as they arrived, and log the updates that it emits.
+    """Feed a stream of logins to the running count as they arrived, and log the updates that it emits.
 
-    Each calendar quarter of ``received_at`` is one micro-batch. The logins are split into a folder
-    per quarter in one pass, and the folders are moved into the stream's input one at a time.
+    Each calendar quarter of ``received_at`` is one micro-batch. A later run goes on with the logins that
+    are new by then. If they belong to a quarter already fed, it logs that quarter's months again.
     """
-    spark, run = logins.sparkSession, StreamRun(checkpoint)
     quarter = F.trunc(timestamp_to_date("received_at"), "quarter")
-    arrivals = dated(logins).select("login_date", quarter.alias("batch_start"))
-    waiting, arrived = run.folder("waiting"), run.folder("arrived")
-    if "waiting" not in storage.child_names(spark, checkpoint):
-        storage.write_atomically(arrivals.withColumn("quarter", F.col("batch_start")), waiting, ["quarter"])
-    storage.make_folder(spark, arrived)
-
+    run = StreamRun(checkpoint)
+    feed = OrderedFeed(dated(logins).select("login_date", quarter.alias("batch_start")), F.col("batch_start"), run)
     # Quarters come oldest first, so a month's latest quarter is that of the batch which changed it.
-    updates = (
-        stream_parquet(spark, arrived, arrivals.schema, recursiveFileLookup="true")
-        .groupBy(counts.login_month())
-        .agg(F.max("batch_start").alias("batch_start"), F.count("*").alias("total_logins"))
+    updates = feed.stream.groupBy(counts.login_month()).agg(
+        F.max("batch_start").alias("batch_start"), F.count("*").alias("total_logins")
     )
     with run.handling(counts.label_months(updates), log.append, "update", State.SMALL) as query:
-        query.processAllAvailable()
-        for name in storage.child_names(spark, waiting):
-            storage.rename(spark, f"{waiting}/{name}", f"{arrived}/{name}")
-            query.processAllAvailable()
+        feed.deliver(query.processAllAvailable)
 
 
 def _count_and_quarantine(
@@ -215,11 +204,13 @@ def _count_and_quarantine(
             *[F.count_if(name).alias(name) for name in conditions]
         )
         with storage.cached(outcomes):
-            quarantine.append(rejected(outcomes), batch)
+            if not rejected(outcomes).isEmpty():
+                quarantine.append(rejected(outcomes), batch)
             increments = counts.label_months(accepted(outcomes).select("month", *conditions))
             changed = add_to_totals(totals, increments, batch)
         index.upsert(changed, batch)
 
     flags = [condition.alias(name) for name, condition in conditions.items()]
     columns = [*_SOURCE, "reason", "msg_value", counts.login_month(), *flags]
-    run.each_batch(drop_decoded_bytes(decoded).select(*columns), write)
+    with sole_writer(index, quarantine, totals):
+        run.each_batch(drop_decoded_bytes(decoded).select(*columns), write)

@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from gatetally.functions.text import event_text
 from gatetally.functions.times import month_label, timestamp_to_date
 from gatetally.operators import avro_logins, json_logins
-from gatetally.operators.logins import LOGIN_FIELDS, accepted, drop_decoded_bytes, rejected
-from gatetally.sinks.tables import Table
+from gatetally.operators.logins import LOGIN_FIELDS, accepted, rejected
+from gatetally.operators.offsets import next_offsets
+from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION
-from gatetally.sources.topics import ParquetTopic
-from gatetally.storage import cached
+from gatetally.sources.topics import Topic
+from gatetally.streaming.feeds import unread_messages
 from gatetally.streaming.runs import State, StreamRun
+from gatetally.streaming.stored_state import add_to_totals
 
 RENDERED_LOGINS = (
     "partition_id bigint, msg_offset bigint, country string, user_id int, epoch_seconds bigint, "
     "browser_info string, event_text string"
 )
+RETIMED = "partition_id bigint, msg_offset bigint, time_repaired boolean"
 DISTINCT_LOGINS = "user_id int, epoch_seconds bigint, browser_info string, country string"
 
 
@@ -40,13 +43,24 @@ def divert_dead_letters(messages: DataFrame, registry: Registry, path: str, run:
 
 def render_logins(messages: DataFrame, registry: Registry, path: str, run: StreamRun) -> None:
     """Append each message whose key and value decode to ``path``, with a readable ``event_text``."""
-    complete = avro_logins.drop_incomplete(avro_logins.decode_messages(messages, registry))
-    fields = [F.col("key_country").alias("country"), "user_id", "epoch_seconds", "browser_info"]
-    run.append_files(complete.select(*POSITION, *fields, event_text(*fields).alias("event_text")), path)
+    run.append_files(_rendered(messages, registry), path)
+
+
+def render_backlog(
+    topic: Topic, registry: Registry, committed: DataFrame, target: Table, positions: KeyedTable, run: StreamRun
+) -> None:
+    """Render the logins that a consumer group has not ``committed``, and save the new ``positions`` after them."""
+
+    def write(messages: DataFrame, batch: str) -> None:
+        target.append(_rendered(messages, registry), batch)
+        add_to_totals(positions, next_offsets(messages), batch, greatest=["next_offset"])
+
+    with sole_writer(target, positions):
+        run.each_batch(unread_messages(topic, committed, positions, run), write)
 
 
 def bridge_to_json(
-    messages: DataFrame, registry: Registry, target: ParquetTopic, quarantine: Table, run: StreamRun
+    messages: DataFrame, registry: Registry, target: Topic, quarantine: Table, run: StreamRun
 ) -> None:
     """Rewrite Avro logins as JSON logins, each at the position it had in its source."""
     decoded = avro_logins.with_login_date(avro_logins.decode_values(messages, registry))
@@ -54,7 +68,7 @@ def bridge_to_json(
 
 
 def migrate_to_avro(
-    messages: DataFrame, registry: Registry, target: ParquetTopic, quarantine: Table, run: StreamRun
+    messages: DataFrame, registry: Registry, target: Topic, quarantine: Table, run: StreamRun
 ) -> None:
     """Rewrite JSON logins as keyed Avro. Running it again converts only what is new.
 
@@ -65,6 +79,23 @@ def migrate_to_avro(
     _rewrite(json_logins.to_records(messages), encode, target, quarantine, run)
 
 
+def repair(
+    messages: DataFrame, registry: Registry, target: Topic, quarantine: Table, retimed: Table, run: StreamRun
+) -> None:
+    """Rewrite Avro logins in the latest layout, under their own country's key and with times in seconds.
+
+    The positions of the messages whose time had to be changed are appended to ``retimed``.
+    """
+
+    def write(rows: DataFrame, batch: str) -> None:
+        quarantine.append(rejected(rows), batch)
+        retimed.append(accepted(rows).where("time_repaired"), batch)
+        target.mirror(avro_logins.encode_messages(accepted(rows), registry), batch)
+
+    with sole_writer(quarantine, retimed):
+        run.each_batch(avro_logins.with_times_in_seconds(avro_logins.decode_values(messages, registry)), write)
+
+
 def drop_resends(messages: DataFrame, registry: Registry, target: Table, run: StreamRun) -> None:
     """Append each distinct login of an Avro topic once, however late its copies come.
 
@@ -85,16 +116,22 @@ def drop_resends(messages: DataFrame, registry: Registry, target: Table, run: St
     run.each_batch(sightings, write, "update", State.LARGE)
 
 
+def _rendered(messages: DataFrame, registry: Registry) -> DataFrame:
+    complete = avro_logins.drop_incomplete(avro_logins.decode_messages(messages, registry))
+    fields = [F.col("key_country").alias("country"), "user_id", "epoch_seconds", "browser_info"]
+    return complete.select(*POSITION, *fields, event_text(*fields).alias("event_text"))
+
+
 def _rewrite(
     checked: DataFrame,
     encode: Callable[[DataFrame], DataFrame],
-    target: ParquetTopic,
+    target: Topic,
     quarantine: Table,
     run: StreamRun,
 ) -> None:
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            quarantine.append(rejected(rows), batch)
-            target.mirror(encode(accepted(rows)), batch)
+        quarantine.append(rejected(rows), batch)
+        target.mirror(encode(accepted(rows)), batch)
 
-    run.each_batch(drop_decoded_bytes(checked).drop("msg_key"), write)
+    with sole_writer(quarantine):
+        run.each_batch(checked, write)

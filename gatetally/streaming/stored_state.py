@@ -7,19 +7,18 @@ plans, with partial aggregation and adaptive joins for hot keys.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.functions.times import DAY, period_number
 from gatetally.sinks.tables import KeyedTable, Table
 
-_BLOCK_BITS = 16
-_MAX_BLOCKS = 10_000
-_MAX_RANGES = 32
+_USER_BUCKETS = 1024
+
+# As many as a year and a half of history has. A batch that touches more is joined without a scan filter.
+_MAX_LISTED_CELLS = 550 * _USER_BUCKETS
 
 
 def add_to_totals(
@@ -40,61 +39,43 @@ def add_to_totals(
     return totals.upsert(merged, batch)
 
 
-def with_history(
-    history: Table,
-    rows: DataFrame,
-    batch: str,
-    key: str,
-    order: str,
-    period: int = 1,
-    reach: int = 0,
-) -> DataFrame:
-    """Store a batch's rows and return them together with the earlier rows they may interact with.
+def cell(day: Column) -> Column:
+    """The cell of history that holds a ``user_id``'s rows of a day, together with a thousandth of the others'."""
+    return day * _USER_BUCKETS + F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS))
 
-    Those are the rows of the same ``key`` whose ``order`` value lies in the same period as a new
-    row's, or at most ``reach`` periods away. Files are sorted by ``order``, so the scan skips the
-    stretches that the batch does not touch.
-    """
-    new = history.append(rows.sortWithinPartitions(order), batch)
-    if len(history.commits()) == 1:
-        return new
-    if history.compaction_due():
-        history.compact(lambda stored: stored.orderBy(order, key))
 
-    start = F.col(order) - F.pmod(order, F.lit(period))
-    nearby = F.explode(F.sequence(start - reach * period, start + reach * period, F.lit(period).cast("bigint")))
-    touched = new.select(key, nearby.alias("_period")).distinct()
-    candidates = history.read().where(near_any(new, order, (reach + 1) * period))
-    return candidates.withColumn("_period", start).join(touched, [key, "_period"], "semi").select(*new.columns)
+def days_between(first_second: Column, last_second: Column) -> Column:
+    """The numbers of all days that a span of time touches."""
+    return F.sequence(period_number(first_second, DAY), period_number(last_second, DAY))
 
 
-def near_any(rows: DataFrame, column: str, margin: int = 0) -> Column:
-    """A scan filter that passes every value of ``column`` within ``margin`` of one in ``rows``."""
-    return overlaps_any(rows, column, F.col(column), F.col(column), margin)
+def in_cells_of(rows: DataFrame, days: Column) -> Column:
+    """A scan filter on ``cell`` for the accounts of ``rows``, each on its array of ``days``.
+
+    Files are sorted by cell, so Parquet's dictionaries rule out the row groups that hold none of them.
+    """
+    touched = rows.withColumn("_day", F.explode(days)).select(cell(F.col("_day"))).distinct()
+    cells = touched.limit(_MAX_LISTED_CELLS + 1).toArrow()[0].to_pylist()
+    if not 0 < len(cells) <= _MAX_LISTED_CELLS:
+        return F.lit(bool(cells))
+    return F.expr(f"cell IN ({', '.join(f'{number}L' for number in cells)})")
 
 
-def overlaps_any(rows: DataFrame, column: str, start: Column, end: Column, margin: int) -> Column:
-    """A scan filter that passes every span that comes within ``margin`` of a value in ``rows``.
+def with_history(history: Table, logins: DataFrame, batch: str, reach: int) -> DataFrame:
+    """Store a batch's logins, and return them with all of their accounts' within ``reach`` seconds of them.
 
-    It is a few ranges wide enough to cover the values, so it may pass other spans too.
+    History is stored by ``cell``, and only the cells that the batch touches are read, however late it is.
     """
-    found = rows.select(F.shiftright(column, _BLOCK_BITS)).distinct().take(_MAX_BLOCKS + 1)
-    if len(found) > _MAX_BLOCKS:
-        return F.lit(True)
-    conditions = []
-    for first, last in _cover(sorted(row[0] for row in found)):
-        low = max((first << _BLOCK_BITS) - margin, -(2**63))
-        high = min(((last + 1) << _BLOCK_BITS) + margin, 2**63 - 1)
-        conditions.append((end >= low) & (start <= high))
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def _cover(blocks: Sequence[int]) -> list[tuple[int, int]]:
-    """At most ``_MAX_RANGES`` ranges that hold all of the sorted blocks, split at the widest gaps."""
-    if not blocks:
-        return []
-    gaps = [(before, after) for before, after in pairwise(blocks) if after - before > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    firsts = [blocks[0], *(after for _, after in widest)]
-    lasts = [*(before for before, _ in widest), blocks[-1]]
-    return list(zip(firsts, lasts, strict=True))
+    second = F.col("epoch_seconds")
+    first = not history.exists()
+    in_cells = logins.withColumn("cell", cell(period_number(second, DAY)))
+    new = history.append(in_cells.sortWithinPartitions("cell"), batch)
+    if first:
+        return new.drop("cell")
+    if history.compaction_due():
+        history.compact(lambda stored: stored.orderBy("cell", second))
+
+    period = period_number(second, reach)
+    touched = new.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("_period")).distinct()
+    nearby = history.read().where(in_cells_of(new, days_between((period - 1) * reach, (period + 2) * reach - 1)))
+    return nearby.withColumn("_period", period).join(touched, ["user_id", "_period"], "semi").select(logins.columns)

@@ -8,6 +8,7 @@ from gatetally.plans import counting_sql
 from gatetally.sinks.console import preview
 from gatetally.sinks.tables import KeyedTable
 from gatetally.sources.tables import stream_table, table_path
+from tests.builders import record_schema
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -74,3 +75,21 @@ def test_a_stream_can_be_previewed(spark, awkward_dir, capsys):
     preview(stream_table(spark, awkward_dir, "offset_commits"), count=2)
     assert "consumer_group: string" in capsys.readouterr().out
     assert not spark.streams.active
+
+
+def test_a_preview_prints_whole_values(spark, capsys):
+    preview(spark.sql("SELECT repeat('x', 500) || 'end'"))
+    assert "x" * 500 + "end" in capsys.readouterr().out
+
+
+def test_publishing_under_own_schema_files_and_counting_by_their_ids(spark, tmp_path):
+    logins, topic, index, schemas = (tmp_path / name for name in ("logins", "topic", "index", "schemas"))
+    files = [tmp_path / "key.avsc", tmp_path / "value.avsc"]
+    files[0].write_text(record_schema(("user_id", "long")))
+    files[1].write_text(record_schema(("timestamp", "long"), ("channel", "string", "web")))
+    command("generate", count=50, output=logins)
+    targets = {"topic": topic, "quarantine": tmp_path / "quarantine", "schema-table": schemas}
+    command("publish", "--schema-files", *map(str, files), logins=logins, registry="builtin", **targets)
+    command("count", "--until-caught-up", topic=topic, index=index, checkpoint=tmp_path / "progress", registry=schemas)
+    counted = KeyedTable(spark, str(index), None, ["month"]).read()
+    assert rows_of(counted) == rows_of(monthly_totals(spark.read.parquet(str(logins))))

@@ -9,16 +9,32 @@ import json
 import urllib.request
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gatetally import endpoints, publishing
-from gatetally.plans import counting, indexes
+from gatetally.operators import avro_logins
+from gatetally.plans import counting, indexes, messages
 from gatetally.sinks import search
 from gatetally.sinks.tables import Table
-from tests.builders import KEY_ID, LATEST_ID, REGISTRY, SCHEMA_VERSIONS, frame, framed, instant, login, seconds
+from gatetally.sources.topics import KafkaTopic
+from tests.builders import (
+    KEY_ID,
+    LATEST_ID,
+    REGISTRY,
+    SCHEMA_VERSIONS,
+    add_file,
+    frame,
+    framed,
+    instant,
+    login,
+    seconds,
+)
 from tests.comparison import rows_of
 
+BROKER_TOPIC = "kafka://broker.example:9092/logins"
 KAFKA_RECORDS = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 )
@@ -130,6 +146,58 @@ def test_publishing_to_a_broker_sends_key_and_value(spark, tmp_path, calls):
     assert rows_of(topic.read().select("msg_key", "msg_value")) == [sent]
 
 
+def test_values_damaged_on_their_way_to_a_broker_are_noticed(spark, tmp_path, monkeypatch, calls):
+    encode, logins = avro_logins.encode_messages, frame(spark, [login(1, 5)], "login_events")
+    monkeypatch.setattr(
+        avro_logins, "encode_messages", lambda *given: encode(*given).withColumn("msg_value", F.lit(framed(LATEST_ID)))
+    )
+    topic = endpoints.open_topic(spark, BROKER_TOPIC)
+    with pytest.raises(publishing.DeliveryError, match="1 values"):
+        publishing.publish_avro(logins, REGISTRY, topic, Table(spark, str(tmp_path / "quarantine")))
+    assert calls["kafka", "load"].keys() >= {"startingTimestamp", "startingOffsetsByTimestampStrategy"}
+    report = publishing.publish_and_report(logins, REGISTRY, topic)
+    assert rows_of(report) == [("undecodable", "bad_body", 1, 5, "edge", "Spain", 1)]
+
+
+def test_each_send_that_a_broker_lacks_is_reported_with_its_cause(spark, tmp_path, monkeypatch, calls):
+    send = KafkaTopic.mirror
+
+    def send_some_and_fail(topic, sends, batch):
+        send(topic, sends.where("user_id = 1").limit(2), batch)
+        raise PySparkException("SparkException: job aborted. Caused by: NotEnoughReplicasException: made up")
+
+    monkeypatch.setattr(KafkaTopic, "mirror", send_some_and_fail)
+    add_file(tmp_path, "schema_versions", SCHEMA_VERSIONS)
+    add_file(tmp_path, "login_events", [login(1, 5)] * 3 + [login(2, 5), login(None, 5)])
+    report = messages.confirm_broker_deliveries(spark, str(tmp_path), topic=BROKER_TOPIC)
+    assert rows_of(report.select("outcome", "cause", "user_id", "sends")) == [
+        ("confirmed", None, None, 2),
+        ("failed", "NotEnoughReplicasException", 1, 1),
+        ("failed", "NotEnoughReplicasException", 2, 1),
+        ("rejected", "missing_user_id", None, 1),
+    ]
+
+
+@pytest.mark.parametrize("plan", [messages.consume_from_broker_group, counting.resume_from_commits])
+def test_a_broker_is_asked_to_start_at_the_groups_positions(spark, tmp_path, calls, plan):
+    key, value = framed(KEY_ID, "Spain"), framed(LATEST_ID, 1, 5, "edge", "Spain")
+    frame(spark, [(key, value, "logins", 0, 7, instant(0), 0)], KAFKA_RECORDS).write.parquet(str(tmp_path / "kafka"))
+    commits = [("monthly_counter", 0, 9), ("monthly_counter", 0, 7), ("monthly_counter", 2, None), ("other", 1, 4)]
+    add_file(tmp_path, "offset_commits", [(number, *commit, instant(0)) for number, commit in enumerate(commits)])
+    add_file(tmp_path, "schema_versions", SCHEMA_VERSIONS)
+
+    assert plan(spark, str(tmp_path), str(tmp_path), topic=f"{BROKER_TOPIC}?partitions=4").count() == 1
+    assert json.loads(calls["kafka", "load"]["startingOffsets"]) == {"logins": {"0": 7, "1": -2, "2": -2, "3": -2}}
+    assert rows_of(Table(spark, str(tmp_path / "positions")).read().select("partition_id", "next_offset")) == [(0, 8)]
+
+
+@pytest.mark.parametrize("plan", [messages.bridge_avro_to_json, messages.migrate_json_to_avro])
+def test_conversions_send_a_broker_what_they_would_store(spark, awkward_dir, calls, plan):
+    sent, stored = (plan(spark, awkward_dir, topic=topic) for topic in (BROKER_TOPIC, None))
+    assert calls["kafka", "save"]["topic"] == "logins"
+    assert rows_of(sent.drop("partition_id", "msg_offset")) == rows_of(stored.drop("partition_id", "msg_offset"))
+
+
 def test_a_bulk_overwrite_of_a_search_index_has_no_document_key(spark, awkward_dir, calls, capsys):
     stored = indexes.bulk_overwrite_index(spark, awkward_dir, "http://search.example:9201/logins")
     options = calls[search.FORMAT, "save"]

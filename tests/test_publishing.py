@@ -1,5 +1,6 @@
 """Publishing logins to topics and moving them between topics."""
 
+import json
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from gatetally.plans import messages, messages_sql
 from gatetally.sinks.tables import Table
 from gatetally.sources.tables import read_table, stream_table
 from gatetally.sources.topics import ParquetTopic
-from tests.builders import REGISTRY, frame, login
+from tests.builders import KEY_ID, REGISTRY, SCHEMA_VERSIONS, add_file, frame, login, record_schema
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of
 
 
@@ -54,6 +55,43 @@ def test_a_later_publish_continues_the_offsets_and_a_repeated_one_adds_nothing(s
     assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "msg_key"))
 
 
+@pytest.mark.parametrize("plan", [messages.publish_avro_logins, messages.publish_json_logins])
+def test_a_publish_that_crashed_is_completed_and_a_later_one_adds_to_it(spark, tmp_path, monkeypatch, quarantine, plan):
+    def crash(*_):
+        raise OSError("simulated crash")
+
+    add_file(tmp_path, "schema_versions", SCHEMA_VERSIONS)
+    add_file(tmp_path, "login_events", [login(1, 5), login(None, 5)])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated crash"):
+        patched.setattr(ParquetTopic, "mirror", crash)
+        plan(spark, str(tmp_path), str(tmp_path))
+    for publishes in (1, 2):
+        assert plan(spark, str(tmp_path), str(tmp_path)).count() == quarantine.read().count() == publishes
+
+
+def test_json_is_written_once_at_offsets_that_continue(spark, topic, quarantine, monkeypatch):
+    monkeypatch.delattr("gatetally.storage.materialize")
+    logins = frame(spark, [login(1, 5)] * 50, "login_events")
+    for tasks in (2, 5, 3):
+        publishing.publish_json(logins.repartition(tasks), topic, quarantine)
+    assert topic.read().count() == 150
+    assert_positions_are_gapless_and_keyed(topic.read().select("partition_id", "msg_offset", "partition_id"))
+
+
+def test_schema_files_keep_known_ids_and_get_new_ones_once(spark, tmp_path, topic, quarantine):
+    files, copy = (tmp_path / "key.avsc", tmp_path / "value.avsc"), Table(spark, str(tmp_path / "schemas"))
+    files[0].write_text(json.dumps(json.loads(REGISTRY.latest("logins-key").text), indent=4, sort_keys=True))
+    files[1].write_text(record_schema(("timestamp", "long"), ("device", "string")))
+    with pytest.raises(LookupError, match="not registered"):
+        publishing.schemas_from_files(*files, REGISTRY)
+    for _ in range(2):
+        schemas = publishing.schemas_from_files(*files, REGISTRY, copy)
+        assert [(schema.schema_id, schema.version) for schema in schemas.schemas] == [(KEY_ID, 1), (3_000_000_001, 4)]
+        assert copy.read().count() == len(SCHEMA_VERSIONS) + 1
+    publishing.publish_avro(frame(spark, [login(1, 5)], "login_events"), schemas, topic, quarantine)
+    assert rows_of(quarantine.read().select("reason")) == [("missing_device",)]
+
+
 def test_a_stream_is_published_batch_by_batch(spark, awkward_dir, topic, quarantine, run):
     logins = stream_table(spark, awkward_dir, "login_events", maxFilesPerTrigger="1")
     run.each_batch(logins, lambda rows, batch: publishing.publish_avro(rows, REGISTRY, topic, quarantine, batch))

@@ -8,15 +8,16 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gatetally import storage
 from gatetally.operators.offsets import from_positions
 from gatetally.plans import accounts, audits, counting, traffic
 from gatetally.sinks.tables import KeyedTable, Table
 from gatetally.sources.registry import Registry
-from gatetally.sources.tables import stream_table
-from gatetally.sources.topics import stream_topic
-from gatetally.streaming import dashboards, monthly
+from gatetally.sources.tables import stream_table, table_path
+from gatetally.sources.topics import ParquetTopic, stream_topic
+from gatetally.streaming import dashboards, monthly, stored_state
 from gatetally.streaming.runs import StreamRun
 from tests import awkward
 from tests.builders import (
@@ -47,7 +48,9 @@ ORDER_FREE_PLANS = [
     "busiest_months",
     "bridge_avro_to_json",
     "migrate_json_to_avro",
+    "repair_avro_topic",
     "consume_keyed_logins",
+    "consume_from_broker_group",
     "archive_avro_topic",
     "avro_dead_letters",
     "user_monthly_upsert",
@@ -221,8 +224,8 @@ def test_saved_positions_outlive_the_checkpoint(spark, tmp_path):
     def count(arrivals, checkpoint):
         add_file(tmp_path, "avro_topic", arrivals)
         run = StreamRun(str(tmp_path / checkpoint), until_caught_up=True)
-        messages = stream_topic(spark, str(tmp_path), "avro_topic")
-        monthly.count_backlog(messages, REGISTRY, committed, totals, positions, run)
+        topic = ParquetTopic(spark, table_path(str(tmp_path), "avro_topic"))
+        monthly.count_backlog(topic, REGISTRY, committed, totals, positions, run)
 
     count([avro_login(0, JANUARY), avro_login(1, JANUARY), avro_login(5, JANUARY, 1), message(9, None)], "first")
     count([avro_login(6, JANUARY, 1)], "second")
@@ -231,10 +234,10 @@ def test_saved_positions_outlive_the_checkpoint(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["stream_login_sessions", "stream_login_bursts", "stream_country_hops"])
-def test_small_batches_find_their_history_across_scan_ranges(spark, tmp_path, name):
-    # Logins crowd around multiples of 2 ** 16 seconds, where the ranges of a history scan end.
+def test_small_batches_find_their_history_across_cells(spark, tmp_path, name):
+    # Logins crowd around midnights, where the cells of the history end.
     chance = random.Random(3)
-    edges = [block * 2**16 for block in range(-100, 100, 5)]
+    edges = [day * DAY for day in range(-100, 100, 5)]
     for offsets in (range(-1900, 0), range(0, 20), range(1700, 3700), range(-20, 0)):
         arrivals = [
             login(chance.choice([1, 1, 1, 2]), edge + chance.choice(offsets), country=chance.choice("AAAAAB"))
@@ -258,20 +261,62 @@ def test_a_late_login_merges_two_sessions(spark, tmp_path):
     assert sessions(-1800, 5400) == [(7201, 6)]
 
 
-def test_days_close_alike_however_logins_in_arrival_order_are_batched(spark, tmp_path, run):
-    closed = Table(spark, str(tmp_path / "closed"), dashboards.CLOSED_DAYS)
-    late = Table(spark, str(tmp_path / "late"), dashboards.LATE_LOGINS)
-    arrivals = sorted(awkward.tables()["login_events"], key=lambda row: row[-1])
-    for part in (arrivals[:300], arrivals[300:600]):
-        add_file(tmp_path, "login_events", part)
-        dashboards.close_days(stream_table(spark, str(tmp_path), "login_events"), closed, late, run)
-    forget_last_commit(tmp_path / "checkpoint")
+def test_a_session_of_many_days_is_found_from_its_middle_and_its_end(spark, tmp_path):
+    for offsets in (range(0, DAY // 2, 1800), range(DAY // 2, 9 * DAY, 1800), [5 * DAY + 1], [9 * DAY]):
+        add_file(tmp_path, "login_events", [login(1, JANUARY + offset) for offset in offsets])
+        found = accounts.stream_login_sessions(spark, str(tmp_path), str(tmp_path / "work"))
+    assert [((end - start).days, logins) for _, start, end, logins in rows_of(found)] == [(9, 9 * 48 + 2)]
+
+
+def test_late_rows_open_only_their_own_cells_of_the_history(spark):
+    history = spark.range(100_000).select((F.col("id") % 200).alias("user_id"), F.floor(F.col("id") / 200).alias("day"))
+    late = history.where(F.col("user_id") == F.col("day") % 200)
+    passed = history.withColumn("cell", stored_state.cell(F.col("day")))
+    passed = passed.where(stored_state.in_cells_of(late, F.array("day"))).drop("cell")
+    assert late.exceptAll(passed).isEmpty()
+    assert passed.count() < 2 * late.count()
+
 
-    add_file(tmp_path, "login_events", arrivals[600:])
-    days = traffic.stream_daily_close(spark, str(tmp_path), str(tmp_path))
+def test_days_close_alike_over_shuffled_files_and_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatetally.sources.tables.DEFAULT_PACE", {"maxFilesPerTrigger": "1"})
+    arrivals = sorted(awkward.tables()["login_events"], key=lambda row: row[-1])
+    for part, ended in ((arrivals[:450], False), (arrivals[450:], True)):
+        random.Random(0).shuffle(part)
+        for third in range(3):
+            add_file(tmp_path, "login_events", part[third::3])
+        days = traffic.stream_daily_close(spark, str(tmp_path), str(tmp_path), input_ended=ended)
+        forget_last_commit(tmp_path / "checkpoint")
+    assert len(Table(spark, str(tmp_path / "late")).commits()) > 2
     assert_matches_sql(days, str(tmp_path), STATEMENTS["stream_daily_close"])
 
 
+def test_a_stop_closes_no_day_early(spark, tmp_path):
+    add_file(tmp_path, "login_events", [login(1, JANUARY + 10)])
+    assert traffic.stream_daily_close(spark, str(tmp_path), str(tmp_path), input_ended=False).isEmpty()
+    add_file(tmp_path, "login_events", [login(1, JANUARY + 20)])
+    assert rows_of(traffic.stream_daily_close(spark, str(tmp_path), str(tmp_path))) == [(date(2023, 1, 15), 2, 0)]
+
+
+def test_the_update_feed_goes_on_with_later_arrivals(spark, tmp_path):
+    for received in ("2023-01-15", "2023-02-01", "2023-05-01"):
+        add_file(tmp_path, "login_events", [login(1, JANUARY, received=seconds(received))])
+        updates = counting.stream_monthly_updates(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(updates) == [(date(2023, 1, 1), "2023-01", 2), (date(2023, 4, 1), "2023-01", 3)]
+
+
+def test_a_count_lists_each_table_once_and_writes_no_empty_quarantine(
+    spark, tmp_path, monkeypatch, index, quarantine, run
+):
+    for offset in range(3):
+        add_file(tmp_path, "avro_topic", [avro_login(offset, JANUARY)])
+    messages = stream_table(spark, str(tmp_path), "avro_topic", maxFilesPerTrigger="1")
+    listed, child_names = [], storage.child_names
+    monkeypatch.setattr(storage, "child_names", lambda *where: listed.append(where[1]) or child_names(*where))
+    monthly.count_avro(messages, REGISTRY, index, quarantine, run)
+    assert len(listed) == len(set(listed)) == 3
+    assert rows_of(index.read()) == [("2023-01", 3)] and not quarantine.exists()
+
+
 def test_a_closed_day_never_changes(spark, tmp_path, run):
     closed = Table(spark, str(tmp_path / "closed"), dashboards.CLOSED_DAYS)
     late = Table(spark, str(tmp_path / "late"), dashboards.LATE_LOGINS)
