@@ -82,7 +82,7 @@ class Blocks:
         buckets = self.count
         counted = self.rows.groupBy("block").applyInArrow(lambda block: _count(block, hashes_of(block), buckets), _RUNS)
         shared = counted.groupBy("bucket").applyInArrow(_add_up, _RUNS)
-        return self.apply_with(shared, lambda block, runs: function(block, Frequencies.from_runs(runs, buckets)), schema)
+        return self.apply_with(shared, lambda rows, runs: function(rows, Frequencies.from_runs(runs, buckets)), schema)
 
     def apply_with(self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Return ``function(block, rows of mail with that block number)`` of each block."""

@@ -39,11 +39,6 @@ def id_rank() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK))
 
 
-def source_key(source: ColumnOrName = "source") -> Column:
-    """A join key that tells all sources apart and is not NULL for the NULL source."""
-    return F.coalesce(F.concat(F.lit(":"), as_column(source).cast("string")), F.lit(""))
-
-
 def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Whole-number division that, unlike ``/``, is exact beyond 2**53."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.llm.corpus import Corpus, source_key, stored, total_before
+from gatetally.functions.columns import text_key
+from gatetally.llm.corpus import Corpus, stored, total_before
 
 _BISECTIONS = 50
 
@@ -77,7 +78,7 @@ def mix_documents(documents: DataFrame, tokens: Column, temperature: Temperature
 
 def _draws(corpus: Corpus, tokens: Column, temperature: Temperature, seed: int) -> DataFrame:
     sized = stored(corpus.select("doc_id", "source", F.greatest(tokens.cast("bigint"), F.lit(1)).alias("n_tokens")))
-    sized = sized.withColumns({"pool": source_key(), "block": corpus.random_block(seed)})
+    sized = sized.withColumns({"pool": text_key("source"), "block": corpus.random_block(seed)})
     blocks = sized.groupBy("pool", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     blocks = stored(blocks.withColumn("pool_tokens", F.sum("block_tokens").over(Window.partitionBy("pool"))))
 

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.functions.columns import text_key
 from gatetally.llm.batches import binary_array, flat_bytes, offsets_of, slice_bounds
-from gatetally.llm.corpus import HOT_ROWS, Corpus, quotient, source_key, stored, with_offsets
+from gatetally.llm.corpus import HOT_ROWS, Corpus, quotient, stored, with_offsets
 from gatetally.llm.tokens import Vocabulary
 from gatetally.operators.skew import join_spreading_hot_keys
 
@@ -60,7 +61,8 @@ def pack_documents(
         F.col("doc_id").cast("bigint"), F.col("source").cast("string"), vocabulary.ids().alias("ids")
     )
     encoded = stored(encoded.withColumn("doc_tokens", vocabulary.count("ids")))
-    sized = encoded.select("key", "doc_tokens", source_key().alias("queue"), corpus.random_block(seed).alias("block"))
+    sized = encoded.select("key", "doc_tokens", text_key("source").alias("queue"))
+    sized = sized.withColumn("block", corpus.random_block(seed))
     queues = stored(_queues(sized, window, weights))
     queued = with_offsets(sized, "queued_at", "doc_tokens", ["queue"], [F.xxhash64("key", F.lit(seed)), "key"])
     queued = stored(join_spreading_hot_keys(queued, queues, ["queue"], "documents", rows_per_slice=HOT_ROWS))
@@ -94,7 +96,7 @@ def _queues(sized: DataFrame, window: int, weights: Mapping[str | None, float] |
     """Each queue's documents, the ``credits`` that all its tokens cost, and the ``quantum`` it earns a round."""
     weight = F.col("tokens")
     if weights is not None:
-        named = [F.when(F.col("queue") == source_key(F.lit(name)), float(value)) for name, value in weights.items()]
+        named = [F.when(F.col("queue") == text_key(F.lit(name)), float(value)) for name, value in weights.items()]
         weight = F.coalesce(*named, F.raise_error(F.concat(F.lit("no weight for source"), "queue")))
     totals = sized.groupBy("queue").agg(F.count("*").alias("documents"), F.sum("doc_tokens").alias("tokens"))
     share = weight / (totals.agg(F.sum(weight)).first()[0] or 1)
@@ -123,9 +125,8 @@ def _turns(queued: DataFrame, shortest_turn: int) -> DataFrame:
     start, stop = F.greatest(first, sent_before(turn)), F.least(end, sent_before(turn + 1))
     paid_in = quotient(F.least((turn + 1) * cost, F.col("credits")) - 1, F.col("quantum"))
     turns = F.explode(F.sequence(turn_that_reaches(first + 1), turn_that_reaches(end)))
-    return queued.withColumn("turn", turns).select(
-        "key", "queue", "queued_at", paid_in.alias("round"), (start - first).alias("start"), (stop - start).alias("length")
-    )
+    parts = {"round": paid_in, "start": start - first, "length": stop - start}
+    return queued.withColumn("turn", turns).withColumns(parts).select("key", "queue", "queued_at", *parts)
 
 
 def _cut_at_windows(sent: DataFrame, window: int) -> DataFrame:

@@ -31,7 +31,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         tied = ~(opens & np.append(opens[1:], True))
         unsorted, suffixes = unsorted[tied], suffixes[tied]
         # Of suffixes that end within the depth, the shorter come first.
-        onward = np.where(suffixes + depth < size, size + group.take(suffixes + depth, mode="clip"), size - 1 - suffixes)
+        ahead = suffixes + depth
+        onward = np.where(ahead < size, size + group.take(ahead, mode="clip"), size - 1 - suffixes)
         keys, depth = group[suffixes] * 2 * size + onward, depth * 2
     return order
 

@@ -8,9 +8,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Site names typical of gambling, pill shops, ad trackers, adult content, scams and piracy, a line each.
+# Site names typical of gambling, pill shops, ad trackers, adult content, scams and piracy.
 _UNWANTED = """
-    casino-royal best-casino live-casino-bonus win-jackpot spin-and-win slots-free poker-cash sport-bets bets-online top-bets
+    casino-royal best-casino live-casino-bonus win-jackpot spin-and-win slots-free poker-cash
+    sport-bets bets-online top-bets
     cheap-meds diet-pills pills-online buy-pills-cheap viagra-discount pharmacy-no-rx steroids-shop
     ads-server popup-ads banner-ads click-track track-pixel adtracker affiliate-clicks
     xxx-videos porn-tube free-porn adult-cams sex-dating escort-girls
@@ -18,7 +19,7 @@ _UNWANTED = """
     warez-crack keygen-serial torrent-free pirate-streams
 """.split()
 
-# Site names typical of news, reference, learning, software, public life and hobbies, a line each.
+# Site names typical of news, reference, learning, software, public life and hobbies.
 _WANTED = """
     news daily-herald the-morning-post weather-report world-journal local-times radio-station press-review northern-star
     wiki encyclopedia dictionary open-library archive atlas history-notes thesaurus questions-answers
@@ -32,7 +33,7 @@ _WANTED = """
 # Both classes take turns at the same reserved domains and ordinary paths, so that those predict nothing.
 _PREFIXES = ("", "www.", "m.", "blog.", "")
 _DOMAINS = ("example.com", "example.org", "example.net")
-_PATHS = ("/", "/en/{number}", "/{name}/index.html", "/de/{number}/", "/page/{number}.html", "/fr/{name}", "/es/{number}")
+_PATHS = ("/", "/en/{id}", "/{name}/index.html", "/de/{id}/", "/page/{id}.html", "/fr/{name}", "/es/{id}")
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
@@ -40,7 +41,10 @@ def example_urls(spark: SparkSession) -> DataFrame:
     sites = [(name, blocked) for names, blocked in ((_UNWANTED, True), (_WANTED, False)) for name in names]
     dressed = zip(itertools.product(sites, _DOMAINS), itertools.cycle(_PREFIXES), itertools.cycle(_PATHS))
     rows = [
-        {"url": f"https://{prefix}{name}.{domain}{path.format(name=name, number=index * 7919 % 10_000)}", "blocked": blocked}
+        {
+            "url": f"https://{prefix}{name}.{domain}{path.format(name=name, id=index * 7919 % 10_000)}",
+            "blocked": blocked,
+        }
         for index, (((name, blocked), domain), prefix, path) in enumerate(dressed)
     ]
     table = F.from_json(F.lit(json.dumps(rows)), "array<struct<url: string, blocked: boolean>>")

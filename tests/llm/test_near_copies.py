@@ -13,10 +13,11 @@ from tests.llm.corpora import documents, edited, numbered, odd_rows, prose, rank
 
 def by_brute_force(rows, length, percent):
     split = [(text or "").encode().lower().split() for _, text, _ in rows]
-    sets = [{tuple(found[at : at + length]) for at in range(max(len(found) - length + 1, bool(found)))} for found in split]
+    sets = [{tuple(own[at : at + length]) for at in range(max(len(own) - length + 1, bool(own)))} for own in split]
     components = [{index} for index in range(len(rows))]
     for a, b in itertools.combinations(range(len(rows)), 2):
-        if sets[a] and components[a] is not components[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        apart = sets[a] and components[a] is not components[b]
+        if apart and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             joined = components[a] | components[b]
             for index in joined:
                 components[index] = joined

@@ -40,6 +40,7 @@ def test_ids_equal_the_tokenizers_own(spark, name):
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
     draw = random.Random(12)
     parts = [*" \n\t.,'  \x85\x1c", "  ", "\n\n", "...", "'s", "The", "é", "7", "漢", "😀", "<|endoftext|>"]
+    parts += [*'!"#-(?ßªΩ', "'ll", "word"]
     texts = [("".join(draw.choices(parts, k=draw.randint(0, 25))),) for _ in range(3000)]
     expected = encoder(vocabulary)
     for text, ids in table(spark, texts, text=pa.string()).select("text", vocabulary.ids()).collect():
@@ -92,7 +93,8 @@ def test_sequences_are_assembled_and_padded(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(1, text, "web")]), vocabulary, window=4)
     found = sorted(assemble_sequences(pieces, window=4, pad_id=9).collect())
     ids = encoder(vocabulary)(text)
-    assert [(row.length, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [(4, ids[:4]), (2, [*ids[4:], 9, 9])]
+    assert [row.length for row in found] == [4, 2]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == [ids[:4], [*ids[4:], 9, 9]]
 
 
 def test_a_source_without_a_weight_is_an_error(spark, vocabulary):

@@ -37,13 +37,17 @@ def well_formed(text):
 
 def inferred(found):
     return {
-        (row.text[span.start : span.end], span.kind) for row in found.collect() for span in row.spans if not span.well_formed
+        (row.text[span.start : span.end], span.kind)
+        for row in found.collect()
+        for span in row.spans
+        if not span.well_formed
     }
 
 
 def jumbled_rows():
     draw = random.Random(14)
-    parts = [*" .-+@_(\n", "😀", "é", "ab", "7", "256", "a@b.example", "10.0.0.255", "4111 1111-1111 1111", "+1 (555) 010-0199"]
+    parts = [*" .-+@_(\n", "😀", "é", "ab", "7", "256", "a@b.example", "10.0.0.255"]
+    parts += ["4111 1111-1111 1111", "+1 (555) 010-0199"]
     return numbered("".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(1500))
 
 

@@ -78,7 +78,7 @@ def test_result_does_not_depend_on_blocks_shards_or_hot_anchors(spark, settings)
 def test_matches_need_the_full_length_within_one_earlier_document(spark):
     text = "".join(map(chr, range(33, 127)))
     texts = [text[:30], text[30:60], text[:60], text[:49] + "é", "é" + text[5:55], text[70:] * 9]
-    found = {row.doc_id: list(map(tuple, row.spans)) for row in remove_repeats(documents(spark, numbered(texts))).collect()}
+    found = dict(remove_repeats(documents(spark, numbered(texts))).select("doc_id", "spans").collect())
     assert found == {0: [], 1: [], 2: [], 3: [], 4: [(2, 52)], 5: []}
 
 

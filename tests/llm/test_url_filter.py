@@ -3,7 +3,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from gatetally.llm.plans import URL_RULES
@@ -46,7 +45,8 @@ def test_parts_and_rules_of_odd_and_repeated_urls(spark):
 
 def test_model_learns_from_hosts_and_paths_and_holds_on_unseen_urls(spark):
     draw = random.Random(10)
-    forms = [("{}-jackpot.example/{}", True), ("{}.example/warez/{}", True), ("{}.example/{}", False), ("{}.example/doc/{}", False)]
+    forms = [("{}-jackpot.example/{}", True), ("{}.example/warez/{}", True)]
+    forms += [("{}.example/{}", False), ("{}.example/doc/{}", False)]
     rows = [("https://" + form.format(*words(draw, 2)), blocked) for form, blocked in forms * 75]
     model = UrlModel.fit(labelled(spark, [*rows[:200], (None, False)]))
     held_out = judge_urls(labelled(spark, rows[200:]), model).collect()
@@ -54,6 +54,8 @@ def test_model_learns_from_hosts_and_paths_and_holds_on_unseen_urls(spark):
 
 
 def test_packaged_examples_carry_over_to_new_names(spark):
-    names = {"mega-casino24": "block", "pokerbonus": "block", "torrent-crack": "block", "village-library": "allow", "kelomi": "allow"}
-    pages = table(spark, [(name, f"https://{name}.example.com/en/1") for name in names], name=pa.string(), url=pa.string())
+    names = {"mega-casino24": "block", "pokerbonus": "block", "torrent-crack": "block"}
+    names |= {"village-library": "allow", "kelomi": "allow"}
+    urls = [(name, f"https://{name}.example.com/en/1") for name in names]
+    pages = table(spark, urls, name=pa.string(), url=pa.string())
     assert dict(judge_urls(pages, UrlModel.fit(example_urls(spark))).select("name", "verdict").collect()) == names
