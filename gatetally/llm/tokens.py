@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +25,14 @@ from gatetally.llm.corpus import quotient, text_or_empty
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 4096
+
+# A byte-level vocabulary spells the bytes that are no visible Latin-1 characters as those from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array([0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
+
+# The byte-level split leaves such a word in one piece, so it can go straight to the merges.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,-.:;?'))
 
 
 @dataclass(frozen=True)
@@ -79,28 +90,36 @@ class _Encoder:
 
         found = np.array(list(map(self._known.get, distinct)), object)
         missing = np.flatnonzero(np.equal(found, None))
-        found[missing] = np.fromiter(self._encode_new(distinct[missing]), object, len(missing))
+        found[missing] = self._encode_new(words.dictionary.take(missing))
+        if len(self._known) < _REMEMBERED_WORDS:
+            short = missing[pc.binary_length(words.dictionary).to_numpy()[missing] <= _LONGEST_REMEMBERED]
+            self._known.update(zip(distinct[short], found[short], strict=True))
+
         ids, starts = flat_bytes(pa.array(found, pa.large_binary()).take(words.indices))
         bounds = starts[np.searchsorted(cuts, offsets)] // self._dtype.itemsize
         ended = np.insert(ids.view(self._dtype), bounds[1:], self._vocabulary.end_id)
         return binary_array(ended, bounds + np.arange(len(bounds)))
 
-    def _encode_new(self, words: np.ndarray) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            for word, encoding in zip(part, encodings, strict=True):
-                ids = np.array(encoding.ids, self._dtype).tobytes()
-                if len(word) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[word] = ids
-                yield ids
+    def _encode_new(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        raw, spelled = data.tobytes(), _SPELLING[data].tobytes().decode("utf-16-le")
+        plain = np.asarray(pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)) & self._vocabulary.wordwise
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        found = (
+            [token.id for token in merge(spelled[start:stop])]
+            if is_plain
+            else encode([raw[start:stop].decode()], add_special_tokens=False)[0].ids
+            for (start, stop), is_plain in zip(itertools.pairwise(offsets.tolist()), plain.tolist(), strict=True)
+        )
+        code = self._dtype.char
+        return np.fromiter((array(code, ids).tobytes() for ids in found), object, len(words))
 
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer uses the standard byte-level split, so that no token crosses ``_word_ends``."""
     split = definition["pre_tokenizer"] or {}
     plain_added_tokens = all(
-        not (set(token["content"]) & set(" \n.,") or token["lstrip"] or token["rstrip"] or token["single_word"])
+        re.fullmatch(r"<[\w|/]+>", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in definition["added_tokens"]
     )
     standard = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
@@ -108,7 +127,7 @@ def _splits_at_words(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The offsets between a visible character and a space or line break, or a letter and a comma or full stop."""
+    """The offsets between a visible character and a space or line break, and between a letter and punctuation."""
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
@@ -116,5 +135,5 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    ends[1:-1] |= letter & ((after == ord(",")) | (after == ord(".")))
+    ends[1:-1] |= letter & _IS_PUNCTUATION.take(after)
     return ends
