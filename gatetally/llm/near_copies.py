@@ -16,7 +16,6 @@ Grouping decides only how much is opened. The components are those of all links.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,8 +70,45 @@ def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     return corpus.without(members.where(F.col("key") != F.col("first.key")))
 
 
+def similar_pairs(
+    documents: DataFrame, words: int = 5, percent: int = 80, group_tokens: int = GROUP_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``find_near_copies`` between different shingle sets, and the documents that have each set.
+
+    A set goes by its smallest id. The first table has ``left_id``, ``right_id`` and ``similarity``, and the
+    second each row's ``doc_id`` and ``set_id``. A crowd of near copies has quadratically many links, so
+    prefer the components where they will do.
+    """
+    with temporary_folder(documents.sparkSession, "similar-pairs") as folder:
+        sets, nodes, families = _prepare(Corpus.of(documents), words, percent, group_tokens, BLOCK_BYTES, folder)
+        groups = stored(_groups(_place_nodes(nodes, families, in_core=F.lit(False)), percent), folder)
+        _, opened = _search(groups, families, percent, folder)
+        schema = "left binary, right binary, similarity double"
+        links = stored(opened.mapInArrow(lambda batches: _all_links(batches, percent), schema), folder)
+        for side in ("left", "right"):
+            ends = links.groupBy(side).count().join(nodes.select(F.col("node").alias(side), "first"), side)
+            named = join_spreading_hot_keys(links, ends, [side], weight="count")
+            links = named.withColumn(side, F.col("first")).select(links.columns)
+        ids = F.least("left", "right")["doc_id"], F.greatest("left", "right")["doc_id"]
+        members = _with_first(sets, nodes).select("doc_id", F.col("first.doc_id").alias("set_id"))
+        return stored(links.select(*ids, "similarity").toDF("left_id", "right_id", "similarity")), stored(members)
+
+
 def _components(corpus: Corpus, words: int, percent: int, group_tokens: int, block_bytes: int) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``size``, and the ``first`` row of its component."""
+    with temporary_folder(corpus.rows.sparkSession, "near-copies") as folder:
+        sets, nodes, families = _prepare(corpus, words, percent, group_tokens, block_bytes, folder)
+        nodes = stored(_place_nodes(nodes, families, _links_to_leader(F.struct("size", "tokens"), percent)), folder)
+        settled, opened = _search(stored(_groups(nodes, percent), folder), families, percent, folder)
+        compared = opened.mapInArrow(lambda batches: _connecting_links(batches, percent), "left binary, right binary")
+        components = connected_components(stored(settled.union(compared).distinct(), folder), folder)
+        return stored(_with_first(sets, _first_of_component(nodes, components, folder)))
+
+
+def _prepare(
+    corpus: Corpus, words: int, percent: int, group_tokens: int, block_bytes: int, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the set of each row, the nodes, and their families."""
     if words < 1 or not 1 <= percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
     sets = Blocks.of(corpus, block_bytes).apply_with_frequencies(
@@ -80,23 +116,19 @@ def _components(corpus: Corpus, words: int, percent: int, group_tokens: int, blo
         lambda block, frequencies: _describe_sets(block, frequencies, words, percent),
         _SETS,
     )
-    itself = F.struct(id_rank().alias("rank"), "key", "doc_id")
-    with temporary_folder(sets.sparkSession, "near-copies") as folder:
-        sets = stored(sets, folder)
-        alike = [F.first(name).alias(name) for name in ("size", "family", "centrality", "tokens")]
-        linkable = sets.where(F.col("node").isNotNull())
-        nodes = linkable.groupBy("node").agg(F.count("*").alias("copies"), F.min(itself).alias("first"), *alike)
-        nodes = stored(nodes, folder)
-        families = stored(_families(nodes, group_tokens), folder)
-        nodes = stored(_place_nodes(nodes, families, percent), folder)
-        groups = stored(_groups(nodes, percent), folder)
-        links = stored(_links(groups, families, percent, folder), folder)
-        firsts = _first_of_component(nodes, connected_components(links, folder), folder)
-
-        rows = ["key", "doc_id", "size"]
-        linked = join_spreading_hot_keys(linkable.select(*rows, "node"), firsts, ["node"], "copies", "inner", HOT_ROWS)
-        alone = sets.where(F.col("node").isNull()).select(*rows, itself.alias("first"))
-        return stored(alone.unionByName(linked.select(*rows, "first")))
+    sets = stored(sets, folder).withColumn("first", F.struct(id_rank().alias("rank"), "key", "doc_id"))
+    alike = [F.first(name).alias(name) for name in ("size", "family", "centrality", "tokens")]
+    equal_sets = sets.where(F.col("node").isNotNull()).groupBy("node")
+    nodes = stored(equal_sets.agg(F.count("*").alias("copies"), F.min("first").alias("first"), *alike), folder)
+    return sets, nodes, stored(_families(nodes, group_tokens), folder)
+
+
+def _with_first(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each row the ``first`` of its node. A row without a node is its own."""
+    rows, has_node = ["key", "doc_id", "size"], F.col("node").isNotNull()
+    linkable, firsts = sets.where(has_node).select(*rows, "node"), nodes.select("node", "copies", "first")
+    linked = join_spreading_hot_keys(linkable, firsts, ["node"], "copies", rows_per_slice=HOT_ROWS)
+    return sets.where(~has_node).select(*rows, "first").union(linked.select(*rows, "first"))
 
 
 def _shingle_sets(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,11 +208,11 @@ def _families(nodes: DataFrame, group_tokens: int) -> DataFrame:
     )
 
 
-def _place_nodes(nodes: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _place_nodes(nodes: DataFrame, families: DataFrame, in_core: Column) -> DataFrame:
     """Give each node its group, and a ``label``: its leader if it is in the core, and else itself."""
     return (
         join_spreading_hot_keys(nodes, families, ["family"], "nodes", rows_per_slice=HOT_ROWS // 10)
-        .withColumn("core", _links_to_leader(F.struct("size", "tokens"), percent))
+        .withColumn("core", in_core)
         .withColumn("label", F.when(F.col("core"), F.col("leader.node")).otherwise(F.col("node")))
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         .drop("leader", "smallest", "centrality")
@@ -242,8 +274,8 @@ def _groups_of(entry: str) -> list[Column]:
     return [F.col(f"{entry}.family"), F.col(f"{entry}.core"), parts.alias("part")]
 
 
-def _links(groups: DataFrame, families: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Edges ``(left, right)`` between labels that connect exactly what all links would."""
+def _search(groups: DataFrame, families: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The links from labels to leaders, and the other ``queries`` beside the ``members`` of each group they open."""
     asking = _candidates(groups).join(groups, _GROUP).select("target", "target.family", "members")
     asking = join_spreading_hot_keys(asking, families, ["family"], "parts", rows_per_slice=_GROUPS_PER_SLICE)
     led = F.filter("members", lambda member: F.col("target.core") & _links_to_leader(member, percent))
@@ -263,24 +295,38 @@ def _links(groups: DataFrame, families: DataFrame, percent: int, folder: str) ->
     passing = F.filter("queries", lambda query: _may_link(query, _overlap(F.col("union"), query["tokens"]), percent))
     qualifying = with_evaluated(bounded, "queries", passing).where(F.size("queries") > 0).select(*_GROUP, "queries")
     opened = stored(qualifying, folder).join(groups.select(*_GROUP, "members"), _GROUP).select("queries", "members")
-    compared = opened.mapInArrow(lambda batches: _compare(batches, percent), "left binary, right binary")
-    return asking.select(F.explode("settled").alias("left"), F.col("node").alias("right")).union(compared).distinct()
+    return asking.select(F.explode("settled").alias("left"), F.col("node").alias("right")), opened
+
+
+def _compare(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[list[bytes], list[bytes], np.ndarray]]:
+    """For each opened group, the labels of queries and members, and the similarity of each pair if it links, else 0."""
+    for queries, members in zip(batch["queries"], batch["members"], strict=True):
+        sides = queries.values, members.values
+        asked, held = (side.field("size").to_numpy() for side in sides)
+        overlaps = _overlaps(*sides)
+        similarities = _similar(overlaps, asked[:, None], held, percent) * overlaps / (asked[:, None] + held - overlaps)
+        yield *(side.field("label").to_pylist() for side in sides), similarities
+
+
+def _all_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for asked, held, similarities in _compare(batch, percent):
+            # A group that queries itself finds each link from both ends.
+            ends = {tuple(sorted((asked[a], held[b]))): similarities[a, b] for a, b in np.argwhere(similarities)}
+            if links := [{"left": a, "right": b, "similarity": value} for (a, b), value in ends.items() if a != b]:
+                yield pa.RecordBatch.from_pylist(links)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare each row's queries with its members, and keep just enough links to connect the same sets."""
+def _connecting_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Just enough links to connect the same labels as all of them would."""
     for batch in batches:
         edges = set()
-        for queries, members in zip(batch["queries"], batch["members"], strict=True):
-            sides = queries.values, members.values
-            sizes = [side.field("size").to_numpy() for side in sides]
-            linked = _similar(_overlaps(*sides), sizes[0][:, None], sizes[1], percent)
-            asked, held = (side.field("label").to_pylist() for side in sides)
-            for label, root in zip(itertools.chain(asked, held), _lowest_reachable_columns(linked), strict=True):
+        for asked, held, similarities in _compare(batch, percent):
+            for label, root in zip(asked + held, _lowest_reachable_columns(similarities > 0), strict=True):
                 if root < len(held) and label != held[root]:
                     edges.add((label, held[root]))
         if edges:
-            yield pa.record_batch([pa.array(ends) for ends in zip(*edges, strict=True)], ["left", "right"])
+            yield pa.RecordBatch.from_pylist([{"left": left, "right": right} for left, right in edges])
 
 
 def _overlaps(queries: pa.StructArray, members: pa.StructArray) -> np.ndarray:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from gatetally.llm import near_copies
-from gatetally.llm.near_copies import drop_near_copies, find_near_copies
+from gatetally.llm.near_copies import drop_near_copies, find_near_copies, similar_pairs
 from tests.llm.corpora import documents, edited, numbered, odd_rows, prose, rank, words
 
 
@@ -50,12 +50,24 @@ def test_small_sets_over_few_words_and_exact_ties(spark):
     assert_matches_brute_force(spark, numbered(texts), 1, 75, group_tokens=300)
 
 
+def test_pairs_hold_every_link_between_different_sets_once(spark):
+    draw = random.Random(16)
+    sets = [frozenset(draw.sample("abcdefghijkl", draw.randint(1, 9))) for _ in range(300)]
+    pairs, members = similar_pairs(documents(spark, numbered([*map(" ".join, sets), None])), 1, 75, group_tokens=300)
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(sorted(map(sets.index, set(sets))), 2)
+    ]
+    assert sorted(map(tuple, pairs.collect())) == [pair for pair in expected if pair[2] >= 0.75]
+    assert dict(members.collect()) == dict(enumerate([*map(sets.index, sets), 300]))
+
+
 def test_a_crowd_of_near_copies_is_settled_without_opening_it(spark, monkeypatch):
     def refuse(batches, _):
         assert not any(len(batch) for batch in batches)
         yield from ()
 
-    monkeypatch.setattr(near_copies, "_compare", refuse)
+    monkeypatch.setattr(near_copies, "_connecting_links", refuse)
     draw = random.Random(6)
     base = prose(draw, 200)
     found = find_near_copies(documents(spark, numbered(edited(draw, base, 1) for _ in range(3000))), group_tokens=5000)
