@@ -43,6 +43,7 @@ from gatetally.llm.suffix_arrays import MergedShards
 
 _CHUNK_BYTES = 32 << 10
 _STRINGS_PER_PASSAGE = 32
+_STRINGS_PER_SLICE = 200_000
 _PLACE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _PARCELS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "places": pa.binary(), "text": pa.binary()})
 _REPEATS = pa.schema({"block": pa.int32(), "places": pa.binary()})
@@ -180,19 +181,23 @@ def _send_passages(block: pa.Table, frequencies: Frequencies, length: int, hot_d
     hot = counts > hot_documents
     copies, ordinary = cut((counts > 1) & ~hot).copies_and_originals()
     hot_copies, crowded = cut(hot).copies_and_originals()
-    copied_strings, strings = _single_strings(crowded, length, frequencies.buckets).copies_and_originals()
-
     number, compress = block["block"][0].as_py(), zstandard.ZstdCompressor(level=1).compress
-    known = _joined_places(np.concatenate([copies.places, hot_copies.places, copied_strings.places]))
-    parcels = [{"bucket": number, "block": number, "places": compress(known.tobytes())}]
-    passages = _Passages.joined([ordinary, strings])
-    for bucket, indices in _by_target(passages.targets):
-        part = passages.take(indices)
-        text, _ = flat_bytes(part.text)
-        parcels.append(
-            {"bucket": bucket, "block": number, "places": compress(part.places.tobytes()), "text": compress(text)}
-        )
-    return pa.Table.from_pylist(parcels, _PARCELS)
+    parcels, known = [], [copies.places, hot_copies.places]
+
+    def send(passages: _Passages) -> None:
+        for bucket, indices in _by_target(passages.targets):
+            part = passages.take(indices)
+            packed = {"places": compress(part.places.tobytes()), "text": compress(flat_bytes(part.text)[0])}
+            parcels.append({"bucket": bucket, "block": number, **packed})
+
+    send(ordinary)
+    for first, stop in slice_bounds(crowded.places["size"] - length + 1, _STRINGS_PER_SLICE):
+        strings = _single_strings(crowded.take(np.arange(first, stop)), length, frequencies.buckets)
+        copied, original = strings.copies_and_originals()
+        known.append(_joined_places(copied.places))
+        send(original)
+    gone = compress(_joined_places(np.concatenate(known)).tobytes())
+    return pa.Table.from_pylist([*parcels, {"bucket": number, "block": number, "places": gone}], _PARCELS)
 
 
 def _single_strings(passages: _Passages, length: int, buckets: int) -> _Passages:
