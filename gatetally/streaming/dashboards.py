@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from gatetally.functions.times import DAY, date_to_epoch_seconds, timestamp_to_d
 from gatetally.operators.counts import count_logins
 from gatetally.operators.logins import dated
 from gatetally.operators.skew import broadcast_if_small
-from gatetally.sinks.tables import KeyedTable, Table
+from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.sources.tables import LOGINS, POSITION
 from gatetally.streaming.runs import State, StreamRun
 from gatetally.streaming.stored_state import add_to_totals
@@ -19,6 +21,7 @@ CLOSED_DAYS = "login_date date, closed_logins bigint"
 LATE_LOGINS = f"{LOGINS}, login_date date"
 DAILY_LATENCY = "msg_date date, matched bigint, slow bigint, total_micros bigint, max_micros bigint"
 
+_COUNTRY_STEPS = "start bigint, country string, total_logins bigint"
 _OPEN_DAYS = f"{CLOSED_DAYS}, last_received bigint"
 _MICROS_PER_SECOND = 1_000_000
 
@@ -28,12 +31,27 @@ def count_sliding_by_country(
 ) -> None:
     """Upsert each country's logins per sliding window of login time.
 
-    Late logins still count, so the state grows with time and countries, though not with traffic.
+    One query folds each batch into counts per ``slide``, of which ``length`` must be a multiple. A second
+    spreads those few rows over their windows. Late logins still count, so its state grows with time and
+    countries, though not with traffic.
     """
-    window = F.window(F.timestamp_seconds("epoch_seconds"), length, slide)
-    totals = count_logins(dated(logins), [window, "country"])
+    steps = Table(logins.sparkSession, run.folder("steps"), _COUNTRY_STEPS)
+    step = F.window(F.timestamp_seconds("epoch_seconds"), slide)
+
+    def count_steps(rows: DataFrame, batch: str) -> None:
+        steps.append(count_logins(rows, [step, "country"]).withColumn("start", F.unix_seconds("window.start")), batch)
+
+    windows = steps.stream().groupBy(F.window(F.timestamp_seconds("start"), length, slide), "country")
+    totals = windows.agg(F.sum("total_logins").alias("total_logins"))
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    run.upsert(totals.withColumns(bounds).drop("window"), index, State.LARGE)
+    counting = dataclasses.replace(run, checkpoint=run.folder("counting"))
+    with sole_writer(steps), counting.handling(dated(logins), count_steps, "append", State.NONE) as first:
+        if run.until_caught_up:
+            first.awaitTermination()
+        with run.handling(totals.withColumns(bounds).drop("window"), index.upsert, "update", State.LARGE) as second:
+            # Whichever of the two stops or fails ends the job.
+            while not second.awaitTermination(1) and (run.until_caught_up or not first.awaitTermination(1)):
+                pass
 
 
 def close_days(logins: DataFrame, closed: Table, late: Table, run: StreamRun, grace: int = DAY) -> None:
