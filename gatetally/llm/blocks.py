@@ -4,6 +4,10 @@ Most shingles and substrings of a corpus occur once, and can match nothing. Find
 row for each would shuffle several times the corpus. Here a block counts its own hashes first and
 sends them in packed runs, so a hash costs about five bytes, and one that is in every document
 still travels only once per block.
+
+A block sends a run to each bucket for which it has a hash, so there are never more rows than hashes.
+Runs get shorter as blocks get more numerous, though. On a large corpus, raise ``block_bytes`` as far as
+memory allows: a task needs up to about a hundred times that much.
 """
 
 from __future__ import annotations
@@ -62,11 +66,10 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, corpus: Corpus, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, corpus: Corpus, block_bytes: int, *carried: str) -> Blocks:
         """Make blocks of about ``block_bytes`` of text, or smaller ones if cores would be idle."""
-        rows = corpus.select(
-            F.col("doc_id").cast("bigint").alias("doc_id"), id_rank().alias("rank"), text_or_empty().alias("text")
-        )
+        ids = F.col("doc_id").cast("bigint").alias("doc_id"), id_rank().alias("rank")
+        rows = corpus.select(*ids, text_or_empty().alias("text"), *carried)
         size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         cores = rows.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / block_bytes), min(cores, size // _SMALLEST_BLOCK_BYTES))

@@ -50,6 +50,11 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def count_rows_and_ids(documents: DataFrame) -> tuple[int, int]:
+    """The number of rows and of different ids, which are equal if ``doc_id`` is a key."""
+    return tuple(documents.agg(F.count("*"), F.count_distinct("doc_id")).first())
+
+
 @dataclass(frozen=True)
 class Corpus:
     """``count`` documents with one more column, named ``key_column``, that no two rows share."""
@@ -64,7 +69,7 @@ class Corpus:
         key = "key"
         while key in map(str.lower, documents.columns):
             key += "_"
-        count, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        count, ids = count_rows_and_ids(documents)
         if count == ids:
             return cls(documents.withColumn(key, F.col("doc_id").cast("bigint")), key, count)
         return cls(stored(documents.withColumn(key, F.monotonically_increasing_id())), key, count)

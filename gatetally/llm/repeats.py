@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatetally.llm.batches import (
     binary_array,
@@ -38,7 +39,7 @@ from gatetally.llm.batches import (
     windows,
 )
 from gatetally.llm.blocks import BLOCK_BYTES, Blocks, Frequencies
-from gatetally.llm.corpus import Corpus
+from gatetally.llm.corpus import Corpus, count_rows_and_ids, text_or_empty
 from gatetally.llm.suffix_arrays import MergedShards
 
 _CHUNK_BYTES = 32 << 10
@@ -47,6 +48,7 @@ _STRINGS_PER_SLICE = 200_000
 _PLACE = np.dtype([("key", "<i8"), ("rank", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _PARCELS = pa.schema({"bucket": pa.int32(), "block": pa.int32(), "places": pa.binary(), "text": pa.binary()})
 _REPEATS = pa.schema({"block": pa.int32(), "places": pa.binary()})
+_RESULTS = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary, copies bigint"
 
 
 def remove_repeats(
@@ -70,7 +72,7 @@ def remove_repeats(
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    blocks = Blocks.of(Corpus.of(documents), block_bytes)
+    blocks = Blocks.of(Corpus.of(_distinct_rows(documents)), block_bytes, "copies")
     parcels = blocks.apply_with_frequencies(
         lambda block: _anchors_per_document(block, length),
         lambda block, frequencies: _send_passages(block, frequencies, length, hot_documents),
@@ -79,9 +81,15 @@ def remove_repeats(
     repeats = parcels.groupBy("bucket").applyInArrow(
         lambda bucket: _find_repeats(bucket, length, shard_bytes), "block int, places binary"
     )
-    return blocks.apply_with(
-        repeats, _cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    )
+    results = blocks.apply_with(repeats, _cut_out, _RESULTS)
+    return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _distinct_rows(documents: DataFrame) -> DataFrame:
+    """Each row once, with its ``copies``. They take nothing from each other, so all would travel to one bucket."""
+    texts = documents.select("doc_id", text_or_empty().alias("text"), F.lit(1).cast("bigint").alias("copies"))
+    rows, ids = count_rows_and_ids(texts)
+    return texts if rows == ids else texts.groupBy("doc_id", "text").agg(F.sum("copies").alias("copies"))
 
 
 @dataclass(frozen=True)
@@ -259,6 +267,7 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
             "n_bytes": np.diff(offsets),
             "spans": pa.ListArray.from_arrays(first_span.astype(np.int32), bounds),
             "kept": binary_array(data[kept], offsets - offsets_of(size)[first_span]),
+            "copies": block["copies"],
         }
     )
 
