@@ -12,10 +12,10 @@ from gatetally.llm.mixing import Temperature, draw_mix
 from gatetally.llm.near_copies import find_near_copies
 from gatetally.llm.packing import pack_documents
 from gatetally.llm.personal_data import SEED_FORMS, find_personal_data
-from gatetally.llm.quality import QualityModel
+from gatetally.llm.quality import QualityModel, fit_quality
 from gatetally.llm.repeats import remove_repeats
 from gatetally.llm.tokens import Vocabulary
-from gatetally.llm.toxicity import ToxicityModel
+from gatetally.llm.toxicity import fit_toxicity
 from gatetally.llm.url_examples import example_urls
 from gatetally.llm.url_filter import ALLOW, BLOCK, UrlModel, judge_urls
 
@@ -66,7 +66,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted to the folder's labels outside the held-out quarter."""
-    return QualityModel.fit(_training_examples(spark, data_dir, "quality", in_fold(**_QUALITY_HELD_OUT)))
+    return fit_quality(_training_examples(spark, data_dir, "quality", in_fold(**_QUALITY_HELD_OUT)))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether it was held out from training."""
     held_out = in_fold(**_TOXICITY_HELD_OUT)
-    model = ToxicityModel.fit(_training_examples(spark, data_dir, "toxic", held_out))
+    model = fit_toxicity(_training_examples(spark, data_dir, "toxic", held_out))
     return _predictions(spark, data_dir, model.score(), held_out)
 
 

@@ -108,26 +108,6 @@ class QualityModel:
     scores: np.ndarray
     probabilities: np.ndarray
 
-    @classmethod
-    def fit(cls, examples: DataFrame, width: int = 256, penalty: float = 0.1, seed: int = 0) -> QualityModel:
-        """Learn from all rows of ``text`` and ``label`` (1 is good), with ``width`` random features.
-
-        A NULL text is empty, a row without a label is skipped, and a repeated row counts again. If all
-        labels agree, every text scores that label; without examples nothing speaks against a text, and it
-        scores 1. Other columns are ignored.
-        """
-        examples = examples.select(text_or_empty().alias("text"), F.col("label").cast("double")).dropna()
-        with temporary_folder(examples.sparkSession, "quality") as folder:
-            measured = stored(examples.mapInArrow(_measure, _schema([*STATISTICS, "label"])), folder)
-            spreads = np.array([spread or 0.0 for spread in measured.agg(*map(F.stddev_pop, STATISTICS)).first()])
-            features = FourierFeatures.draw(np.maximum(spreads, _LEAST_SPREAD) * len(STATISTICS) ** 0.5, width, seed)
-            gram, moments = _normal_equations(measured, features)
-            # Not ``inv``: its threaded LU can deadlock in a process that has forked, as launching Spark does.
-            eigenvalues, basis = np.linalg.eigh(gram)
-            inverse = basis / (eigenvalues + penalty) @ basis.T
-            weights = inverse @ moments
-            return cls(features, weights, *isotonic_curve(_held_out_bins(measured, features, weights, inverse)))
-
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is good, from that text alone. NULL is empty, and a long text is read whole."""
 
@@ -139,6 +119,26 @@ class QualityModel:
         return quality(text_or_empty(text))
 
 
+def fit_quality(examples: DataFrame, width: int = 256, penalty: float = 0.1, seed: int = 0) -> QualityModel:
+    """Learn from all rows of ``text`` and ``label`` (1 is good), with ``width`` random features.
+
+    A NULL text is empty, a row without a label is skipped, and a repeated row counts again. If all
+    labels agree, every text scores that label; without examples nothing speaks against a text, and it
+    scores 1. Other columns are ignored.
+    """
+    examples = examples.select(text_or_empty().alias("text"), F.col("label").cast("double")).dropna()
+    with temporary_folder(examples.sparkSession, "quality") as folder:
+        measured = stored(examples.mapInArrow(_measure, _schema([*STATISTICS, "label"])), folder)
+        spreads = np.array([spread or 0.0 for spread in measured.agg(*map(F.stddev_pop, STATISTICS)).first()])
+        features = FourierFeatures.draw(np.maximum(spreads, _LEAST_SPREAD) * len(STATISTICS) ** 0.5, width, seed)
+        gram, moments = _normal_equations(measured, features)
+        # Not ``inv``: its threaded LU can deadlock in a process that has forked, as launching Spark does.
+        eigenvalues, basis = np.linalg.eigh(gram)
+        inverse = basis / (eigenvalues + penalty) @ basis.T
+        weights = inverse @ moments
+        return QualityModel(features, weights, *isotonic_curve(_held_out_bins(measured, features, weights, inverse)))
+
+
 def isotonic_curve(bins: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators among ``(count, score sum, label sum)`` bins, given in ascending order of score.
 

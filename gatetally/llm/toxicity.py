@@ -41,25 +41,6 @@ class ToxicityModel:
     output: np.ndarray
     bias: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        max_examples: int = 10_000,
-        max_bytes: int = 32 << 20,
-        dimensions: int = 8,
-        epochs: int = 60,
-        seed: int = 0,
-    ) -> ToxicityModel:
-        """Learn from a bounded random sample of rows of ``text`` and ``label`` (1 is toxic).
-
-        The sample has at most ``max_examples`` whole texts and ``max_bytes`` of text, and is trained on where
-        this call runs. A NULL text is empty, a row without a label is skipped, and repeated rows count once.
-        Without toxic examples every text scores next to 0. Other columns are ignored.
-        """
-        sample = _sample(examples, max_examples, max_bytes, seed)
-        return _train(sample["text"].combine_chunks(), sample["label"].to_numpy(), dimensions, epochs, seed)
-
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is toxic, from that text alone and without a shuffle.
 
@@ -86,6 +67,24 @@ class ToxicityModel:
         return exponentials / exponentials.sum(axis=1, keepdims=True)
 
 
+def fit_toxicity(
+    examples: DataFrame,
+    max_examples: int = 10_000,
+    max_bytes: int = 32 << 20,
+    dimensions: int = 8,
+    epochs: int = 60,
+    seed: int = 0,
+) -> ToxicityModel:
+    """Learn from a bounded random sample of rows of ``text`` and ``label`` (1 is toxic).
+
+    The sample has at most ``max_examples`` whole texts and ``max_bytes`` of text, and is trained on where
+    this call runs. A NULL text is empty, a row without a label is skipped, and repeated rows count once.
+    Without toxic examples every text scores next to 0. Other columns are ignored.
+    """
+    sample = _sample(examples, max_examples, max_bytes, seed)
+    return _train(sample["text"].combine_chunks(), sample["label"].to_numpy(), dimensions, epochs, seed)
+
+
 @dataclass(frozen=True)
 class _Sparse:
     """A matrix given by the rows, columns and values of its entries."""

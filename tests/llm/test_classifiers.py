@@ -1,15 +1,18 @@
 """The quality and toxicity classifiers on held-out texts. The junk and the insults are made up for the tests."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from gatetally.llm.labels import in_fold, labelled_texts
-from gatetally.llm.quality import STATISTICS, FourierFeatures, QualityModel, document_statistics, isotonic_curve
-from gatetally.llm.toxicity import ToxicityModel
+from gatetally.llm.quality import STATISTICS, FourierFeatures, document_statistics, fit_quality, isotonic_curve
+from gatetally.llm.toxicity import fit_toxicity
 from tests.llm.corpora import documents, numbered, odd_rows, prose, table, words
 
 INSULTS = ["blockhead", "nincompoop", "dunderhead"]
@@ -47,12 +50,12 @@ def accuracy(spark, model, rows):
 
 @pytest.fixture(scope="module")
 def quality(spark):
-    return QualityModel.fit(examples(spark, good_and_junk(1, 300)).repartition(4))
+    return fit_quality(examples(spark, good_and_junk(1, 300)).repartition(4))
 
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
-    return ToxicityModel.fit(examples(spark, polite_and_rude(1, 400)))
+    return fit_toxicity(examples(spark, polite_and_rude(1, 400)))
 
 
 def test_statistics_by_hand():
@@ -91,7 +94,7 @@ def test_toxicity_on_held_out_texts_and_unseen_misspellings(spark, toxicity):
 
 @pytest.mark.parametrize("bound", [{"max_examples": 0}, {"max_bytes": 100}])
 def test_toxicity_sample_is_bounded(spark, bound):
-    assert not len(ToxicityModel.fit(examples(spark, polite_and_rude(1, 40)), **bound).subwords)
+    assert not len(fit_toxicity(examples(spark, polite_and_rude(1, 40)), **bound).subwords)
 
 
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
@@ -104,13 +107,18 @@ def test_odd_texts_get_a_score_of_their_own(spark, request, name):
     assert scores(spark, model, []) == []
 
 
-@pytest.mark.parametrize(("kind", "untrained"), [(QualityModel, 1), (ToxicityModel, 0)])
+@pytest.mark.parametrize(("fit", "untrained"), [(fit_quality, 1), (fit_toxicity, 0)])
 @pytest.mark.parametrize("label", [None, 0, 1])
-def test_fitting_without_two_classes(spark, kind, untrained, label):
-    model = kind.fit(examples(spark, [("some words", label), ("some words", label), (None, label)]))
+def test_fitting_without_two_classes(spark, fit, untrained, label):
+    model = fit(examples(spark, [("some words", label), ("some words", label), (None, label)]))
     assert scores(spark, model, ["other words"]) == pytest.approx([untrained if label is None else label], abs=1e-3)
 
 
+def test_models_reach_executors_that_lack_the_library(quality, toxicity):
+    load = "import pickle, sys; sys.modules['gatetally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((quality, toxicity)), check=True)
+
+
 def test_labels_must_be_present_and_agree(spark):
     marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 0), (3, None), (None, 1), (9, 1)]
     labels = table(spark, marks, doc_id=pa.int64(), toxic=pa.int32())
