@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Site names typical of gambling, pill shops, ad trackers, adult content, scams and piracy.
+# Site names typical of gambling, pill shops, ad trackers, adult content, scams, spam and piracy.
 _UNWANTED = """
     casino-royal best-casino live-casino-bonus win-jackpot spin-and-win slots-free poker-cash
     sport-bets bets-online top-bets
@@ -16,6 +16,7 @@ _UNWANTED = """
     ads-server popup-ads banner-ads click-track track-pixel adtracker affiliate-clicks
     xxx-videos porn-tube free-porn adult-cams sex-dating escort-girls
     free-prize claim-bonus fast-cash-loans payday-loans crypto-doubler verify-account-login cheap-replica
+    seo-spam spam-mailer link-farm content-farm buy-backlinks
     warez-crack keygen-serial torrent-free pirate-streams
 """.split()
 
