@@ -11,7 +11,7 @@ reductions are exact:
   A farm of bots is thus counted by its number of members, whatever else each bot does.
 * Where a moment has more logins than an account has sightings, that account is *light*. Light accounts
   meet only on pairs of moments, which strangers hardly ever share. A sighting thus costs the lesser of
-  its crowd and its account's sightings, and more users in the same seconds add only linear work.
+  its crowd and its account's sightings, and only those that share two seconds become pairs.
 """
 
 from __future__ import annotations
