@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.columns import ColumnOrName
-from gatetally.llm.batches import Words, expand, flat_bytes, scramble, text_slices
+from gatetally.llm.batches import Words, expand, flat_bytes, offsets_of, scramble, slice_bounds, text_slices
 from gatetally.llm.corpus import text_or_empty
 
 _GRAM_SIZES = range(4, 7)
@@ -27,6 +27,9 @@ _HASH_BITS = 24
 _NEUTRAL_WORDS = 30
 _EMBEDDING_RATE, _OUTPUT_RATE = 3.0, 0.05
 _SHRINKAGE = 0.1
+_CONTRAST = np.array([-1, 1], np.float32)
+# Entries handled at a time, which bounds the temporary arrays.
+_CHUNK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._probabilities(part)[:, 1] for part in text_slices(texts)]).round(9))
+            return pa.array(np.concatenate([self._probabilities(part) for part in text_slices(texts)]).round(9))
 
         return toxicity(text_or_empty(text))
 
@@ -58,13 +61,13 @@ class ToxicityModel:
         words, hashes = _subwords(spellings)
         known = np.isin(hashes, self.subwords, kind="table")
         columns = np.searchsorted(self.subwords, hashes[known])
-        return self._forward(averages, _Sparse(words[known], columns, 1.0, (len(spellings), len(self.subwords))))
+        return self._forward(averages, _Sparse.of_ones(words[known], columns, (len(spellings), len(self.subwords))))
 
     def _forward(self, averages: _Sparse, sums: _Sparse) -> np.ndarray:
+        """The softmax's probability of the toxic class, which depends only on the difference of the two logits."""
         # Averaging and the output layer are both linear, so the narrow product is taken first.
-        logits = averages.times(sums.times(self.embeddings @ self.output)) + self.bias
-        exponentials = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return exponentials / exponentials.sum(axis=1, keepdims=True)
+        margins = averages.times(sums.times(self.embeddings @ self.output @ _CONTRAST)) + self.bias @ _CONTRAST
+        return np.exp(-np.logaddexp(0, -margins))
 
 
 def fit_toxicity(
@@ -91,15 +94,22 @@ class _Sparse:
 
     rows: np.ndarray
     columns: np.ndarray
-    values: np.ndarray | float
+    values: np.ndarray
     shape: tuple[int, int]
 
+    @classmethod
+    def of_ones(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> _Sparse:
+        return cls(rows, columns, np.broadcast_to(np.float32(1), len(rows)), shape)
+
     def transposed(self) -> _Sparse:
         return _Sparse(self.columns, self.rows, self.values, self.shape[::-1])
 
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        products = (self.values * column.take(self.columns) for column in np.ascontiguousarray(dense.T))
-        return np.column_stack([np.bincount(self.rows, product, self.shape[0]) for product in products])
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        product, vector = np.zeros(self.shape[0]), vector.astype(np.float64, copy=False)
+        for start in range(0, len(self.rows), _CHUNK):
+            part = slice(start, start + _CHUNK)
+            np.add.at(product, self.rows[part], self.values[part] * vector.take(self.columns[part]))
+        return product
 
 
 class _Adam:
@@ -113,8 +123,10 @@ class _Adam:
         self._seen += 0.1 * (1 - self._seen)
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.1 * (gradient**2 - self._square)
-        scale = np.sqrt(self._square / self._seen)
-        self._weights -= self._rate / self._seen * self._mean / (scale + 0.05 * scale.max(initial=0) + 1e-12)
+        scale = np.sqrt(self._square)
+        scale += 0.05 * scale.max(initial=0) + 1e-12
+        scale *= self._seen**0.5 / self._rate
+        self._weights -= np.divide(self._mean, scale, out=scale)
 
 
 def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa.Table:
@@ -136,56 +148,81 @@ def _word_averages(texts: pa.Array) -> tuple[_Sparse, pa.Array]:
 
     A word counts by the square root of its frequency, so that a stutter does not drown a text.
     """
+    bags = [_bags_of_words(part) for part in text_slices(texts)] or [_bags_of_words(texts)]
+    sizes, entries, weights, spellings = zip(*bags, strict=True)
+    merged = pa.concat_arrays(spellings).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), offsets_of(list(map(len, spellings)))[1:-1])
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(sizes))
+    columns = np.concatenate([number[entry] for number, entry in zip(numbers, entries, strict=True)])
+    return _Sparse(owners, columns, np.concatenate(weights), (len(texts), len(merged.dictionary))), merged.dictionary
+
+
+def _bags_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """How many different words each text has; their numbers and weights; and the spelling of each number."""
     words = Words.of(texts)
     trimmed = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"^[^\pL\pN]+|[^\pL\pM\pN]+$", "")
     spellings = trimmed.dictionary_encode()
     pairs, counts = np.unique(words.owners << 32 | spellings.indices.to_numpy()[words.ids], return_counts=True)
-    owners, weights = pairs >> 32, np.sqrt(counts)
+    owners, weights = pairs >> 32, np.sqrt(counts, dtype=np.float32)
     weights /= np.bincount(owners, weights)[owners] + _NEUTRAL_WORDS
-    return _Sparse(owners, pairs & 0xFFFFFFFF, weights, (len(texts), len(spellings.dictionary))), spellings.dictionary
+    return np.bincount(owners, minlength=len(texts)), pairs.astype(np.int32), weights, spellings.dictionary
 
 
 def _subwords(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of every character n-gram, with marks at both ends of each word."""
     marked = pc.binary_join_element_wise("<", spellings.cast(pa.string()), ">", "")
     lengths = pc.utf8_length(marked).to_numpy()
-    characters = np.frombuffer(flat_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-    word, place = expand(lengths)
-    rolled, remaining, words, hashes = characters, lengths[word] - place, [], []
-    for size in range(2, _GRAM_SIZES.stop):
-        rolled = scramble(rolled[:-1]) + characters[size - 1 :]
-        if size in _GRAM_SIZES:
-            starts = np.flatnonzero(remaining >= size)
-            words.append(word[starts].astype(np.int32))
-            hashes.append((scramble(rolled[starts]) >> (64 - _HASH_BITS)).astype(np.int32))
+    words, hashes = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for first, stop in slice_bounds(lengths, _CHUNK // 4):
+        characters = np.frombuffer(flat_bytes(marked[first:stop])[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        word, place = expand(lengths[first:stop])
+        rolled, remaining = characters.astype(np.uint64), lengths[first + word] - place
+        for size in range(2, _GRAM_SIZES.stop):
+            rolled = scramble(rolled[:-1]) + characters[size - 1 :]
+            if size in _GRAM_SIZES:
+                starts = np.flatnonzero(remaining >= size)
+                words.append((first + word[starts]).astype(np.int32))
+                hashes.append((scramble(rolled[starts]) >> (64 - _HASH_BITS)).astype(np.int32))
     return np.concatenate(words), np.concatenate(hashes)
 
 
+def _subword_sums(spellings: pa.Array) -> tuple[_Sparse, np.ndarray]:
+    """The matrix that adds subwords up into words, and the hashes of those subwords."""
+    words, hashes = _subwords(spellings)
+    present = np.zeros(1 << _HASH_BITS, bool)
+    present[hashes] = True
+    subwords = np.flatnonzero(present)
+    numbers = np.cumsum(present, dtype=np.int32)
+    return _Sparse.of_ones(words, numbers[hashes] - 1, (len(spellings), len(subwords))), subwords
+
+
 def _train(texts: pa.Array, labels: np.ndarray, dimensions: int, epochs: int, seed: int) -> ToxicityModel:
     """Minimise the cross-entropy over both layers, with one step on the whole sample per epoch."""
     averages, spellings = _word_averages(texts)
-    words, hashes = _subwords(spellings)
-    subwords, columns = np.unique(hashes, return_inverse=True)
-    sums = _Sparse(words.astype(np.int64), columns, 1.0, (len(spellings), len(subwords)))
-    targets = np.eye(2)[labels]
+    sums, subwords = _subword_sums(spellings)
+    per_class = np.bincount(labels, minlength=2)
     model = ToxicityModel(
         subwords,
         np.zeros((len(subwords), dimensions), np.float32),
         np.random.default_rng(seed).normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
-        np.log(targets.sum(axis=0) + [1e-3, 1e-9]),
+        np.log(per_class + [1e-3, 1e-9]),
     )
     embeddings, output = model.embeddings, model.output
     optimisers = _Adam(embeddings, _EMBEDDING_RATE), _Adam(output, _OUTPUT_RATE), _Adam(model.bias, _OUTPUT_RATE)
-    for _ in range(epochs if targets.any(axis=0).all() else 0):
-        errors = (model._forward(averages, sums) - targets) / len(targets)
+    for _ in range(epochs if per_class.all() else 0):
+        errors = (model._forward(averages, sums) - labels) / len(labels)
         by_subword = sums.transposed().times(averages.transposed().times(errors)).astype(np.float32)
-        gradients = by_subword @ output.T, embeddings.T @ by_subword, errors.sum(axis=0)
+        gradients = (
+            np.outer(by_subword, output @ _CONTRAST),
+            np.outer(by_subword @ embeddings, _CONTRAST),
+            errors.sum() * _CONTRAST,
+        )
         for optimiser, gradient in zip(optimisers, gradients, strict=True):
             optimiser.step(gradient)
         # Few subwords matter, so vectors shrink to zero unless they earn their length. None may speak for
         # harmlessness either, or friendly padding would cancel an insult.
         length = np.sqrt(np.einsum("ij,ij->i", embeddings, embeddings) / dimensions)
         keep = np.maximum(0, 1 - _SHRINKAGE * _EMBEDDING_RATE / np.maximum(length, 1e-12))
-        embeddings *= (keep * (embeddings @ (output[:, 1] - output[:, 0]) > 0))[:, None]
+        embeddings *= (keep * (embeddings @ (output @ _CONTRAST) > 0))[:, None]
     used = embeddings.any(axis=1)
     return dataclasses.replace(model, subwords=subwords[used], embeddings=embeddings[used])
