@@ -9,6 +9,8 @@ Unless an operator says otherwise, these rules hold:
 - A NULL ``source`` is a source like any other.
 - Other columns are never read, whatever they are called. Filters return them unchanged.
 - An empty table gives an empty result with the usual columns.
+
+Most operators read their input more than once, so it is best a stored table rather than a long plan.
 """
 
 from pyspark import cloudpickle
