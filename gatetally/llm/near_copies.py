@@ -39,7 +39,10 @@ GROUP_TOKENS = 32_768
 _MEMBER_TOKENS = 64
 _GROUPS_PER_SLICE = 16
 _GROUP = ["family", "core", "part"]
-_SETS = "key bigint, doc_id bigint, size bigint, node binary, family bigint, centrality double, tokens array<bigint>"
+_SETS = (
+    "key bigint, doc_id bigint, size bigint, node binary, family bigint, centrality double, reach bigint, "
+    "tokens array<bigint>"
+)
 
 
 def find_near_copies(
@@ -117,9 +120,14 @@ def _prepare(
         _SETS,
     )
     sets = stored(sets, folder).withColumn("first", F.struct(id_rank().alias("rank"), "key", "doc_id"))
-    alike = [F.first(name).alias(name) for name in ("size", "family", "centrality", "tokens")]
+    alike = [F.first(name).alias(name) for name in ("size", "family", "centrality", "reach", "tokens")]
     equal_sets = sets.where(F.col("node").isNotNull()).groupBy("node")
-    nodes = stored(equal_sets.agg(F.count("*").alias("copies"), F.min("first").alias("first"), *alike), folder)
+    nodes = equal_sets.agg(F.count("*").alias("copies"), F.min("first").alias("first"), *alike)
+    # A node that shares too many tokens only with its own copies links to no other, and needs none of them.
+    alone = F.col("reach") <= F.col("copies")
+    emptied = {"tokens": F.array(), "family": F.xxhash64("node")}
+    nodes = nodes.withColumns({name: F.when(alone, value).otherwise(F.col(name)) for name, value in emptied.items()})
+    nodes = stored(nodes.drop("reach"), folder)
     return sets, nodes, stored(_families(nodes, group_tokens), folder)
 
 
@@ -152,11 +160,14 @@ def _shingle_sets(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _describe_sets(block: pa.Table, frequencies: Frequencies, words: int, percent: int) -> pa.Table:
-    """Each document's size and, if it can link at all, its node, family and shared tokens, rarest first."""
+    """Each document's size and, if it can link at all, its node, family and shared tokens, rarest first.
+
+    Any link needs a token that at most ``reach`` documents have.
+    """
     tokens, offsets = _shingle_sets(block, words)
     counts, sizes = frequencies.of(tokens).astype(np.int64), np.diff(offsets)
     shared = np.diff(offsets_of(counts > 1)[offsets])
-    nodes, families, centralities, ordered = ([None] * len(block) for _ in range(4))
+    nodes, families, centralities, reaches, ordered = ([None] * len(block) for _ in range(5))
     for row in np.flatnonzero((100 * shared >= percent * sizes) & (sizes > 0)):
         own, count = tokens[offsets[row] : offsets[row + 1]], counts[offsets[row] : offsets[row + 1]]
         rarest_first = np.argsort(count, kind="stable")
@@ -166,6 +177,7 @@ def _describe_sets(block: pa.Table, frequencies: Frequencies, words: int, percen
         nodes[row] = xxhash.xxh3_128_digest(own)
         families[row] = int(bulk[0] ^ bulk[-1]) >> 1
         centralities[row] = np.log(count).mean()
+        reaches[row] = count[rarest_first[(100 - percent) * len(own) // 100]]
         ordered[row] = own[rarest_first[-shared[row] :]].view(np.int64)
     return pa.table(
         {
@@ -175,6 +187,7 @@ def _describe_sets(block: pa.Table, frequencies: Frequencies, words: int, percen
             "node": pa.array(nodes, pa.binary()),
             "family": pa.array(families, pa.int64()),
             "centrality": pa.array(centralities, pa.float64()),
+            "reach": pa.array(reaches, pa.int64()),
             "tokens": pa.array(ordered, pa.list_(pa.int64())),
         }
     )
