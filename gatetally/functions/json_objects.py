@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,15 +83,19 @@ def _replace_tokens(text: Column, token: str, replacement: Column | str) -> Colu
 
 def _members_as_written(text: Column, names: Sequence[str]) -> Column:
     """Numbers pass the parser as strings, marked by a digest of the text, which the text cannot contain."""
-    mark, quote = F.concat(F.lit("<"), F.md5(text), F.lit(">")), F.lit('"')
-    opening, closing = F.concat(quote, mark), F.concat(mark, quote)
-    quoted = _replace_tokens(text, _NUMBER + _ENDS_VALUE, F.concat(opening, F.lit("$2"), closing))
 
-    def unmarked(members: Column) -> Column:
-        texts = [F.replace(F.replace(F.replace(members[name], opening), closing), mark).alias(name) for name in names]
-        return F.when(members.isNotNull(), F.struct(*texts))
+    def parse(mark: Column) -> Column:
+        opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+        quoted = _replace_tokens(text, _NUMBER + _ENDS_VALUE, F.concat(opening, F.lit("$2"), closing))
 
-    return _once(_object_of_any_size(quoted, names, "string"), unmarked)
+        def unmarked(members: Column) -> Column:
+            texts = [reduce(F.replace, (opening, closing, mark), members[name]).alias(name) for name in names]
+            return F.when(mark.isNull() | members.isNull(), members).otherwise(F.struct(*texts))
+
+        return _once(_object_of_any_size(F.coalesce(quoted, text), names, "string"), unmarked)
+
+    # Without a number there is no mark, and no rewriting.
+    return _once(F.when(text.rlike(rf"\d{_ENDS_VALUE}"), F.concat(F.lit("<"), F.md5(text), F.lit(">"))), parse)
 
 
 def _object_of_any_size(text: Column, names: Sequence[str], member_type: str) -> Column:
