@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM interprets longer methods, which the decoder of a much wider record could reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every stream has a session of its own. These let them share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
