@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,6 +44,11 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value again for each element of the arrays that ``use`` walks."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared storage, give up the shuffle files that led to them, and read them back."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
@@ -64,15 +69,19 @@ class Corpus:
     count: int
 
     @classmethod
-    def of(cls, documents: DataFrame) -> Corpus:
-        """Use ``doc_id`` as the key if it is one. Otherwise number the rows, and store them to fix the numbers."""
-        key = "key"
-        while key in map(str.lower, documents.columns):
-            key += "_"
+    def of(cls, documents: DataFrame, in_id_order: bool = False) -> Corpus:
+        """Use ``doc_id`` as the key if it is one. Otherwise number the rows, and store them to fix the numbers.
+
+        With ``in_id_order`` those numbers rise with ``doc_id`` too, which takes a sort.
+        """
+        key = _unused_name("key", documents)
         count, ids = count_rows_and_ids(documents)
         if count == ids:
             return cls(documents.withColumn(key, F.col("doc_id").cast("bigint")), key, count)
-        return cls(stored(documents.withColumn(key, F.monotonically_increasing_id())), key, count)
+        numbered = stored(documents.withColumn(key, F.monotonically_increasing_id()))
+        if in_id_order:
+            numbered = stored(numbered.orderBy(id_rank(), key).withColumn(key, F.monotonically_increasing_id()))
+        return cls(numbered, key, count)
 
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """The key, as ``key``, and the given columns."""
@@ -86,6 +95,13 @@ class Corpus:
         """Each original row as often as its ``key`` occurs among the chosen."""
         return self._join(chosen, "inner")
 
+    def rewritten(self, chosen: DataFrame, rewrite: Callable[[Column, Column], Column]) -> DataFrame:
+        """The original rows. Those whose ``key`` is chosen, with its ``spans``, get ``rewrite(text, spans)``."""
+        spans, text = _unused_name("spans", self.rows), F.col("text")
+        joined = self.rows.join(chosen.select("key", "spans").toDF(self.key_column, spans), self.key_column, "left")
+        changed = F.when(F.col(spans).isNull(), text).otherwise(rewrite(text, F.col(spans)))
+        return joined.withColumn("text", changed).drop(self.key_column, spans)
+
     def random_block(self, seed: int) -> Column:
         """A block for each ``key``, such that neither the blocks nor a block's rows far outnumber sqrt(count)."""
         return F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(math.isqrt(self.count) + 1))
@@ -112,3 +128,9 @@ def with_offsets(
     totals = rows.groupBy(*block).agg(F.sum(amount).alias("_total"))
     starts = totals.select(*block, total_before("_total", within, ["block"]).alias(name))
     return rows.join(starts, block).withColumn(name, F.col(name) + total_before(amount, block, order))
+
+
+def _unused_name(name: str, rows: DataFrame) -> str:
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
