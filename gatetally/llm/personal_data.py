@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.columns import ColumnOrName, as_column
-from gatetally.llm.corpus import HOT_ROWS, Corpus, stored, text_or_empty, total_before
+from gatetally.llm.corpus import HOT_ROWS, Corpus, evaluated_once, quotient, stored, text_or_empty, total_before
 from gatetally.operators.skew import MAX_BROADCAST_ROWS, join_spreading_hot_keys
 from gatetally.storage import temporary_folder
 
@@ -40,6 +40,9 @@ _MAY_HOLD_IDENTIFIERS = "[0-9_@]"
 # A pattern must lie within this many characters before its identifier, which also bounds its size.
 _CONTEXT_CHARS = 64
 
+# Finding a character means walking to it, so texts are redacted from chunks of this many.
+_CHUNK_CHARS = 256
+
 
 def find_personal_data(
     documents: DataFrame,
@@ -61,6 +64,50 @@ def find_personal_data(
     Other columns are ignored; no rows give no rows.
     """
     texts = Corpus.of(documents).select("doc_id", text_or_empty().alias("text"))
+    spans = _bootstrap(texts, seeds, rounds, min_confidence, min_instances)
+    return texts.join(spans, "key", "left").select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def redact_documents(
+    documents: DataFrame,
+    seeds: DataFrame | None = None,
+    rounds: int = 3,
+    min_confidence: float = 0.5,
+    min_instances: int = 3,
+) -> DataFrame:
+    """All rows with all their columns, and the spans of ``find_personal_data`` redacted. A NULL text stays NULL."""
+    corpus = Corpus.of(documents)
+    spans = _bootstrap(corpus.select(text_or_empty().alias("text")), seeds, rounds, min_confidence, min_instances)
+    return corpus.rewritten(spans, redact)
+
+
+def redact(text: ColumnOrName = "text", spans: ColumnOrName = "spans") -> Column:
+    """The text with each span replaced by its kind in brackets. Overlapping spans get one marker.
+
+    The spans must be in order of their start. The work grows with the text plus the spans, not their product.
+    """
+
+    def rebuild(parts: Column) -> Column:
+        def cover(span: Column, number: Column) -> Column:
+            # The earlier spans have all ended exactly if as many ends lie before this start.
+            reached, start = parts["ends"][number], span["start"]
+            first, last = (quotient(offset, _CHUNK_CHARS).cast("int") for offset in (reached, start))
+            nearby = F.array_join(F.slice(parts["chunks"], first + 1, last - first + 1), "")
+            gap = F.substring(nearby, reached % _CHUNK_CHARS + 1, start - reached)
+            return F.when(reached <= start, F.concat(gap, F.lit("["), span["kind"], F.lit("]")))
+
+        rest = F.substr(text, F.element_at(parts["ends"], -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, cover), ""), rest)
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    ends = F.sort_array(F.array_prepend(as_column(spans)["end"], F.lit(0).cast("bigint")))
+    return evaluated_once(F.struct(chunks.alias("chunks"), ends.alias("ends")), rebuild)
+
+
+def _bootstrap(
+    texts: DataFrame, seeds: DataFrame | None, rounds: int, min_confidence: float, min_instances: int
+) -> DataFrame:
+    """Let patterns and instances score each other, and store the ``spans`` of each ``key`` that has any."""
     with temporary_folder(texts.sparkSession, "personal-data") as folder:
         mentions = stored(_mentions(texts), folder)
         instances = stored(_seed_instances(mentions, seeds), folder)
@@ -72,21 +119,7 @@ def find_personal_data(
             if trusted.isEmpty():
                 break
             instances = stored(_rescored_instances(instances, edges, trusted), folder)
-        spans = stored(_spans(mentions, instances))
-    return texts.join(spans, "key", "left").select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
-
-
-def redact(text: ColumnOrName = "text", spans: ColumnOrName = "spans") -> Column:
-    """The text with each span replaced by its kind in brackets. Overlapping spans get one marker."""
-    text = as_column(text)
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        more = F.when(span["start"] >= done["end"], F.concat(gap, F.lit("["), span["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(spans, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+        return stored(_spans(mentions, instances))
 
 
 def _digits(value: Column) -> Column:

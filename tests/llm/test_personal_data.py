@@ -6,9 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from gatetally.llm.personal_data import find_personal_data, redact
-from tests.llm.corpora import documents, numbered, odd_rows, prose, table
+from gatetally.llm.personal_data import find_personal_data, redact, redact_documents
+from tests.llm.corpora import CLASHING, documents, numbered, odd_rows, prose, table
 
 
 def passes_luhn(digits):
@@ -97,3 +98,37 @@ def test_redaction_covers_overlapping_spans_once(spark):
     texts = ["😀 a@b.example, from 192.0.2.1.", "root@192.0.2.1!", "nothing", None]
     found = find_personal_data(documents(spark, numbered(texts)), rounds=0).select("doc_id", redact())
     assert dict(found.collect()) == {0: "😀 [email], from [ip].", 1: "[email]!", 2: "nothing", 3: ""}
+
+
+def redacted(text, spans):
+    parts, reached = [], 0
+    for start, end, kind, *_ in spans:
+        if start >= reached:
+            parts += [text[reached:start], f"[{kind}]"]
+        reached = max(reached, end)
+    return "".join(parts) + text[reached:]
+
+
+def long_jumbled_rows():
+    texts = [text for _, text, _ in jumbled_rows()]
+    return numbered(("é😀\n" * count).join(texts[count * 10 : count * 10 + 10]) for count in range(150))
+
+
+@pytest.mark.parametrize("rows", [long_jumbled_rows() + odd_rows(), []], ids=["odd", "empty"])
+def test_redacted_documents_keep_their_rows_and_columns(spark, rows):
+    found = redact_documents(documents(spark, rows), rounds=0)
+    assert found.columns == ["doc_id", "text", "source", *CLASHING]
+    spans = {row.text: row.spans for row in find_personal_data(documents(spark, rows), rounds=0).collect()}
+    extras = ["extra"] * len(CLASHING)
+    expected = [(doc_id, text and redacted(text, spans[text]), source, *extras) for doc_id, text, source in rows]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_redacting_a_long_list_of_addresses(spark):
+    def span(start):
+        return F.struct(start.alias("start"), (start + 11).alias("end"), F.lit("email").alias("kind"))
+
+    count = 200_000
+    spans = F.transform(F.sequence("id", F.lit(13 * count - 1), F.lit(13)), span)
+    rows = spark.range(1).select(F.repeat(F.lit("a@b.example é"), count).alias("text"), spans.alias("spans"))
+    assert rows.select(redact() == F.repeat(F.lit("[email] é"), count)).first()[0]
