@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.llm.batches import (
@@ -39,7 +39,7 @@ from gatetally.llm.batches import (
     windows,
 )
 from gatetally.llm.blocks import BLOCK_BYTES, Blocks, Frequencies
-from gatetally.llm.corpus import Corpus, count_rows_and_ids, text_or_empty
+from gatetally.llm.corpus import Corpus, count_rows_and_ids, evaluated_once, stored, text_or_empty
 from gatetally.llm.suffix_arrays import MergedShards
 
 _CHUNK_BYTES = 32 << 10
@@ -85,6 +85,39 @@ def remove_repeats(
     return results.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def drop_repeats(documents: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """All rows with all their columns, and the spans of ``remove_repeats`` cut out of their texts.
+
+    A character that a span covers only in part stays, so the result is valid text, and a NULL text stays
+    NULL. Rows with the same id rank in input order here, so that only the first of them keeps a passage.
+    """
+    corpus = Corpus.of(documents, in_id_order=True)
+    found = remove_repeats(corpus.select("text").toDF("doc_id", "text"), length, block_bytes)
+    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("key"), "spans")
+    return corpus.rewritten(stored(spans), _outside)
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The characters of a text that have a byte outside all spans."""
+
+    def rebuild(data: Column) -> Column:
+        def character_boundary(offset: Column, direction: int) -> Column:
+            # In UTF-8 at most three bytes in a row continue a character, and all lie in this range.
+            tries = [offset + direction * step for step in range(4)]
+            continues = [F.substring(data, at + 1, F.lit(1)).between(b"\x80", b"\xbf") for at in tries]
+            return F.coalesce(*(F.when(~inside, at) for at, inside in zip(tries, continues, strict=True)), offset)
+
+        def gap(start: Column, end: Column) -> Column:
+            start, end = character_boundary(start, -1), character_boundary(end, 1)
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+        ends = F.array_append(spans["start"], F.length(data).cast("bigint"))
+        return F.array_join(F.zip_with(starts, ends, gap), "")
+
+    return evaluated_once(text.cast("binary"), rebuild)
+
+
 def _distinct_rows(documents: DataFrame) -> DataFrame:
     """Each row once, with its ``copies``. They take nothing from each other, so all would travel to one bucket."""
     texts = documents.select("doc_id", text_or_empty().alias("text"), F.lit(1).cast("bigint").alias("copies"))

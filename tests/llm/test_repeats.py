@@ -11,9 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gatetally.llm.batches import offsets_of
-from gatetally.llm.repeats import remove_repeats
+from gatetally.llm.repeats import drop_repeats, remove_repeats
 from gatetally.llm.suffix_arrays import MergedShards, common_prefixes, suffix_array
-from tests.llm.corpora import documents, edited, numbered, odd_rows, prose, rank
+from tests.llm.corpora import CLASHING, documents, edited, numbered, odd_rows, prose, rank
 
 REPETITIVE = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"abababab", b"\x00" * 9]), max_size=40).map(b"".join)
 
@@ -85,3 +85,32 @@ def test_matches_need_the_full_length_within_one_earlier_document(spark):
 @pytest.mark.parametrize("rows", [odd_rows(), [], numbered([None, ""])], ids=["odd", "empty", "no text"])
 def test_odd_tables(spark, rows):
     assert_matches_brute_force(spark, rows)
+
+
+def without_earlier_passages(rows, length):
+    seen = set()
+    for doc_id, text, source in sorted(rows, key=lambda row: rank(row[0])):
+        data = (text or "").encode()
+        strings = [data[start : start + length] for start in range(len(data) - length + 1)]
+        covered = bytearray(len(data))
+        for start in (start for start, string in enumerate(strings) if string in seen):
+            covered[start : start + length] = b"\x01" * length
+        seen.update(strings)
+        offsets = offsets_of([len(character.encode()) for character in text or ""]).tolist()
+        kept = (character for at, character in enumerate(text or "") if 0 in covered[offsets[at] : offsets[at + 1]])
+        yield doc_id, text and "".join(kept), source, *["extra"] * len(CLASHING)
+
+
+def rows_of_similar_characters():
+    """Characters that share their first or their last bytes, so that matches begin and end inside them."""
+    draw = random.Random(21)
+    return numbered("".join(draw.choices("aéèĩ😀😁🙀", k=draw.randint(0, 30))) for _ in range(100))
+
+
+@pytest.mark.parametrize(
+    ("rows", "length"), [(rows_of_similar_characters(), 12), (odd_rows(), 50), ([], 50)], ids=["wide", "odd", "empty"]
+)
+def test_dropping_repeats_leaves_whole_characters_and_all_columns(spark, rows, length):
+    found = drop_repeats(documents(spark, rows), length)
+    assert found.columns == ["doc_id", "text", "source", *CLASHING]
+    assert Counter(map(tuple, found.collect())) == Counter(without_earlier_passages(rows, length))
