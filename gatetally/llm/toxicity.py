@@ -9,6 +9,7 @@ are trained together. A misspelling shares n-grams with the word it stands for,
 from __future__ import annotations
 
 import dataclasses
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.columns import ColumnOrName
 from gatetally.llm.batches import Words, expand, flat_bytes, offsets_of, scramble, slice_bounds, text_slices
 from gatetally.llm.corpus import text_or_empty
+from gatetally.storage import cached
 
 _GRAM_SIZES = range(4, 7)
 _HASH_BITS = 24
@@ -81,11 +83,14 @@ def fit_toxicity(
     """Learn from a bounded random sample of rows of ``text`` and ``label`` (1 is toxic).
 
     The sample has at most ``max_examples`` whole texts and ``max_bytes`` of text, and is trained on where
-    this call runs. A NULL text is empty, a row without a label is skipped, and repeated rows count once.
-    Without toxic examples every text scores next to 0. Other columns are ignored.
+    this call runs. The two classes fill it in turns, so rare toxic examples are not crowded out, and each
+    is weighted back to its share of all the examples, so scores remain probabilities.
+
+    A NULL text is empty, a row without a label is skipped, and repeated rows count once. Without toxic
+    examples every text scores next to 0. Other columns are ignored.
     """
-    sample = _sample(examples, max_examples, max_bytes, seed)
-    return _train(sample["text"].combine_chunks(), sample["label"].to_numpy(), dimensions, epochs, seed)
+    sample, per_class = _sample(examples, max_examples, max_bytes, seed)
+    return _train(sample["text"].combine_chunks(), sample["label"].to_numpy(), per_class, dimensions, epochs, seed)
 
 
 @dataclass(frozen=True)
@@ -129,18 +134,21 @@ class _Adam:
         self._weights -= np.divide(self._mean, scale, out=scale)
 
 
-def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa.Table:
-    """Choose by hash and size alone, so that only the chosen texts are moved."""
+def _sample(examples: DataFrame, max_examples: int, max_bytes: int, seed: int) -> tuple[pa.Table, np.ndarray]:
+    """The sample, and how many examples each class has in all. Only the chosen texts are moved."""
     rows = examples.select(text_or_empty().alias("text"), F.col("label").cast("int")).dropna()
     rows = rows.withColumn("lot", F.xxhash64("text", "label", F.lit(seed)))
-    sizes = rows.select("lot", F.octet_length("text")).distinct().orderBy("lot").take(max_examples)
+    with cached(rows.select("label", "lot", F.octet_length("text")).distinct()) as sizes:
+        classes = [sizes.where(F.col("label") == label).drop("label") for label in (0, 1)]
+        per_class = np.array([members.count() for members in classes])
+        queues = [members.orderBy("lot").take(max_examples) for members in classes]
     chosen, room = [], max_bytes
-    for lot, size in sizes:
-        if size <= room:
+    for lot, size in filter(None, itertools.chain.from_iterable(itertools.zip_longest(*queues))):
+        if size <= room and len(chosen) < max_examples:
             chosen.append(lot)
             room -= size
     lots = rows.sparkSession.createDataFrame(pa.table({"lot": pa.array(chosen, pa.int64())}))
-    return rows.join(F.broadcast(lots), "lot").distinct().toArrow().sort_by("lot")
+    return rows.join(F.broadcast(lots), "lot").distinct().toArrow().sort_by("lot"), per_class
 
 
 def _word_averages(texts: pa.Array) -> tuple[_Sparse, pa.Array]:
@@ -196,11 +204,14 @@ def _subword_sums(spellings: pa.Array) -> tuple[_Sparse, np.ndarray]:
     return _Sparse.of_ones(words, numbers[hashes] - 1, (len(spellings), len(subwords))), subwords
 
 
-def _train(texts: pa.Array, labels: np.ndarray, dimensions: int, epochs: int, seed: int) -> ToxicityModel:
+def _train(
+    texts: pa.Array, labels: np.ndarray, per_class: np.ndarray, dimensions: int, epochs: int, seed: int
+) -> ToxicityModel:
     """Minimise the cross-entropy over both layers, with one step on the whole sample per epoch."""
     averages, spellings = _word_averages(texts)
     sums, subwords = _subword_sums(spellings)
-    per_class = np.bincount(labels, minlength=2)
+    sampled = np.bincount(labels, minlength=2)
+    shares = per_class[labels] / sampled[labels] / per_class.sum()
     model = ToxicityModel(
         subwords,
         np.zeros((len(subwords), dimensions), np.float32),
@@ -209,8 +220,8 @@ def _train(texts: pa.Array, labels: np.ndarray, dimensions: int, epochs: int, se
     )
     embeddings, output = model.embeddings, model.output
     optimisers = _Adam(embeddings, _EMBEDDING_RATE), _Adam(output, _OUTPUT_RATE), _Adam(model.bias, _OUTPUT_RATE)
-    for _ in range(epochs if per_class.all() else 0):
-        errors = (model._forward(averages, sums) - labels) / len(labels)
+    for _ in range(epochs if sampled.all() else 0):
+        errors = (model._forward(averages, sums) - labels) * shares
         by_subword = sums.transposed().times(averages.transposed().times(errors)).astype(np.float32)
         gradients = (
             np.outer(by_subword, output @ _CONTRAST),

@@ -97,6 +97,18 @@ def test_toxicity_sample_is_bounded(spark, bound):
     assert not len(fit_toxicity(examples(spark, polite_and_rude(1, 40)), **bound).subwords)
 
 
+def test_rare_toxic_examples_are_not_crowded_out_of_the_sample(spark):
+    polite = [row for row in polite_and_rude(4, 6000) if not row[1]]
+    model = fit_toxicity(examples(spark, polite + polite_and_rude(1, 160)), max_examples=200)
+    assert accuracy(spark, model, polite_and_rude(2, 200)) >= 0.95
+
+
+def test_sampling_by_class_keeps_the_share_of_toxic_examples(spark):
+    blank = [(" " * number, int(number % 20 == 0)) for number in range(400)]
+    model = fit_toxicity(examples(spark, blank), max_examples=20)
+    assert scores(spark, model, [""]) == pytest.approx([0.05], abs=0.01)
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_texts_get_a_score_of_their_own(spark, request, name):
     model, texts = request.getfixturevalue(name), [text for _, text, _ in odd_rows()]
