@@ -1,14 +1,21 @@
 """From raw documents to training sequences: filter by quality, drop copies, mix the sources and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents`` and
-``labels``. All but the last return rows of ``docs``, unchanged.
+``labels``. All but the last return rows of ``docs``, unchanged and with all their columns, whatever these are
+called. Every stage reads long texts whole, and gives no rows for no rows.
+
+As a job: ``spark-submit corpus_pipeline.py --data /corpus --work-dir /jobs/corpus``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatetally import storage
 from gatetally.llm.corpus import read_corpus_table, stored
 from gatetally.llm.exact_copies import drop_copies
 from gatetally.llm.mixing import Temperature, mix_documents
@@ -16,34 +23,55 @@ from gatetally.llm.near_copies import drop_near_copies
 from gatetally.llm.packing import pack_documents
 from gatetally.llm.plans import THRESHOLD, quality_model
 from gatetally.llm.tokens import Vocabulary
+from gatetally.session import build_session
+from gatetally.sources.tables import table_path
 
 # Nine tenths of the tokens, spread as evenly over the sources as they can be without reading a document twice.
 MIX = Temperature(evenness=1.0, max_epochs=1.0, budget=0.9)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. NULL is scored as an empty text; without labels all stay."""
+    """The documents that the quality classifier accepts; without labels all stay.
+
+    Only the text counts, so repeated rows stay or go together. NULL is scored as the empty text, and a score
+    right at the threshold stays.
+    """
     return docs.where(quality_model(spark, sf_dir).score() >= THRESHOLD)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of those equal but for white space: the longest, then the smallest id. NULL equals the empty text."""
+    """One row of those equal but for white space: the longest, then the smallest id.
+
+    A NULL id ranks last, and of repeated rows the first stays. NULL, empty and blank texts are one group.
+    """
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest id of each group linked by 0.8 similarity on five-word shingles. Texts without words stay."""
+    """The smallest id of each group linked by 0.8 similarity on five-word shingles.
+
+    A NULL id ranks last, and of repeated rows the first stays. NULL, empty and blank texts link to nothing
+    and all stay.
+    """
     return drop_near_copies(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that ``MIX`` draws, which thins the largest sources. NULL is a source, and a NULL text one token."""
+    """The rows that ``MIX`` draws, which thins the largest sources and leaves none out.
+
+    Every row is drawn on its own, also if it is repeated or has no id. NULL is a source, sources of equal
+    size get equal budgets, and a NULL or empty text counts as one token.
+    """
     vocabulary = Vocabulary.load()
     return mix_documents(docs, vocabulary.count(vocabulary.ids()), MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's tokens as pieces of 2,048-token sequences, with their ids. A NULL text is the end id alone."""
+    """Every row's tokens as pieces of 2,048-token sequences, with their ids.
+
+    Repeated rows and rows without an id are each packed, and NULL is a source. A NULL or empty text is the
+    end id alone, and a long one spans many sequences. Other columns are left behind.
+    """
     return pack_documents(docs, Vocabulary.load()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -56,9 +84,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared storage for the next to read."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result to shared storage for the next to read.
+
+    In a ``work_dir`` the results stay, as ``<stage>.parquet``, and a second run goes on after the last finished
+    stage; changed input therefore needs a new folder. Without one they last until the application ends.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if work_dir is None:
+            docs = stored(stage(spark, docs, sf_dir))
+            continue
+        if not storage.exists(spark, table_path(work_dir, name)):
+            storage.write_atomically(stage(spark, docs, sf_dir), table_path(work_dir, name))
+        docs = read_corpus_table(spark, work_dir, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--work-dir", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.data, options.work_dir)
+    for name, _ in STAGES:
+        print(f"{name:24}{read_corpus_table(spark, options.work_dir, name).count():>16,}")
+
+
+if __name__ == "__main__":
+    main()

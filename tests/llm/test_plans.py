@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -109,3 +110,30 @@ def test_pipeline_on_odd_tables(spark, tmp_path, stages, rows, counts):
     assert all(stage.columns == read_corpus_table(spark, str(tmp_path)).columns for stage in stages[:-1])
     assert [stage.count() for stage in stages[:3]] == counts
     assert rows_of(pieces.where("start = 0").select("doc_id")) == rows_of(stages[3].select("doc_id"))
+
+
+def test_later_stages_take_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path):
+    rows = documents(spark, odd_rows())
+    distinct, mixed, pieces = (stage(spark, rows, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES[2:])
+    given = Counter(rows.collect())
+    assert Counter(distinct) <= given and Counter(mixed) <= given
+    assert Counter(row.doc_id for row in (given - Counter(distinct)).elements()) == Counter([1, 6, 9, None])
+    assert {row.source for row in mixed} == {row.source for row in given}
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row[0] for row in odd_rows())
+
+
+def test_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def keeping(condition):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    documents(spark, odd_rows()).write.parquet(table_path(tmp_path, "documents"))
+    command = ["--data", str(tmp_path), "--work-dir", str(tmp_path / "work")]
+    failing = keeping("assert_true(doc_id < 0) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("books", keeping("source = 'books'")), ("late", failing)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(command)
+    capsys.readouterr()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("books", failing), ("late", keeping("doc_id > 5"))])
+    corpus_pipeline.main(command)
+    assert capsys.readouterr().out.split() == ["books", "4", "late", "2"]
