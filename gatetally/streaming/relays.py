@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import operator
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.text import event_text
@@ -17,6 +18,7 @@ from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.sources.registry import Registry
 from gatetally.sources.tables import POSITION
 from gatetally.sources.topics import Topic
+from gatetally.storage import cached
 from gatetally.streaming.feeds import unread_messages
 from gatetally.streaming.runs import State, StreamRun
 from gatetally.streaming.stored_state import add_to_totals
@@ -86,14 +88,9 @@ def repair(
 
     The positions of the messages whose time had to be changed are appended to ``retimed``.
     """
-
-    def write(rows: DataFrame, batch: str) -> None:
-        quarantine.append(rejected(rows), batch)
-        retimed.append(accepted(rows).where("time_repaired"), batch)
-        target.mirror(avro_logins.encode_messages(accepted(rows), registry), batch)
-
-    with sole_writer(quarantine, retimed):
-        run.each_batch(avro_logins.with_times_in_seconds(avro_logins.decode_values(messages, registry)), write)
+    checked = avro_logins.with_times_in_seconds(avro_logins.decode_values(messages, registry))
+    encode = partial(avro_logins.encode_messages, registry=registry)
+    _rewrite(checked, encode, target, quarantine, run, {retimed: F.col("reason").isNull() & F.col("time_repaired")})
 
 
 def drop_resends(messages: DataFrame, registry: Registry, target: Table, run: StreamRun) -> None:
@@ -128,10 +125,20 @@ def _rewrite(
     target: Topic,
     quarantine: Table,
     run: StreamRun,
+    logs: Mapping[Table, Column] | None = None,
 ) -> None:
+    """Pass the accepted rows on and quarantine the others. Each of the ``logs`` gets the rows of its condition.
+
+    One pass finds the few rows of all those tables, and a table for which a batch has none is not written.
+    """
+    side_outputs = {quarantine: F.col("reason").isNotNull(), **(logs or {})}
+
     def write(rows: DataFrame, batch: str) -> None:
-        quarantine.append(rejected(rows), batch)
+        with cached(rows.where(reduce(operator.or_, side_outputs.values()))) as unusual:
+            for table, condition in side_outputs.items():
+                if not unusual.where(condition).isEmpty():
+                    table.append(unusual.where(condition), batch)
         target.mirror(encode(accepted(rows)), batch)
 
-    with sole_writer(quarantine):
+    with sole_writer(*side_outputs):
         run.each_batch(checked, write)

@@ -113,6 +113,13 @@ def test_repairing_times_and_keys(spark, tmp_path):
     assert found == [(0, 0, *repaired, False), (0, 1, *repaired, True)]
 
 
+def test_repairing_sound_messages_leaves_no_empty_writes(spark, tmp_path):
+    work = tmp_path / "work"
+    repaired = messages.repair_avro_topic(spark, data_folder(tmp_path, avro_topic=[message(0, VALUE)]), str(work))
+    assert rows_of(repaired.select("msg_offset", "time_repaired")) == [(0, False)]
+    assert not [*work.glob("quarantine/*"), *work.glob("retimed/*")]
+
+
 def test_inferring_countries(spark, tmp_path):
     seen = [(60, "Spain"), (60, "India"), (120, "null"), (3 * DAY, "US")]
     keyed = [message(offset, framed(LATEST_ID, 1, at, "edge", country)) for offset, (at, country) in enumerate(seen)]
