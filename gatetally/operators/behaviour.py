@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from gatetally.functions.text import UNKNOWN_COUNTRY, names_a_place, place
 from gatetally.functions.times import DAY, LAST_SECOND, in_calendar, period_number
 from gatetally.operators.logins import LOGIN_FIELDS
-from gatetally.operators.skew import join_spreading_hot_keys
+from gatetally.operators.skew import join_spreading_hot_keys, task_count
 from gatetally.storage import materialize
 
 
-def session_pieces(logins: DataFrame, gap: int) -> DataFrame:
+def session_pieces(logins: DataFrame, gap: int, tasks: int | None = None) -> DataFrame:
     """Fold each account's logins into at most one span per ``gap`` seconds.
 
     Logins that close together are always in one session. What remains of the hottest account is
     bounded by the time it was active, not by its traffic: 48 rows a day at a gap of half an hour.
+    The work is spread over ``tasks``, by default the ``task_count`` of the logins.
     """
     return (
-        logins.groupBy("user_id", period_number("epoch_seconds", gap).alias("_cell"))
+        logins.select("user_id", "epoch_seconds", period_number("epoch_seconds", gap).alias("_cell"))
+        .repartition(tasks or task_count(logins), "user_id", "_cell")
+        .groupBy("user_id", "_cell")
         .agg(
             F.min("epoch_seconds").alias("first_second"),
             F.max("epoch_seconds").alias("last_second"),
@@ -33,13 +36,18 @@ def session_pieces(logins: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def with_session_start(pieces: DataFrame, gap: int) -> DataFrame:
-    """Add ``session_second``: where the session starts that each, possibly overlapping, span is in."""
+def with_session_start(pieces: DataFrame, gap: int, tasks: int | None = None) -> DataFrame:
+    """Add ``session_second``: where the session starts that each, possibly overlapping, span is in.
+
+    The accounts are spread over ``tasks``, by default the ``task_count`` of the pieces. Grouping the
+    result by account and session stays within those tasks.
+    """
     in_order = Window.partitionBy("user_id").orderBy("first_second", "last_second")
     active_until = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_second") - active_until <= gap
     return (
-        pieces.withColumn("_opens", F.when(continues, None).otherwise(F.col("first_second")))
+        pieces.repartition(tasks or task_count(pieces), "user_id")
+        .withColumn("_opens", F.when(continues, None).otherwise(F.col("first_second")))
         .withColumn("session_second", F.max("_opens").over(in_order))
         .drop("_opens")
     )
@@ -49,10 +57,12 @@ def daily_concurrency(logins: DataFrame, timeout: int) -> DataFrame:
     """Per date, the most accounts that had logged in within ``timeout`` seconds, and when first.
 
     Each session adds one at its start and takes it away at its end. Sessions are cut at midnight, so
-    a running sum spans the seconds of one day and never the sessions themselves.
+    a running sum spans the seconds of one day and never the sessions themselves. The logins are
+    counted first, to size the shuffles.
     """
+    tasks = task_count(logins)
     sessions = (
-        with_session_start(session_pieces(logins, timeout), timeout)
+        with_session_start(session_pieces(logins, timeout, tasks), timeout, tasks)
         .groupBy("user_id", F.col("session_second").alias("start"))
         .agg(F.least(F.max("last_second") + timeout, F.lit(LAST_SECOND + 1)).alias("end"))
         .withColumn("day", F.explode(F.sequence(period_number("start", DAY), period_number(F.col("end") - 1, DAY))))
@@ -63,8 +73,10 @@ def daily_concurrency(logins: DataFrame, timeout: int) -> DataFrame:
     peak = F.max(F.struct("users", (-F.col("second")).alias("earliness")))
     return (
         sessions.select("day", F.inline(F.array(arrival, departure)))
+        .repartition(tasks, "day", "second")
         .groupBy("day", "second")
         .agg(F.sum("change").alias("change"))
+        .repartition(tasks, "day")
         .withColumn("users", F.sum("change").over(Window.partitionBy("day").orderBy("second")))
         .groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("login_date"))
         .agg(peak["users"].alias("peak_users"), F.timestamp_seconds(-peak["earliness"]).alias("peak_time"))

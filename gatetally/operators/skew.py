@@ -1,7 +1,8 @@
-"""Size-checked ways to move small data, and joins that survive hot keys."""
+"""Size-checked ways to move small data, shuffles sized to large data, and joins that survive hot keys."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 100_000
+ROWS_PER_TASK = 500_000
 
+_ROWS_WORTH_A_CORE = 10_000
 _MAX_SLICES = 10_000
 _MAX_HOT_KEYS = 10_000
 
@@ -33,6 +36,17 @@ def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Da
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Count ``rows``, and tell over how many tasks to shuffle them so that each gets ``ROWS_PER_TASK`` or so.
+
+    Spark merges small shuffle partitions but splits none for an aggregate or a window, so with the
+    session's fixed number a task's sorts and hash tables grow with the table. Smaller tables are
+    still spread over the cores.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, count // _ROWS_WORTH_A_CORE), math.ceil(count / ROWS_PER_TASK))
+
+
 def join_spreading_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,
