@@ -84,13 +84,19 @@ def daily_concurrency(logins: DataFrame, timeout: int) -> DataFrame:
 
 
 def bursts(logins: DataFrame, window: int, threshold: int) -> DataFrame:
-    """The accounts and windows of ``window`` seconds with at least ``threshold`` distinct logins."""
+    """The accounts and windows of ``window`` seconds with at least ``threshold`` distinct logins.
+
+    Copies of a login share its window, so one shuffle serves to drop them and to count. A table is
+    counted first, to size that shuffle; a stream has the partitions of its state.
+    """
     login_time = F.timestamp_seconds("epoch_seconds")
     window_start = F.timestamp_seconds(period_number("epoch_seconds", window) * window)
+    in_windows = logins.select(*LOGIN_FIELDS, window_start.alias("window_start"))
+    if not logins.isStreaming:
+        in_windows = in_windows.repartition(task_count(logins), "user_id", "window_start")
     return (
-        logins.select(*LOGIN_FIELDS)
-        .distinct()
-        .groupBy("user_id", window_start.alias("window_start"))
+        in_windows.distinct()
+        .groupBy("user_id", "window_start")
         .agg(
             F.count("*").alias("distinct_logins"),
             F.min(login_time).alias("first_login"),

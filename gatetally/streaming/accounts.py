@@ -9,7 +9,8 @@ from gatetally.endpoints import Index
 from gatetally.functions.times import DAY, FIRST_SECOND, HOUR, MINUTE, period_number
 from gatetally.operators import behaviour
 from gatetally.operators.counts import count_per_month
-from gatetally.operators.logins import attributed
+from gatetally.operators.logins import LOGIN_FIELDS, attributed
+from gatetally.operators.skew import task_count
 from gatetally.sinks.tables import KeyedTable, Table, sole_writer
 from gatetally.storage import cached
 from gatetally.streaming.runs import State, StreamRun
@@ -24,6 +25,7 @@ BURSTS = (
 )
 HOPS = "user_id bigint, login_time timestamp, place string, gap_seconds bigint"
 
+_WHOLE_LOGINS = "user_id bigint, epoch_seconds bigint, browser_info string, country string, cell bigint"
 _PLACED_LOGINS = "user_id bigint, epoch_seconds bigint, place string, cell bigint"
 
 # The few sessions that last over a day are filed under this impossible day, which every batch looks at.
@@ -83,8 +85,20 @@ def track_sessions(logins: DataFrame, sessions: KeyedTable, run: StreamRun, gap:
 def alert_on_bursts(
     logins: DataFrame, alerts: KeyedTable, run: StreamRun, window: int = 5 * MINUTE, threshold: int = 10
 ) -> None:
-    """Upsert an alert per account and window with many distinct logins; resends raise none."""
-    run.upsert(behaviour.bursts(attributed(logins), window, threshold), alerts, State.LARGE)
+    """Upsert an alert per account and window with many distinct logins; resends raise none.
+
+    Each batch counts the windows that it touches anew from their history, in as many tasks as their
+    size asks for. Spark's state store would put a backlog of any size through a fixed number of tasks.
+    """
+    history = Table(logins.sparkSession, run.folder("history"), _WHOLE_LOGINS)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        by_time = rows.repartitionByRange(task_count(rows), "epoch_seconds", "user_id")
+        with sole_writer(history):
+            touched = with_history(history, by_time, batch, reach=window, neighbours=0)
+        alerts.upsert(behaviour.bursts(touched, window, threshold), batch)
+
+    run.each_batch(attributed(logins).select(*LOGIN_FIELDS), write)
 
 
 def alert_on_country_hops(logins: DataFrame, alerts: KeyedTable, run: StreamRun, within: int = HOUR) -> None:

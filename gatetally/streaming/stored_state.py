@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.times import DAY, period_number
+from gatetally.operators.skew import task_count
 from gatetally.sinks.tables import KeyedTable, Table
 
 _USER_BUCKETS = 1024
@@ -61,9 +62,10 @@ def in_cells_of(rows: DataFrame, days: Column) -> Column:
     return F.expr(f"cell IN ({', '.join(f'{number}L' for number in cells)})")
 
 
-def with_history(history: Table, logins: DataFrame, batch: str, reach: int) -> DataFrame:
-    """Store a batch's logins, and return them with all of their accounts' within ``reach`` seconds of them.
+def with_history(history: Table, logins: DataFrame, batch: str, reach: int, neighbours: int = 1) -> DataFrame:
+    """Store a batch's logins, and return them with all of their accounts' in the same periods of ``reach`` seconds.
 
+    As many ``neighbours`` of each period come too, on either side; one covers all within ``reach`` of a login.
     History is stored by ``cell``, and only the cells that the batch touches are read, however late it is.
     """
     second = F.col("epoch_seconds")
@@ -73,9 +75,17 @@ def with_history(history: Table, logins: DataFrame, batch: str, reach: int) -> D
     if first:
         return new.drop("cell")
     if history.compaction_due():
-        history.compact(lambda stored: stored.orderBy("cell", second))
+        history.compact(_in_cell_order)
 
     period = period_number(second, reach)
-    touched = new.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("_period")).distinct()
-    nearby = history.read().where(in_cells_of(new, days_between((period - 1) * reach, (period + 2) * reach - 1)))
+    earliest, latest = period - neighbours, period + neighbours
+    nearby = history.read().where(in_cells_of(new, days_between(earliest * reach, (latest + 1) * reach - 1)))
+    periods = new.select("user_id", F.explode(F.sequence(earliest, latest)).alias("_period"))
+    # Unless these are few enough to broadcast, the join deals the history out over the same tasks.
+    touched = periods.repartition(task_count(nearby), "user_id", "_period").distinct()
     return nearby.withColumn("_period", period).join(touched, ["user_id", "_period"], "semi").select(logins.columns)
+
+
+def _in_cell_order(stored: DataFrame) -> DataFrame:
+    order = ["cell", "epoch_seconds"]
+    return stored.repartitionByRange(task_count(stored), *order).sortWithinPartitions(*order)

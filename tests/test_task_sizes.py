@@ -3,7 +3,9 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from gatetally import storage
 from tests.builders import add_file, login
 from tests.comparison import assert_matches_sql
 from tests.statements import PLANS, STATEMENTS
@@ -17,6 +19,20 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("gatetally.operators.skew.ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The table and the rows per task of every write from now on."""
+    write, writes = storage.write_atomically, []
+
+    def write_and_record(rows, folder, partition_by):
+        write(rows, folder, partition_by)
+        files = rows.sparkSession.read.parquet(folder).groupBy(F.col("_metadata.file_name")).count()
+        writes.append((folder.split("/")[-2], [count for _, count in files.collect()]))
+
+    monkeypatch.setattr(storage, "write_atomically", write_and_record)
+    return writes
+
+
 def scattered_logins(count):
     """Logins over a hundred days, a third of them by one shared account."""
     return [
@@ -42,3 +58,19 @@ def tasks_per_stage(spark, name, data_dir):
 def test_concurrency_folds_joins_and_sums_in_tasks_of_one_size(spark, tmp_path, tasks):
     add_file(tmp_path, "login_events", scattered_logins(tasks * ROWS_PER_TASK))
     assert tasks_per_stage(spark, "peak_concurrent_users", tmp_path).count(tasks) == 4
+
+
+def test_bursts_of_a_backlog_are_counted_in_small_tasks(spark, tmp_path, written):
+    def deliver(users, offsets):
+        arrivals = [login(user, user * 900 + offset, country=None) for user in users for offset in offsets]
+        add_file(tmp_path, "login_events", arrivals)
+        alerts = PLANS["stream_login_bursts"](spark, str(tmp_path), str(tmp_path / "work"))
+        assert_matches_sql(alerts, str(tmp_path), STATEMENTS["stream_login_bursts"])
+        return dict(written)["alerts"]
+
+    first = deliver(range(200), range(-9, 10))
+    assert sum(first) == 200 and len(first) > 25
+    # One late login completes each earlier window; the resends add nothing, and the later window is left alone.
+    second = deliver(range(200), range(-10, 0))
+    assert sum(second) == 200 and len(second) > 25
+    assert max(max(counts) for _, counts in written) < 2 * ROWS_PER_TASK
