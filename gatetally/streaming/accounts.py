@@ -55,13 +55,13 @@ def track_sessions(logins: DataFrame, sessions: KeyedTable, run: StreamRun, gap:
     merged only with the stored sessions it comes near, and those that it absorbs are deleted.
     """
 
-    def merge(pieces: DataFrame, batch: str) -> None:
+    def merge(pieces: DataFrame, tasks: int, batch: str) -> None:
         # A stored session that no longer starts where it did also gives a row that deletes its key.
         absorbed = F.col("stored") & (F.col("first_second") != F.col("session_second"))
         roles = F.explode(F.when(absorbed, F.lit([False, True])).otherwise(F.lit([False])))
         key = F.when(F.col("obsolete"), F.col("first_second")).otherwise(F.col("session_second"))
         changes = (
-            behaviour.with_session_start(pieces, gap)
+            behaviour.with_session_start(pieces, gap, tasks)
             .withColumn("obsolete", roles)
             .groupBy("user_id", key.alias("first_second"), "obsolete")
             .agg(F.max("last_second").alias("last_second"), F.sum("total_logins").alias("total_logins"))
@@ -72,12 +72,14 @@ def track_sessions(logins: DataFrame, sessions: KeyedTable, run: StreamRun, gap:
         sessions.upsert(changes, batch, deleted=F.col("obsolete"))
 
     def write(rows: DataFrame, batch: str) -> None:
-        new = behaviour.session_pieces(rows, gap).withColumn("stored", F.lit(False))
+        tasks = task_count(rows)
+        new = behaviour.session_pieces(rows, gap, tasks).withColumn("stored", F.lit(False))
         if not sessions.exists():
-            merge(new, batch)
+            merge(new, tasks, batch)
             return
-        with cached(new), sole_writer(sessions):
-            merge(new.unionByName(_sessions_near(sessions, new, gap).withColumn("stored", F.lit(True))), batch)
+        with cached(new), sole_writer(sessions), cached(_sessions_near(sessions, new, gap, tasks)) as near:
+            pieces = new.unionByName(near.withColumn("stored", F.lit(True)))
+            merge(pieces, task_count(pieces), batch)
 
     run.each_batch(attributed(logins).select("user_id", "epoch_seconds"), write)
 
@@ -117,13 +119,21 @@ def alert_on_country_hops(logins: DataFrame, alerts: KeyedTable, run: StreamRun,
     run.each_batch(stream, write)
 
 
-def _sessions_near(sessions: KeyedTable, pieces: DataFrame, gap: int) -> DataFrame:
+def _sessions_near(sessions: KeyedTable, pieces: DataFrame, gap: int, tasks: int) -> DataFrame:
     """The stored sessions that reach into the time an account's new pieces span."""
     first, last = F.col("first_second"), F.col("last_second")
     in_range = in_cells_of(pieces, F.array_append(days_between(first - gap - DAY, last + gap), _DAY_OF_LONG_SESSIONS))
-    spans = pieces.groupBy(F.col("user_id").alias("account")).agg(
-        (F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until")
-    )
     touches = (F.col("user_id") == F.col("account")) & (last >= F.col("since")) & (first <= F.col("until"))
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = stored.where(in_range)
+        # Unless these are few enough to broadcast, the join deals the sessions out over the same tasks.
+        spans = (
+            pieces.repartition(max(tasks, task_count(nearby)), "user_id")
+            .groupBy(F.col("user_id").alias("account"))
+            .agg((F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until"))
+        )
+        return nearby.join(spans, touches, "semi")
+
     # A key's session only ever grows, so its newer rows pass whenever an older one does.
-    return sessions.read(lambda stored: stored.where(in_range).join(spans, touches, "semi")).drop("cell")
+    return sessions.read(narrow).drop("cell")

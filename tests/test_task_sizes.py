@@ -74,3 +74,14 @@ def test_bursts_of_a_backlog_are_counted_in_small_tasks(spark, tmp_path, written
     second = deliver(range(200), range(-10, 0))
     assert sum(second) == 200 and len(second) > 25
     assert max(max(counts) for _, counts in written) < 2 * ROWS_PER_TASK
+
+
+def test_sessions_are_merged_in_small_tasks_even_when_a_few_logins_reach_many(spark, tmp_path, written):
+    backlog = [login(user, day * DAY) for user in range(600) for day in range(4)]
+    late = [login(user, second) for user in range(600) for second in (-1800, 3 * DAY + 1800)]
+    for arrivals in (backlog, late):
+        add_file(tmp_path, "login_events", arrivals)
+        sessions = PLANS["stream_login_sessions"](spark, str(tmp_path), str(tmp_path / "work"))
+    assert_matches_sql(sessions, str(tmp_path), STATEMENTS["stream_login_sessions"])
+    # The late logins bring back the stored sessions of three of the four days.
+    assert [len(counts) * ROWS_PER_TASK for _, counts in written] == [len(backlog), len(late) + 3 * 600]
