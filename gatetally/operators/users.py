@@ -14,6 +14,7 @@ from gatetally.functions.times import month_number
 from gatetally.operators.counts import count_logins, label_months, login_month
 from gatetally.operators.logins import attributed
 from gatetally.operators.neighbours import with_previous
+from gatetally.operators.skew import task_count
 
 _ACTIVITY_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 
@@ -62,7 +63,11 @@ def top_users(logins: DataFrame, count: int = 10) -> DataFrame:
 
 
 def profiles(logins: DataFrame) -> DataFrame:
-    """One row per account: its logins, active days, longest streak, usual browser and country."""
+    """One row per account: its logins, active days, longest streak, usual browser and country.
+
+    Each month of an account is first reduced to a row per date, per browser and per country, with
+    NULL in the other two. The logins are counted beforehand, to size the shuffles.
+    """
     totals = [
         F.sum("total_logins").alias("total_logins"),
         F.min("first_login").alias("first_login"),
@@ -70,9 +75,17 @@ def profiles(logins: DataFrame) -> DataFrame:
     ]
     login_time, texts = F.timestamp_seconds("epoch_seconds"), ["browser_info", "country"]
     facets = ["login_date", *texts]
+    per_facet = [
+        F.struct(*(F.when(F.lit(name == facet), F.col(name)).alias(name) for name in facets)) for facet in facets
+    ]
+    usable = attributed(logins)
+    tasks = task_count(usable)
+    # Grouping sets would be shuffled once more, into the session's number of partitions.
     counted = (
-        attributed(logins)
-        .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
+        usable.select("user_id", login_month(), "epoch_seconds", *facets)
+        .repartition(tasks, "user_id", "month")
+        .select("user_id", "month", "epoch_seconds", F.inline(F.array(*per_facet)))
+        .groupBy("user_id", "month", *facets)
         .agg(
             F.count("*").alias("total_logins"),
             F.min(login_time).alias("first_login"),
@@ -82,7 +95,8 @@ def profiles(logins: DataFrame) -> DataFrame:
     # Consecutive dates lie a constant distance from their rank.
     rank = F.row_number().over(Window.partitionBy("user_id", *texts).orderBy("login_date"))
     return (
-        counted.withColumn("streak", F.unix_date("login_date") - rank)
+        counted.repartition(tasks, "user_id", *texts)
+        .withColumn("streak", F.unix_date("login_date") - rank)
         .groupBy("user_id", *texts, "streak")
         .agg(*totals, F.count("login_date").alias("days"))
         .groupBy("user_id")

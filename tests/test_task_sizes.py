@@ -85,3 +85,12 @@ def test_sessions_are_merged_in_small_tasks_even_when_a_few_logins_reach_many(sp
     assert_matches_sql(sessions, str(tmp_path), STATEMENTS["stream_login_sessions"])
     # The late logins bring back the stored sessions of three of the four days.
     assert [len(counts) * ROWS_PER_TASK for _, counts in written] == [len(backlog), len(late) + 3 * 600]
+
+
+@pytest.mark.parametrize("tasks", [13, 26])
+def test_profiles_count_and_rank_in_tasks_of_one_size(spark, tmp_path, tasks):
+    # A streak over New Year, with a usual browser that leads in neither month.
+    browsers = ["a"] * 3 + ["c"] * 4 + ["b"] * 3
+    streak = [login(-1, day * DAY, browser, None) for day, browser in enumerate(browsers, -5)]
+    add_file(tmp_path, "login_events", streak + scattered_logins(tasks * ROWS_PER_TASK - len(streak)))
+    assert tasks_per_stage(spark, "user_login_profiles", tmp_path).count(tasks) == 2
